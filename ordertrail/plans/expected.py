@@ -1,13 +1,13 @@
 """The named queries' results stated in DuckDB SQL, as an independent check on the Spark code.
 
-Each file in `sql` is a SELECT over the tables. A first line `-- uses: a, b` makes the results of
-those other files available to it under their names.
+Each file in `sql` is a SELECT over the tables. A line `-- uses: a, b AS c` makes the results of
+other files available to it, and to those listed after them, by their own or the given name.
 """
 
+import re
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
-_USES = "-- uses: "
 
 
 def stated_queries() -> list[str]:
@@ -22,8 +22,11 @@ def expected_sql(name: str) -> str:
 
 def with_dependencies(statement: str) -> str:
     """The statement, preceded by the definitions of the results that it uses."""
-    if not statement.startswith(_USES):
+    listed = ", ".join(re.findall(r"^-- uses: (.+)$", statement, re.MULTILINE))
+    definitions = [
+        f"{alias or name} AS (\n{expected_sql(name)})"
+        for name, alias in re.findall(r"(\w+)(?: AS (\w+))?", listed)
+    ]
+    if not definitions:
         return statement
-    used, _, body = statement.removeprefix(_USES).partition("\n")
-    definitions = ",\n".join(f"{name} AS (\n{expected_sql(name)})" for name in used.split(", "))
-    return f"WITH {definitions}\nSELECT * FROM (\n{body})\n"
+    return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{statement})\n"
