@@ -1,7 +1,7 @@
 """Rebuilding everything from a CSV delivery in one restartable run."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from ordertrail.session import small_frame
 from ordertrail.sinks.table import Table
 from ordertrail.warehouse.build import BuildReport, build_warehouse
 from ordertrail.warehouse.catalog import Warehouse
+from ordertrail.warehouse.models import STANDARD_BUILD
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +25,7 @@ def full_refresh(
     warehouse: Warehouse,
     manifest: Mapping[str, str] = DEFAULT_MANIFEST,
     run_id: str | None = None,
+    models: Sequence[str] = STANDARD_BUILD,
 ) -> BuildReport:
     """Land the files, replace the raw tables, publish and test the models, and record the run.
 
@@ -40,7 +42,7 @@ def full_refresh(
     for name in SOURCE_TABLES.keys() - loaded:
         warehouse.raw.replace_table(name, small_frame(spark, [], SOURCE_TABLES[name]))
 
-    report = build_warehouse(warehouse, load_id=run_id)
+    report = build_warehouse(warehouse, models, load_id=run_id)
     run_reports(warehouse).append(_report_rows(run_id, landed, report), load_id=run_id)
     return report
 

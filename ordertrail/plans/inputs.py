@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.quality.checks import ReadTable
 from ordertrail.session import scratch_folder
 from ordertrail.sinks.table import Table
-from ordertrail.sources.tables import TableFolder
+from ordertrail.sources.tables import ReadTable, TableFolder
 from ordertrail.warehouse.build import build_warehouse, raw_tables_for
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.models import derive_models

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.plans.inputs import reader
-from ordertrail.warehouse import dashboard, marts
+from ordertrail.warehouse import marts
+from ordertrail.warehouse.dashboard import REPORTS
 
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue in the earliest 30 months."""
-    return dashboard.sales_trend(reader(spark, data_dir)("mart_monthly_sales"))
+    return REPORTS["sales_trend"](reader(spark, data_dir))
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,29 +20,29 @@ def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_risk_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-delivery exposure of the ten states with most revenue."""
-    return dashboard.top_risk_states(reader(spark, data_dir)("mart_state_revenue_risk"))
+    return REPORTS["top_risk_states"](reader(spark, data_dir))
 
 
 def revenue_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by state and outcome, with each slice's share of its parent."""
-    return dashboard.revenue_hierarchy(reader(spark, data_dir)("mart_delivery_sunburst"))
+    return REPORTS["revenue_hierarchy"](reader(spark, data_dir))
 
 
 def seller_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 sellers with most revenue among those with at least 20 orders."""
-    return dashboard.seller_leaderboard(reader(spark, data_dir)("mart_seller_performance"))
+    return REPORTS["seller_leaderboard"](reader(spark, data_dir))
 
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten sellers of the leaderboard, labelled."""
-    return dashboard.top_sellers(seller_leaderboard(spark, data_dir))
+    return REPORTS["top_sellers"](reader(spark, data_dir))
 
 
 def worst_shipping_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sellers on the leaderboard who most often ship late."""
-    return dashboard.worst_shipping_sellers(seller_leaderboard(spark, data_dir))
+    return REPORTS["worst_shipping_sellers"](reader(spark, data_dir))
 
 
 def satisfaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review score per labelled delivery outcome, in business order."""
-    return dashboard.satisfaction_report(reader(spark, data_dir)("mart_satisfaction_by_delivery"))
+    return REPORTS["satisfaction_report"](reader(spark, data_dir))

@@ -3,7 +3,7 @@
 Values compare exactly, and a null breaks only the not-null test.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.measures import sum_if
 from ordertrail.operators.joins import union_all
-
-ReadTable = Callable[[str], DataFrame]
+from ordertrail.sources.tables import ReadTable
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,15 @@
 """A folder that holds the marketplace's tables as Parquet, each under `<table>.parquet`."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.schemas import TABLES
 
+# Gives the rows of a table or model by name.
+ReadTable = Callable[[str], DataFrame]
+
 
 @dataclass(frozen=True)
 class TableFolder:

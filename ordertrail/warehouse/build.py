@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.operators.joins import union_all
-from ordertrail.quality.checks import ReadTable, count_failures
+from ordertrail.quality.checks import count_failures
 from ordertrail.session import run_concurrently, small_frame
+from ordertrail.sources.tables import ReadTable
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.models import MODELS, STANDARD_BUILD, TABLE_LAYERS, VIEWS, Model
 
@@ -117,12 +118,16 @@ def build_warehouse(
         report.published += [model.name for model in ready]
         report.skipped += [model.name for model in held_back]
         if tests != "skip":
-            report.checks += check_models(read, ready)
+            report.checks += _run_checks(read, ready)
     return report
 
 
-def check_models(read: ReadTable, models: Iterable[Model]) -> list[CheckResult]:
-    """Run all tests of the models, logging those that fail."""
+def check_warehouse(warehouse: Warehouse) -> BuildReport:
+    """Run every data test on the published models, without building anything."""
+    return BuildReport(warehouse, checks=_run_checks(warehouse.read, MODELS.values()))
+
+
+def _run_checks(read: ReadTable, models: Iterable[Model]) -> list[CheckResult]:
     rules = {model.name: model.rules for model in models if model.rules}
     if not rules:
         return []

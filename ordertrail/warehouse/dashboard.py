@@ -1,11 +1,14 @@
 """The dashboard's tables and chart series. Each is made from one reporting mart alone."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions.delivery import STATUS_LABELS, status_label, status_position
 from ordertrail.functions.measures import cents, money_total, round_half_even
 from ordertrail.operators.ranking import top_rows
+from ordertrail.sources.tables import ReadTable
 
 
 def sales_trend(monthly_sales: DataFrame, months: int = 30) -> DataFrame:
@@ -89,3 +92,17 @@ def satisfaction_report(satisfaction_by_delivery: DataFrame) -> DataFrame:
         round_half_even("avg_review_score", 2).alias("avg_review_score"),
         round_half_even("avg_delivery_days", 1).alias("avg_delivery_days"),
     )
+
+
+# Every report, as a function of a way to read marts by name.
+REPORTS: dict[str, Callable[[ReadTable], DataFrame]] = {
+    "sales_trend": lambda read: sales_trend(read("mart_monthly_sales")),
+    "top_risk_states": lambda read: top_risk_states(read("mart_state_revenue_risk")),
+    "revenue_hierarchy": lambda read: revenue_hierarchy(read("mart_delivery_sunburst")),
+    "satisfaction_report": lambda read: satisfaction_report(read("mart_satisfaction_by_delivery")),
+    "seller_leaderboard": lambda read: seller_leaderboard(read("mart_seller_performance")),
+    "top_sellers": lambda read: top_sellers(REPORTS["seller_leaderboard"](read)),
+    "worst_shipping_sellers": lambda read: worst_shipping_sellers(
+        REPORTS["seller_leaderboard"](read)
+    ),
+}

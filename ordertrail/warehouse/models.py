@@ -8,7 +8,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.functions.delivery import STAGE_DAYS, STATUS_LABELS
-from ordertrail.quality.checks import ColumnRules, ReadTable, primary_key
+from ordertrail.quality.checks import ColumnRules, primary_key
+from ordertrail.sources.tables import ReadTable
 from ordertrail.warehouse import marts, staging, star
 
 

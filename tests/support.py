@@ -1,17 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
+import re
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ordertrail.filesystem import Folder
+from ordertrail.plans.expected import with_dependencies
 from ordertrail.schemas import MONEY, TABLES, TIME
 
 _FROM_TEXT = {TIME: datetime.fromisoformat, MONEY: Decimal}
@@ -122,3 +129,49 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         expected = connection.sql(statement)
         assert actual.columns == expected.columns
         assert_same_rows(actual, expected.fetchall())
+
+
+def linked_sets(links: Iterable[Iterable]) -> list[set]:
+    """The sets that result from merging all of the given ones that overlap."""
+    merged = []
+    for link in map(set, links):
+        touching = [other for other in merged if other & link]
+        merged = [other for other in merged if not other & link] + [link.union(*touching)]
+    return merged
+
+
+class Stopped(Exception):
+    """Stands for the application dying."""
+
+
+@contextmanager
+def stopping_at_commit(path_part: str = "", *, after: bool = False):
+    """Expect the body to be stopped just before or after its first commit to a matching path."""
+    create_file = Folder.create_file
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        stops = re.search(path_part, folder.path)
+        if after or not stops:
+            create_file(folder, name, text)
+        if stops:
+            raise Stopped("stopped on purpose")
+
+    with (
+        mock.patch.object(Folder, "create_file", create_or_stop),
+        pytest.raises(Exception, match="stopped on purpose"),
+    ):
+        yield
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and give its physical plan as adaptive execution left it."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def fetch(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may use the results stated in the library."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_dependencies(statement)).fetchall()
