@@ -8,14 +8,18 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertrail.incremental.facts import IncrementalDeliveryKpis, IncrementalOrderFact
 from ordertrail.ingest.landing import DEFAULT_MANIFEST, land_csv_files
 from ordertrail.ingest.raw import load_raw_tables, load_report
 from ordertrail.ingest.refresh import full_refresh
 from ordertrail.plans.registry import named_queries
+from ordertrail.schemas import ORDER_UPDATES
 from ordertrail.session import create_session
+from ordertrail.sinks.table import Table
 from ordertrail.sources.csv_files import CsvDataset
 from ordertrail.sources.csv_types import cells_of_files, infer_types
 from ordertrail.sources.tables import TableFolder
+from ordertrail.streaming.jobs import LIVE_TABLES, start_live_table
 from ordertrail.warehouse.build import build_warehouse, check_warehouse, raw_tables_for
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.dashboard import REPORTS
@@ -86,6 +90,29 @@ def _report(spark: SparkSession, options: Options) -> bool:
     return True
 
 
+def _update(spark: SparkSession, options: Options) -> bool:
+    """Apply a load of the order feed to a stored order fact and delivery KPI mart."""
+    read = TableFolder(spark, options.data_dir).read
+    updates = spark.read.schema(ORDER_UPDATES).parquet(options.load)
+    stored_fact = Table(spark, f"{options.target}/fact_orders")
+    fact = IncrementalOrderFact(stored_fact, read("order_items"), read("order_reviews"))
+    kpis = IncrementalDeliveryKpis(options.target, read("order_items"), read("customers"))
+    for job, table in ((fact, stored_fact), (kpis, kpis.mart)):
+        if not table.exists():
+            job.start(read("shop_orders"))
+        job.apply(updates)
+    _emit(kpis.read(), options)
+    return True
+
+
+def _stream(spark: SparkSession, options: Options) -> bool:
+    """Bring a live table up to date with the files that have arrived."""
+    tables, target = TableFolder(spark, options.data_dir), Table(spark, options.target)
+    start_live_table(options.live_table, tables, target, options.interval).awaitTermination()
+    _emit(target.read(), options)
+    return True
+
+
 def _run(spark: SparkSession, options: Options) -> bool:
     """Run a named query over a folder of Parquet tables."""
     _emit(named_queries()[options.name](spark, options.data_dir), options)
@@ -115,6 +142,10 @@ _ARGUMENTS = {
     "report": {"choices": list(REPORTS)},
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "folder of <table>.parquet"},
+    "load": {"help": "Parquet file or folder with new rows of the order feed"},
+    "live_table": {"choices": list(LIVE_TABLES)},
+    "target": {"help": "folder in which the result and the job's progress are kept"},
+    "--interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--manifest": {"type": Path, "help": "JSON file that maps each table to a glob for its files"},
     "--prefix": {"default": "dev", "help": "namespace prefix, such as dev (default) or prod"},
     "--tables": {"help": "folder of <table>.parquet to use as the raw tables"},
@@ -145,6 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     add("sql", _sql, *warehouse, "query")
     add("report", _report, *warehouse, "report")
     add("infer", _infer, *delivery)
+    add("update", _update, "data_dir", "load", "target")
+    add("stream", _stream, "live_table", "data_dir", "target", "--interval")
     add("run", _run, "name", "data_dir")
     return parser
 

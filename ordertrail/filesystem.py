@@ -23,13 +23,19 @@ class Folder:
         """The full path of an entry below this folder."""
         return f"{self.path}/{name}"
 
-    def files(self, pattern: str) -> list[str]:
-        """Relative names of the files that match a glob, sorted, without hidden ones."""
-        return self._visible(entry for entry in self._glob(pattern) if entry.isFile())
+    def require(self) -> None:
+        """Raise FileNotFoundError unless something lies at this path."""
+        if not self._system.exists(self._new_path(self.path)):
+            raise FileNotFoundError(f"{self.path} does not exist")
 
-    def subfolders(self) -> list[str]:
-        """Names of the folders directly below this one, sorted, without hidden ones."""
-        return self._visible(entry for entry in self._glob("*") if entry.isDirectory())
+    def file_sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes in each file that matches a glob, by relative name, without hidden files."""
+        entries = self._visible(pattern)
+        return {name: entry.getLen() for name, entry in entries.items() if entry.isFile()}
+
+    def subfolders(self, pattern: str = "*") -> list[str]:
+        """Relative names of the folders that match a glob, sorted, without hidden ones."""
+        return [name for name, entry in self._visible(pattern).items() if entry.isDirectory()]
 
     def last_match(self, pattern: str) -> str | None:
         """The relative name that sorts last among those matching a glob."""
@@ -85,6 +91,9 @@ class Folder:
     def _relative(self, entry) -> str:
         return entry.getPath().toString().removeprefix(f"{self.path}/")
 
-    def _visible(self, entries) -> list[str]:
-        names = map(self._relative, entries)
-        return [name for name in names if not name.rpartition("/")[2].startswith(("_", "."))]
+    def _visible(self, pattern: str) -> dict:
+        return {
+            self._relative(entry): entry
+            for entry in self._glob(pattern)
+            if not entry.getPath().getName().startswith(("_", "."))
+        }

@@ -19,14 +19,19 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def _if_matching(text: Column, pattern: str, suffix: str = "") -> Column:
+    # Empty text, which converts to no type, stands for a mismatch; `text` is evaluated only once.
+    return F.regexp_extract(text, rf"\A({pattern})(?:{suffix})?\z", 1)
+
+
 def parse_whole(text: Column, data_type: DataType, suffix: str = r"\.0+") -> Column:
     """A whole number, which may end in a fraction of zeros as described by `suffix`."""
-    return F.regexp_extract(text, rf"\A({INTEGER})(?:{suffix})?\z", 1).try_cast(data_type)
+    return _if_matching(text, INTEGER, suffix).try_cast(data_type)
 
 
 def parse_decimal(text: Column, data_type: DataType) -> Column:
     """A number in plain decimal notation, with a point and no exponent."""
-    return F.when(matches(text, f"{INTEGER}(?:{FRACTION})?"), text.try_cast(data_type))
+    return _if_matching(text, f"{INTEGER}(?:{FRACTION})?").try_cast(data_type)
 
 
 def parse_timestamp(text: Column) -> Column:

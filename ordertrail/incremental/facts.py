@@ -1,14 +1,16 @@
 """Keeping the order fact and the delivery KPI mart current from the order feed."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.delivery import order_month
 from ordertrail.incremental.totals import StoredTotals, VersionedTotals
-from ordertrail.operators.versions import newest_versions, superseding_versions
-from ordertrail.schemas import ORDER_UPDATES, ORDER_VERSION
+from ordertrail.operators.joins import named_in
+from ordertrail.operators.versions import superseding_versions
+from ordertrail.schemas import ORDER_UPDATES, ORDER_VERSION, SOURCE_TABLES
 from ordertrail.sinks.table import Table
 from ordertrail.warehouse import marts, staging, star
 
@@ -21,9 +23,8 @@ def as_oldest_versions(orders: DataFrame) -> DataFrame:
     return orders.withColumns(nulls)
 
 
-def _for_orders(per_order: DataFrame, updates: DataFrame) -> DataFrame:
-    # For a small load Spark moves this below the aggregate, so only its orders' rows are shuffled.
-    return per_order.join(updates.select(*_KEY), _KEY, "left_semi")
+def _versions(rows: DataFrame) -> DataFrame:
+    return rows.select(*SOURCE_TABLES["shop_orders"].names, *ORDER_VERSION)
 
 
 @dataclass(frozen=True)
@@ -40,17 +41,17 @@ class IncrementalOrderFact:
     def start(self, orders: DataFrame) -> None:
         """Build the fact from a snapshot of raw orders."""
         totals = star.items_by_order(self.items), star.reviews_by_order(self.reviews)
-        stages = staging.delivery_stages(as_oldest_versions(orders), *ORDER_VERSION)
+        stages = staging.delivery_stages(_versions(as_oldest_versions(orders)))
         self.table.replace(star.fact_orders(stages, *totals))
 
     def apply(self, updates: DataFrame) -> None:
         """Upsert the orders for which a load of the feed brings a newer version."""
         stored = self.table.read().select(*_KEY, *ORDER_VERSION)
-        changed = superseding_versions(updates, stored, _KEY, ORDER_VERSION)
+        changed = superseding_versions(_versions(updates), stored, _KEY, ORDER_VERSION)
         rows = star.fact_orders(
-            staging.delivery_stages(changed, *ORDER_VERSION),
-            _for_orders(star.items_by_order(self.items), updates),
-            _for_orders(star.reviews_by_order(self.reviews), updates),
+            staging.delivery_stages(changed.drop("previous")),
+            named_in(star.items_by_order(self.items), updates, _KEY),
+            named_in(star.reviews_by_order(self.reviews), updates, _KEY),
         )
         self.table.upsert(rows, _KEY)
 
@@ -76,24 +77,29 @@ class IncrementalDeliveryKpis:
 
     def start(self, orders: DataFrame) -> None:
         """Build the mart from a snapshot of raw orders."""
-        self._totals.start(self._contributions(as_oldest_versions(orders), self._item_totals))
+        versions = _versions(as_oldest_versions(orders))
+        self._totals.start(_kpi_contributions(versions, self._item_totals, self._customers))
 
     def apply(self, updates: DataFrame) -> None:
         """Bring the mart up to date with a load of the feed."""
-        newest = newest_versions(updates, _KEY, ORDER_VERSION)
-        self._totals.apply(self._contributions(newest, _for_orders(self._item_totals, updates)))
+        item_totals = named_in(self._item_totals, updates, _KEY)
+        customers = named_in(self._customers, updates, ["customer_id"])
+        contribute = partial(_kpi_contributions, item_totals=item_totals, customers=customers)
+        self._totals.apply(_versions(updates), contribute)
 
     def read(self) -> DataFrame:
         """The current mart."""
         return self.mart.read().select(*marts.KPI_COLUMNS)
 
-    def _contributions(self, versions: DataFrame, item_totals: DataFrame) -> DataFrame:
-        # An order of an unknown customer adds nothing, but its version has to be remembered.
-        customers = self._customers.withColumn("known", F.lit(True))
-        amounts = {
-            name: F.when(F.col("known"), amount).otherwise(0)
-            for name, amount in marts.kpi_amounts().items()
-        }
-        stages = staging.delivery_stages(versions, *ORDER_VERSION)
-        orders = star.with_customer(star.with_item_totals(stages, item_totals), customers, "known")
-        return orders.select("*", order_month()).withColumns(amounts)
+
+def _kpi_contributions(
+    versions: DataFrame, item_totals: DataFrame, customers: DataFrame
+) -> DataFrame:
+    orders = star.with_item_totals(staging.delivery_stages(versions), item_totals)
+    # An order of an unknown customer adds nothing, but its version has to be remembered.
+    orders = star.with_customer(orders, customers.withColumn("known", F.lit(True)), "known")
+    amounts = {
+        name: F.when(F.col("known"), amount).otherwise(0)
+        for name, amount in marts.kpi_amounts().items()
+    }
+    return orders.select("*", order_month()).withColumns(amounts)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.dates import moment
-from ordertrail.operators.joins import join_groups
-from ordertrail.operators.versions import superseding_versions
+from ordertrail.operators.versions import newest_versions, superseding_versions
 from ordertrail.sinks.table import Table
 from ordertrail.sources.cursor import Cursor
 
@@ -42,26 +41,44 @@ def merge_load(target: Table, rows: DataFrame, key: Sequence[str], version: Sequ
     target.upsert(superseding_versions(rows, stored, key, version).drop("previous"), key)
 
 
-def resume_load(target: Table, source: DataFrame, cursor: Cursor, key: Sequence[str]) -> None:
-    """Append the source rows at or beyond the stored cursor, under the next `run_number`.
+def stored_cursor(target: Table, initial: Cursor) -> Cursor:
+    """The cursor as earlier runs of `resume_load` left it."""
+    return replace(initial, last_value=target.commit().notes.get("cursor", initial.last_value))
 
-    The window includes the stored value, since more rows may have arrived with it; those already
-    loaded are recognized by `key`. A row that arrives behind the cursor is never read. The new
+
+def resume_load(
+    target: Table, source: DataFrame, cursor: Cursor, key: Sequence[str], merge: bool = False
+) -> None:
+    """Load the source rows at or beyond the stored cursor, under the next `run_number`.
+
+    Rows are appended, or with `merge` replace the stored row of their key. The window includes the
+    stored value, since more rows may have arrived with it; those already loaded are recognized by
+    `key`. A row that arrives behind the cursor, or has no cursor value, is never read. The new
     cursor is committed together with the rows, so a restart neither loses nor doubles any.
     """
-    notes = target.commit().notes
-    cursor = replace(cursor, last_value=notes.get("cursor", cursor.last_value))
-    run_number = notes.get("runs", 0) + 1
+    forward, position = cursor.direction == "forward", F.col(cursor.field)
+    if merge and not forward:
+        raise ValueError("Merging along a backward cursor would put older versions over newer ones")
+    notes, cursor = target.commit().notes, stored_cursor(target, cursor)
+    progress = {"runs": notes.get("runs", 0) + 1}
 
     in_window = source.where(cursor.window())
-    furthest = F.max if cursor.direction == "forward" else F.min
-    reached = in_window.agg(furthest(cursor.field).cast("string")).first()[0]
-
-    fresh = in_window.dropna(subset=cursor.field).dropDuplicates([*key, cursor.field])
+    reached = in_window.agg((F.max if forward else F.min)(position).cast("string")).first()[0]
+    if reached is None:
+        fresh = source.limit(0)
+    else:
+        progress["cursor"], limit = reached, cursor.literal(reached)
+        # Rows that a live source gains in the meantime are left for the next run.
+        fresh = in_window.where(position <= limit if forward else position >= limit)
+
+    identity = [*key, cursor.field]
+    fresh = newest_versions(fresh, key, [cursor.field]) if merge else fresh.dropDuplicates(identity)
     if "cursor" in notes:
-        boundary = target.read().where(F.col(cursor.field) == cursor.literal(cursor.last_value))
-        identity = [*key, cursor.field]
-        fresh = join_groups(fresh, boundary.select(*identity), identity, "left_anti")
-
-    progress = {"runs": run_number} if reached is None else {"runs": run_number, "cursor": reached}
-    target.append(fresh.withColumn("run_number", F.lit(run_number)), notes=progress)
+        boundary = target.read().where(position == cursor.literal(cursor.last_value))
+        fresh = fresh.join(boundary, identity, "left_anti")
+
+    rows = fresh.select(*source.columns, F.lit(progress["runs"]).alias("run_number"))
+    if merge:
+        target.upsert(rows, key, notes=progress)
+    else:
+        target.append(rows, notes=progress)

@@ -72,11 +72,17 @@ class VersionedTotals:
         self.ledger.replace(contributions.select(*self._columns, no_previous.alias("previous")))
         self._catch_up()
 
-    def apply(self, contributions: DataFrame) -> None:
-        """Take in new versions. Repeated and outdated ones change nothing."""
-        load = contributions.select(*self._columns)
-        stored = self.ledger.read(schema_if_missing=load.schema).select(*self._columns)
-        self.ledger.upsert(superseding_versions(load, stored, self.key, self.version), self.key)
+    def apply(self, versions: DataFrame, contribute: Callable[[DataFrame], DataFrame]) -> None:
+        """Take in new versions. Repeated and outdated ones change nothing.
+
+        `contribute` adds the group and the amounts to the versions that turn out to be news.
+        """
+        if self.ledger.exists():
+            stored = self.ledger.read().select(*self._columns)
+        else:
+            stored = contribute(versions).select(*self._columns).limit(0)
+        news = contribute(superseding_versions(versions, stored, self.key, self.version))
+        self.ledger.upsert(news.select(*self._columns, "previous"), self.key)
         self._catch_up()
 
     @property

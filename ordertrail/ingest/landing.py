@@ -12,9 +12,10 @@ from ordertrail.schemas import SOURCE_TABLES
 from ordertrail.session import run_concurrently, small_frame
 from ordertrail.sinks.commits import new_data_folder, read_commit, write_commit
 from ordertrail.sources.collections import KEY
-from ordertrail.sources.csv_files import REJECTED, CsvDataset
+from ordertrail.sources.csv_files import REJECTED, CsvDataset, Fields
 
-# Maps each table to a glob for its files, relative to the CSV folder.
+# Maps each table to a glob for its files in the CSV folder. This one takes files such as
+# `sellers.csv` and `sellers-2.csv.gz`.
 DEFAULT_MANIFEST = {name: f"{name}{{.,-*.}}csv*" for name in SOURCE_TABLES}
 
 
@@ -23,8 +24,6 @@ def land_csv_files(
     csv_folder: str,
     landing_folder: str,
     manifest: Mapping[str, str] = DEFAULT_MANIFEST,
-    *,
-    multiline: bool = True,
     load_id: str | None = None,
 ) -> DataFrame:
     """Replace each manifest table's collection with one JSON document per CSV record.
@@ -43,11 +42,11 @@ def land_csv_files(
     load_token = uuid4().hex[:6]
 
     def land(name: str) -> str | None:
-        dataset = CsvDataset.find(spark, csv_folder, manifest[name], multiline)
+        dataset = CsvDataset.find(spark, csv_folder, manifest[name])
         if not dataset.files:
             return None
         id_prefix = f"{load_token}{list(manifest).index(name):02x}"
-        return _write_collection(dataset.records(), landing, id_prefix)
+        return _write_collection(dataset.select(_as_json), landing, id_prefix)
 
     written = zip(manifest, run_concurrently(spark, land, manifest), strict=True)
     delivered = {name: folder for name, folder in written if folder}
@@ -93,14 +92,16 @@ def landing_counts(spark: SparkSession, landing_folder: str) -> DataFrame:
     )
 
 
+def _as_json(fields: Fields) -> list[Column]:
+    named = [text.alias("_source_id" if name == KEY else name) for name, text in fields.items()]
+    return [F.to_json(F.struct(*named), {"ignoreNullFields": "false"}).alias("json")]
+
+
 def _document_line(id_prefix: str) -> Column:
     # A row's number follows from its place in the files, so a retried task repeats the same ids.
     row_number = F.lower(F.lpad(F.hex(F.monotonically_increasing_id()), 16, "0"))
-    fields = F.transform_keys(
-        "fields", lambda name, _: F.when(name == KEY, "_source_id").otherwise(name)
-    )
-    head = F.format_string(f'{{"{KEY}":{{"$oid":"{id_prefix}%s"}},', row_number)
-    return F.concat(head, F.substr(F.to_json(fields), F.lit(2)))
+    key = F.concat(F.lit(f'{{"{KEY}":{{"$oid":"{id_prefix}'), row_number, F.lit('"},'))
+    return F.concat(key, F.substr("json", F.lit(2)))
 
 
 def _write_collection(records: DataFrame, landing: Folder, id_prefix: str) -> str:

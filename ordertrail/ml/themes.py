@@ -2,34 +2,31 @@
 
 No dictionary or stop list is needed, so any language that separates its words will do. The words
 that matter are found by contrast with the other reviews, and complaints are clustered by them.
+Clusters that share their words are then merged, so the number of themes follows from the data.
 """
 
-from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions.delivery import is_late, outcomes
-from ordertrail.session import materialize, run_concurrently
+from ordertrail.session import materialize
 
 _WORD = r"\p{L}[\p{L}\p{M}]*+"
+_TERMS_SHOWN = 8
+_SAME_THEME_COSINE = 0.2
 
 
-def complaint_themes(
-    reviews: DataFrame,
-    stages: DataFrame,
-    theme_counts: Sequence[int] = (2, 3, 4, 5, 6),
-    terms_shown: int = 8,
-) -> DataFrame:
+def complaint_themes(reviews: DataFrame, stages: DataFrame, max_themes: int = 12) -> DataFrame:
     """One row per theme among the commented reviews of 1 or 2, with its terms and outcomes.
 
-    Of `theme_counts`, the one that separates the complaints best is used. Complaints without any
-    telling word form a null theme. `late_pct` and `not_delivered_pct` are over complaints whose
-    order is known, and `late_lift` is the theme's late rate over that of all complaints.
+    Complaints without any telling word form a null theme. `late_pct` and `not_delivered_pct` are
+    over the complaints whose order is known, and `late_lift` is the theme's late rate over that of
+    all complaints.
     """
     text = F.lower(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
     comments = materialize(
@@ -41,7 +38,7 @@ def complaint_themes(
         .withColumn("complaint", F.col("review_score") <= 2)
     )
     vocabulary = telling_words(comments)
-    themed = _with_themes(comments.where("complaint"), vocabulary, theme_counts, terms_shown)
+    themed = _with_themes(comments.where("complaint"), vocabulary, max_themes)
 
     everything = Window.partitionBy()
     overall = F.try_divide(F.sum("late_count").over(everything), F.sum("known").over(everything))
@@ -81,29 +78,41 @@ def telling_words(
     return [row.word for row in words.collect()]
 
 
-def _with_themes(
-    complaints: DataFrame, vocabulary: list[str], theme_counts: Sequence[int], terms_shown: int
-) -> DataFrame:
+def _with_themes(complaints: DataFrame, vocabulary: list[str], max_themes: int) -> DataFrame:
     no_theme = {"theme": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")}
     if not vocabulary:
         return complaints.withColumns(no_theme)
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     telling = F.exists("words", lambda word: word.isin(vocabulary))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    counted = counter.transform(complaints.where(telling))
-    points = materialize(counted.withColumnRenamed("counts", "features"))
-
-    def fit(count: int) -> tuple[float, KMeansModel]:
-        model = KMeans(k=count, distanceMeasure="cosine", predictionCol="theme", seed=0).fit(points)
-        if np.count_nonzero(model.summary.clusterSizes) < 2:
-            return -1.0, model
-        silhouette = ClusteringEvaluator(predictionCol="theme", distanceMeasure="cosine")
-        return silhouette.evaluate(model.transform(points)), model
-
-    candidates = run_concurrently(points.sparkSession, fit, theme_counts)
-    _, model = max(candidates, key=lambda candidate: candidate[0])
-    terms = [
-        " ".join(vocabulary[index] for index in np.argsort(-centre)[:terms_shown] if centre[index])
-        for centre in model.clusterCenters()
-    ]
-    themed = model.transform(points).withColumn("top_terms", F.lit(terms)[F.col("theme")])
-    return themed.drop("features").unionByName(complaints.where(~telling).withColumns(no_theme))
+    points = materialize(counter.transform(complaints.where(telling)))
+    model = KMeans(k=max_themes, distanceMeasure="cosine", seed=0).fit(points)
+
+    centres = np.array(model.clusterCenters())
+    weights = centres * np.array(model.summary.clusterSizes)[: len(centres), None]
+    labels = {}
+    for theme, clusters in enumerate(_merge_alike(weights)):
+        weight = weights[clusters].sum(axis=0)
+        terms = [vocabulary[index] for index in np.argsort(-weight)[:_TERMS_SHOWN] if weight[index]]
+        label = F.struct(F.lit(theme).alias("theme"), F.lit(" ".join(terms)).alias("top_terms"))
+        labels |= dict.fromkeys(clusters, label)
+
+    label = F.array(*(labels[cluster] for cluster in sorted(labels)))[F.col("prediction")]
+    themed = model.transform(points).withColumn("label", label).select(*complaints.columns, "label.*")
+    return themed.unionByName(complaints.where(~telling).withColumns(no_theme))
+
+
+def _merge_alike(weights: np.ndarray) -> list[list[int]]:
+    """Group clusters, given as rows of word weights, that share their words. Largest first."""
+
+    def likeness(pair: tuple[list[int], list[int]]) -> float:
+        one, other = (weights[group].sum(axis=0) for group in pair)
+        norms = np.linalg.norm(one) * np.linalg.norm(other)
+        return one @ other / norms if norms else 1.0
+
+    groups = [[cluster] for cluster in range(len(weights))]
+    while len(groups) > 1:
+        closest = max(combinations(groups, 2), key=likeness)
+        if likeness(closest) < _SAME_THEME_COSINE:
+            break
+        groups = [group for group in groups if group not in closest] + [closest[0] + closest[1]]
+    return sorted(groups, key=lambda group: -weights[group].sum())

@@ -28,6 +28,15 @@ def join_hot_key(rows: DataFrame, other: DataFrame, key: str, how: str = "left")
     return join_groups(rows, other.where(F.col(key).isNotNull()), [key], how)
 
 
+def named_in(rows: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in a load.
+
+    Put before an outer join with a small load, this lets Spark scan a large table without shuffling
+    it. Spark checks the load's size, and falls back to the shuffle that the join needs anyway.
+    """
+    return rows.join(load.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)

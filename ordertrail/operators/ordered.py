@@ -46,16 +46,23 @@ class OrderedGroups:
 
     def with_running_totals(self, **amounts: Column) -> Self:
         """Add, for each non-null amount, its sum from the start of the group through the row."""
-        earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
-        so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        carried = self._with_carried(
-            {name: F.sum(F.sum(amount)).over(earlier_slices) for name, amount in amounts.items()}
-        )
-        totals = {
-            name: F.sum(amount).over(so_far) + F.coalesce(F.col("_carried")[name], F.lit(0))
-            for name, amount in amounts.items()
+        before = {name: self._in_earlier_slices(amount) for name, amount in amounts.items()}
+        totals = {name: self._running(amount, name) for name, amount in amounts.items()}
+        return self._with_columns(totals, carried=before)
+
+    def with_place(self, place: str, size: str) -> Self:
+        """Add each row's place in its group, from 1, and the group's number of rows."""
+        one = F.lit(1)
+        carried = {
+            place: self._in_earlier_slices(one),
+            size: F.sum(F.sum(one)).over(Window.partitionBy(*self.group)),
         }
-        return replace(self, sliced=carried.withColumns(totals).drop("_carried"))
+        size_in_slice = F.sum(one).over(Window.partitionBy(*self.group, _SLICE))
+        columns = {
+            place: self._running(one, place),
+            size: F.coalesce(F.col("_carried")[size], size_in_slice),
+        }
+        return self._with_columns(columns, carried)
 
     def with_neighbours(self, *columns: str) -> Self:
         """Add structs `previous` and `next` with the adjacent rows' order columns and `columns`.
@@ -63,17 +70,15 @@ class OrderedGroups:
         They are null at the ends of a group. The order must be given as column names.
         """
         row = F.struct(*self.order, *columns)
-        carried = self._with_carried(
-            {
-                "previous": F.lag(F.max(row)).over(self._across_slices),
-                "next": F.lead(F.min(row)).over(self._across_slices),
-            }
-        )
+        carried = {
+            "previous": F.lag(F.max(row)).over(self._across_slices),
+            "next": F.lead(F.min(row)).over(self._across_slices),
+        }
         neighbours = {
             "previous": F.coalesce(F.lag(row).over(self._within_slice), "_carried.previous"),
             "next": F.coalesce(F.lead(row).over(self._within_slice), "_carried.next"),
         }
-        return replace(self, sliced=carried.withColumns(neighbours).drop("_carried"))
+        return self._with_columns(neighbours, carried)
 
     @property
     def _within_slice(self) -> WindowSpec:
@@ -83,19 +88,29 @@ class OrderedGroups:
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy(_SLICE)
 
-    def _with_carried(self, values: Mapping[str, Column]) -> DataFrame:
-        """Add the struct `_carried`, whose fields are windows over per-slice aggregates.
+    def _in_earlier_slices(self, amount: Column) -> Column:
+        earlier = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
+        return F.sum(F.sum(amount)).over(earlier)
+
+    def _running(self, amount: Column, carried_as: str) -> Column:
+        so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(amount).over(so_far) + F.coalesce(F.col("_carried")[carried_as], F.lit(0))
+
+    def _with_columns(self, columns: Mapping[str, Column], carried: Mapping[str, Column]) -> Self:
+        """Add columns that may use the struct `_carried`, made of windows over slice aggregates.
 
-        Only a slice's first and last group can continue in another slice, so both broadcasts hold
-        at most two rows per shuffle partition, whatever the size of the data.
+        Only a slice's first and last group can continue in another slice, and the struct is null
+        for the rest. So both broadcasts hold at most two rows per shuffle partition, whatever the
+        size of the data.
         """
         keys = [*self.group, _SLICE]
         at_edges = self.sliced
         if self.edge_groups is not None:
             at_edges = join_groups(at_edges, F.broadcast(self.edge_groups), keys, "left_semi")
-        fields = F.struct(*(value.alias(name) for name, value in values.items()))
-        carried = at_edges.groupBy(*keys).agg(fields.alias("_carried"))
-        return join_groups(self.sliced, F.broadcast(carried), keys)
+        fields = F.struct(*(value.alias(name) for name, value in carried.items()))
+        summaries = at_edges.groupBy(*keys).agg(fields.alias("_carried"))
+        joined = join_groups(self.sliced, F.broadcast(summaries), keys)
+        return replace(self, sliced=joined.withColumns(columns).drop("_carried"))
 
 
 def _edge_groups(sliced: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertrail.operators.joins import join_groups
 from ordertrail.operators.ordered import OrderedGroups
 
 
@@ -37,8 +36,6 @@ def discrete_percentiles(
 def medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group, `value_count` and `median`: the middle value, or the mean of the middle two."""
     values = rows.where(F.col(value).isNotNull()).select(*group, value)
-    ordered = OrderedGroups.of(values, group, [value])
-    sizes = ordered.rows.groupBy(*group).agg(F.count("*").alias("value_count"))
-    placed = join_groups(ordered.with_running_totals(_place=F.lit(1)).rows, sizes, group, "inner")
+    placed = OrderedGroups.of(values, group, [value]).with_place("_place", "value_count").rows
     in_middle = (F.col("_place") * 2 - F.col("value_count")).between(0, 2)
     return placed.where(in_middle).groupBy(*group, "value_count").agg(F.avg(value).alias("median"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.operators.joins import join_groups
+from ordertrail.operators.joins import named_in
 
 
 def newest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -22,13 +22,12 @@ def newest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 def superseding_versions(
     load: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """The newest versions in a load that beat the stored ones.
+    """The newest versions in a load that beat the stored ones. Keys must not be null.
 
     Each comes with the stored row that it replaces in the struct `previous`, null for a new key.
     """
-    # The semi-join lets Spark scan the stored table without shuffling it when the load is small.
-    named = join_groups(stored, load.select(*key), key, "left_semi")
-    previous = named.select(*key, F.struct(*stored.columns).alias("previous"))
+    previous = named_in(stored, load, key).select(*key, F.struct(*stored.columns).alias("previous"))
     stored_version = F.struct(*(F.col("previous")[name].alias(name) for name in version))
-    candidates = join_groups(newest_versions(load, key, version), previous, key)
-    return candidates.where(F.col("previous").isNull() | (F.struct(*version) > stored_version))
+    candidates = newest_versions(load, key, version).join(previous, list(key), "left")
+    newer = F.col("previous").isNull() | (F.struct(*version) > stored_version)
+    return candidates.where(newer).select(*load.columns, "previous")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.incremental import history, loads
+from ordertrail.incremental.documents import sync_collections
 from ordertrail.incremental.facts import (
     IncrementalDeliveryKpis,
     IncrementalOrderFact,
@@ -12,6 +13,7 @@ from ordertrail.plans.inputs import reader, scratch_table
 from ordertrail.schemas import ORDER_VERSION, SOURCE_TABLES
 from ordertrail.session import scratch_folder
 from ordertrail.sources.cursor import Cursor
+from ordertrail.warehouse.catalog import Warehouse
 
 LOAD_BOUNDARIES = ("2018-11-15", "2018-12-15")
 
@@ -48,6 +50,15 @@ def incremental_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def collection_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw orders after their collection has been merged in by id, one cursor window at a time."""
+    lines, raw = reader(spark, data_dir)("landing_documents"), Warehouse.temporary(spark).raw
+    for end in (LOAD_BOUNDARIES[-1], None):
+        cursor = Cursor("updated_at", "0001-01-01", end)
+        sync_collections(lines, raw, ["shop_orders"], cursor, merge=True)
+    return raw.stored("shop_orders").read()
+
+
 def incremental_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order fact after every load of the feed has been upserted into it."""
     read = reader(spark, data_dir)

@@ -4,49 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.plans.inputs import scratch_table
 from ordertrail.sources.tables import TableFolder
-from ordertrail.streaming import orders, reviews, sellers
+from ordertrail.streaming.jobs import start_live_table
+
+
+def _caught_up(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    target = scratch_table(spark)
+    start_live_table(name, TableFolder(spark, data_dir), target).awaitTermination()
+    return target.read()
 
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current version."""
-    tables, target = TableFolder(spark, data_dir), scratch_table(spark)
-    orders.start_current_orders(tables.stream("order_updates"), target).awaitTermination()
-    return target.read()
+    return _caught_up(spark, data_dir, "current_orders")
 
 
 def stream_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery outcome counts per state, by each order's newest version."""
-    tables, target = TableFolder(spark, data_dir), scratch_table(spark)
-    updates, customers = tables.stream("order_updates"), tables.read("customers")
-    orders.start_delivery_outcomes(updates, customers, target).awaitTermination()
-    return target.read()
+    return _caught_up(spark, data_dir, "delivery_outcomes")
 
 
 def stream_status_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order changes per hour and status, and how many of them arrived late."""
-    tables, target = TableFolder(spark, data_dir), scratch_table(spark)
-    orders.start_status_windows(tables.stream("order_updates"), target).awaitTermination()
-    return target.read()
+    return _caught_up(spark, data_dir, "status_windows")
 
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that have passed their estimate undelivered."""
-    tables, target = TableFolder(spark, data_dir), scratch_table(spark)
-    orders.start_overdue_orders(tables.stream("order_updates"), target).awaitTermination()
-    return target.read()
+    return _caught_up(spark, data_dir, "overdue_orders")
 
 
 def stream_seller_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's late-shipping rate over sliding four-week windows."""
-    tables, target = TableFolder(spark, data_dir), scratch_table(spark)
-    items, known_orders = tables.stream("order_items"), tables.read("shop_orders")
-    sellers.start_seller_shipping(items, known_orders, target).awaitTermination()
-    return target.read()
+    return _caught_up(spark, data_dir, "seller_shipping")
 
 
 def stream_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad reviews that late deliveries drew."""
-    tables, target = TableFolder(spark, data_dir), scratch_table(spark)
-    streams = tables.stream("shop_orders"), tables.stream("order_reviews")
-    reviews.start_review_alerts(*streams, target).awaitTermination()
-    return target.read()
+    return _caught_up(spark, data_dir, "review_alerts")

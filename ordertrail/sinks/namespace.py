@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordertrail.filesystem import Folder
-from ordertrail.sinks.table import Table
+from ordertrail.sinks.table import Commit, Table
 
 
 class Namespace:
@@ -46,7 +46,13 @@ class Namespace:
     ) -> None:
         """Store `rows` as a new version of the table, then point the catalog at it."""
         self.stored(name).replace(rows, quarantine_by=quarantine_by, load_id=load_id)
-        self._register(name)
+        self.publish(name)
+
+    def publish(self, name: str) -> None:
+        """Show a stored table's current rows in the catalog, compacting them first if need be."""
+        table = self.stored(name)
+        table.compact()
+        self._register(name, table.commit())
 
     def replace_view(self, name: str, select: str) -> None:
         """Publish a SELECT statement as a view."""
@@ -54,7 +60,10 @@ class Namespace:
 
     def link(self, name: str, path: str, schema: StructType) -> None:
         """Point a catalog table at Parquet data where it lies. No data is copied or removed."""
-        table, location = self.qualified(name), _quoted(path)
+        data = Folder(self.spark, path)
+        # Spark would take a mistyped location for an empty table.
+        data.require()
+        table, location = self.qualified(name), _quoted(data.path)
         if self.has(name):
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and is not an external table")
@@ -67,16 +76,16 @@ class Namespace:
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
 
     def register_stored(self) -> None:
-        """Point the catalog at the current version of every table in the folder."""
+        """Make the folder's tables known to a new catalog, each as it was last compact."""
         for name in self.folder.subfolders():
-            self._register(name)
-
-    def _register(self, name: str) -> None:
-        table = self.stored(name)
-        commit = table.commit()
-        if commit.version:
-            (folder,) = commit.data
-            self.link(name, table.folder.child(folder), StructType.fromJson(commit.schema))
+            table = self.stored(name)
+            commits = map(table.commit, range(table.commit().version, 0, -1))
+            if newest := next((commit for commit in commits if commit.is_compact), None):
+                self._register(name, newest)
+
+    def _register(self, name: str, commit: Commit) -> None:
+        path = self.folder.child(f"{name}/{commit.data[0]}")
+        self.link(name, path, StructType.fromJson(commit.schema))
 
 
 def _quoted(text: str) -> str:

@@ -33,6 +33,16 @@ class Commit:
     loads: Sequence[str] = ()
     notes: Mapping = field(default_factory=dict)
 
+    @property
+    def is_compact(self) -> bool:
+        """Whether the rows are just those of one folder."""
+        return len(self.data) == 1 and not self.changes
+
+    @property
+    def folders(self) -> set[str]:
+        """Every folder that this version needs."""
+        return {*self.data, *self.changes, self.upserted, self.quarantine} - {None}
+
 
 class Table:
     """A stored table that can be replaced, appended to and upserted into, by one writer at a time.
@@ -141,9 +151,33 @@ class Table:
         folder = self._write(rows.withColumns(marks))
         following = replace(following, changes=[*current.changes, folder], key=key, upserted=folder)
         if len(following.changes) >= self.compact_after:
-            following = replace(following, data=[self._write(self._rows(following))], changes=())
+            following = self._compacted(following)
         self._commit(following, None, notes)
 
+    def compact(self) -> None:
+        """Rewrite the rows into one plain Parquet folder, unless they already are in one."""
+        current = self.commit()
+        if not current.is_compact:
+            following = replace(current, version=current.version + 1, upserted=None)
+            self._commit(self._compacted(following), None, None)
+
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data folders that the newest versions do not need, for a retention job to remove.
+
+        The folder of a write in progress is among them, so ask while no writer is running.
+        """
+        newest = self.commit().version
+        versions = range(newest, max(newest - keep_versions, 0), -1)
+        used = {name for version in versions for name in self.commit(version).folders}
+        return [
+            self.folder.child(folder)
+            for folder in self.folder.subfolders("data/*")
+            if not any(name.startswith(folder) for name in used)
+        ]
+
+    def _compacted(self, commit: Commit) -> Commit:
+        return replace(commit, data=[self._write(self._rows(commit))], changes=())
+
     def _following(self, current: Commit, rows: DataFrame) -> Commit:
         schema = current.schema or rows.schema.jsonValue()
         expected, given = StructType.fromJson(schema).simpleString(), rows.schema.simpleString()

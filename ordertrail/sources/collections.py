@@ -47,6 +47,7 @@ def find_collections(spark: SparkSession, path: str) -> dict[str, str]:
     named `<collection>` or `collection_name=<collection>`.
     """
     folder = Folder(spark, path)
+    folder.require()
     if landing := read_commit(folder):
         places = landing["collections"]
     else:
@@ -65,7 +66,7 @@ def read_collections(
     if not wanted:
         return small_frame(spark, [], DOCUMENT_LINES)
     lines = union_all(
-        spark.read.text(found[name]).select(
+        spark.read.text(found[name], lineSep="\n").select(
             F.lit(name).alias("collection_name"), F.col("value").alias("doc_json")
         )
         for name in wanted

@@ -2,92 +2,156 @@
 
 The files of one dataset may differ in the order and number of their columns. Spark applies a schema
 by position, so the files are grouped by header and each group is scanned under its own.
+
+Quoted fields may hold line breaks, and Spark reads such a file in a single task. That suits files of
+moderate size. Large ones are split at line ends instead, and their records put together again.
 """
 
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertrail.filesystem import Folder
 from ordertrail.functions.csv_fields import convert_field, null_if_marker, split_fields
 from ordertrail.operators.joins import union_all
-from ordertrail.session import small_frame
+from ordertrail.operators.ordered import OrderedGroups
 
 REJECTED = "rejected_record"
 
+# The text of a record's fields, by their name in the header.
+Fields = Mapping[str, Column]
+
 _HEADER_THREADS = 16
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
+_DIALECT = {
+    "escape": '"',
+    # Left at its default of NUL, this makes the parser swallow NULs in the text.
+    "charToEscapeQuoteEscaping": "\ufffe",
+    # A record with too few or too many fields shows up here, but only if all columns are parsed.
+    "columnNameOfCorruptRecord": "misfit",
+    "columnPruning": "false",
+}
+
+
+class FileGroup(NamedTuple):
+    """Files that can share a scan."""
+
+    header: tuple[str, ...]
+    large: bool
 
 
 @dataclass(frozen=True)
 class CsvDataset:
-    """The files of one dataset, grouped by the column names in their header.
-
-    Quoted fields may hold line breaks, which makes each file one task. Where they cannot, set
-    `multiline` to False and Spark splits large files too.
-    """
+    """The files of one dataset."""
 
     spark: SparkSession
-    files: Mapping[tuple[str, ...], Sequence[str]]
-    multiline: bool = True
+    files: Mapping[FileGroup, Sequence[str]]
 
     @classmethod
     def find(
-        cls, spark: SparkSession, path: str, pattern: str = "*", multiline: bool = True
+        cls, spark: SparkSession, path: str, pattern: str = "*", large_bytes: int = 2**29
     ) -> Self:
         """The files below `path` that match a glob. Only their first lines are read."""
         folder = Folder(spark, path)
-        names = folder.files(pattern)
+        folder.require()
+        sizes = folder.file_sizes(pattern)
         with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-            header_lines = list(pool.map(folder.first_line, names))
+            header_lines = list(pool.map(folder.first_line, sizes))
         files = defaultdict(list)
-        for name, line in zip(names, header_lines, strict=True):
+        for (name, size), line in zip(sizes.items(), header_lines, strict=True):
             header = next(csv.reader([(line or "").removeprefix("\ufeff")]))
-            files[tuple(header)].append(folder.child(name))
-        return cls(spark, dict(files), multiline)
+            literal_path = _GLOB_CHARACTER.sub(r"\\\g<0>", folder.child(name))
+            files[FileGroup(tuple(header), size > large_bytes)].append(literal_path)
+        return cls(spark, dict(files))
 
-    def records(self) -> DataFrame:
-        """One row per record, with `fields` as a map from header name to text.
+    def select(self, columns: Callable[[Fields], Sequence[Column]]) -> DataFrame:
+        """One row per record, with the `columns` made from its fields, and `rejected_record`.
 
-        Markers for a missing value are null, and a short record is padded with nulls. A record
-        with more fields than its header cannot be trusted; its text is in `rejected_record`.
+        Markers for a missing value are null, and a short record is padded with nulls. A record with
+        more fields than its header cannot be trusted; only such a record has `rejected_record`,
+        which holds its text.
         """
-        scans = [self._scan(header, paths) for header, paths in self.files.items() if header]
+        scans = [self._scan(group, columns) for group in self.files if group.header]
         if not scans:
-            return small_frame(self.spark, [], f"fields map<string, string>, {REJECTED} string")
+            return self.spark.range(0).select(*columns({}), _missing().alias(REJECTED))
         return union_all(scans)
 
     def typed(self, schema: StructType) -> DataFrame:
-        """The records under a declared schema, and `rejected_record` for quarantining.
+        """As `select`, with the columns of a declared schema.
 
         Extra columns are ignored; missing ones and values that do not convert are null.
         """
-        fields = F.col("fields")
-        columns = [convert_field(fields[c.name], c.dataType).alias(c.name) for c in schema]
-        return self.records().select(*columns, REJECTED)
 
-    def _scan(self, header: Sequence[str], paths: Sequence[str]) -> DataFrame:
+        def convert(fields: Fields) -> list[Column]:
+            return [
+                convert_field(fields.get(name, _missing()), schema[name].dataType).alias(name)
+                for name in schema.names
+            ]
+
+        return self.select(convert)
+
+    def _scan(self, group: FileGroup, columns: Callable[[Fields], Sequence[Column]]) -> DataFrame:
+        header, paths = group.header, list(self.files[group])
         positions = [f"field_{index}" for index in range(len(header))]
-        rows = self.spark.read.csv(
-            [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths],
-            schema=", ".join(f"{name} string" for name in (*positions, "misfit")),
-            header=True,
-            multiLine=self.multiline,
-            escape='"',
-            columnNameOfCorruptRecord="misfit",
-        )
-        entries = []
-        for name in dict.fromkeys(header):
-            entries += [F.lit(name), null_if_marker(F.col(positions[header.index(name)]))]
+        schema = ", ".join(f"{name} string" for name in (*positions, "misfit"))
+
+        if group.large and _has_quoted_breaks(lines := self.spark.read.text(paths, lineSep="\n")):
+            parsed = F.from_csv("text", schema, _DIALECT).alias("parsed")
+            rows = _whole_records(lines).select(parsed).select("parsed.*")
+        else:
+            reader = self.spark.read.options(**_DIALECT)
+            rows = reader.csv(paths, schema, header=True, multiLine=not group.large)
+
+        fields = {name: null_if_marker(F.col(positions[header.index(name)])) for name in header}
         overlong = F.size(split_fields(F.col("misfit"))) > len(header)
-        return rows.select(
-            F.create_map(*entries).alias("fields"),
-            F.when(overlong, F.btrim("misfit", F.lit("\r\n"))).alias(REJECTED),
-        )
+        rejected = F.when(overlong, F.btrim("misfit", F.lit("\r\n")))
+        return rows.select(*columns(fields), rejected.alias(REJECTED))
+
+
+def _missing() -> Column:
+    return F.lit(None).cast("string")
+
+
+def _quote_count() -> Column:
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+
+
+def _has_quoted_breaks(lines: DataFrame) -> bool:
+    return not lines.where((_quote_count() % 2 == 1) | F.col("value").rlike(r"\r(?!\z)")).isEmpty()
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """The `text` of every record after the header.
+
+    A line starts a record if the file has an even number of quotes before it, so this relies on
+    quotes occurring only around and, doubled, within fields.
+    """
+    located = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        _quote_count().alias("quotes"),
+        "value",
+    )
+    continues = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 1
+    starts = ~continues & ~F.col("value").isin("", "\r")
+    numbered = (
+        OrderedGroups.of(located, ["file"], ["block", "line"])
+        .with_running_totals(quotes_so_far=F.col("quotes"))
+        .with_running_totals(record=starts.cast("int"))
+    )
+    pieces = F.sort_array(F.array_agg(F.struct("block", "line", "value")))["value"]
+    return (
+        numbered.rows.where((starts | continues) & (F.col("record") > 1))
+        .groupBy("file", "record")
+        .agg(F.rtrim(F.array_join(pieces, "\n"), F.lit("\r")).alias("text"))
+    )

@@ -6,14 +6,14 @@ is not counted only announces its column, so that a file without records is stil
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.functions.csv_fields import null_if_marker, split_fields, unquote
 from ordertrail.functions.text import FRACTION, INTEGER, matches, parse_timestamp
 from ordertrail.operators.joins import union_all
 from ordertrail.session import small_frame
-from ordertrail.sources.csv_files import REJECTED, CsvDataset
+from ordertrail.sources.csv_files import REJECTED, CsvDataset, Fields
 
 _KINDS = ("null", "integer", "decimal", "timestamp", "text")
 
@@ -23,16 +23,19 @@ def cells_of_files(spark: SparkSession, datasets: Mapping[str, CsvDataset]) -> D
     announced = {
         (name, column, None, False)
         for name, dataset in datasets.items()
-        for header in dataset.files
-        for column in header
+        for group in dataset.files
+        for column in group.header
     }
     ddl = "dataset_name string, column_name string, value string, counted boolean"
+
+    def unpivoted(fields: Fields) -> list[Column]:
+        by_name = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
+        return [F.explode(by_name).alias("column_name", "value")]
+
     cells = [
-        dataset.records().select(
-            F.lit(name).alias("dataset_name"),
-            F.explode("fields").alias("column_name", "value"),
-            F.col(REJECTED).isNull().alias("counted"),
-        )
+        dataset.select(unpivoted)
+        .withColumns({"dataset_name": F.lit(name), "counted": F.col(REJECTED).isNull()})
+        .drop(REJECTED)
         for name, dataset in datasets.items()
     ]
     return union_all([small_frame(spark, announced, ddl), *cells])

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertrail.filesystem import Folder
 from ordertrail.schemas import TABLES
 
 # Gives the rows of a table or model by name.
@@ -28,6 +29,7 @@ class TableFolder:
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The rows of a table as a stream, which also picks up files that are added later."""
+        Folder(self.spark, self.location(name)).require()
         reader = self.spark.readStream.schema(TABLES[name])
         # Spark streams from a single file only if the path is a pattern, hence the braces.
         pattern = self.location(f"{{{name}}}")

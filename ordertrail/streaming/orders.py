@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertrail.functions.dates import moment
 from ordertrail.functions.delivery import is_abandoned
 from ordertrail.incremental.totals import StoredTotals, VersionedTotals
+from ordertrail.operators.joins import named_in
 from ordertrail.operators.versions import newest_versions
 from ordertrail.schemas import ORDER_VERSION
 from ordertrail.sinks.table import Table
@@ -52,8 +53,10 @@ def start_delivery_outcomes(
     )
 
     def write(batch: DataFrame, _: int) -> None:
-        stages = delivery_stages(newest_versions(batch, _KEY, ORDER_VERSION), *ORDER_VERSION)
-        totals.apply(with_customer(stages, customers).withColumns(amounts))
+        buyers = named_in(customers, batch, ["customer_id"])
+        totals.apply(
+            batch, lambda news: with_customer(delivery_stages(news), buyers).withColumns(amounts)
+        )
 
     return start_batches(updates, write, target, interval, mode="append")
 

@@ -51,7 +51,7 @@ def revenue_hierarchy(revenue_sunburst: DataFrame) -> DataFrame:
 def seller_leaderboard(
     seller_performance: DataFrame, min_orders: int = 20, count: int = 100
 ) -> DataFrame:
-    """The sellers with most revenue among those with enough orders to judge their service."""
+    """The sellers with most revenue among those with enough orders to rate their service."""
     qualified = seller_performance.where(F.col("order_count") >= min_orders).select(
         "seller_id",
         "order_count",

@@ -49,17 +49,18 @@ PRODUCT_COLUMNS = (
 )
 
 
-def stage_orders(orders: DataFrame, *carried: str) -> DataFrame:
-    """Raw orders with every timestamp named `..._at`, keeping the `carried` columns too."""
-    return orders.selectExpr(*ORDER_COLUMNS, *carried)
+def stage_orders(orders: DataFrame) -> DataFrame:
+    """Orders with every timestamp named `..._at`. Further columns, such as a version, are kept."""
+    further = [name for name in orders.columns if name not in SOURCE_TABLES["shop_orders"].names]
+    return orders.selectExpr(*ORDER_COLUMNS, *further)
 
 
-def delivery_stages(orders: DataFrame, *carried: str) -> DataFrame:
-    """Raw orders, staged, with the five stage durations and the delivery status.
+def delivery_stages(orders: DataFrame) -> DataFrame:
+    """Orders, staged, with the five stage durations and the delivery status.
 
     Each duration is truncated on its own, so the stages need not add up to the total.
     """
-    return stage_orders(orders, *carried).selectExpr(*DELIVERY_STAGE_COLUMNS)
+    return stage_orders(orders).selectExpr(*DELIVERY_STAGE_COLUMNS)
 
 
 def stage_products(products: DataFrame, translations: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import io
+import json
 import math
 import re
 from collections.abc import Iterable, Mapping
@@ -84,6 +85,15 @@ def customer(customer_id: str, state: str | None = "XA", account: str | None = N
     return {"customer_id": customer_id, "customer_state": state, "customer_unique_id": account}
 
 
+def lines_of(spark: SparkSession, collection: str, *documents: Mapping) -> DataFrame:
+    """The exported lines of one collection."""
+    rows = [
+        {"line_id": number, "collection_name": collection, "doc_json": json.dumps(document)}
+        for number, document in enumerate(documents)
+    ]
+    return frame(spark, "landing_documents", *rows)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
@@ -163,14 +173,19 @@ def stopping_at_commit(path_part: str = "", *, after: bool = False):
         yield
 
 
-def final_plan(rows: DataFrame) -> str:
-    """Run the query and give its physical plan as adaptive execution left it."""
-    rows.collect()
+def plan_of(rows: DataFrame) -> str:
+    """The query's physical plan."""
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and give its physical plan as adaptive execution left it."""
+    rows.collect()
+    return plan_of(rows)
+
+
 def fetch(data_dir: str, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement, which may use the results stated in the library."""
     with connect(data_dir) as connection:

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from ordertrail.incremental import loads
+from ordertrail.incremental.documents import sync_collections
 from ordertrail.incremental.facts import (
     IncrementalDeliveryKpis,
     IncrementalOrderFact,
@@ -16,11 +17,13 @@ from ordertrail.schemas import ORDER_VERSION, WHOLE
 from ordertrail.session import small_frame
 from ordertrail.sources.cursor import Cursor
 from ordertrail.sources.tables import TableFolder
+from ordertrail.warehouse.catalog import Warehouse
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     customer,
     frame,
+    lines_of,
     order,
     stopping_at_commit,
     update,
@@ -104,3 +107,20 @@ def test_a_moved_order_refreshes_only_its_old_and_new_group(spark, tmp_path):
     assert_same_rows(kpis.read().select(*shown), [(february, "XB", 1), (march, "XA", 1)])
     written = kpis.mart.read_upserted(1, 2).select(*shown)
     assert_same_rows(written, [(january, "XA", 0), (february, "XB", 1)])
+
+
+@pytest.mark.parametrize(("merge", "cities"), [(True, ["moved", "new"]), (False, ["moved", "new", "old"])])
+def test_collections_are_synced_from_their_stored_cursor(spark, merge, cities):
+    def export(*sellers):
+        documents = [
+            {"_id": {"$oid": key}, "updated_at": {"$date": f"2018-11-0{day}"}, "seller_city": city}
+            for key, day, city in sellers
+        ]
+        return lines_of(spark, "sellers", *documents)
+
+    raw = Warehouse.temporary(spark).raw
+    later = export(("a", 3, "moved"), ("b", 2, "new"), ("b", 2, "new"), ("c", 1, "behind"))
+    for lines in (export(("a", 2, "old")), later, later):
+        sync_collections(lines, raw, ["sellers"], Cursor("updated_at"), merge=merge)
+    raw.publish("sellers")
+    assert_same_rows(raw.read("sellers").select("seller_city"), zip(cities))

@@ -6,13 +6,13 @@ from decimal import Decimal
 
 import pytest
 
-from ordertrail.cli import main
 from ordertrail.ingest.csv_tables import load_csv_table
 from ordertrail.ingest.landing import land_csv_files, read_rejected_records
 from ordertrail.ingest.raw import load_raw_tables, load_report
 from ordertrail.ingest.refresh import full_refresh, run_reports
 from ordertrail.schemas import SOURCE_TABLES
 from ordertrail.sources.collections import read_collections
+from ordertrail.sources.tables import TableFolder
 from ordertrail.warehouse.catalog import Warehouse
 from tests.support import assert_same_rows, by_key, stopping_at_commit
 
@@ -124,18 +124,13 @@ def test_refresh_survives_a_stop_and_resumes_where_it_was(spark, delivery):
     assert figures["second", "landing", "order_items", "rejected_count"] == 1
 
 
-def test_command_line_from_files_to_reports(spark, delivery, tmp_path, capsys):
-    landing, root = tmp_path / "landing", tmp_path / "warehouse"
-
-    def run(*arguments) -> tuple[int, str]:
-        return main([str(argument) for argument in arguments], spark), capsys.readouterr().out
-
-    prefix = "--prefix", "shell"
-    assert run("land", delivery, landing)[0] == 0
-    assert run("load", landing, root, *prefix)[0] == 0
-    assert run("build", root, *prefix, "--gate", "--models", "dim_customer")[0] == 0
-    assert run("refresh", delivery, root, *prefix)[0] == 0
-    assert run("check", root, *prefix)[0] == 1
-    assert "29.0" in run("report", root, "top_risk_states", *prefix)[1]
-    assert "01037" in run("sql", root, "SELECT * FROM dim_customer;", *prefix)[1]
-    assert "timestamp" in run("infer", delivery)[1]
+def test_a_mistyped_path_is_an_error_and_not_an_empty_delivery(spark, tmp_path):
+    warehouse, nowhere = Warehouse.temporary(spark), str(tmp_path / "nowhere")
+    with pytest.raises(FileNotFoundError):
+        full_refresh(nowhere, warehouse)
+    with pytest.raises(FileNotFoundError):
+        load_raw_tables(nowhere, warehouse.raw)
+    with pytest.raises(FileNotFoundError):
+        warehouse.link_raw_tables(TableFolder(spark, nowhere), ["shop_orders"])
+    with pytest.raises(FileNotFoundError):
+        TableFolder(spark, nowhere).stream("order_updates")

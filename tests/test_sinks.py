@@ -58,6 +58,19 @@ def test_upserts_and_deletes_read_the_same_however_often_compacted(
     assert len(table.commit().changes) < compact_after
 
 
+def test_unused_folders_are_those_of_old_and_stopped_writes(table, pairs):
+    table.replace(pairs(("old", 1)))
+    with stopping_at_commit():
+        table.replace(pairs(("stopped", 1)))
+    table.replace(pairs(("a", 1)).withColumn("why", F.lit("odd")), quarantine_by="why")
+    table.append(pairs(("b", 2)))
+
+    unused = table.unused_folders(keep_versions=1)
+    needed = table.read().inputFiles() + table.read_quarantine().inputFiles()
+    assert len(unused) == 2
+    assert not any(folder.rpartition("/")[2] in file for folder in unused for file in needed)
+
+
 def test_writes_that_do_not_fit_the_table_are_refused(table, pairs):
     table.upsert(pairs(("a", 1)), ["key"])
     with pytest.raises(ValueError, match="holds"):
@@ -86,10 +99,11 @@ def test_namespace_leaves_a_managed_table_of_the_same_name_alone(spark, tmp_path
     namespace = Namespace(spark, tmp_path, "has_managed")
     pairs(("a", 1)).write.saveAsTable("has_managed.pairs")
     with pytest.raises(ValueError, match="not an external table"):
-        namespace.link("pairs", str(tmp_path / "elsewhere"), pairs().drop("value").schema)
+        namespace.link("pairs", str(tmp_path), pairs().drop("value").schema)
     assert_same_rows(namespace.read("pairs"), [("a", 1)])
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark, pairs):
     (file,) = materialize(pairs(("a", 1))).inputFiles()
-    assert spark.conf.get(CHECKPOINT_SETTING) in file
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    assert shared.removeprefix("file:") in file

@@ -2,7 +2,6 @@
 
 import csv
 import gzip
-import json
 import random
 from datetime import datetime
 
@@ -14,40 +13,42 @@ from ordertrail.sources import collections
 from ordertrail.sources.csv_files import REJECTED, CsvDataset
 from ordertrail.sources.csv_types import cells_of_files, infer_types
 from ordertrail.sources.cursor import Cursor, extract_rows
-from tests.support import assert_same_rows, by_key, frame
+from tests.support import assert_same_rows, by_key, lines_of
 
 
-def test_csv_text_makes_an_exact_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("large_bytes", [2**30, 0], ids=["whole files", "split files"])
+def test_csv_text_makes_an_exact_round_trip(spark, tmp_path, configure, many_slices, large_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": "32k"})
     draw = random.Random(0)
-    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "a", "ç", "📦", "'"]
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "a", "ç", "📦", "\0", "\u2028"]
     rows = [
         tuple("".join(draw.choices(pieces, k=draw.randrange(1, 6))) for _ in "abc")
         for _ in range(3000)
     ]
-    rows.append(("long", 'word, "word"\n' * 200_000, "end"))
+    rows.append(("long", ('word, "word" ' * 100 + "\n") * 2000, "end"))
     with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator="\n").writerows([("a", "b", "c"), *rows])
 
-    read = CsvDataset.find(spark, tmp_path).typed(columns(a=TEXT, b=TEXT, c=TEXT))
+    dataset = CsvDataset.find(spark, tmp_path, large_bytes=large_bytes)
+    read = dataset.typed(columns(a=TEXT, b=TEXT, c=TEXT))
     assert_same_rows(read, [(*row, None) for row in rows])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path, multiline):
-    (tmp_path / "a[1].csv").write_text('zip,n\n01037,3.0\n\nshort\n"NA",?\nx,1,\n"y,z",2,3,4\n')
-    (tmp_path / "b.csv").write_bytes('﻿n,extra,"zip"\r\n7,x,00001\r\n'.encode())
+@pytest.mark.parametrize("large_bytes", [2**30, 0], ids=["whole files", "split files"])
+def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path, large_bytes):
+    (tmp_path / "a[1].csv").write_text('zip,n\n01037,3.0\n\nshort\n""\n"NA",?\nx,1,\n"y,z",2,3,4\n')
+    (tmp_path / "b.csv").write_bytes('\ufeffn,extra,"zip"\r\n7,x,00001\r\n'.encode())
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"zip\n20000\n"))
+    (tmp_path / "d.csv").write_bytes(b'n,zip\r\n8,"a\n\nb"\r\n\r\n9,"c\nd",\r\n')
     (tmp_path / "header_only.csv").write_text("zip,n\n")
     (tmp_path / "nothing.csv").touch()
 
-    dataset = CsvDataset.find(spark, tmp_path, multiline=multiline)
+    dataset = CsvDataset.find(spark, tmp_path, large_bytes=large_bytes)
     read = dataset.typed(columns(zip=TEXT, n=WHOLE)).collect()
 
-    assert_same_rows(
-        [(row.zip, row.n) for row in read if not row[REJECTED]],
-        [("01037", 3), ("short", None), (None, None), ("00001", 7), ("20000", None)],
-    )
-    assert {row[REJECTED] for row in read} == {None, "x,1,", '"y,z",2,3,4'}
+    kept = [("01037", 3), ("short", None), ("00001", 7), ("20000", None), ("a\n\nb", 8)]
+    assert_same_rows([row[:2] for row in read if not row[REJECTED]], kept + [(None, None)] * 2)
+    assert {row[REJECTED] for row in read} == {None, "x,1,", '"y,z",2,3,4', '9,"c\nd",'}
 
 
 def test_types_are_inferred_from_all_values_of_all_files(spark, tmp_path):
@@ -109,14 +110,6 @@ def test_arbitrary_limits_and_unknown_directions_are_refused(spark):
         Cursor("id", direction="sideways")
 
 
-def lines_of(spark, collection: str, *documents: dict):
-    rows = [
-        {"line_id": number, "collection_name": collection, "doc_json": json.dumps(document)}
-        for number, document in enumerate(documents)
-    ]
-    return frame(spark, "landing_documents", *rows)
-
-
 @pytest.mark.parametrize(
     ("projection", "kept"),
     [

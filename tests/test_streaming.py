@@ -1,47 +1,27 @@
 """Streams end up with the batch result, however rows are split and wherever a run is stopped."""
 
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
 from ordertrail.plans.expected import expected_sql
 from ordertrail.sources.tables import TableFolder
-from ordertrail.streaming import documents, orders, reviews, sellers
+from ordertrail.streaming import documents
+from ordertrail.streaming.jobs import LIVE_TABLES, start_live_table
 from tests.support import assert_matches_sql, assert_same_rows, connect, stopping_at_commit
 
 INSTALMENTS = 3
 
-# Each job's streamed tables, and how to start it on an inbox, the static tables and a target.
-JOBS = {
-    "stream_order_upsert": (
-        ["order_updates"],
-        lambda updates, static, target: orders.start_current_orders(updates, target),
-    ),
-    "stream_delivery_kpis": (
-        ["order_updates"],
-        lambda updates, static, target: orders.start_delivery_outcomes(
-            updates, static("customers"), target
-        ),
-    ),
-    "stream_status_windows": (
-        ["order_updates"],
-        lambda updates, static, target: orders.start_status_windows(updates, target),
-    ),
-    "stream_overdue_orders": (
-        ["order_updates"],
-        lambda updates, static, target: orders.start_overdue_orders(updates, target),
-    ),
-    "stream_seller_shipping": (
-        ["order_items"],
-        lambda items, static, target: sellers.start_seller_shipping(
-            items, static("shop_orders"), target
-        ),
-    ),
-    "stream_review_alerts": (
-        ["shop_orders", "order_reviews"],
-        lambda placed, answers, static, target: reviews.start_review_alerts(placed, answers, target),
-    ),
+# The statement that gives each live table's final rows.
+EXPECTED = {
+    "current_orders": "stream_order_upsert",
+    "delivery_outcomes": "stream_delivery_kpis",
+    "status_windows": "stream_status_windows",
+    "overdue_orders": "stream_overdue_orders",
+    "seller_shipping": "stream_seller_shipping",
+    "review_alerts": "stream_review_alerts",
 }
 
 
@@ -54,14 +34,14 @@ def deliver(source_dir: str, inbox, name: str, instalment: int) -> None:
     pq.write_table(rows.take(shuffled[instalment::INSTALMENTS]), folder / f"{instalment}.parquet")
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", LIVE_TABLES)
 def test_stream_survives_batching_and_restarts(spark, awkward_dir, tmp_path, table, name):
-    streamed, start = JOBS[name]
-    inbox = TableFolder(spark, str(tmp_path))
+    _, streamed, static = LIVE_TABLES[name]
+    for source in static:
+        shutil.copy(f"{awkward_dir}/{source}.parquet", tmp_path)
 
     def run():
-        static = TableFolder(spark, awkward_dir).read
-        start(*map(inbox.stream, streamed), static, table).awaitTermination()
+        start_live_table(name, TableFolder(spark, str(tmp_path)), table).awaitTermination()
 
     for instalment in range(INSTALMENTS):
         for source in streamed:
@@ -74,7 +54,7 @@ def test_stream_survives_batching_and_restarts(spark, awkward_dir, tmp_path, tab
     run()
 
     assert table.commit().version == version
-    assert_matches_sql(table.read(), expected_sql(name), awkward_dir)
+    assert_matches_sql(table.read(), expected_sql(EXPECTED[name]), awkward_dir)
 
 
 def test_each_run_loads_only_new_document_files(spark, awkward_dir, tmp_path):
