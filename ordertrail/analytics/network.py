@@ -125,6 +125,32 @@ def delivery_time_percentiles(stages: DataFrame, customers: DataFrame) -> DataFr
     return percentiles.withColumnRenamed("value_count", "order_count")
 
 
+def delivery_curve(stages: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per state, the share of orders that have arrived by each calendar day after purchase.
+
+    Figures over delivered orders alone flatter the network, as the slowest parcels are still on
+    their way. This Kaplan-Meier estimate counts an open order as waiting up to the last day in the
+    data. Only days with deliveries have a row.
+    """
+    last_day = stages.agg(F.to_date(F.greatest(F.max(PURCHASED), F.max(DELIVERED)))).scalar()
+    delivered = F.col(DELIVERED).isNotNull()
+    day = F.datediff(F.coalesce(F.to_date(DELIVERED), last_day), F.to_date(PURCHASED))
+    state = Window.partitionBy("customer_state")
+    still_waiting = F.product(1 - F.col("delivered_count") / F.col("waiting_count"))
+    return (
+        with_customer(stages.where(delivered | ~is_abandoned()), customers)
+        .withColumn("day", day)
+        .where(F.col("day") >= 0)
+        .groupBy("customer_state", "day")
+        .agg(
+            F.sum(F.count("*")).over(state.orderBy(F.desc("day"))).alias("waiting_count"),
+            F.count_if(delivered).alias("delivered_count"),
+        )
+        .where(F.col("delivered_count") > 0)
+        .withColumn("delivered_share", 1 - still_waiting.over(state.orderBy("day")))
+    )
+
+
 def lane_performance(
     items: DataFrame, stages: DataFrame, sellers: DataFrame, customers: DataFrame
 ) -> DataFrame:

@@ -15,13 +15,14 @@ def delay_review_correlation(fact: DataFrame, customers: DataFrame) -> DataFrame
     delay, score = F.col("delivery_delay_days"), F.col("avg_review_score")
     varies = (F.min(delay) < F.max(delay)) & (F.min(score) < F.max(score))
     covariance = F.when(varies, F.covar_pop(delay, score))
+    spreads = F.stddev_pop(delay) * F.stddev_pop(score)
     levels = (
         with_customer(fact.where(delay.isNotNull() & score.isNotNull()), customers)
         .rollup("customer_state")
         .agg(
             F.when(F.grouping("customer_state") == 1, "all").otherwise("state").alias("level"),
             F.count("*").alias("order_count"),
-            F.try_divide(covariance, F.stddev_pop(delay) * F.stddev_pop(score)).alias("correlation"),
+            F.try_divide(covariance, spreads).alias("correlation"),
             F.try_divide(covariance, F.var_pop(delay)).alias("score_per_day"),
         )
     )

@@ -40,7 +40,9 @@ def seller_watchlist(item_outcomes: DataFrame, volume_percentile: int = 90) -> D
     )
 
 
-def seller_monthly_trend(items: DataFrame, stages: DataFrame, trailing_months: int = 3) -> DataFrame:
+def seller_monthly_trend(
+    items: DataFrame, stages: DataFrame, trailing_months: int = 3
+) -> DataFrame:
     """Each seller's orders, own revenue and revenue rank per month, and a trailing late rate."""
     sales = (
         items.where(F.col("seller_id").isNotNull())

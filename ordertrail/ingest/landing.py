@@ -1,6 +1,7 @@
-"""Landing a CSV delivery as document collections, untyped, so that it can be audited and replayed."""
+"""Landing a CSV delivery as untyped document collections, which can be audited and replayed."""
 
 from collections.abc import Mapping
+from itertools import repeat
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,7 +75,7 @@ def landing_counts(spark: SparkSession, landing_folder: str) -> DataFrame:
     landing = Folder(spark, landing_folder)
     commit = read_commit(landing)
     tables = list(commit["quarantines"])
-    announced = small_frame(spark, [(name, None) for name in tables], "table_name string, kind string")
+    announced = small_frame(spark, zip(tables, repeat(None)), "table_name string, kind string")
     lines = [
         spark.read.text(landing.child(commit[kind][name])).select(
             F.lit(name).alias("table_name"), F.lit(kind).alias("kind")

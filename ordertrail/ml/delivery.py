@@ -48,7 +48,7 @@ def purchase_features(
     sellers: DataFrame,
     products: DataFrame,
 ) -> DataFrame:
-    """Every order with its basket, its route, and the time allowed to the seller and the carrier."""
+    """Every order with its basket, its route, and the time allowed to seller and carrier."""
     baskets = basket_features(
         items.join(products, "product_id", "left"),
         F.max(log_size("product_weight_g")).alias("log_weight"),

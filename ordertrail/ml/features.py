@@ -46,9 +46,9 @@ def with_group_effects(
     """
     stored = with_effects = materialize(rows)
     training = stored.where("training")
-    means = training.agg(*(F.avg(value).alias(name) for name, (_, value) in effects.items())).first()
-    for name, (group, value) in effects.items():
-        deviation = F.when(F.col("training"), F.col(value) - (means[name] or 0.0))
+    means = training.agg(*(F.avg(value) for _, value in effects.values())).first()
+    for (name, (group, value)), mean in zip(effects.items(), means, strict=True):
+        deviation = F.when(F.col("training"), F.col(value) - (mean or 0.0))
         sums = training.groupBy(*group).agg(
             F.sum(deviation).alias("_sum"), F.count(deviation).alias("_count")
         )

@@ -67,7 +67,8 @@ def _market_trend(history: DataFrame, weight: Column) -> DataFrame:
         return F.sum(weight * value) / F.sum(weight)
 
     covariance = mean(week * orders) - mean(week) * mean(orders)
-    slope = F.when(F.count("*") > 1, covariance / (mean(week * week) - mean(week) ** 2)).otherwise(0)
+    variance = mean(week * week) - mean(week) ** 2
+    slope = F.when(F.count("*") > 1, covariance / variance).otherwise(0)
     return totals.agg(F.sum(orders).alias("orders")).agg(
         F.struct(
             (mean(orders) - slope * mean(week)).alias("level"),

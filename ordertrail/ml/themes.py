@@ -61,7 +61,7 @@ def complaint_themes(reviews: DataFrame, stages: DataFrame, max_themes: int = 12
 def telling_words(
     comments: DataFrame, min_lift: float = 2.0, min_complaints: int = 3, size: int = 10_000
 ) -> list[str]:
-    """The `size` commonest words among those `min_lift` times likelier in complaints than elsewhere."""
+    """The `size` commonest words that are `min_lift` times likelier in complaints."""
     complaint = F.col("complaint")
     counts = F.count_if(complaint).alias("complaints"), F.count_if(~complaint).alias("others")
     totals = comments.agg(*counts).first()
@@ -97,7 +97,8 @@ def _with_themes(complaints: DataFrame, vocabulary: list[str], max_themes: int)
         labels |= dict.fromkeys(clusters, label)
 
     label = F.array(*(labels[cluster] for cluster in sorted(labels)))[F.col("prediction")]
-    themed = model.transform(points).withColumn("label", label).select(*complaints.columns, "label.*")
+    labelled = model.transform(points).withColumn("label", label)
+    themed = labelled.select(*complaints.columns, "label.*")
     return themed.unionByName(complaints.where(~telling).withColumns(no_theme))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.analytics import buyers, network, satisfaction, sellers, sketches
+from ordertrail.analytics import buyers, network, payments, satisfaction, sellers, sketches
 from ordertrail.plans.inputs import STAGES, published, reader, scratch_table
 from ordertrail.session import materialize
 from ordertrail.warehouse.star import zip_positions
@@ -32,6 +32,18 @@ def delivery_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.delivery_time_percentiles(read(STAGES), read("customers"))
 
 
+def delivery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each state's orders that arrive within each number of days."""
+    read = reader(spark, data_dir)
+    return network.delivery_curve(read(STAGES), read("customers"))
+
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, takings, approval delay and late rate per month and way of paying."""
+    read = reader(spark, data_dir)
+    return payments.payment_mix(read("order_payments"), read(STAGES))
+
+
 def lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, lateness, transit time and freight from seller state to customer state."""
     read = reader(spark, data_dir)

@@ -51,7 +51,7 @@ def incremental_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw orders after their collection has been merged in by id, one cursor window at a time."""
+    """The raw orders after their collection has been merged in by id, in two cursor windows."""
     lines, raw = reader(spark, data_dir)("landing_documents"), Warehouse.temporary(spark).raw
     for end in (LOAD_BOUNDARIES[-1], None):
         cursor = Cursor("updated_at", "0001-01-01", end)

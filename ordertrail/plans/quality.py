@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.plans.inputs import reader, scratch_table
-from ordertrail.quality import checks, cleansing, profiles, reconciliation
+from ordertrail.quality import checks, cleansing, profiles, reconciliation, repair
 from ordertrail.quality.source_rules import SOURCE_RULES
+from ordertrail.session import materialize
 from ordertrail.warehouse.models import MODEL_RULES, MODELS
 
 COUNTED_MODELS = (
@@ -88,6 +89,18 @@ def review_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansing.latest_reviews(reader(spark, data_dir)("order_reviews"))
 
 
+def customer_address_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers with lost zeros, misspellings and gaps in their address mended."""
+    read = reader(spark, data_dir)
+    return repair.repair_addresses(read("customers"), materialize(read("dim_geolocation")))
+
+
+def product_category_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products with misspelt categories respelt so that they translate."""
+    read = reader(spark, data_dir)
+    return repair.repair_categories(read("products"), read("product_category_name_translation"))
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's revenue against the sum of all item prices."""
     read = reader(spark, data_dir)

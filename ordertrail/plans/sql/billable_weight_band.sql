@@ -1,6 +1,7 @@
 SELECT product_id,
        CASE
-           WHEN weight + bulk IS NULL OR weight > 15000 OR bulk > 15000 THEN '5. Ultra-Heavy (>15kg)'
+           WHEN weight + bulk IS NULL OR weight > 15000 OR bulk > 15000
+               THEN '5. Ultra-Heavy (>15kg)'
            WHEN weight > 5000 OR bulk > 5000 THEN '4. Heavy (5.01kg-15kg)'
            WHEN weight > 1000 OR bulk > 1000 THEN '3. Medium (1.01kg-5kg)'
            WHEN weight > 250 OR bulk > 250 THEN '2. Light (251g-1kg)'

@@ -5,4 +5,8 @@ WITH keys(table_name, column_name, key_value) AS (
     UNION ALL SELECT 'order_reviews', 'review_id', review_id FROM order_reviews
     UNION ALL SELECT 'order_reviews', 'order_id', order_id FROM order_reviews
 )
-SELECT *, count(*) AS row_count FROM keys WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+SELECT *, count(*) AS row_count
+FROM keys
+WHERE key_value IS NOT NULL
+GROUP BY ALL
+HAVING count(*) > 1

@@ -1,5 +1,6 @@
 -- uses: fact_orders
-SELECT metric, row_count, round_even(row_count / nullif(orders, 0) * 100 * 10, 0) / 10 AS pct_of_total
+SELECT metric, row_count,
+       round_even(row_count / nullif(orders, 0) * 100 * 10, 0) / 10 AS pct_of_total
 FROM (
     SELECT count(*) AS orders, count(*) AS total_rows,
            count(*) - count(COLUMNS('^(?:order_)?(.*_at|avg_review_score|delivery_status)$'))

@@ -1,4 +1,4 @@
-"""What the models assume about the raw tables, for finding the rows that break those assumptions."""
+"""What the models assume about the raw tables, for finding the rows that break it."""
 
 from ordertrail.quality.checks import ColumnRules
 

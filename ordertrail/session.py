@@ -23,6 +23,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes building wide plans much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -32,6 +34,11 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether Spark runs on this machine alone, as opposed to a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir`, removed when the application ends.
 
@@ -40,7 +47,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not runs_locally(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ordertrail-"))
         shared = spark.sparkContext.getCheckpointDir()

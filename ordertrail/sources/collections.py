@@ -133,7 +133,7 @@ def normalize_documents(parsed: DataFrame, shape: Mapping[str, documents.Shape])
 
 
 def shipping_rule_tiers(lines: DataFrame) -> DataFrame:
-    """The sellers' shipping rules as a flat table: one row per fee tier, or per rule without any."""
+    """The shipping rules as a flat table: one row per fee tier, or per rule without any."""
     rules = normalize_documents(extract_documents(lines, ["shipping_rules"]), SHIPPING_RULE)
     return rules.select("*", F.posexplode_outer("tiers").alias("tier_index", "tier")).select(
         "line_id",

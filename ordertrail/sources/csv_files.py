@@ -3,8 +3,8 @@
 The files of one dataset may differ in the order and number of their columns. Spark applies a schema
 by position, so the files are grouped by header and each group is scanned under its own.
 
-Quoted fields may hold line breaks, and Spark reads such a file in a single task. That suits files of
-moderate size. Large ones are split at line ends instead, and their records put together again.
+Quoted fields may hold line breaks, and Spark reads such a file in a single task. That suits files
+of moderate size. Large ones are split at line ends instead, and their records put together again.
 """
 
 import csv

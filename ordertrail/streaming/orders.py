@@ -107,7 +107,8 @@ def start_overdue_orders(
     """
     estimate = F.col("order_estimated_delivery_date")
     is_open = F.col("order_delivered_customer_date").isNull() & ~is_abandoned()
-    versions = updates.select(*_KEY, *ORDER_VERSION, "order_status", estimate, is_open.alias("open"))
+    shown = [*_KEY, "order_status", estimate]
+    versions = updates.select(*shown, *ORDER_VERSION, is_open.alias("open"))
     open_orders = Table(target.spark, target.folder.child("open_orders"))
 
     def write(batch: DataFrame, _: int) -> None:
@@ -118,7 +119,6 @@ def start_overdue_orders(
         clock = open_orders.read_upserted(version - 1, version).agg(latest).first()[0]
 
         overdue = open_orders.read().where(estimate < moment(clock))
-        listed = overdue.select(*_KEY, "order_status", estimate, moment(clock).alias("as_of"))
-        target.replace(listed, notes={"clock": clock})
+        target.replace(overdue.select(*shown, moment(clock).alias("as_of")), notes={"clock": clock})
 
     return start_batches(newest_versions(versions, _KEY, ORDER_VERSION), write, target, interval)

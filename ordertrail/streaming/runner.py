@@ -7,15 +7,24 @@ None of the jobs sets a watermark, because a row has to count however late it co
 grows with the number of keys, and is kept in RocksDB rather than on the executors' heap.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ordertrail.session import runs_locally
 from ordertrail.sinks.table import Table
 
-_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
 
 
 def start(
@@ -23,15 +32,25 @@ def start(
 ) -> StreamingQuery:
     """Start a query that resumes from the checkpoint in `folder`."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    if spark.conf.get(_PROVIDER_SETTING, None) is not None:
-        return writer.start()
-    # A query copies the session's settings as it starts, so the session can be left as it was.
-    spark.conf.set(_PROVIDER_SETTING, _ROCKSDB)
+    with _starting, _stream_defaults(spark):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open, just long enough for a query to copy them."""
+    defaults = dict(_STATE_SETTINGS)
+    if runs_locally(spark):
+        # Each shuffle partition opens its own state store, and Spark never merges them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
-        return writer.start()
+        yield
     finally:
-        spark.conf.unset(_PROVIDER_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def start_batches(

@@ -1,4 +1,4 @@
-"""A small marketplace, made up for the tests, that is dense in nulls, repeats, ties and edge values.
+"""A small marketplace, made up for the tests, dense in nulls, repeats, ties and damaged values.
 
 Keys are unique and filled only where the real tables guarantee it.
 """
@@ -12,13 +12,15 @@ from datetime import datetime, timedelta
 from ordertrail.schemas import SOURCE_TABLES
 from tests.support import item, order, review, update
 
+NAN = float("nan")
 STATES = [*(f"X{letter}" for letter in "AAAABCDEFGHIJ"), "xa", "XA ", "", "Ｘ", "\U0001d54f"]
 STATUSES = ["delivered"] * 5 + ["shipped", "canceled", "unavailable", "Delivered", "created ", ""]
 ZIP_PREFIXES = ["01037", "1037", "20000", "30000", "40000", "50000", ""]
 PRICES = ["0", "0.05", "10", "10", "10", "19.99", "250.50", "-3.10", "99999.99"]
 COMMENTS = ["", " ", "late, again", 'said "no"', "two\nlines", "back\\slash\\", "NA", "caixa 📦"]
-SIZES = [0.0, 5.0, 10.0, 25.0, 50.0, float("nan"), float("inf"), -1.0]
-WEIGHTS = [0.0, 250.0, 251.0, 1000.0, 5000.0, 15000.0, 15000.5, float("nan")]
+MISSING = ["", "NA", "NaN", "NULL"]
+SIZES = [0.0, 5.0, 10.0, 25.0, 50.0, NAN, float("inf"), -1.0]
+WEIGHTS = [0.0, 250.0, 251.0, 1000.0, 5000.0, 15000.0, 15000.5, NAN]
 
 # Days around the calendar's ends, the models' cut-offs and clock changes in the session's zone.
 DAYS = [
@@ -27,6 +29,7 @@ DAYS = [
     *("2018-09-30", "2018-10-01", "2018-11-20", "2018-12-31", "2019-02-08"),
 ]
 FEED_DAYS = ["2018-11-01", "2018-11-14", "2018-11-15", "2018-12-01", "2018-12-14", "2018-12-15"]
+BEFORE_EPOCH = datetime(1969, 1, 1)
 TICK = timedelta(microseconds=1)
 
 
@@ -62,7 +65,7 @@ class _Marketplace(random.Random):
 
     def item(self, line: int, orders: dict) -> dict:
         order_id = self.key("o", 300)
-        handed = orders.get(order_id, {}).get("order_delivered_carrier_date") or datetime(2018, 1, 1)
+        handed = orders.get(order_id, {}).get("order_delivered_carrier_date") or BEFORE_EPOCH
         return item(
             order_id,
             line,
@@ -75,7 +78,7 @@ class _Marketplace(random.Random):
 
     def review(self, orders: dict) -> dict:
         order_id = self.key("o", 300)
-        arrived = orders.get(order_id, {}).get("order_delivered_customer_date") or datetime(1969, 1, 1)
+        arrived = orders.get(order_id, {}).get("order_delivered_customer_date") or BEFORE_EPOCH
         return review(
             f"r{self.randrange(900)}",
             order_id,
@@ -102,7 +105,7 @@ class _Marketplace(random.Random):
     def point(self) -> dict:
         values = {
             "zip_code_prefix": self.choice([*ZIP_PREFIXES[:5], f"9{self.randrange(20)}"]),
-            "lat": self.pick([0.0, 90.0, 90.5, float("nan"), *(self.uniform(-30, 5) for _ in "abc")]),
+            "lat": self.pick([0.0, 90.0, 90.5, NAN, *(self.uniform(-30, 5) for _ in "abc")]),
             "lng": self.pick([0.0, -180.0, -181.0, *(self.uniform(-60, -40) for _ in "abc")]),
             "city": self.pick(["são", "sao", "São"]),
             "state": self.pick(STATES[-5:]),
@@ -125,7 +128,7 @@ class _Marketplace(random.Random):
         header = SOURCE_TABLES[name].names
         if self.random() < 0.3:
             header = ["extra", *reversed(header)]
-        fields = [_text(row.get(column), self.choice(["", "NA", "NaN", "NULL"])) for column in header]
+        fields = [_text(row.get(column), self.choice(MISSING)) for column in header]
         fields[self.randrange(len(fields))] += self.choice([""] * 30 + [".0", " ", ",5", "\r\n"])
         fields = self.choice([fields] * 20 + [fields[:1], fields[:-1], [*fields, ""]])
         line = io.StringIO()
@@ -137,7 +140,7 @@ class _Marketplace(random.Random):
         at = self.near(datetime.fromisoformat(self.choice(FEED_DAYS)), 0, 3).isoformat()
         fields = {
             "_id": self.choice([{"$oid": f"{self.randrange(50):024x}"}] * 20 + [{"$oid": 7}, "x"]),
-            "updated_at": self.pick([{"$date": f"{at}Z"}, {"$date": f"{at}+03:00"}, {"$date": "?"}]),
+            "updated_at": self.pick([{"$date": text} for text in (f"{at}Z", f"{at}+03:00", "?")]),
             "audit": {"tries": [1]},
             **{column: self.wrapped(value) for column, value in row.items()},
         }
@@ -150,7 +153,8 @@ class _Marketplace(random.Random):
         if isinstance(value, datetime):
             return self.choice([_text(value, ""), {"$date": f"{value.isoformat()}Z"}, "soon"])
         if isinstance(value, int):
-            return self.choice([value, float(value), value + 0.5, {"$numberLong": str(value)}, True])
+            wrapped = {"$numberLong": str(value)}
+            return self.choice([value, float(value), value + 0.5, wrapped, True])
         return self.choice([str(value)] * 8 + [{"$numberDecimal": "1.005"}, 1037, [1]])
 
 

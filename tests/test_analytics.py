@@ -45,7 +45,8 @@ def test_identity_groups_follow_every_chain(spark, data_dir):
         """SELECT list(customer_id) FROM customers
            GROUP BY customer_unique_id, if(customer_unique_id IS NULL, customer_id, '')
            UNION ALL
-           SELECT list(customer_id) FROM order_reviews NATURAL JOIN shop_orders NATURAL JOIN customers
+           SELECT list(customer_id)
+           FROM order_reviews NATURAL JOIN shop_orders NATURAL JOIN customers
            GROUP BY review_id HAVING count(DISTINCT customer_id) > 1""",
     )
     expected = [

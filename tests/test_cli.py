@@ -47,7 +47,7 @@ def test_feed_commands_and_named_queries(spark, run, tmp_path):
         shop_orders=[order("o1", bought="2018-01-05")],
         order_items=[item("o1", 1)],
         customers=[customer("c1")],
-        order_updates=[update(1, "2018-11-01", order("o1", status="canceled", bought="2018-02-05"))],
+        order_updates=[update(1, "2018-11-01", order("o1", "c1", "canceled", bought="2018-02-05"))],
     )
     load = f"{tables}/order_updates.parquet"
     assert "2018-02-01" in run("update", tables, load, tmp_path / "current")[1]

@@ -49,7 +49,8 @@ def test_delivery_status_and_delay_at_every_boundary(spark):
 
 def test_durations_ignore_the_sessions_clock_changes(spark):
     skipped_hour = order("o1", bought="2017-08-13 00:30", arrived="2017-08-14 00:30")
-    assert delivery_stages(frame(spark, "shop_orders", skipped_hour)).first().total_delivery_days == 1
+    stages = delivery_stages(frame(spark, "shop_orders", skipped_hour))
+    assert stages.first().total_delivery_days == 1
 
 
 def test_billable_weight_takes_the_greater_of_weight_and_volume(spark):
@@ -120,14 +121,17 @@ def test_csv_fields_survive_quotes_and_length(spark):
         ",": ["", ""],
         '"{}",x'.format(long_text.replace('"', '""')): [long_text, "x"],
     }
-    assert_maps(
-        spark, lambda record: F.transform(csv_fields.split_fields(record), csv_fields.unquote), cases
-    )
+
+    def fields(record):
+        return F.transform(csv_fields.split_fields(record), csv_fields.unquote)
+
+    assert_maps(spark, fields, cases)
 
 
 def test_only_a_whole_json_object_is_a_document(spark):
     cases = {'{"a":1}': True, ' {"a":null} ': True}
-    cases |= dict.fromkeys(['{"a":1', '{"a":1} x', '{"a":1},{"b":2}', '{"a":1}]', "[]", "7", ""], False)
+    cases |= dict.fromkeys(['{"a":1', '{"a":1} x', '{"a":1},{"b":2}', '{"a":1}]'], False)
+    cases |= dict.fromkeys(["[]", "7", ""], False)
     assert_maps(spark, lambda line: documents.parse_document(line).isNotNull(), cases)
 
 
@@ -153,5 +157,9 @@ def test_document_numbers_in_every_form(spark):
 
 def test_document_times_from_text_or_date(spark):
     noon = datetime(2018, 5, 1, 12)
-    cases = {'"2018-05-01 12:00:00"': noon, '{"$date":"2018-05-01T12:00:00Z"}': noon, "1525176000": None}
+    cases = {
+        '"2018-05-01 12:00:00"': noon,
+        '{"$date":"2018-05-01T12:00:00Z"}': noon,
+        "1525176000": None,
+    }
     assert_maps(spark, document_field(TIME), cases)

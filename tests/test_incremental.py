@@ -109,7 +109,9 @@ def test_a_moved_order_refreshes_only_its_old_and_new_group(spark, tmp_path):
     assert_same_rows(written, [(january, "XA", 0), (february, "XB", 1)])
 
 
-@pytest.mark.parametrize(("merge", "cities"), [(True, ["moved", "new"]), (False, ["moved", "new", "old"])])
+@pytest.mark.parametrize(
+    ("merge", "cities"), [(True, ["moved", "new"]), (False, ["moved", "new", "old"])]
+)
 def test_collections_are_synced_from_their_stored_cursor(spark, merge, cities):
     def export(*sellers):
         documents = [

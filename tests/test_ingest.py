@@ -46,7 +46,12 @@ def documents(spark, landing, *names) -> list[dict]:
 
 def test_landing_counts_identifies_and_quarantines(spark, delivery, tmp_path):
     landing = tmp_path / "landing"
-    expected = [("shop_orders", 3, 0), ("order_items", 3, 1), ("customers", 1, 0), ("geolocation", 0, 0)]
+    expected = [
+        ("shop_orders", 3, 0),
+        ("order_items", 3, 1),
+        ("customers", 1, 0),
+        ("geolocation", 0, 0),
+    ]
     for _ in range(2):
         assert_same_rows(land_csv_files(spark, delivery, landing), expected)
 

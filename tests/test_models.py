@@ -80,11 +80,13 @@ def test_every_new_order_is_scored_without_seeing_its_future(
 ):
     blind_dir = shutil.copytree(awkward_dir, tmp_path / "blind")
     connect(awkward_dir).sql(hidden).to_parquet(str(blind_dir / f"{table}.parquet"))
+    predict = getattr(predictions, model)
     seeing, blind = (
-        as_pandas(getattr(predictions, model)(spark, str(folder))).set_index("order_id").sort_index()
+        as_pandas(predict(spark, str(folder))).set_index("order_id").sort_index()
         for folder in (awkward_dir, blind_dir)
     )
-    expected = fetch(awkward_dir, f"SELECT order_id FROM shop_orders WHERE {scored_by} >= '{CUTOFF}'")
+    new_orders = f"SELECT order_id FROM shop_orders WHERE {scored_by} >= '{CUTOFF}'"
+    expected = fetch(awkward_dir, new_orders)
     assert list(seeing.index) == sorted(order_id for (order_id,) in expected)
     assert np.isfinite(seeing.iloc[:, :-1]).all(axis=None) and (seeing.iloc[:, 0] >= 0).all()
     np.testing.assert_allclose(seeing.iloc[:, :-1], blind.iloc[:, :-1], atol=1e-6)
@@ -106,8 +108,10 @@ def test_review_score_effects_are_the_least_squares_fit(spark, request, folder):
 @pytest.mark.parametrize(("folder", "direct_limit"), [("sample_dir", 1000), ("awkward_dir", 1)])
 def test_seller_and_state_effects_are_the_ridge_fit(spark, request, folder, direct_limit):
     data_dir = request.getfixturevalue(folder)
-    statement = "-- uses: shipments\nSELECT seller_id, customer_state, total_delivery_days FROM shipments"
-    observed = pd.DataFrame(fetch(data_dir, statement), columns=["seller", "state", "days"]).dropna()
+    statement = """-- uses: shipments
+        SELECT seller_id, customer_state, total_delivery_days FROM shipments"""
+    shipments = pd.DataFrame(fetch(data_dir, statement), columns=["seller", "state", "days"])
+    observed = shipments.dropna()
     design = pd.get_dummies(observed[["seller", "state"]], dtype=float)
     mean, ridge = observed.days.mean(), 10 * np.eye(design.shape[1])
     expected = mean + np.linalg.solve(design.T @ design + ridge, design.T @ (observed.days - mean))
@@ -142,7 +146,8 @@ def test_as_many_segments_as_there_are_kinds_of_seller(spark, kinds):
         "seller_id string, order_count long, late_shipping_pct double, late_delivery_pct double, "
         "avg_delivery_days double",
     )
-    assert {row.segment for row in segments.seller_segments(performance).collect()} == set(range(kinds))
+    sellers = segments.seller_segments(performance).collect()
+    assert {row.segment for row in sellers} == set(range(kinds))
 
 
 def test_forecast_beats_each_states_historical_mean(spark, large_sample_dir):
@@ -166,7 +171,8 @@ def test_forecast_extends_a_trend_and_ignores_the_weeks_that_it_predicts(spark):
         for number in range(count)
     ]
     stages = delivery_stages(frame(spark, "shop_orders", *orders))
-    result = forecast.forecast_weekly_orders(stages, frame(spark, "customers", customer("c1")), monday)
+    customers = frame(spark, "customers", customer("c1"))
+    result = forecast.forecast_weekly_orders(stages, customers, monday)
     weeks = as_pandas(result).sort_values("week_start")
     np.testing.assert_allclose(weeks.forecast_orders, [8, 10, 12, 14])
     assert list(weeks.actual_orders) == [50, 0, 0, 0]
@@ -183,11 +189,12 @@ def test_planted_complaint_themes_are_found_and_tied_to_lateness(spark):
     draw = np.random.default_rng(0)
     orders, reviews = [], [review("r", "unknown order", 1, review_comment_title="The parcel")]
     for theme, words in planted.items():
+        score = 5 if theme == "praise" else 1
         for number in range(60):
             key, arrived = f"{theme}{number}", "2018-02-01" if theme == "delay" else "2018-01-01"
             text = f"The parcel: {', '.join(draw.choice(words.upper().split(), 4, replace=False))}!"
             orders.append(order(key, arrived=arrived, due="2018-01-10"))
-            reviews.append(review(key, key, 5 if theme == "praise" else 1, review_comment_message=text))
+            reviews.append(review(key, key, score, review_comment_message=text))
 
     stages = delivery_stages(frame(spark, "shop_orders", *orders))
     rows = themes.complaint_themes(frame(spark, "order_reviews", *reviews), stages).collect()

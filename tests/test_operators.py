@@ -102,7 +102,8 @@ def test_percentiles_are_observed_values(rows, groups):
 
 def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     draw = random.Random(2)
-    edges = [*pairwise(range(600)), *((1000, leaf) for leaf in range(1001, 1400)), (5, 4), (9000, 9000)]
+    edges = [*pairwise(range(600)), *((1000, leaf) for leaf in range(1001, 1400))]
+    edges += [(5, 4), (9000, 9000)]
     edges += [(draw.randrange(2000, 2400), draw.randrange(2000, 2400)) for _ in range(180)]
 
     found = {}

@@ -1,4 +1,4 @@
-"""Reading CSV files, document collections and cursor windows. All input is made up for the tests."""
+"""Reading CSV files, collections and cursor windows. The input is made up for the tests."""
 
 import csv
 import gzip
@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, by_key, lines_of
 def test_csv_text_makes_an_exact_round_trip(spark, tmp_path, configure, many_slices, large_bytes):
     configure({"spark.sql.files.maxPartitionBytes": "32k"})
     draw = random.Random(0)
-    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "a", "ç", "📦", "\0", "\u2028"]
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "\0", "\u2028", *"aç📦"]
     rows = [
         tuple("".join(draw.choices(pieces, k=draw.randrange(1, 6))) for _ in "abc")
         for _ in range(3000)
@@ -91,7 +91,12 @@ def test_a_filter_on_the_cursor_narrows_the_window(spark):
 
 @pytest.mark.parametrize(
     ("direction", "row_order", "first"),
-    [("forward", "asc", 0), ("forward", "desc", 5), ("backward", "asc", 5), ("backward", "desc", 0)],
+    [
+        ("forward", "asc", 0),
+        ("forward", "desc", 5),
+        ("backward", "asc", 5),
+        ("backward", "desc", 0),
+    ],
 )
 def test_row_order_is_relative_to_the_cursor(spark, direction, row_order, first):
     cursor = Cursor("id", direction=direction, row_order=row_order, data_type=WHOLE)
@@ -134,7 +139,8 @@ def test_mixed_projection_is_refused(spark):
 def test_schema_overrides_projection(spark):
     lines = lines_of(spark, "things", {"_id": {"$oid": "ab"}, "a": "1", "b": 2})
     typed = collections.extract_documents(lines, projection=["b"], schema=columns(a=WHOLE))
-    assert typed.first().asDict() == {"line_id": 0, "collection_name": "things", "_id": "ab", "a": 1}
+    assert typed.columns == ["line_id", "collection_name", "_id", "a"]
+    assert_same_rows(typed, [(0, "things", "ab", 1)])
 
 
 def test_collections_are_listed_or_discovered(spark, tmp_path):
@@ -143,7 +149,8 @@ def test_collections_are_listed_or_discovered(spark, tmp_path):
         (tmp_path / name / "part.jsonl").write_text('{"_id":{"$oid":"ab"}}\n{"_id":"cut off\n')
 
     def found(names):
-        documents = collections.extract_documents(collections.read_collections(spark, tmp_path, names))
+        lines = collections.read_collections(spark, tmp_path, names)
+        documents = collections.extract_documents(lines)
         return sorted(row.collection_name for row in documents.select("collection_name").collect())
 
     assert found(None) == ["products", "sellers"]
@@ -173,5 +180,9 @@ def test_special_types_unwrap_at_any_depth_and_other_shapes_are_null(spark):
     rule = ("aa", "s1", r"^0\d", "fee * 2", "00FF", new_year, "cc")
     assert_same_rows(
         collections.shipping_rule_tiers(lines_of(spark, "shipping_rules", sound, misshapen)),
-        [(0, 0, *rule, 500, "1.10", new_year), (0, 1, *rule, *[None] * 3), (1, None, "bb", *[None] * 9)],
+        [
+            (0, 0, *rule, 500, "1.10", new_year),
+            (0, 1, *rule, None, None, None),
+            (1, None, "bb", *[None] * 9),
+        ],
     )
