@@ -30,7 +30,7 @@ def full_refresh(
     """Land the files, replace the raw tables, publish and test the models, and record the run.
 
     Failed tests are reported and stop nothing. A table that is missing from the delivery keeps its
-    last landed rows, or is empty if it never had any. Every table stays readable throughout; after
+    earlier rows, or is empty if it never had any. Every table stays readable throughout; after
     a stop, run again with the same `run_id` to pick up at the first unfinished table.
     """
     spark, run_id = warehouse.spark, run_id or uuid4().hex
@@ -40,7 +40,9 @@ def full_refresh(
     landed = land_csv_files(spark, csv_folder, landing_folder, manifest, load_id=run_id)
     loaded = load_raw_tables(landing_folder, warehouse.raw, load_id=run_id)
     for name in SOURCE_TABLES.keys() - loaded:
-        warehouse.raw.replace_table(name, small_frame(spark, [], SOURCE_TABLES[name]))
+        if not warehouse.raw.stored(name).exists():
+            warehouse.raw.stored(name).replace(small_frame(spark, [], SOURCE_TABLES[name]))
+        warehouse.raw.publish(name)
 
     report = build_warehouse(warehouse, models, load_id=run_id)
     run_reports(warehouse).append(_report_rows(run_id, landed, report), load_id=run_id)

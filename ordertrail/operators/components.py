@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = step.join(onward, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
-    return labels
+    return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

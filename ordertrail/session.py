@@ -23,6 +23,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # A build or a micro-batch generates more classes than the default cache of 100 can keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes building wide plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

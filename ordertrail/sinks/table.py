@@ -93,7 +93,7 @@ class Table:
         """
         commits = [self.commit(version) for version in range(after + 1, through + 1)]
         folders = [commit.upserted for commit in commits]
-        return self._scan(commits[-1], folders) if all(folders) else None
+        return self._scan(commits[-1], folders) if folders and all(folders) else None
 
     def replace(
         self,

@@ -20,7 +20,7 @@ def start_review_alerts(
     target: Table,
     *,
     within_days: int = 30,
-    salts: int = 16,
+    salts: int = 8,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep in `target` each review of 1 or 2 that was answered around a late delivery.
@@ -29,7 +29,8 @@ def start_review_alerts(
     stays one alert, with its lowest score and earliest answer.
 
     Spark cannot split a hot key in a join of two streams, so an order's reviews are spread over
-    `salts` state partitions and the late orders, which are few, are copied to each.
+    `salts` state partitions and the late orders, which are few, are copied to each. The number
+    must stay the same for the life of the checkpoint.
     """
     late_orders = (
         stage_orders(orders)
