@@ -13,6 +13,7 @@ from ordertrail.ingest.landing import DEFAULT_MANIFEST, land_csv_files
 from ordertrail.ingest.raw import load_raw_tables, load_report
 from ordertrail.ingest.refresh import full_refresh
 from ordertrail.plans.registry import named_queries
+from ordertrail.quality.audits import AUDITS
 from ordertrail.schemas import ORDER_UPDATES
 from ordertrail.session import create_session
 from ordertrail.sinks.table import Table
@@ -90,6 +91,12 @@ def _report(spark: SparkSession, options: Options) -> bool:
     return True
 
 
+def _audit(spark: SparkSession, options: Options) -> bool:
+    """Profile or reconcile the published tables, or list the raw rows that break a rule."""
+    _emit(AUDITS[options.audit](_open(spark, options).read), options)
+    return True
+
+
 def _update(spark: SparkSession, options: Options) -> bool:
     """Apply a load of the order feed to a stored order fact and delivery KPI mart."""
     read = TableFolder(spark, options.data_dir).read
@@ -140,6 +147,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "folder under which the namespaces are stored"},
     "query": {"help": "SQL text, in which models are addressed by name"},
     "report": {"choices": list(REPORTS)},
+    "audit": {"choices": list(AUDITS)},
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "folder of <table>.parquet"},
     "load": {"help": "Parquet file or folder with new rows of the order feed"},
@@ -175,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check, *warehouse)
     add("sql", _sql, *warehouse, "query")
     add("report", _report, *warehouse, "report")
+    add("audit", _audit, *warehouse, "audit")
     add("infer", _infer, *delivery)
     add("update", _update, "data_dir", "load", "target")
     add("stream", _stream, "live_table", "data_dir", "target", "--interval")

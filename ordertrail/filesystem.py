@@ -13,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._new_path = self._java("org.apache.hadoop.fs.Path")
         location = self._new_path(str(path))
         self._system = location.getFileSystem(self._settings)

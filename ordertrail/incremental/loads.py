@@ -43,7 +43,7 @@ def merge_load(target: Table, rows: DataFrame, key: Sequence[str], version: Sequ
 
 def stored_cursor(target: Table, initial: Cursor) -> Cursor:
     """The cursor as earlier runs of `resume_load` left it."""
-    return replace(initial, last_value=target.commit().notes.get("cursor", initial.last_value))
+    return replace(initial, last_value=target.snapshot().notes.get("cursor", initial.last_value))
 
 
 def resume_load(
@@ -59,7 +59,7 @@ def resume_load(
     forward, position = cursor.direction == "forward", F.col(cursor.field)
     if merge and not forward:
         raise ValueError("Merging along a backward cursor would put older versions over newer ones")
-    notes, cursor = target.commit().notes, stored_cursor(target, cursor)
+    notes, cursor = target.snapshot().notes, stored_cursor(target, cursor)
     progress = {"runs": notes.get("runs", 0) + 1}
 
     in_window = source.where(cursor.window())

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.operators.joins import join_groups
+from ordertrail.operators.joins import with_stored
 from ordertrail.operators.versions import superseding_versions
 from ordertrail.sinks.table import Table
 
@@ -26,7 +26,7 @@ class StoredTotals:
 
     def position(self) -> int | None:
         """The `position` given with the last write, which tells what the sums already include."""
-        return self.table.commit().notes.get("position")
+        return self.table.snapshot().notes.get("position")
 
     def reset(self, rows: DataFrame, position: int) -> None:
         """Replace the table with the sums over `rows`."""
@@ -37,12 +37,12 @@ class StoredTotals:
         """Add the amounts of `rows`, which may be negative. Only their groups are written."""
         sums = self._summed(rows)
         if self.table.exists():
-            stored = self.table.read().select(*self.group, F.struct(*self.amounts).alias("stored"))
+            stored = self.table.read().select(*self.group, *self.amounts)
             updated = {
                 name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0))
                 for name in self.amounts
             }
-            sums = join_groups(sums, stored, self.group).withColumns(updated).drop("stored")
+            sums = with_stored(sums, stored, self.group).withColumns(updated).drop("stored")
         emptied = F.col(self.amounts[0]) == 0
         notes = {"position": position}
         self.table.upsert(self.finish(sums), self.group, delete_where=emptied, notes=notes)
@@ -90,7 +90,7 @@ class VersionedTotals:
         return [*self.key, *self.version, *self.totals.group, *self.totals.amounts]
 
     def _catch_up(self) -> None:
-        included, current = self.totals.position() or 0, self.ledger.commit().version
+        included, current = self.totals.position() or 0, self.ledger.snapshot().version
         changes = self.ledger.read_upserted(included, current)
         if changes is None:
             self.totals.reset(self.ledger.read(), current)

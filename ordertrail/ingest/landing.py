@@ -11,7 +11,7 @@ from ordertrail.filesystem import Folder
 from ordertrail.operators.joins import union_all
 from ordertrail.schemas import SOURCE_TABLES
 from ordertrail.session import run_concurrently, small_frame
-from ordertrail.sinks.commits import new_data_folder, read_commit, write_commit
+from ordertrail.sinks.commits import QUARANTINED, read_commit, write_commit, write_with_quarantine
 from ordertrail.sources.collections import KEY
 from ordertrail.sources.csv_files import REJECTED, CsvDataset, Fields
 
@@ -41,22 +41,19 @@ def land_csv_files(
         return landing_counts(spark, landing_folder)
 
     load_token = uuid4().hex[:6]
+    id_prefixes = {name: f"{load_token}{number:02x}" for number, name in enumerate(manifest)}
 
-    def land(name: str) -> str | None:
+    def land(name: str) -> tuple[str, str] | None:
         dataset = CsvDataset.find(spark, csv_folder, manifest[name])
-        if not dataset.files:
-            return None
-        id_prefix = f"{load_token}{list(manifest).index(name):02x}"
-        return _write_collection(dataset.select(_as_json), landing, id_prefix)
+        return _write_collection(dataset, landing, id_prefixes[name]) if dataset.files else None
 
     written = zip(manifest, run_concurrently(spark, land, manifest), strict=True)
-    delivered = {name: folder for name, folder in written if folder}
-    collections = {name: f"{folder}/quarantined=false" for name, folder in delivered.items()}
+    delivered = [(name, *folders) for name, folders in written if folders]
     record = {
         "version": previous["version"] + 1,
         "load_id": load_id,
-        "collections": {**previous["collections"], **collections},
-        "quarantines": {name: f"{folder}/quarantined=true" for name, folder in delivered.items()},
+        "collections": previous["collections"] | {name: kept for name, kept, _ in delivered},
+        "quarantines": {name: rejected for name, _, rejected in delivered},
     }
     write_commit(landing, record)
     return landing_counts(spark, landing_folder)
@@ -66,8 +63,7 @@ def read_rejected_records(spark: SparkSession, landing_folder: str, table: str)
     """The text of the records that the last landing quarantined for a delivered table."""
     landing = Folder(spark, landing_folder)
     folder = read_commit(landing)["quarantines"][table]
-    rejects = spark.read.schema(f"{REJECTED} string")
-    return rejects.json(landing.child(folder))
+    return spark.read.json(landing.child(folder), schema=f"{REJECTED} string")
 
 
 def landing_counts(spark: SparkSession, landing_folder: str) -> DataFrame:
@@ -105,12 +101,8 @@ def _document_line(id_prefix: str) -> Column:
     return F.concat(key, F.substr("json", F.lit(2)))
 
 
-def _write_collection(records: DataFrame, landing: Folder, id_prefix: str) -> str:
+def _write_collection(dataset: CsvDataset, landing: Folder, id_prefix: str) -> tuple[str, str]:
     rejected = F.col(REJECTED).isNotNull()
     line = F.when(rejected, F.to_json(F.struct(REJECTED))).otherwise(_document_line(id_prefix))
-    folder = new_data_folder()
-    lines = records.select(rejected.alias("quarantined"), line.alias("line"))
-    lines.write.partitionBy("quarantined").text(landing.child(folder))
-    for side in ("false", "true"):
-        landing.create_folder(f"{folder}/quarantined={side}")
-    return folder
+    lines = dataset.select(_as_json).select(line.alias("line"), rejected.alias(QUARANTINED))
+    return write_with_quarantine(landing, lines, file_format="text")

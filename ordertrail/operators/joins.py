@@ -3,8 +3,8 @@
 Adaptive execution splits a hot join key over many tasks, but only if both inputs come straight out
 of a shuffle and the next step does not rely on the join's partitioning. A plain join between two
 tables meets that. A join with an aggregate on the same key, or one followed by such an aggregate,
-does not, and would send the hot key through one task. The joins here partition on null-safe forms
-of the keys, which no neighbouring aggregate shares, so they can always be split.
+does not, and would send the hot key through one task. `join_groups` and `join_hot_key` partition on
+null-safe forms of the keys, which no neighbouring aggregate shares, so they can always be split.
 """
 
 from collections.abc import Iterable, Sequence
@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertrail.session import materialize
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left"
@@ -37,6 +39,16 @@ def named_in(rows: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(load.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def with_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the struct `stored`: the row that a large table holds for the same keys, if any.
+
+    The batch is computed once. If it proves small, Spark scans the table without shuffling it.
+    """
+    batch = materialize(batch)
+    touched = join_groups(stored, batch.select(*keys), keys, "left_semi")
+    return join_groups(batch, touched.select(*keys, F.struct("*").alias("stored")), keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)

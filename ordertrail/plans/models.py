@@ -74,7 +74,7 @@ def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of each order's stage durations and delivery status."""
-    return published(spark, data_dir, "stg_orders", "int_order_delivery_stages")
+    return published(spark, data_dir, "int_order_delivery_stages")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,35 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.plans.inputs import reader, scratch_table
-from ordertrail.quality import checks, cleansing, profiles, reconciliation, repair
-from ordertrail.quality.source_rules import SOURCE_RULES
+from ordertrail.quality import checks, cleansing, repair
+from ordertrail.quality.audits import AUDITS
 from ordertrail.session import materialize
-from ordertrail.warehouse.models import MODEL_RULES, MODELS
-
-COUNTED_MODELS = (
-    "stg_orders",
-    "stg_order_items",
-    "stg_order_reviews",
-    "stg_customers",
-    "int_order_delivery_stages",
-    "dim_customer",
-    "dim_date",
-    "fact_orders",
-    "mart_delivery_kpis",
-    "mart_satisfaction_by_delivery",
-    "mart_monthly_sales",
-)
-
-# The marts that report revenue: the name shown for each, its model and its revenue column.
-REVENUE_MARTS = {
-    "monthly_sales": ("mart_monthly_sales", "total_revenue"),
-    "delivery_kpis": ("mart_delivery_kpis", "total_revenue"),
-    "seller_performance": ("mart_seller_performance", "total_revenue"),
-    "seller_item_outcomes": ("mart_seller_perf", "seller_total_revenue"),
-    "state_revenue_risk": ("mart_state_revenue_risk", "total_revenue"),
-    "top_state_outcomes": ("mart_delivery_revenue_risk", "revenue"),
-    "revenue_sunburst": ("mart_delivery_sunburst", "revenue"),
-}
+from ordertrail.warehouse.models import MODEL_RULES
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,39 +16,37 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that repeat in candidate keys of the raw tables."""
-    return checks.repeated_keys(reader(spark, data_dir), SOURCE_RULES)
+    return AUDITS["check_unique"](reader(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows, by order, that lack a value which the models depend on."""
-    return checks.missing_values(reader(spark, data_dir), SOURCE_RULES, "order_id")
+    return AUDITS["check_not_null"](reader(spark, data_dir))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign key values in the raw tables that have no parent row."""
-    return checks.orphaned_values(reader(spark, data_dir), SOURCE_RULES)
+    return AUDITS["check_relationships"](reader(spark, data_dir))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unknown statuses, scores and payment types in the raw tables."""
-    return checks.unaccepted_values(reader(spark, data_dir), SOURCE_RULES)
+    return AUDITS["check_accepted_values"](reader(spark, data_dir))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows of the eleven central models."""
-    read = reader(spark, data_dir)
-    tables = {(MODELS[name].namespace, name): read(name) for name in COUNTED_MODELS}
-    return profiles.row_counts(tables)
+    return AUDITS["row_counts"](reader(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in the order fact's timestamps, review score and status."""
-    return profiles.null_profile(reader(spark, data_dir)("fact_orders"))
+    return AUDITS["null_profile"](reader(spark, data_dir))
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last purchase and delivery."""
-    return profiles.date_coverage(reader(spark, data_dir)("stg_orders"))
+    return AUDITS["date_coverage"](reader(spark, data_dir))
 
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +76,9 @@ def product_category_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's revenue against the sum of all item prices."""
-    read = reader(spark, data_dir)
-    marts = {name: (read(model), column) for name, (model, column) in REVENUE_MARTS.items()}
-    return reconciliation.reconcile_revenue(marts, read("order_items"))
+    return AUDITS["mart_reconciliation"](reader(spark, data_dir))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose payments do not match price plus freight."""
-    read = reader(spark, data_dir)
-    return reconciliation.reconcile_payments(read("order_items"), read("order_payments"))
+    return AUDITS["payment_reconciliation"](reader(spark, data_dir))

@@ -6,14 +6,34 @@ previous one in place. Nothing is overwritten or deleted.
 """
 
 import json
+from collections.abc import Sequence
 from uuid import uuid4
 
+from pyspark.sql import DataFrame
+
 from ordertrail.filesystem import Folder
 
+QUARANTINED = "quarantined"
+
+
+def write_data(
+    folder: Folder, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> str:
+    """Write rows to a new, uncommitted subfolder and give its relative name."""
+    name = f"data/{uuid4().hex}"
+    rows.write.save(folder.child(name), file_format, partitionBy=list(partition_by) or None)
+    return name
+
 
-def new_data_folder() -> str:
-    """A relative folder name that no other write uses."""
-    return f"data/{uuid4().hex}"
+def write_with_quarantine(
+    folder: Folder, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> tuple[str, str]:
+    """As `write_data`, but to two subfolders: the rows that are not `quarantined`, and the rest."""
+    name = write_data(folder, rows, [QUARANTINED, *partition_by], file_format)
+    sides = f"{name}/{QUARANTINED}=false", f"{name}/{QUARANTINED}=true"
+    for side in sides:
+        folder.create_folder(side)
+    return sides
 
 
 def read_commit(folder: Folder, version: int | None = None) -> dict | None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordertrail.filesystem import Folder
-from ordertrail.sinks.table import Commit, Table
+from ordertrail.sinks.table import Snapshot, Table
 
 
 class Namespace:
@@ -52,7 +52,7 @@ class Namespace:
         """Show a stored table's current rows in the catalog, compacting them first if need be."""
         table = self.stored(name)
         table.compact()
-        self._register(name, table.commit())
+        self._register(name, table.snapshot())
 
     def replace_view(self, name: str, select: str) -> None:
         """Publish a SELECT statement as a view."""
@@ -79,13 +79,13 @@ class Namespace:
         """Make the folder's tables known to a new catalog, each as it was last compact."""
         for name in self.folder.subfolders():
             table = self.stored(name)
-            commits = map(table.commit, range(table.commit().version, 0, -1))
-            if newest := next((commit for commit in commits if commit.is_compact), None):
+            history = map(table.snapshot, range(table.snapshot().version, 0, -1))
+            if newest := next((snapshot for snapshot in history if snapshot.is_compact), None):
                 self._register(name, newest)
 
-    def _register(self, name: str, commit: Commit) -> None:
-        path = self.folder.child(f"{name}/{commit.data[0]}")
-        self.link(name, path, StructType.fromJson(commit.schema))
+    def _register(self, name: str, snapshot: Snapshot) -> None:
+        path = self.folder.child(f"{name}/{snapshot.data[0]}")
+        self.link(name, path, StructType.fromJson(snapshot.schema))
 
 
 def _quoted(text: str) -> str:

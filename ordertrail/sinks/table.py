@@ -11,11 +11,21 @@ from ordertrail.filesystem import Folder
 from ordertrail.operators.joins import join_groups
 from ordertrail.operators.versions import newest_versions
 from ordertrail.session import small_frame
-from ordertrail.sinks.commits import new_data_folder, read_commit, write_commit
+from ordertrail.sinks.commits import (
+    QUARANTINED,
+    read_commit,
+    write_commit,
+    write_data,
+    write_with_quarantine,
+)
+
+# Upserted rows are folded into the rest once they make up this share of it, which keeps the cost of
+# rewriting in proportion to the rows that changed.
+_REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
-class Commit:
+class Snapshot:
     """One version of a table. Version 0 is the table before its first write."""
 
     version: int = 0
@@ -50,8 +60,8 @@ class Table:
     A write that names a `load_id` is skipped if that load is already in the table, which makes
     retries safe. `notes`, such as a cursor, are committed together with the rows.
 
-    An upsert writes only its own rows, and readers reconcile them with the rest. Every
-    `compact_after` upserts the reconciled table is written out, so reads stay cheap.
+    An upsert writes only its own rows, and readers reconcile them with the rest. To keep that
+    cheap, the upserted rows are compacted whenever they fill `compact_after` folders.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_after: int = 20):
@@ -59,41 +69,41 @@ class Table:
         self.folder = Folder(spark, path)
         self.compact_after = compact_after
 
-    def commit(self, version: int | None = None) -> Commit:
-        """The record of a version, by default the current one."""
-        return Commit(**(read_commit(self.folder, version) or {}))
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The description of a version, by default the current one."""
+        return Snapshot(**(read_commit(self.folder, version) or {}))
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self.commit().version > 0
+        return self.snapshot().version > 0
 
     def read(self, schema_if_missing: StructType | None = None) -> DataFrame:
         """The current rows, unaffected by later writes.
 
         A table that was never written is an error, or empty if `schema_if_missing` is given.
         """
-        commit = self.commit()
-        if commit.version:
-            return self._rows(commit)
+        current = self.snapshot()
+        if current.version:
+            return self._rows(current)
         if schema_if_missing is None:
             raise FileNotFoundError(f"No table has been committed at {self.folder.path}")
         return small_frame(self.spark, [], schema_if_missing)
 
     def read_quarantine(self) -> DataFrame:
         """The rows that the last replace turned away, with the column that says why."""
-        commit = self.commit()
-        if commit.quarantine is None:
+        current = self.snapshot()
+        if current.quarantine is None:
             raise FileNotFoundError(f"The table at {self.folder.path} has no quarantine")
-        return self._scan(commit, [commit.quarantine], {commit.quarantine_by: "string"})
+        return self._scan(current, [current.quarantine], **{current.quarantine_by: "string"})
 
     def read_upserted(self, after: int, through: int) -> DataFrame | None:
         """Every row upserted after one version and up to a later one.
 
         None if the table was also changed in another way, so that these rows do not tell all.
         """
-        commits = [self.commit(version) for version in range(after + 1, through + 1)]
-        folders = [commit.upserted for commit in commits]
-        return self._scan(commits[-1], folders) if folders and all(folders) else None
+        snapshots = [self.snapshot(version) for version in range(after + 1, through + 1)]
+        folders = [snapshot.upserted for snapshot in snapshots]
+        return self._scan(snapshots[-1], folders) if folders and all(folders) else None
 
     def replace(
         self,
@@ -109,26 +119,37 @@ class Table:
         Rows with a value in the text column `quarantine_by` go to the quarantine instead, in the
         same pass and the same commit. That column is not part of the table.
         """
-        current = self.commit()
+        current = self.snapshot()
         if load_id in current.loads:
             return
         if quarantine_by is None:
-            written = Commit(schema=rows.schema.jsonValue(), data=[self._write(rows, partition_by)])
+            schema = rows.schema
+            kept, quarantine = write_data(self.folder, rows, partition_by), None
         else:
-            written = self._write_split(rows, quarantine_by, partition_by)
-        self._commit(replace(written, version=current.version + 1), load_id, notes)
+            schema = rows.drop(quarantine_by).schema
+            flagged = rows.withColumn(QUARANTINED, F.col(quarantine_by).isNotNull())
+            kept, quarantine = write_with_quarantine(self.folder, flagged, partition_by)
+        following = Snapshot(
+            version=current.version + 1,
+            schema=schema.jsonValue(),
+            data=[kept],
+            quarantine=quarantine,
+            quarantine_by=quarantine_by,
+        )
+        self._commit(following, load_id, notes)
 
     def append(
         self, rows: DataFrame, *, load_id: str | None = None, notes: Mapping | None = None
     ) -> None:
         """Add `rows` to the table."""
-        current = self.commit()
+        current = self.snapshot()
         if load_id in current.loads:
             return
         if current.key:
             raise ValueError(f"The table at {self.folder.path} is keyed; upsert into it instead")
         following = self._following(current, rows)
-        self._commit(replace(following, data=[*current.data, self._write(rows)]), load_id, notes)
+        data = [*current.data, write_data(self.folder, rows)]
+        self._commit(replace(following, data=data), load_id, notes)
 
     def upsert(
         self,
@@ -142,87 +163,80 @@ class Table:
 
         Those that meet `delete_where` take their key out of the table instead.
         """
-        current = self.commit()
+        current = self.snapshot()
         if current.key and list(current.key) != list(key):
             raise ValueError(f"The table at {self.folder.path} is keyed by {current.key}")
         following = self._following(current, rows)
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         marks = {"_version": F.lit(following.version).cast("long"), "_deleted": deleted}
-        folder = self._write(rows.withColumns(marks))
+        folder = write_data(self.folder, rows.withColumns(marks))
         following = replace(following, changes=[*current.changes, folder], key=key, upserted=folder)
         if len(following.changes) >= self.compact_after:
-            following = self._compacted(following)
-        self._commit(following, None, notes)
+            following = self._with_changes_compacted(following)
+        self._commit(following, notes=notes)
 
     def compact(self) -> None:
         """Rewrite the rows into one plain Parquet folder, unless they already are in one."""
-        current = self.commit()
+        current = self.snapshot()
         if not current.is_compact:
-            following = replace(current, version=current.version + 1, upserted=None)
-            self._commit(self._compacted(following), None, None)
+            self._commit(self._rewritten(self._following(current, self.read())))
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The data folders that the newest versions do not need, for a retention job to remove.
 
         The folder of a write in progress is among them, so ask while no writer is running.
         """
-        newest = self.commit().version
+        newest = self.snapshot().version
         versions = range(newest, max(newest - keep_versions, 0), -1)
-        used = {name for version in versions for name in self.commit(version).folders}
+        used = {name for version in versions for name in self.snapshot(version).folders}
         return [
             self.folder.child(folder)
             for folder in self.folder.subfolders("data/*")
             if not any(name.startswith(folder) for name in used)
         ]
 
-    def _compacted(self, commit: Commit) -> Commit:
-        return replace(commit, data=[self._write(self._rows(commit))], changes=())
-
-    def _following(self, current: Commit, rows: DataFrame) -> Commit:
+    def _following(self, current: Snapshot, rows: DataFrame) -> Snapshot:
         schema = current.schema or rows.schema.jsonValue()
         expected, given = StructType.fromJson(schema).simpleString(), rows.schema.simpleString()
         if given != expected:
             raise ValueError(f"The table at {self.folder.path} holds {expected}, not {given}")
         return replace(current, version=current.version + 1, schema=schema, upserted=None)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        name = new_data_folder()
-        rows.write.parquet(self.folder.child(name), partitionBy=list(partition_by) or None)
-        return name
-
-    def _write_split(self, rows: DataFrame, reason: str, partition_by: Sequence[str]) -> Commit:
-        flagged = rows.withColumn("quarantined", F.col(reason).isNotNull())
-        folder = self._write(flagged, ["quarantined", *partition_by])
-        kept, turned_away = f"{folder}/quarantined=false", f"{folder}/quarantined=true"
-        for side in (kept, turned_away):
-            self.folder.create_folder(side)
-        schema = rows.drop(reason).schema.jsonValue()
-        return Commit(schema=schema, data=[kept], quarantine=turned_away, quarantine_by=reason)
-
-    def _commit(self, commit: Commit, load_id: str | None, notes: Mapping | None) -> None:
-        loads = commit.loads if load_id is None else [*commit.loads, load_id]
-        notes = {**commit.notes, **(notes or {})}
-        write_commit(self.folder, asdict(replace(commit, loads=loads, notes=notes)))
-
-    def _scan(
-        self, commit: Commit, folders: Sequence[str], extra: Mapping[str, str] | None = None
-    ) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        for name, data_type in (extra or {}).items():
+    def _commit(
+        self, snapshot: Snapshot, load_id: str | None = None, notes: Mapping | None = None
+    ) -> None:
+        loads = snapshot.loads if load_id is None else [*snapshot.loads, load_id]
+        notes = {**snapshot.notes, **(notes or {})}
+        write_commit(self.folder, asdict(replace(snapshot, loads=loads, notes=notes)))
+
+    def _rewritten(self, snapshot: Snapshot) -> Snapshot:
+        return replace(snapshot, data=[write_data(self.folder, self._rows(snapshot))], changes=())
+
+    def _with_changes_compacted(self, snapshot: Snapshot) -> Snapshot:
+        changed = self._scan(snapshot, snapshot.changes).count()
+        if changed >= _REWRITE_SHARE * self._scan(snapshot, snapshot.data).count():
+            return self._rewritten(snapshot)
+        return replace(snapshot, changes=[write_data(self.folder, self._net_changes(snapshot))])
+
+    def _scan(self, snapshot: Snapshot, folders: Sequence[str], /, **extra: str) -> DataFrame:
+        schema = StructType.fromJson(snapshot.schema)
+        for name, data_type in extra.items():
             schema.add(name, data_type)
         paths = [self.folder.child(name) for name in folders]
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def _rows(self, commit: Commit) -> DataFrame:
-        if not commit.changes:
-            return self._scan(commit, commit.data)
-        changes = self._scan(commit, commit.changes, {"_version": "long", "_deleted": "boolean"})
-        newest = changes
-        if len(commit.changes) > 1:
-            newest = newest_versions(changes, commit.key, ["_version"])
-        changed = newest.where(~F.col("_deleted")).drop("_version", "_deleted")
-        if not commit.data:
+    def _net_changes(self, snapshot: Snapshot) -> DataFrame:
+        changes = self._scan(snapshot, snapshot.changes, _version="long", _deleted="boolean")
+        if len(snapshot.changes) == 1:
+            return changes
+        return newest_versions(changes, snapshot.key, ["_version"])
+
+    def _rows(self, snapshot: Snapshot) -> DataFrame:
+        if not snapshot.changes:
+            return self._scan(snapshot, snapshot.data)
+        changed = self._net_changes(snapshot).where("NOT _deleted").drop("_version", "_deleted")
+        if not snapshot.data:
             return changed
-        older = self._scan(commit, commit.data)
-        untouched = join_groups(older, changes.select(*commit.key), commit.key, "left_anti")
-        return untouched.unionByName(changed)
+        older = self._scan(snapshot, snapshot.data)
+        changed_keys = self._scan(snapshot, snapshot.changes).select(*snapshot.key)
+        return join_groups(older, changed_keys, snapshot.key, "left_anti").unionByName(changed)

@@ -113,8 +113,8 @@ def start_overdue_orders(
 
     def write(batch: DataFrame, _: int) -> None:
         open_orders.upsert(batch, _KEY, delete_where=~F.col("open"))
-        version = open_orders.commit().version
-        stored_clock = moment(target.commit().notes.get("clock"))
+        version = open_orders.snapshot().version
+        stored_clock = moment(target.snapshot().notes.get("clock"))
         latest = F.greatest(F.max("updated_at"), stored_clock).cast("string")
         clock = open_orders.read_upserted(version - 1, version).agg(latest).first()[0]
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordertrail.functions.dates import MICROS_PER_HOUR, elapsed_micros
 from ordertrail.functions.delivery import missed_estimate
-from ordertrail.operators.joins import join_groups
+from ordertrail.operators.joins import with_stored
 from ordertrail.sinks.table import Table
 from ordertrail.streaming.runner import start_batches
 from ordertrail.warehouse.staging import DELIVERED, stage_orders
@@ -59,7 +59,6 @@ def _merge_alerts(matches: DataFrame, target: Table) -> None:
     minima = ["review_score", "first_answered_at", "delivered_at"]
     alerts = matches.groupBy(*_ALERT_KEY).agg(*(F.min(name).alias(name) for name in minima))
     if target.exists():
-        stored = target.read().select(*_ALERT_KEY, F.struct(*minima).alias("stored"))
         lowest = {name: F.least(name, F.col("stored")[name]) for name in minima}
-        alerts = join_groups(alerts, stored, _ALERT_KEY).withColumns(lowest).drop("stored")
+        alerts = with_stored(alerts, target.read(), _ALERT_KEY).withColumns(lowest).drop("stored")
     target.upsert(alerts, _ALERT_KEY)

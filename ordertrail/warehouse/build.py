@@ -86,13 +86,19 @@ def build_warehouse(
 ) -> BuildReport:
     """Publish the named models from the warehouse's raw tables, and test them layer by layer.
 
-    A model that is needed but not named is derived on the fly and not stored. Failed tests are
-    logged and reported. With `tests="gate"` they also hold back every model downstream, which keeps
-    the table that it had. Each table is replaced in one step, so a stopped build can simply be
-    rerun; under the same `load_id` the tables that it had finished are not written again.
+    A view is published with the views below it. Any other model that is needed but not named is
+    derived on the fly and not stored.
+
+    Failed tests are logged and reported. With `tests="gate"` they also hold back every model
+    downstream, which keeps the table that it had.
+
+    Each table is replaced in one step, so a stopped build can simply be rerun; under the same
+    `load_id` the tables that it had finished are not written again.
     """
     if unknown := sorted(set(names) - set(MODELS)):
         raise ValueError(f"There is no model {', '.join(unknown)}")
+    views = [view.name for view in VIEWS if view.name in names]
+    names = {*names, *(upstream_of(views) & MODELS.keys())}
     spark, report, gated = warehouse.spark, BuildReport(warehouse), tests == "gate"
 
     @cache

@@ -39,6 +39,7 @@ def test_from_csv_files_to_reports(run, tmp_path):
     assert run("check", *warehouse)[0] == 1
     assert run("build", *warehouse, "--gate", "--models", "mart_delivery_delay_stages")[0] == 1
     assert "29.0" in run("report", *warehouse, "top_risk_states")[1]
+    assert "no_payment" in run("audit", *warehouse, "payment_reconciliation")[1]
 
 
 def test_feed_commands_and_named_queries(spark, run, tmp_path):

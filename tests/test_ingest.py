@@ -121,7 +121,7 @@ def test_refresh_survives_a_stop_and_resumes_where_it_was(spark, delivery):
 
     full_refresh(delivery, warehouse, run_id="second")
     assert_same_rows(kpis(), [(date(2018, 1, 1), 1, 1, 14.5)])
-    assert warehouse.core.stored("fact_orders").commit().version == 2
+    assert warehouse.core.stored("fact_orders").snapshot().version == 2
 
     figures = {row[:4]: row.value for row in run_reports(warehouse).read().collect()}
     assert figures["first", "test", "fact_orders.order_id", "unique_failures"] == 1

@@ -79,7 +79,8 @@ def test_every_new_order_is_scored_without_seeing_its_future(
     spark, awkward_dir, tmp_path, model, scored_by, table, hidden
 ):
     blind_dir = shutil.copytree(awkward_dir, tmp_path / "blind")
-    connect(awkward_dir).sql(hidden).to_parquet(str(blind_dir / f"{table}.parquet"))
+    with connect(awkward_dir) as connection:
+        connection.sql(hidden).to_parquet(str(blind_dir / f"{table}.parquet"))
     predict = getattr(predictions, model)
     seeing, blind = (
         as_pandas(predict(spark, str(folder))).set_index("order_id").sort_index()

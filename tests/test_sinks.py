@@ -55,7 +55,18 @@ def test_upserts_and_deletes_read_the_same_however_often_compacted(
     for rows in ([("changed", 2), ("back", 0)], [("gone", 0), (None, None)], [("back", 3)]):
         table.upsert(pairs(*rows), ["key"], delete_where=F.col("value") == 0)
     assert_same_rows(table.read(), [("kept", 1), ("changed", 2), ("back", 3), (None, None)])
-    assert len(table.commit().changes) < compact_after
+    assert len(table.snapshot().changes) < compact_after
+
+
+def test_a_few_changes_are_compacted_without_rewriting_a_large_table(spark, tmp_path, pairs):
+    table, rows = Table(spark, tmp_path, compact_after=2), {str(key): 1 for key in range(100)}
+    table.replace(pairs(*rows.items()))
+    for change in (("0", 0), ("1", 2), ("1", 3)):
+        table.upsert(pairs(change), ["key"], delete_where=F.col("value") == 0)
+
+    del rows["0"]
+    assert_same_rows(table.read(), {**rows, "1": 3}.items())
+    assert table.snapshot().data == table.snapshot(1).data and len(table.snapshot().changes) == 1
 
 
 def test_unused_folders_are_those_of_old_and_stopped_writes(table, pairs):

@@ -10,7 +10,7 @@ from ordertrail.plans.expected import expected_sql
 from ordertrail.sources.tables import TableFolder
 from ordertrail.streaming import documents
 from ordertrail.streaming.jobs import LIVE_TABLES, start_live_table
-from tests.support import assert_matches_sql, assert_same_rows, connect, stopping_at_commit
+from tests.support import assert_matches_sql, assert_same_rows, fetch, stopping_at_commit
 
 INSTALMENTS = 3
 
@@ -50,10 +50,10 @@ def test_stream_survives_batching_and_restarts(spark, awkward_dir, tmp_path, tab
             with stopping_at_commit("/table$", after=instalment == 1):
                 run()
         run()
-    version = table.commit().version
+    version = table.snapshot().version
     run()
 
-    assert table.commit().version == version
+    assert table.snapshot().version == version
     assert_matches_sql(table.read(), expected_sql(EXPECTED[name]), awkward_dir)
 
 
@@ -65,11 +65,14 @@ def test_each_run_loads_only_new_document_files(spark, awkward_dir, tmp_path):
             lines = TableFolder(spark, str(tmp_path)).stream(name)
             documents.start_document_load(lines, store).awaitTermination()
 
-    expected = connect(awkward_dir).sql(
-        "SELECT line_id, collection_name, doc_id, updated_at, doc_json "
-        f"FROM ({expected_sql('parsed_lines')}) NATURAL JOIN landing_documents"
+    parsed = fetch(
+        awkward_dir,
+        """-- uses: parsed_lines
+        SELECT line_id, collection_name, doc_id, updated_at, doc_json
+        FROM parsed_lines NATURAL JOIN landing_documents""",
     )
-    good, bad = expected.filter("doc_id IS NOT NULL"), expected.filter("doc_id IS NULL")
+    good = [line for line in parsed if line[2] is not None]
+    bad_texts = [line[-1:] for line in parsed if line[2] is None]
     quarantine = documents.read_loaded_documents(spark, store, quarantined=True)
-    assert_same_rows(documents.read_loaded_documents(spark, store), good.fetchall())
-    assert_same_rows(quarantine.select("doc_json"), bad.select("doc_json").fetchall())
+    assert_same_rows(documents.read_loaded_documents(spark, store), good)
+    assert_same_rows(quarantine.select("doc_json"), bad_texts)
