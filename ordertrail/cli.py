@@ -55,9 +55,12 @@ def _load(spark: SparkSession, options: Options) -> bool:
 
 def _build(spark: SparkSession, options: Options) -> bool:
     """Publish and test the models."""
-    warehouse, names = _open(spark, options), options.models or list(MODELS)
+    names = options.models or list(MODELS)
     if options.tables:
+        warehouse = Warehouse(spark, options.warehouse, options.prefix)
         warehouse.link_raw_tables(TableFolder(spark, options.tables), raw_tables_for(names))
+    else:
+        warehouse = _open(spark, options)
     report = build_warehouse(warehouse, names, tests="gate" if options.gate else "report")
     _emit(report.models(), options)
     return report.passed or not options.gate

@@ -101,8 +101,8 @@ class CsvDataset:
 
     def _scan(self, group: FileGroup, columns: Callable[[Fields], Sequence[Column]]) -> DataFrame:
         header, paths = group.header, list(self.files[group])
-        positions = [f"field_{index}" for index in range(len(header))]
-        schema = ", ".join(f"{name} string" for name in (*positions, "misfit"))
+        names = _column_names(header)
+        schema = ", ".join(f"`{name}` string" for name in (*names, "misfit"))
 
         if group.large and _has_quoted_breaks(lines := self.spark.read.text(paths, lineSep="\n")):
             parsed = F.from_csv("text", schema, _DIALECT).alias("parsed")
@@ -111,12 +111,20 @@ class CsvDataset:
             reader = self.spark.read.options(**_DIALECT)
             rows = reader.csv(paths, schema, header=True, multiLine=not group.large)
 
-        fields = {name: null_if_marker(F.col(positions[header.index(name)])) for name in header}
+        fields = {name: null_if_marker(F.col(names[header.index(name)])) for name in header}
         overlong = F.size(split_fields(F.col("misfit"))) > len(header)
         rejected = F.when(overlong, F.btrim("misfit", F.lit("\r\n")))
         return rows.select(*columns(fields), rejected.alias(REJECTED))
 
 
+def _column_names(header: Sequence[str]) -> Sequence[str]:
+    """The header's own names if Spark can take them, which spares a warning for every file."""
+    usable = {name.lower() for name in header if re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII)}
+    if len(usable - {"misfit"}) == len(header):
+        return header
+    return [f"field_{index}" for index in range(len(header))]
+
+
 def _missing() -> Column:
     return F.lit(None).cast("string")
 

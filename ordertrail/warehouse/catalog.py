@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertrail.filesystem import Folder
 from ordertrail.schemas import SOURCE_TABLES
 from ordertrail.session import scratch_folder
 from ordertrail.sinks.namespace import Namespace
@@ -30,6 +31,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, root: str, prefix: str = "dev") -> Self:
         """A warehouse that earlier runs stored, made known to this session's catalog."""
+        Folder(spark, root).require()
         warehouse = cls(spark, root, prefix)
         for namespace in (warehouse.raw, warehouse.core, warehouse.reporting):
             namespace.register_stored()

@@ -37,7 +37,7 @@ def test_csv_text_makes_an_exact_round_trip(spark, tmp_path, configure, many_sli
 @pytest.mark.parametrize("large_bytes", [2**30, 0], ids=["whole files", "split files"])
 def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path, large_bytes):
     (tmp_path / "a[1].csv").write_text('zip,n\n01037,3.0\n\nshort\n""\n"NA",?\nx,1,\n"y,z",2,3,4\n')
-    (tmp_path / "b.csv").write_bytes('\ufeffn,extra,"zip"\r\n7,x,00001\r\n'.encode())
+    (tmp_path / "b.csv").write_bytes('\ufeffn,"odd.name, `x`","zip"\r\n7,x,00001\r\n'.encode())
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"zip\n20000\n"))
     (tmp_path / "d.csv").write_bytes(b'n,zip\r\n8,"a\n\nb"\r\n\r\n9,"c\nd",\r\n')
     (tmp_path / "header_only.csv").write_text("zip,n\n")
