@@ -5,55 +5,85 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertrail.incremental.documents import sync_collection
 from ordertrail.incremental.facts import IncrementalDeliveryKpis, IncrementalOrderFact
 from ordertrail.ingest.landing import DEFAULT_MANIFEST, land_csv_files
 from ordertrail.ingest.raw import load_raw_tables, load_report
 from ordertrail.ingest.refresh import full_refresh
 from ordertrail.plans.registry import named_queries
 from ordertrail.quality.audits import AUDITS
-from ordertrail.schemas import ORDER_UPDATES
-from ordertrail.session import create_session
+from ordertrail.schemas import ORDER_UPDATES, SOURCE_TABLES
+from ordertrail.session import create_session, small_frame
 from ordertrail.sinks.table import Table
+from ordertrail.sources.collections import find_collections, read_collections, stream_collections
 from ordertrail.sources.csv_files import CsvDataset
 from ordertrail.sources.csv_types import cells_of_files, infer_types
+from ordertrail.sources.cursor import Cursor
 from ordertrail.sources.tables import TableFolder
+from ordertrail.streaming.documents import read_loaded_documents, start_document_load
 from ordertrail.streaming.jobs import LIVE_TABLES, start_live_table
 from ordertrail.warehouse.build import build_warehouse, check_warehouse, raw_tables_for
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.dashboard import REPORTS
 from ordertrail.warehouse.models import MODELS
 
+
+class Outcome(NamedTuple):
+    """What a command has to show, and whether it counts as a success."""
+
+    rows: DataFrame
+    succeeded: bool = True
+
+
 Options = argparse.Namespace
+Command = Callable[[SparkSession, Options], Outcome]
 
 
-def _land(spark: SparkSession, options: Options) -> bool:
+def _land(spark: SparkSession, options: Options) -> Outcome:
     """Land CSV files as document collections."""
-    counts = land_csv_files(spark, options.csv_folder, options.landing, _manifest(options))
-    _emit(counts, options)
-    return True
+    return Outcome(land_csv_files(spark, options.csv_folder, options.landing, _manifest(options)))
 
 
-def _infer(spark: SparkSession, options: Options) -> bool:
+def _infer(spark: SparkSession, options: Options) -> Outcome:
     """Infer the column types of CSV files from all their values."""
     datasets = {
         name: CsvDataset.find(spark, options.csv_folder, pattern)
         for name, pattern in _manifest(options).items()
     }
-    _emit(infer_types(cells_of_files(spark, datasets)), options)
-    return True
+    return Outcome(infer_types(cells_of_files(spark, datasets)))
 
 
-def _load(spark: SparkSession, options: Options) -> bool:
+def _load(spark: SparkSession, options: Options) -> Outcome:
     """Replace the raw tables from landed or exported collections."""
     raw = Warehouse(spark, options.warehouse, options.prefix).raw
-    _emit(load_report(raw, load_raw_tables(options.landing, raw)), options)
-    return True
+    return Outcome(load_report(raw, load_raw_tables(options.landing, raw)))
+
+
+def _sync(spark: SparkSession, options: Options) -> Outcome:
+    """Load only the documents beyond each raw table's stored cursor."""
+    raw = Warehouse(spark, options.warehouse, options.prefix).raw
+    names = [name for name in find_collections(spark, options.landing) if name in SOURCE_TABLES]
+    for name in names:
+        lines = read_collections(spark, options.landing, [name])
+        cursor = Cursor(options.cursor)
+        sync_collection(lines, raw.stored(name), SOURCE_TABLES[name], cursor, merge=options.merge)
+        raw.publish(name)
+    cursors = [(name, raw.stored(name).snapshot().notes.get("cursor")) for name in names]
+    return Outcome(small_frame(spark, cursors, "table_name string, cursor string"))
+
 
+def _stream_documents(spark: SparkSession, options: Options) -> Outcome:
+    """Stream the export files that have not been seen yet into a store of whole documents."""
+    lines = stream_collections(spark, options.landing)
+    start_document_load(lines, options.target, options.interval).awaitTermination()
+    return Outcome(read_loaded_documents(spark, options.target).groupBy("collection_name").count())
 
-def _build(spark: SparkSession, options: Options) -> bool:
+
+def _build(spark: SparkSession, options: Options) -> Outcome:
     """Publish and test the models."""
     names = options.models or list(MODELS)
     if options.tables:
@@ -62,45 +92,39 @@ def _build(spark: SparkSession, options: Options) -> bool:
     else:
         warehouse = _open(spark, options)
     report = build_warehouse(warehouse, names, tests="gate" if options.gate else "report")
-    _emit(report.models(), options)
-    return report.passed or not options.gate
+    return Outcome(report.models(), report.passed or not options.gate)
 
 
-def _check(spark: SparkSession, options: Options) -> bool:
+def _check(spark: SparkSession, options: Options) -> Outcome:
     """Run the data tests on the published models."""
     report = check_warehouse(_open(spark, options))
-    _emit(report.check_results(), options)
-    return report.passed
+    return Outcome(report.check_results(), report.passed)
 
 
-def _refresh(spark: SparkSession, options: Options) -> bool:
+def _refresh(spark: SparkSession, options: Options) -> Outcome:
     """Rebuild everything from CSV files."""
     warehouse = Warehouse(spark, options.warehouse, options.prefix)
     names = options.models or list(MODELS)
     report = full_refresh(options.csv_folder, warehouse, _manifest(options), options.run_id, names)
-    _emit(report.models(), options)
-    return True
+    return Outcome(report.models())
 
 
-def _sql(spark: SparkSession, options: Options) -> bool:
+def _sql(spark: SparkSession, options: Options) -> Outcome:
     """Run a SELECT over the published models."""
-    _emit(_open(spark, options).sql(options.query), options)
-    return True
+    return Outcome(_open(spark, options).sql(options.query))
 
 
-def _report(spark: SparkSession, options: Options) -> bool:
+def _report(spark: SparkSession, options: Options) -> Outcome:
     """Serve a dashboard report from its published mart."""
-    _emit(REPORTS[options.report](_open(spark, options).read), options)
-    return True
+    return Outcome(REPORTS[options.report](_open(spark, options).read))
 
 
-def _audit(spark: SparkSession, options: Options) -> bool:
+def _audit(spark: SparkSession, options: Options) -> Outcome:
     """Profile or reconcile the published tables, or list the raw rows that break a rule."""
-    _emit(AUDITS[options.audit](_open(spark, options).read), options)
-    return True
+    return Outcome(AUDITS[options.audit](_open(spark, options).read))
 
 
-def _update(spark: SparkSession, options: Options) -> bool:
+def _update(spark: SparkSession, options: Options) -> Outcome:
     """Apply a load of the order feed to a stored order fact and delivery KPI mart."""
     read = TableFolder(spark, options.data_dir).read
     updates = spark.read.schema(ORDER_UPDATES).parquet(options.load)
@@ -111,22 +135,19 @@ def _update(spark: SparkSession, options: Options) -> bool:
         if not table.exists():
             job.start(read("shop_orders"))
         job.apply(updates)
-    _emit(kpis.read(), options)
-    return True
+    return Outcome(kpis.read())
 
 
-def _stream(spark: SparkSession, options: Options) -> bool:
+def _stream(spark: SparkSession, options: Options) -> Outcome:
     """Bring a live table up to date with the files that have arrived."""
     tables, target = TableFolder(spark, options.data_dir), Table(spark, options.target)
     start_live_table(options.live_table, tables, target, options.interval).awaitTermination()
-    _emit(target.read(), options)
-    return True
+    return Outcome(target.read())
 
 
-def _run(spark: SparkSession, options: Options) -> bool:
+def _run(spark: SparkSession, options: Options) -> Outcome:
     """Run a named query over a folder of Parquet tables."""
-    _emit(named_queries()[options.name](spark, options.data_dir), options)
-    return True
+    return Outcome(named_queries()[options.name](spark, options.data_dir))
 
 
 def _open(spark: SparkSession, options: Options) -> Warehouse:
@@ -137,13 +158,6 @@ def _manifest(options: Options) -> dict[str, str]:
     return json.loads(options.manifest.read_text()) if options.manifest else DEFAULT_MANIFEST
 
 
-def _emit(rows: DataFrame, options: Options) -> None:
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(options.show, truncate=False)
-
-
 _ARGUMENTS = {
     "csv_folder": {"help": "folder of delivered CSV files"},
     "landing": {"help": "folder of document collections"},
@@ -151,11 +165,13 @@ _ARGUMENTS = {
     "query": {"help": "SQL text, in which models are addressed by name"},
     "report": {"choices": list(REPORTS)},
     "audit": {"choices": list(AUDITS)},
-    "name": {"choices": list(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": list(named_queries()), "metavar": "name", "help": "a query listed below"},
     "data_dir": {"help": "folder of <table>.parquet"},
     "load": {"help": "Parquet file or folder with new rows of the order feed"},
     "live_table": {"choices": list(LIVE_TABLES)},
     "target": {"help": "folder in which the result and the job's progress are kept"},
+    "--cursor": {"default": "updated_at", "help": "date field to follow (default updated_at)"},
+    "--merge": {"action": "store_true", "help": "replace documents by id instead of appending"},
     "--interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--manifest": {"type": Path, "help": "JSON file that maps each table to a glob for its files"},
     "--prefix": {"default": "dev", "help": "namespace prefix, such as dev (default) or prod"},
@@ -172,16 +188,24 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordertrail", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable[[SparkSession, Options], bool], *arguments: str) -> None:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Command, *arguments: str, epilog: str | None = None) -> None:
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for argument in (*arguments, "--output", "--show"):
             command.add_argument(argument, **_ARGUMENTS[argument])
 
+    queries = "\n".join(f"  {name:30}{query.__doc__}" for name, query in named_queries().items())
     delivery, warehouse = ("csv_folder", "--manifest"), ("warehouse", "--prefix")
     add("refresh", _refresh, *delivery, *warehouse, "--models", "--run-id")
     add("land", _land, *delivery, "landing")
     add("load", _load, "landing", *warehouse)
+    add("sync", _sync, "landing", *warehouse, "--cursor", "--merge")
     add("build", _build, *warehouse, "--tables", "--models", "--gate")
     add("check", _check, *warehouse)
     add("sql", _sql, *warehouse, "query")
@@ -190,7 +214,8 @@ def _parser() -> argparse.ArgumentParser:
     add("infer", _infer, *delivery)
     add("update", _update, "data_dir", "load", "target")
     add("stream", _stream, "live_table", "data_dir", "target", "--interval")
-    add("run", _run, "name", "data_dir")
+    add("stream-documents", _stream_documents, "landing", "target", "--interval")
+    add("run", _run, "name", "data_dir", epilog=f"queries:\n{queries}")
     return parser
 
 
@@ -199,4 +224,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return 0 if options.run(spark or create_session(), options) else 1
+    rows, succeeded = options.run(spark or create_session(), options)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(options.show, truncate=False)
+    return 0 if succeeded else 1

@@ -1,42 +1,32 @@
-"""Keeping raw tables current from document collections, without reloading them."""
-
-from collections.abc import Iterable, Mapping
+"""Keeping a raw table current from its document collection, without reloading it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from ordertrail.incremental.loads import resume_load, stored_cursor
 from ordertrail.operators.versions import newest_versions
-from ordertrail.schemas import SOURCE_TABLES
-from ordertrail.session import materialize, run_concurrently
-from ordertrail.sinks.namespace import Namespace
+from ordertrail.session import materialize
+from ordertrail.sinks.table import Table
 from ordertrail.sources.collections import KEY, extract_documents
 from ordertrail.sources.cursor import Cursor
 
 
-def sync_collections(
+def sync_collection(
     lines: DataFrame,
-    raw: Namespace,
-    names: Iterable[str],
+    target: Table,
+    schema: StructType,
     cursor: Cursor,
     *,
     merge: bool = False,
     where: Column | None = None,
-    schemas: Mapping[str, StructType] = SOURCE_TABLES,
 ) -> None:
-    """Load each named collection's new documents, typed, into its stored table.
+    """Load the documents of one collection that lie beyond the table's stored cursor, typed.
 
-    Every table keeps its own cursor; `cursor` says where the first run starts. New versions of a
-    document are appended, or with `merge` replace the stored one. Of lines that agree in id and
-    cursor value, the last counts. `Namespace.publish` shows the result in the catalog.
+    `cursor` says where the first run starts. New versions of a document are appended, or with
+    `merge` replace the stored one. Of lines that agree in id and cursor value, the last counts.
     """
-
-    def sync(name: str) -> None:
-        target = raw.stored(name)
-        window = stored_cursor(target, cursor)
-        typed = extract_documents(lines, [name], cursor=window, where=where, schema=schemas[name])
-        versions = newest_versions(typed, [KEY, cursor.field], ["line_id"])
-        rows = materialize(versions.drop("line_id", "collection_name"))
-        resume_load(target, rows, cursor, [KEY], merge)
-
-    run_concurrently(raw.spark, sync, names)
+    window = stored_cursor(target, cursor)
+    typed = extract_documents(lines, cursor=window, where=where, schema=schema)
+    versions = newest_versions(typed, [KEY, cursor.field], ["line_id"])
+    rows = materialize(versions.drop("line_id", "collection_name"))
+    resume_load(target, rows, cursor, [KEY], merge)

@@ -1,9 +1,12 @@
 """Stored tables that follow the order feed, which is taken in three loads by arrival time."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordertrail.incremental import history, loads
-from ordertrail.incremental.documents import sync_collections
+from ordertrail.incremental.documents import sync_collection
 from ordertrail.incremental.facts import (
     IncrementalDeliveryKpis,
     IncrementalOrderFact,
@@ -13,7 +16,6 @@ from ordertrail.plans.inputs import reader, scratch_table
 from ordertrail.schemas import ORDER_VERSION, SOURCE_TABLES
 from ordertrail.session import scratch_folder
 from ordertrail.sources.cursor import Cursor
-from ordertrail.warehouse.catalog import Warehouse
 
 LOAD_BOUNDARIES = ("2018-11-15", "2018-12-15")
 
@@ -52,11 +54,12 @@ def incremental_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders after their collection has been merged in by id, in two cursor windows."""
-    lines, raw = reader(spark, data_dir)("landing_documents"), Warehouse.temporary(spark).raw
+    name, target = "shop_orders", scratch_table(spark)
+    lines = reader(spark, data_dir)("landing_documents").where(F.col("collection_name") == name)
     for end in (LOAD_BOUNDARIES[-1], None):
-        cursor = Cursor("updated_at", "0001-01-01", end)
-        sync_collections(lines, raw, ["shop_orders"], cursor, merge=True)
-    return raw.stored("shop_orders").read()
+        cursor = Cursor("updated_at", datetime.min, end)
+        sync_collection(lines, target, SOURCE_TABLES[name], cursor, merge=True)
+    return target.read()
 
 
 def incremental_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:

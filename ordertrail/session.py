@@ -21,8 +21,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DEFAULT_SETTINGS = {
     "spark.app.name": "ordertrail",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # Split a hot join key even where that costs another shuffle, as it may in ad-hoc SQL.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side proves this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A build or a micro-batch generates more classes than the default cache of 100 can keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes building wide plans much slower.

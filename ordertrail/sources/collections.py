@@ -74,6 +74,17 @@ def read_collections(
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
+def stream_collections(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """The lines of an export's present and future files as a stream. They have no `line_id`."""
+    Folder(spark, path).require()
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(f"{path}/*", lineSep="\n", recursiveFileLookup=True).select(
+        F.lit(None).cast("long").alias("line_id"),
+        F.regexp_extract("_metadata.file_path", r"([^/=]+)/[^/]+$", 1).alias("collection_name"),
+        F.col("value").alias("doc_json"),
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `document` and `_id`. The id is null unless the line is a good document."""
     # Producing it with a generator keeps Spark from repeating the parse in every later filter.

@@ -56,3 +56,20 @@ def test_feed_commands_and_named_queries(spark, run, tmp_path):
 
     run("run", "monthly_sales", tables, "--output", tmp_path / "sales")
     assert spark.read.parquet(str(tmp_path / "sales")).first().total_revenue == 10
+
+
+def test_exported_documents_are_synced_and_streamed(run, tmp_path):
+    export, warehouse = tmp_path / "export", (tmp_path / "warehouse", "--prefix", "synced")
+    for folder in ("sellers", "collection_name=notes"):
+        (export / folder).mkdir(parents=True)
+    for day, city in enumerate(["before", "after"], start=1):
+        changed = {"$date": f"2018-11-0{day}T00:00:00Z"}
+        line = json.dumps({"_id": {"$oid": "ab"}, "updated_at": changed, "seller_city": city})
+        for folder in export.iterdir():
+            (folder / f"{day}.jsonl").write_text(line)
+        assert f"2018-11-0{day}" in run("sync", export, *warehouse, "--merge")[1]
+        counts = run("stream-documents", export, tmp_path / "store")[1].replace(" ", "")
+        assert f"|sellers|{day}|" in counts and f"|notes|{day}|" in counts
+
+    cities = run("sql", *warehouse, "SELECT seller_city FROM stg_sellers")[1]
+    assert "after" in cities and "before" not in cities

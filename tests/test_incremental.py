@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from ordertrail.incremental import loads
-from ordertrail.incremental.documents import sync_collections
+from ordertrail.incremental.documents import sync_collection
 from ordertrail.incremental.facts import (
     IncrementalDeliveryKpis,
     IncrementalOrderFact,
@@ -13,7 +13,7 @@ from ordertrail.incremental.facts import (
 )
 from ordertrail.plans.expected import expected_sql
 from ordertrail.plans.incremental import LOAD_BOUNDARIES
-from ordertrail.schemas import ORDER_VERSION, WHOLE
+from ordertrail.schemas import ORDER_VERSION, SOURCE_TABLES, WHOLE
 from ordertrail.session import small_frame
 from ordertrail.sources.cursor import Cursor
 from ordertrail.sources.tables import TableFolder
@@ -120,9 +120,9 @@ def test_collections_are_synced_from_their_stored_cursor(spark, merge, cities):
         ]
         return lines_of(spark, "sellers", *documents)
 
-    raw = Warehouse.temporary(spark).raw
+    raw, schema = Warehouse.temporary(spark).raw, SOURCE_TABLES["sellers"]
     later = export(("a", 3, "moved"), ("b", 2, "new"), ("b", 2, "new"), ("c", 1, "behind"))
     for lines in (export(("a", 2, "old")), later, later):
-        sync_collections(lines, raw, ["sellers"], Cursor("updated_at"), merge=merge)
+        sync_collection(lines, raw.stored("sellers"), schema, Cursor("updated_at"), merge=merge)
     raw.publish("sellers")
     assert_same_rows(raw.read("sellers").select("seller_city"), zip(cities))

@@ -25,6 +25,11 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure({"spark.sql.shuffle.partitions": "3"})
+
+
 def deliver(source_dir: str, inbox, name: str, instalment: int) -> None:
     """Add one of a table's randomly drawn instalments to the inbox, as a new file."""
     rows = pq.read_table(f"{source_dir}/{name}.parquet")
@@ -59,11 +64,19 @@ def test_stream_survives_batching_and_restarts(spark, awkward_dir, tmp_path, tab
 
 def test_each_run_loads_only_new_document_files(spark, awkward_dir, tmp_path):
     name, store = "landing_documents", str(tmp_path / "store")
+
+    def run():
+        lines = TableFolder(spark, str(tmp_path)).stream(name)
+        documents.start_document_load(lines, store).awaitTermination()
+
     for instalment in range(INSTALMENTS):
         deliver(awkward_dir, tmp_path, name, instalment)
-        for _ in range(2):
-            lines = TableFolder(spark, str(tmp_path)).stream(name)
-            documents.start_document_load(lines, store).awaitTermination()
+        run()
+        run()
+    # Without its last commit, the checkpoint looks as if the run had stopped after writing.
+    for marker in (tmp_path / "store/checkpoint/commits").glob(f"*{INSTALMENTS - 1}*"):
+        marker.unlink()
+    run()
 
     parsed = fetch(
         awkward_dir,
