@@ -20,18 +20,17 @@ def status_periods(updates: DataFrame) -> DataFrame:
     A period lasts until the next one starts, so each order's last has no `valid_to`. Repeated rows
     count once, and the order in which rows arrived does not matter.
     """
-    versions = updates.select("order_id", *ORDER_VERSION, "order_status")
+    versions = updates.select("order_id", *ORDER_VERSION, "order_status").distinct()
     numbered = (
         OrderedGroups.of(versions, ["order_id"], ORDER_VERSION)
         .with_neighbours("order_status")
         .with_running_totals(period_number=(~_same_status("previous")).cast("int"))
         .rows.withColumn("period_number", F.col("period_number").cast("int"))
     )
-    is_repeat = F.col("previous.update_id").eqNullSafe(F.col("update_id"))
     return numbered.groupBy("order_id", "period_number", "order_status").agg(
         F.min("updated_at").alias("valid_from"),
         F.max(F.when(~_same_status("next"), F.col("next.updated_at"))).alias("valid_to"),
-        F.count_if(~is_repeat).alias("version_count"),
+        F.count("*").alias("version_count"),
     )
 
 
@@ -49,7 +48,8 @@ def cursor_misses(updates: DataFrame) -> DataFrame:
         F.max(F.max("updated_at")).over(earlier_days).alias("cursor_value")
     )
     missed = F.col("updated_at") < F.col("cursor_value")
-    behind = F.ceil(elapsed_micros("updated_at", "cursor_value") / MICROS_PER_SECOND)
+    micros_behind = F.max(elapsed_micros("updated_at", "cursor_value")).cast("decimal(20)")
+    lookback = F.greatest(F.ceil(micros_behind / MICROS_PER_SECOND), F.lit(0))
     # Stored, the one row per day has a known size, so Spark joins it without shuffling the feed.
     return (
         arrivals.distinct()
@@ -59,6 +59,6 @@ def cursor_misses(updates: DataFrame) -> DataFrame:
             F.count("*").alias("arrived_count"),
             F.count_if(missed).alias("missed_count"),
             F.count_distinct(F.when(missed, F.col("order_id"))).alias("missed_order_count"),
-            F.greatest(F.max(behind), F.lit(0)).alias("lookback_seconds"),
+            lookback.cast("long").alias("lookback_seconds"),
         )
     )

@@ -4,6 +4,7 @@ Readers give lines, with the columns `line_id`, `collection_name` and `doc_json`
 functions take such lines from any source, batch or streaming.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from ordertrail.sources.cursor import Cursor, extract_rows
 KEY = "_id"
 
 # Names of the fields to keep, or a mapping from names to all True (keep) or all False (leave out).
+# A name with dots reaches into nested documents.
 Projection = Iterable[str] | Mapping[str, bool]
 
 SHIPPING_RULE = {
@@ -116,9 +118,9 @@ def extract_documents(
     """The good documents of the listed collections, or of all if none are listed.
 
     Cursor, filter, order and limit apply to each collection separately, as in `extract_rows`, and
-    see whole documents. The result has the columns of `parse_lines` and the cursor's field, with
-    `document` cut down by the projection. A `schema` overrides the projection, and gives typed
-    columns in place of the document. The key is always kept.
+    see whole documents. The result has the columns of `parse_lines` and the cursor's field. The
+    projection cuts down `document`, always keeping the key, while `doc_json` stays the source line.
+    A `schema` overrides the projection, and gives typed columns in place of those two.
     """
     projected = _projected(F.col("document"), projection)
     if collections:
@@ -176,5 +178,25 @@ def _projected(document: Column, projection: Projection | None) -> Column:
     if set(included) - {KEY} and set(excluded) - {KEY}:
         raise ValueError(f"A projection cannot both include {included} and exclude {excluded}")
     if excluded and not set(included) - {KEY}:
-        return F.map_filter(document, lambda name, _: (name == KEY) | ~name.isin(*excluded))
-    return F.map_filter(document, lambda name, _: name.isin(KEY, *included))
+        return _select_paths(document, set(excluded) - {KEY}, keep=False)
+    return _select_paths(document, {KEY, *included}, keep=True)
+
+
+def _select_paths(fields: Column, paths: set[str], keep: bool) -> Column:
+    """The map of fields with only, or else without, the dotted paths."""
+    nested = defaultdict(set)
+    for parent, _, rest in (path.partition(".") for path in sorted(paths)):
+        if parent not in paths:
+            nested[parent].add(rest)
+
+    def narrowed(name: Column, value: Column) -> Column:
+        members = value.try_cast("map<string, variant>")
+        choices = [
+            F.when(name == parent, F.to_variant_object(_select_paths(members, inner, keep)))
+            for parent, inner in nested.items()
+        ]
+        return F.coalesce(*choices, value)
+
+    listed = sorted(paths | nested.keys() if keep else paths)
+    chosen = F.map_filter(fields, lambda name, _: name.isin(listed) == keep)
+    return F.transform_values(chosen, narrowed) if nested else chosen

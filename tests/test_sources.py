@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import json
 import random
 from datetime import datetime
 
@@ -122,6 +123,7 @@ def test_arbitrary_limits_and_unknown_directions_are_refused(spark):
         (["a"], ["_id", "a"]),
         ({"a": True, "_id": False}, ["_id", "a"]),
         ({"a": False, "_id": False}, ["_id", "b"]),
+        ({"_id": False}, ["_id", "a", "b"]),
         ([], ["_id"]),
     ],
 )
@@ -131,6 +133,20 @@ def test_projection_always_keeps_the_key(spark, projection, kept):
     assert sorted(documents.select(F.map_keys("document")).first()[0]) == kept
 
 
+@pytest.mark.parametrize(
+    ("projection", "kept"),
+    [
+        (["a.b.c", "d"], {"a": {"b": {"c": 1}}, "d": 4}),
+        ({"a.b.c": False, "d.x": False}, {"a": {"b": {"e": 2}, "f": 3}, "d": 4}),
+    ],
+)
+def test_projection_reaches_into_nested_documents(spark, projection, kept):
+    key = {"_id": {"$oid": "ab"}}
+    lines = lines_of(spark, "things", {**key, "a": {"b": {"c": 1, "e": 2}, "f": 3}, "d": 4})
+    documents = collections.extract_documents(lines, projection=projection)
+    assert json.loads(documents.select(F.to_json("document")).first()[0]) == {**key, **kept}
+
+
 def test_mixed_projection_is_refused(spark):
     with pytest.raises(ValueError, match="both include"):
         collections.extract_documents(lines_of(spark, "things"), projection={"a": True, "b": False})
