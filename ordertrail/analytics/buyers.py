@@ -61,6 +61,15 @@ def repurchase_by_first_delivery(
     )
 
 
+def _reviews_with_several(rows: DataFrame, column: str) -> DataFrame:
+    """The reviews that have more than one value in a column, each with the `smallest` of them."""
+    return (
+        rows.groupBy("review_id")
+        .agg(F.min(column).alias("smallest"), F.max(column).alias("largest"))
+        .where(F.col("smallest") != F.col("largest"))
+    )
+
+
 def identity_groups(customers: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Resolve customer ids into people, who are named by their smallest customer id.
 
@@ -71,15 +80,17 @@ def identity_groups(customers: DataFrame, orders: DataFrame, reviews: DataFrame)
     node = F.coalesce(F.concat(F.lit("a"), BUYER), F.concat(F.lit("c"), "customer_id"))
     members = customers.select("customer_id", BUYER, node.alias("node"))
 
-    order_nodes = orders.join(members, "customer_id").select("order_id", "node")
-    answered = materialize(reviews.join(order_nodes, "order_id").select("review_id", "node"))
-    hubs = (
-        answered.groupBy("review_id")
-        .agg(F.min("node").alias("target"), F.max("node").alias("other"))
-        .where(F.col("target") != F.col("other"))
+    # Few reviews cover several orders, and only those can link anyone.
+    shared = materialize(_reviews_with_several(reviews, "order_id"))
+    answered = materialize(
+        reviews.join(shared, "review_id", "left_semi")
+        .join(orders, "order_id")
+        .join(members, "customer_id")
+        .select("review_id", "node")
     )
-    links = join_hot_key(answered, hubs, "review_id", "inner")
-    components = connected_components(links.select(F.col("node").alias("source"), "target"))
+    # Tying each node to its review's smallest one links them all without listing pairs.
+    links = join_hot_key(answered, _reviews_with_several(answered, "node"), "review_id", "inner")
+    components = connected_components(links.select("node", "smallest").toDF("source", "target"))
 
     placed = members.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")

@@ -22,7 +22,7 @@ def status_periods(updates: DataFrame) -> DataFrame:
     """
     versions = updates.select("order_id", *ORDER_VERSION, "order_status").distinct()
     numbered = (
-        OrderedGroups.of(versions, ["order_id"], ORDER_VERSION)
+        OrderedGroups.sliced_if_skewed(versions, ["order_id"], ORDER_VERSION)
         .with_neighbours("order_status")
         .with_running_totals(period_number=(~_same_status("previous")).cast("int"))
         .rows.withColumn("period_number", F.col("period_number").cast("int"))

@@ -39,6 +39,22 @@ class OrderedGroups:
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
         return cls(sliced, _edge_groups(sliced, group) if group else None, group, order)
 
+    @classmethod
+    def sliced_if_skewed(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+    ) -> Self:
+        """As `of`, for rows that are cheap to read twice and whose groups are usually small.
+
+        The groups are counted first. If none holds more than half of a task's fair share, all rows
+        stay in one slice, and the plan reduces to plain windows.
+        """
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        too_large = F.max("count") * 2 * tasks > F.sum("count")
+        if rows.groupBy(*group).count().agg(too_large).first()[0]:
+            return cls.of(rows, group, order)
+        unsliced = rows.withColumn(_SLICE, F.lit(0))
+        return cls(unsliced, unsliced.select(*group, _SLICE).limit(0), group, order)
+
     @property
     def rows(self) -> DataFrame:
         """The input rows with the columns added so far."""

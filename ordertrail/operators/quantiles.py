@@ -36,6 +36,7 @@ def discrete_percentiles(
 def medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group, `value_count` and `median`: the middle value, or the mean of the middle two."""
     values = rows.where(F.col(value).isNotNull()).select(*group, value)
-    placed = OrderedGroups.of(values, group, [value]).with_place("_place", "value_count").rows
+    ordered = OrderedGroups.sliced_if_skewed(values, group, [value])
+    placed = ordered.with_place("_place", "value_count").rows
     in_middle = (F.col("_place") * 2 - F.col("value_count")).between(0, 2)
     return placed.where(in_middle).groupBy(*group, "value_count").agg(F.avg(value).alias("median"))

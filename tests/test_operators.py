@@ -15,7 +15,7 @@ from ordertrail.operators.quantiles import discrete_percentiles, medians
 from ordertrail.operators.ranking import number_rows, with_descending_rank
 from ordertrail.operators.versions import superseding_versions
 from ordertrail.session import small_frame
-from tests.support import assert_same_rows, linked_sets
+from tests.support import assert_same_rows, linked_sets, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +53,18 @@ def test_neighbours_reach_across_slices(rows, groups):
         assert (row.previous, row.next) == (padded[row.position], padded[row.position + 2])
 
 
+@pytest.mark.parametrize("skewed", [True, False])
+def test_groups_are_sliced_only_if_one_is_too_large(rows, skewed):
+    chosen = rows if skewed else rows.where(F.col("group").startswith("g"))
+    ordered = OrderedGroups.sliced_if_skewed(chosen, ["group"], ["position"])
+    placed = ordered.with_place("place", "size").rows
+
+    sizes = dict(chosen.groupBy("group").count().collect())
+    expected = [(*row, row.position + 1, sizes[row.group]) for row in chosen.collect()]
+    assert_same_rows(placed, expected)
+    assert ("Join" in plan_of(placed)) == skewed
+
+
 def test_identical_rows_are_spread_and_numbered_without_gaps(spark, many_slices):
     copies = spark.range(0, 4000, numPartitions=16).select(F.lit("same").alias("key"))
     slices = OrderedGroups.of(copies, [], ["key"]).sliced
