@@ -27,6 +27,8 @@ class OrderedGroups:
     edge_groups: DataFrame | None
     group: Sequence[str]
     order: Sequence[Column | str]
+    # Whether the slices still have to be brought to a task each.
+    scattered: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> Self:
@@ -37,7 +39,8 @@ class OrderedGroups:
         )
         # Range bounds are sampled anew on each evaluation; writing the slices pins them.
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(sliced, _edge_groups(sliced, group) if group else None, group, order)
+        edge_groups = _edge_groups(sliced, group) if group else None
+        return cls(sliced, edge_groups, group, order, scattered=True)
 
     @classmethod
     def sliced_if_skewed(
@@ -48,8 +51,7 @@ class OrderedGroups:
         The groups are counted first. If none holds more than half of a task's fair share, all rows
         stay in one slice, and the plan reduces to plain windows.
         """
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        too_large = F.max("count") * 2 * tasks > F.sum("count")
+        too_large = F.max("count") * 2 * _tasks(rows) > F.sum("count")
         if rows.groupBy(*group).count().agg(too_large).first()[0]:
             return cls.of(rows, group, order)
         unsliced = rows.withColumn(_SLICE, F.lit(0))
@@ -125,8 +127,16 @@ class OrderedGroups:
             at_edges = join_groups(at_edges, F.broadcast(self.edge_groups), keys, "left_semi")
         fields = F.struct(*(value.alias(name) for name, value in carried.items()))
         summaries = at_edges.groupBy(*keys).agg(fields.alias("_carried"))
-        joined = join_groups(self.sliced, F.broadcast(summaries), keys)
-        return replace(self, sliced=joined.withColumns(columns).drop("_carried"))
+        rows = self.sliced
+        if self.scattered:
+            # Left to hashing, some tasks would get several slices and others none.
+            rows = rows.repartitionById(_tasks(rows), _SLICE)
+        extended = join_groups(rows, F.broadcast(summaries), keys).withColumns(columns)
+        return replace(self, sliced=extended.drop("_carried"), scattered=False)
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _edge_groups(sliced: DataFrame, group: Sequence[str]) -> DataFrame:

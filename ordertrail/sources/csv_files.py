@@ -104,7 +104,7 @@ class CsvDataset:
         names = _column_names(header)
         schema = ", ".join(f"`{name}` string" for name in (*names, "misfit"))
 
-        if group.large and _has_quoted_breaks(lines := self.spark.read.text(paths, lineSep="\n")):
+        if group.large and _need_assembly(lines := self.spark.read.text(paths, lineSep="\n")):
             parsed = F.from_csv("text", schema, _DIALECT).alias("parsed")
             rows = _whole_records(lines).select(parsed).select("parsed.*")
         else:
@@ -133,8 +133,12 @@ def _quote_count() -> Column:
     return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
 
 
-def _has_quoted_breaks(lines: DataFrame) -> bool:
-    return not lines.where((_quote_count() % 2 == 1) | F.col("value").rlike(r"\r(?!\z)")).isEmpty()
+def _need_assembly(lines: DataFrame) -> bool:
+    """Whether reading line by line would break a record apart, or skip one that is all blanks."""
+    open_quote = _quote_count() % 2 == 1
+    inner_return = F.col("value").rlike(r"\r(?!\z)")
+    only_blanks = F.col("value").rlike(r"\A(?!\r\z)[\x00- ]+\z")
+    return not lines.where(open_quote | inner_return | only_blanks).isEmpty()
 
 
 def _whole_records(lines: DataFrame) -> DataFrame:

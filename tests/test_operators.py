@@ -67,10 +67,16 @@ def test_groups_are_sliced_only_if_one_is_too_large(rows, skewed):
 
 def test_identical_rows_are_spread_and_numbered_without_gaps(spark, many_slices):
     copies = spark.range(0, 4000, numPartitions=16).select(F.lit("same").alias("key"))
-    slices = OrderedGroups.of(copies, [], ["key"]).sliced
-    assert max(Counter(row["_slice"] for row in slices.collect()).values()) <= 1000
-    ranks = [row.row_rank for row in number_rows(copies, [], ["key"]).collect()]
-    assert sorted(ranks) == list(range(1, 4001))
+    numbered = number_rows(copies, [], ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.row_rank for row in numbered) == list(range(1, 4001))
+    assert max(Counter(row.task for row in numbered).values()) <= 750
+
+
+def test_the_dominant_group_is_shared_evenly_among_tasks(rows):
+    totals = OrderedGroups.of(rows, ["group"], ["position"]).with_running_totals(total=F.lit(1))
+    placed = totals.rows.withColumn("task", F.spark_partition_id())
+    loads = Counter(row.task for row in placed.collect())
+    assert max(loads.values()) <= 1.2 * loads.total() / 8
 
 
 @pytest.mark.parametrize("window_threshold", ["1000", "2"])

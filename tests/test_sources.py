@@ -37,9 +37,9 @@ def test_csv_text_makes_an_exact_round_trip(spark, tmp_path, configure, many_sli
 
 @pytest.mark.parametrize("large_bytes", [2**30, 0], ids=["whole files", "split files"])
 def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path, large_bytes):
-    (tmp_path / "a[1].csv").write_text('zip,n\n01037,3.0\n\nshort\n""\n"NA",?\nx,1,\n"y,z",2,3,4\n')
+    (tmp_path / "a[1].csv").write_text('zip,n\n01037,3.0\n\n \n""\n"NA",?\nx,1,\n"y,z",2,3,4\n')
     (tmp_path / "b.csv").write_bytes('\ufeffn,"odd.name, `x`","zip"\r\n7,x,00001\r\n'.encode())
-    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"zip\n20000\n"))
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"zip,n\n20000\nw,1,2\n"))
     (tmp_path / "d.csv").write_bytes(b'n,zip\r\n8,"a\n\nb"\r\n\r\n9,"c\nd",\r\n')
     (tmp_path / "header_only.csv").write_text("zip,n\n")
     (tmp_path / "nothing.csv").touch()
@@ -47,9 +47,9 @@ def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path, large_bytes
     dataset = CsvDataset.find(spark, tmp_path, large_bytes=large_bytes)
     read = dataset.typed(columns(zip=TEXT, n=WHOLE)).collect()
 
-    kept = [("01037", 3), ("short", None), ("00001", 7), ("20000", None), ("a\n\nb", 8)]
+    kept = [("01037", 3), (" ", None), ("00001", 7), ("20000", None), ("a\n\nb", 8)]
     assert_same_rows([row[:2] for row in read if not row[REJECTED]], kept + [(None, None)] * 2)
-    assert {row[REJECTED] for row in read} == {None, "x,1,", '"y,z",2,3,4', '9,"c\nd",'}
+    assert {row[REJECTED] for row in read} == {None, "w,1,2", "x,1,", '"y,z",2,3,4', '9,"c\nd",'}
 
 
 def test_types_are_inferred_from_all_values_of_all_files(spark, tmp_path):
