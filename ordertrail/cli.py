@@ -26,10 +26,10 @@ from ordertrail.sources.cursor import Cursor
 from ordertrail.sources.tables import TableFolder
 from ordertrail.streaming.documents import read_loaded_documents, start_document_load
 from ordertrail.streaming.jobs import LIVE_TABLES, start_live_table
-from ordertrail.warehouse.build import build_warehouse, check_warehouse, raw_tables_for
+from ordertrail.warehouse.build import build_warehouse, check_warehouse
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.dashboard import REPORTS
-from ordertrail.warehouse.models import MODELS
+from ordertrail.warehouse.models import MODELS, raw_tables_for
 
 
 class Outcome(NamedTuple):

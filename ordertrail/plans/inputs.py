@@ -5,16 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertrail.session import scratch_folder
 from ordertrail.sinks.table import Table
 from ordertrail.sources.tables import ReadTable, TableFolder
-from ordertrail.warehouse.build import build_warehouse, raw_tables_for
+from ordertrail.warehouse.build import build_warehouse
 from ordertrail.warehouse.catalog import Warehouse
-from ordertrail.warehouse.models import derive_models
+from ordertrail.warehouse.models import derive_models, raw_tables_for
 
 STAGES = "int_order_delivery_stages"
 
 
-def reader(spark: SparkSession, data_dir: str) -> ReadTable:
-    """Reads the folder's tables, and any warehouse model as a lazy plan over them."""
-    return derive_models(spark, TableFolder(spark, data_dir).read)
+def reader(spark: SparkSession, data_dir: str, *wanted: str) -> ReadTable:
+    """Reads the folder's tables, and any warehouse model as a lazy plan over them.
+
+    Naming the models that are `wanted` together lets them share their common steps.
+    """
+    return derive_models(spark, TableFolder(spark, data_dir).read, wanted=wanted)
 
 
 def scratch_table(spark: SparkSession) -> Table:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.plans.inputs import reader, scratch_table
 from ordertrail.quality import checks, cleansing, repair
-from ordertrail.quality.audits import AUDITS
+from ordertrail.quality.audits import AUDITS, REVENUE_MARTS
 from ordertrail.session import materialize
 from ordertrail.warehouse.models import MODEL_RULES
 
@@ -76,7 +76,8 @@ def product_category_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's revenue against the sum of all item prices."""
-    return AUDITS["mart_reconciliation"](reader(spark, data_dir))
+    marts = [model for model, _ in REVENUE_MARTS.values()]
+    return AUDITS["mart_reconciliation"](reader(spark, data_dir, *marts))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,7 @@ def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten known states with most revenue."""
-    read = reader(spark, data_dir)
-    return marts.top_states(read("fact_orders"), read("dim_customer"))
+    return marts.top_states(reader(spark, data_dir)("state_totals"))
 
 
 def top_risk_states(spark: SparkSession, data_dir: str) -> DataFrame:

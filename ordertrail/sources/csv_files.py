@@ -58,9 +58,12 @@ class CsvDataset:
 
     @classmethod
     def find(
-        cls, spark: SparkSession, path: str, pattern: str = "*", large_bytes: int = 2**29
+        cls, spark: SparkSession, path: str, pattern: str = "*", large_bytes: int = 2**31
     ) -> Self:
-        """The files below `path` that match a glob. Only their first lines are read."""
+        """The files below `path` that match a glob. Only their first lines are read.
+
+        Splitting a file takes extra passes over it, so only those above `large_bytes` are split.
+        """
         folder = Folder(spark, path)
         folder.require()
         sizes = folder.file_sizes(pattern)

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from functools import cache
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,15 @@ from ordertrail.quality.checks import count_failures
 from ordertrail.session import run_concurrently, small_frame
 from ordertrail.sources.tables import ReadTable
 from ordertrail.warehouse.catalog import Warehouse
-from ordertrail.warehouse.models import MODELS, STANDARD_BUILD, TABLE_LAYERS, VIEWS, Model
+from ordertrail.warehouse.models import (
+    MODELS,
+    STANDARD_BUILD,
+    TABLE_LAYERS,
+    VIEWS,
+    Model,
+    derive_models,
+    upstream_of,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -100,16 +107,11 @@ def build_warehouse(
     views = [view.name for view in VIEWS if view.name in names]
     names = {*names, *(upstream_of(views) & MODELS.keys())}
     spark, report, gated = warehouse.spark, BuildReport(warehouse), tests == "gate"
+    read = derive_models(spark, warehouse.read, stored=names, wanted=names)
 
-    @cache
-    def read(name: str) -> DataFrame:
-        if name in names or name not in MODELS:
-            return warehouse.read(name)
-        return MODELS[name].rows(spark, read)
-
-    def publish(model: Model) -> None:
-        namespace = warehouse.namespace_of(model.name)
-        namespace.replace_table(model.name, model.rows(spark, read), load_id=load_id)
+    def publish(planned: tuple[str, DataFrame]) -> None:
+        name, rows = planned
+        warehouse.namespace_of(name).replace_table(name, rows, load_id=load_id)
 
     for view in VIEWS:
         if view.name in names:
@@ -120,7 +122,7 @@ def build_warehouse(
         wanted = [model for model in layer if model.name in names]
         held_back = [model for model in wanted if gated and _follows_failure(model, report)]
         ready = [model for model in wanted if model not in held_back]
-        run_concurrently(spark, publish, ready)
+        run_concurrently(spark, publish, ((model.name, model.rows(spark, read)) for model in ready))
         report.published += [model.name for model in ready]
         report.skipped += [model.name for model in held_back]
         if tests != "skip":
@@ -144,17 +146,5 @@ def _run_checks(read: ReadTable, models: Iterable[Model]) -> list[CheckResult]:
     return results
 
 
-def upstream_of(names: Iterable[str]) -> set[str]:
-    """Every model and raw table that the named models read, directly or not."""
-    direct = {source for name in names if name in MODELS for source in MODELS[name].reads}
-    return direct | upstream_of(direct) if direct else set()
-
-
-def raw_tables_for(names: Sequence[str]) -> set[str]:
-    """The raw tables that building and testing the named models reads."""
-    parents = [rule.parent for name in names for rule in MODELS[name].rules if rule.parent]
-    return upstream_of([*names, *parents]) - MODELS.keys()
-
-
 def _follows_failure(model: Model, report: BuildReport) -> bool:
     return any(map(report.failed_tests, upstream_of([model.name])))

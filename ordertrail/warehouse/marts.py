@@ -1,8 +1,8 @@
 """Reporting marts: small tables that answer the dashboard's questions without the order fact.
 
-`fact` stands for `star.fact_orders`, or any frame with the columns that a mart uses. All orders
-count, whatever their status, and every `pct` column is a fraction. The marts stay correct when keys
-repeat, as they may after a CSV load: joins then pair every match.
+`fact` stands for `star.fact_orders`, or any frame with the columns that a mart uses, and `totals`
+for `state_totals`. All orders count, whatever their status, and every `pct` column is a fraction.
+The marts stay correct when keys repeat, as they may after a CSV load: joins then pair every match.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -82,15 +82,29 @@ def with_kpis(sums: DataFrame) -> DataFrame:
     return sums.withColumns({"late_pct": late_pct, **means, "total_revenue": revenue})
 
 
-def delivery_kpis(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def state_totals(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """The sums of `kpi_amounts` by month, state, status and whether the customer is known.
+
+    Every mart by state follows from this small result, so they can share the join of two large
+    tables that it takes.
+    """
+    known = customers.withColumn("known_customer", F.lit(True))
+    return (
+        with_customer(fact, known, "known_customer")
+        .groupBy(order_month(), "customer_state", "delivery_status", "known_customer")
+        .agg(*(F.sum(amount).alias(name) for name, amount in kpi_amounts().items()))
+    )
+
+
+def delivery_kpis(totals: DataFrame) -> DataFrame:
     """Outcomes, late rate, stage times and revenue per purchase month and customer state.
 
     Orders of unknown customers are left out. Undelivered orders count in the late rate's divisor.
     """
     return (
-        with_customer(fact, customers, how="inner")
-        .groupBy(order_month(), "customer_state")
-        .agg(*(F.sum(amount).alias(name) for name, amount in kpi_amounts().items()))
+        totals.where("known_customer")
+        .groupBy(*KPI_KEY)
+        .agg(*(F.sum(name).alias(name) for name in kpi_amounts()))
         .transform(with_kpis)
         .select(*KPI_COLUMNS)
     )
@@ -232,54 +246,51 @@ def delay_stage_shares(fact: DataFrame) -> DataFrame:
     )
 
 
-def _state_outcomes(fact: DataFrame, customers: DataFrame, known_only: bool) -> DataFrame:
-    orders = with_customer(fact, customers)
-    if known_only:
-        orders = orders.where(F.col("customer_state").isNotNull())
-    return orders.groupBy("customer_state", "delivery_status").agg(
-        F.count("*").alias("order_count"), money_total("order_revenue").alias("revenue")
-    )
+def _known_states(totals: DataFrame) -> DataFrame:
+    return totals.where(F.col("customer_state").isNotNull())
 
 
-def _leading_states(state_outcomes: DataFrame, count: int) -> DataFrame:
-    # Each state carries its at most six outcome rows along, so the orders are read only once.
+def _leading_states(totals: DataFrame, count: int) -> DataFrame:
+    by_status = totals.groupBy("customer_state", "delivery_status").agg(
+        F.sum("order_count").alias("order_count"), (F.sum("revenue_cents") / 100).alias("revenue")
+    )
+    # Each state carries its at most six outcome rows along, so the input is read only once.
     outcome = F.struct("delivery_status", "order_count", "revenue")
     return (
-        state_outcomes.groupBy("customer_state")
+        by_status.groupBy("customer_state")
         .agg(money_total("revenue").alias("total_revenue"), F.array_agg(outcome).alias("outcomes"))
         .orderBy(F.desc("total_revenue"), "customer_state")
         .limit(count)
     )
 
 
-def top_states(fact: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
+def top_states(totals: DataFrame, count: int = 10) -> DataFrame:
     """The known states with most revenue; ties go to the smaller name."""
-    states = _leading_states(_state_outcomes(fact, customers, known_only=True), count)
-    return states.drop("outcomes")
+    return _leading_states(_known_states(totals), count).drop("outcomes")
 
 
-def top_state_outcomes(fact: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
+def top_state_outcomes(totals: DataFrame, count: int = 10) -> DataFrame:
     """Orders and revenue per delivery status in the known states with most revenue."""
-    states = _leading_states(_state_outcomes(fact, customers, known_only=True), count)
+    states = _leading_states(_known_states(totals), count)
     return states.select("customer_state", F.inline("outcomes")).orderBy(F.desc("revenue"))
 
 
-def revenue_sunburst(fact: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
+def revenue_sunburst(totals: DataFrame, count: int = 10) -> DataFrame:
     """As `top_state_outcomes`, but the unknown state can take a place, which then stays empty."""
-    states = _leading_states(_state_outcomes(fact, customers, known_only=False), count)
-    return states.dropna(subset="customer_state").select("customer_state", F.inline("outcomes"))
+    states = _known_states(_leading_states(totals, count))
+    return states.select("customer_state", F.inline("outcomes"))
 
 
-def state_revenue_risk(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def state_revenue_risk(totals: DataFrame) -> DataFrame:
     """Per known state, how many orders and how much revenue were exposed to late delivery."""
     return (
-        _state_outcomes(fact, customers, known_only=True)
+        _known_states(totals)
         .groupBy("customer_state")
         .agg(
-            money_total("revenue").alias("total_revenue"),
+            (F.sum("revenue_cents") / 100).alias("total_revenue"),
             F.sum("order_count").alias("total_orders"),
-            sum_if(is_late(), "order_count").alias("late_orders"),
-            money_total(F.when(is_late(), F.col("revenue"))).alias("late_revenue"),
+            F.sum("late_count").alias("late_orders"),
+            (sum_if(is_late(), "revenue_cents") / 100).alias("late_revenue"),
         )
         .withColumn("late_delivery_pct", F.try_divide("late_orders", "total_orders"))
         .withColumn("late_revenue_pct", F.try_divide("late_revenue", "total_revenue"))

@@ -1,6 +1,7 @@
 """The warehouse's models: what each one reads, where it is published and how it is tested."""
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import Literal
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.functions.delivery import STAGE_DAYS, STATUS_LABELS
 from ordertrail.quality.checks import ColumnRules, primary_key
+from ordertrail.session import materialize
 from ordertrail.sources.tables import ReadTable
 from ordertrail.warehouse import marts, staging, star
 
@@ -95,7 +97,6 @@ TABLES_FROM_VIEWS = (
 
 MARTS_FROM_FACT = (
     Model("mart_monthly_sales", "reporting", ["fact_orders"], marts.monthly_sales),
-    Model("mart_delivery_kpis", "reporting", ["fact_orders", "dim_customer"], marts.delivery_kpis),
     Model(
         "mart_satisfaction_by_delivery",
         "reporting",
@@ -125,28 +126,14 @@ MARTS_FROM_FACT = (
             ColumnRules("pct_of_delay", not_null=True),
         ],
     ),
-    Model(
-        "mart_delivery_revenue_risk",
-        "reporting",
-        ["fact_orders", "dim_customer"],
-        marts.top_state_outcomes,
-    ),
-    Model(
-        "mart_delivery_sunburst",
-        "reporting",
-        ["fact_orders", "dim_customer"],
-        marts.revenue_sunburst,
-    ),
+    Model("mart_delivery_kpis", "reporting", ["state_totals"], marts.delivery_kpis),
+    Model("mart_delivery_revenue_risk", "reporting", ["state_totals"], marts.top_state_outcomes),
+    Model("mart_delivery_sunburst", "reporting", ["state_totals"], marts.revenue_sunburst),
 )
 
-# Published only when asked for by name.
+# Not part of the standard build.
 OPTIONAL_MODELS = (
-    Model(
-        "mart_state_revenue_risk",
-        "reporting",
-        ["fact_orders", "dim_customer"],
-        marts.state_revenue_risk,
-    ),
+    Model("mart_state_revenue_risk", "reporting", ["state_totals"], marts.state_revenue_risk),
     Model(
         "fact_order_items",
         "warehouse",
@@ -169,12 +156,44 @@ MODELS = {model.name: model for layer in (VIEWS, *TABLE_LAYERS) for model in lay
 STANDARD_BUILD = tuple(model.name for model in VIEWS + TABLES_FROM_VIEWS + MARTS_FROM_FACT)
 MODEL_RULES = {model.name: model.rules for model in MODELS.values() if model.rules}
 
+# Steps that several models have in common. They are never published.
+SHARED_STEPS = (
+    Model("state_totals", "warehouse", ["fact_orders", "dim_customer"], marts.state_totals),
+)
+_DEFINITIONS = MODELS | {step.name: step for step in SHARED_STEPS}
+
+
+def upstream_of(names: Iterable[str]) -> set[str]:
+    """Every model, shared step and raw table that the named models read, directly or not."""
+    defined = [_DEFINITIONS[name] for name in names if name in _DEFINITIONS]
+    direct = {source for model in defined for source in model.reads}
+    return direct | upstream_of(direct) if direct else set()
+
 
-def derive_models(spark: SparkSession, read_raw: ReadTable) -> ReadTable:
-    """A reader that gives any model as a lazy plan over the raw tables, storing nothing."""
+def raw_tables_for(names: Collection[str]) -> set[str]:
+    """The raw tables that building and testing the named models reads."""
+    parents = [rule.parent for name in names for rule in MODELS[name].rules if rule.parent]
+    return upstream_of([*names, *parents]) - _DEFINITIONS.keys()
+
+
+def derive_models(
+    spark: SparkSession,
+    read_stored: ReadTable,
+    stored: Collection[str] = (),
+    wanted: Collection[str] = (),
+) -> ReadTable:
+    """A reader that gives any model as a lazy plan over the raw tables and the `stored` models.
+
+    A shared step that more than one of the `wanted` models read is computed only once.
+    """
+    readers = Counter(source for name in wanted for source in MODELS[name].reads)
+    computed_once = {step.name for step in SHARED_STEPS if readers[step.name] > 1}
 
     @cache
     def read(name: str) -> DataFrame:
-        return MODELS[name].rows(spark, read) if name in MODELS else read_raw(name)
+        if name in stored or name not in _DEFINITIONS:
+            return read_stored(name)
+        rows = _DEFINITIONS[name].rows(spark, read)
+        return materialize(rows) if name in computed_once else rows
 
     return read

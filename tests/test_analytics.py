@@ -57,9 +57,11 @@ def test_identity_groups_follow_every_chain(spark, data_dir):
     assert_same_rows(analytics.customer_identity_groups(spark, data_dir), expected)
 
 
-def test_stage_percentiles_keep_their_rank_error(spark, large_sample_dir):
+@pytest.mark.parametrize("folder", ["large_sample_dir", "awkward_dir"])
+def test_stage_percentiles_keep_their_rank_error(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     exact = fetch(
-        large_sample_dir,
+        data_dir,
         """-- uses: wide_orders
         SELECT order_month, stage, list(days ORDER BY days) FROM wide_orders
         UNPIVOT (days FOR stage IN (
@@ -67,7 +69,7 @@ def test_stage_percentiles_keep_their_rank_error(spark, large_sample_dir):
             transit_days AS transit, total_delivery_days AS total))
         GROUP BY ALL""",
     )
-    rows = analytics.approx_stage_percentiles(spark, large_sample_dir).collect()
+    rows = analytics.approx_stage_percentiles(spark, data_dir).collect()
     estimates = {row[:2]: row[2:] for row in rows}
     assert len(estimates) == len(exact)
     for month, stage, values in exact:
@@ -90,6 +92,16 @@ def test_buyer_estimates_are_close_at_every_level(spark, request, folder):
         assert row.buyer_estimate == pytest.approx(exact[row[:3]], rel=0.03, abs=1)
 
 
+def test_frequent_products_are_exact_while_all_fit_the_sketch(spark, data_dir):
+    statement = """-- uses: wide_orders
+        SELECT product_id, count(*) AS lines, (sum(lines) OVER ())::BIGINT AS total
+        FROM order_items JOIN wide_orders USING (order_id)
+        WHERE late AND product_id IS NOT NULL
+        GROUP BY product_id QUALIFY lines * 1000 > total"""
+    found = analytics.approx_frequent_late_products(spark, data_dir)
+    assert_same_rows(found, fetch(data_dir, statement))
+
+
 def test_frequent_products_are_found_among_more_than_the_sketch_can_hold(spark):
     line = F.col("id")
     product = F.when(line % 2 == 0, line).otherwise(-F.floor(F.sqrt(line)))

@@ -1,4 +1,4 @@
-"""Business rules and value conversions at their boundaries."""
+"""Business rules and value conversions at their boundaries. The damaged values are made up."""
 
 from datetime import datetime
 from decimal import Decimal

@@ -12,7 +12,7 @@ from ordertrail.plans import predictions
 from ordertrail.plans.inputs import STAGES, reader
 from ordertrail.session import small_frame
 from ordertrail.warehouse.staging import delivery_stages
-from tests.support import connect, customer, fetch, frame, order, review
+from tests.support import assert_same_rows, connect, customer, fetch, frame, order, review
 
 CUTOFF = predictions.TRAINING_CUTOFF
 
@@ -106,7 +106,9 @@ def test_review_score_effects_are_the_least_squares_fit(spark, request, folder):
     assert set(fitted.order_count) == {len(orders)}
 
 
-@pytest.mark.parametrize(("folder", "direct_limit"), [("sample_dir", 1000), ("awkward_dir", 1)])
+@pytest.mark.parametrize(
+    ("folder", "direct_limit"), [("sample_dir", 1000), ("awkward_dir", 1000), ("awkward_dir", 1)]
+)
 def test_seller_and_state_effects_are_the_ridge_fit(spark, request, folder, direct_limit):
     data_dir = request.getfixturevalue(folder)
     statement = """-- uses: shipments
@@ -163,6 +165,18 @@ def test_forecast_beats_each_states_historical_mean(spark, large_sample_dir):
     assert error <= 0.5 * ((naive - weeks.actual_orders) ** 2).sum()
 
 
+def test_forecast_covers_every_state_with_a_history(spark, awkward_dir):
+    statement = """-- uses: wide_orders
+        SELECT customer_state, week::DATE,
+               count(*) FILTER (date_trunc('week', order_purchase_at) = week)
+        FROM wide_orders, range(DATE '2018-10-01', DATE '2018-10-29', INTERVAL 7 DAY) weeks(week)
+        WHERE customer_state IS NOT NULL
+        GROUP BY ALL HAVING min(order_purchase_at) < '2018-10-01'"""
+    weeks = predictions.order_volume_forecast(spark, awkward_dir)
+    assert_same_rows(weeks.drop("forecast_orders"), fetch(awkward_dir, statement))
+    assert all(0 <= row.forecast_orders < float("inf") for row in weeks.collect())
+
+
 def test_forecast_extends_a_trend_and_ignores_the_weeks_that_it_predicts(spark):
     monday = date(2018, 10, 1)
     sunday_night = datetime(2018, 10, 7, 23, 59)

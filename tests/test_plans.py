@@ -38,6 +38,12 @@ def test_a_mart_reads_only_the_tables_and_columns_that_it_uses(spark, sample_dir
     assert "struct<order_id:string,order_purchase_timestamp:timestamp_ntz>" in plan
 
 
+def test_marts_by_state_share_one_join_of_orders_and_customers(spark, sample_dir):
+    names = "mart_delivery_kpis", "mart_delivery_sunburst"
+    kpis, sunburst = map(reader(spark, sample_dir, *names), names)
+    assert kpis.inputFiles() == sunburst.inputFiles() and "Join" not in plan_of(kpis)
+
+
 def test_cursor_window_and_filter_reach_the_scan(spark, sample_dir):
     plan = plan_of(QUERIES["incremental_range"](spark, sample_dir))
     for pushed in ("GreaterThanOrEqual(updated_at", "LessThan(updated_at", "EqualTo(order_status"):

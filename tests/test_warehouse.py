@@ -96,8 +96,7 @@ def test_stage_shares_of_late_orders(read):
 
 def test_ties_go_to_the_smaller_state_and_the_unknown_state_can_take_a_place(read):
     def states(mart, count):
-        rows = mart(read("fact_orders"), read("customers"), count).collect()
-        return {row.customer_state for row in rows}
+        return {row.customer_state for row in mart(read("state_totals"), count).collect()}
 
     assert states(marts.top_state_outcomes, 1) == {"XA"}
     assert states(marts.top_state_outcomes, 2) == {"XA", "XB"}
