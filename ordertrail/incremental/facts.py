@@ -83,7 +83,7 @@ class IncrementalDeliveryKpis:
     def apply(self, updates: DataFrame) -> None:
         """Bring the mart up to date with a load of the feed."""
         item_totals = named_in(self._item_totals, updates, _KEY)
-        customers = named_in(self._customers, updates, ["customer_id"])
+        customers = named_in(self._customers, updates, ["customer_id"], hot=True)
         contribute = partial(_kpi_contributions, item_totals=item_totals, customers=customers)
         self._totals.apply(_versions(updates), contribute)
 

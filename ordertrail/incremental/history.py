@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions.dates import MICROS_PER_SECOND, elapsed_micros
+from ordertrail.operators.joins import join_hot_key
 from ordertrail.operators.ordered import OrderedGroups
 from ordertrail.schemas import ORDER_VERSION
 from ordertrail.session import materialize
@@ -52,8 +53,7 @@ def cursor_misses(updates: DataFrame) -> DataFrame:
     lookback = F.greatest(F.ceil(micros_behind / MICROS_PER_SECOND), F.lit(0))
     # Stored, the one row per day has a known size, so Spark joins it without shuffling the feed.
     return (
-        arrivals.distinct()
-        .join(materialize(cursors), "arrival_day")
+        join_hot_key(arrivals.distinct(), materialize(cursors), "arrival_day")
         .groupBy("arrival_day", "cursor_value")
         .agg(
             F.count("*").alias("arrived_count"),

@@ -23,13 +23,12 @@ from ordertrail.warehouse.star import with_customer
 
 # How slow past orders were, by seller, destination, lane and time of year.
 _HISTORY = {
-    "seller_handling": (["seller_id"], "log_handling"),
-    "seller_transit": (["seller_id"], "log_transit"),
-    "state_transit": (["customer_state"], "log_transit"),
-    "lane_transit": (["seller_state", "customer_state"], "log_transit"),
-    "season_transit": (["calendar_month"], "log_transit"),
+    ("seller_id",): {"seller_handling": "log_handling", "seller_transit": "log_transit"},
+    ("customer_state",): {"state_transit": "log_transit"},
+    ("seller_state", "customer_state"): {"lane_transit": "log_transit"},
+    ("calendar_month",): {"season_transit": "log_transit"},
 }
-_FEATURES = (
+_OWN_FEATURES = (
     "log_estimate",
     "log_shipping_limit",
     "log_lines",
@@ -37,7 +36,6 @@ _FEATURES = (
     "log_weight",
     "several_sellers",
     "same_state",
-    *_HISTORY,
 )
 
 
@@ -72,7 +70,7 @@ def _vectors(orders: DataFrame, cutoff: str, label: Column) -> DataFrame:
     """The training and scored orders, with `order_id`, `label` and their feature vector."""
     start = moment(cutoff)
     finished = (F.col(PURCHASED) < start) & (F.col(DELIVERED) < start) & label.isNotNull()
-    groups = {column for group, _ in _HISTORY.values() for column in group}
+    groups = {column for group in _HISTORY for column in group}
     rows = orders.where(finished | (F.col(PURCHASED) >= start)).select(
         "order_id",
         (F.col(PURCHASED) < start).alias("training"),
@@ -80,9 +78,10 @@ def _vectors(orders: DataFrame, cutoff: str, label: Column) -> DataFrame:
         log_size("seller_handling_days").alias("log_handling"),
         log_size("transit_days").alias("log_transit"),
         *sorted(groups),
-        *(name for name in _FEATURES if name not in _HISTORY),
+        *_OWN_FEATURES,
     )
-    return with_feature_vector(with_group_effects(rows, _HISTORY), _FEATURES, "order_id", "label")
+    features = [*_OWN_FEATURES, *(name for named in _HISTORY.values() for name in named)]
+    return with_feature_vector(with_group_effects(rows, _HISTORY), features, "order_id", "label")
 
 
 def predict_late_delivery(orders: DataFrame, cutoff: str) -> DataFrame:

@@ -47,7 +47,7 @@ def seller_state_effects(
     cells = cells.withColumn("excess", F.col("hours") / 24 - F.col("n") * mean)
 
     solve = _solve_directly if 0 < states <= direct_limit else _solve_iteratively
-    fitted = cells.join(solve(cells, penalty), "state")
+    fitted = join_hot_key(cells, solve(cells, penalty), "state")
     effects = {
         "seller": _shrunken(F.col("excess") - F.col("n") * F.col("effect"), penalty),
         "state": F.max("effect"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.operators.joins import join_groups
-from ordertrail.session import materialize
+from ordertrail.session import materialize, run_concurrently
 
 # A group's effect counts as if it had this many more rows that are exactly average.
 _PRIOR_ROWS = 5
@@ -37,26 +37,40 @@ def basket_features(lines: DataFrame, *more: Column) -> DataFrame:
 
 
 def with_group_effects(
-    rows: DataFrame, effects: Mapping[str, tuple[Sequence[str], str]]
+    rows: DataFrame, effects: Mapping[tuple[str, ...], Mapping[str, str]]
 ) -> DataFrame:
-    """Add, for each name, how far the training mean of a value lies above average in a row's group.
+    """Add columns that tell how far a value's training mean in the row's group lies above average.
 
-    `effects` maps names to the group's columns and the value's column. Small groups are shrunk
-    toward zero. A training row is left out of its own group, so the effect never reveals its label.
+    `effects` maps each group's columns to the new columns' names and the value behind each. Small
+    groups are shrunk toward zero. A training row is left out of its own group, so the effect never
+    reveals its label.
     """
     stored = with_effects = materialize(rows)
     training = stored.where("training")
-    means = training.agg(*(F.avg(value) for _, value in effects.values())).first()
-    for (name, (group, value)), mean in zip(effects.items(), means, strict=True):
-        deviation = F.when(F.col("training"), F.col(value) - (mean or 0.0))
-        sums = training.groupBy(*group).agg(
-            F.sum(deviation).alias("_sum"), F.count(deviation).alias("_count")
-        )
-        others_sum = F.col("_sum") - F.coalesce(deviation, F.lit(0.0))
-        others_count = F.col("_count") - deviation.isNotNull().cast("int")
-        effect = F.coalesce(others_sum / (others_count + _PRIOR_ROWS), F.lit(0.0))
-        joined = join_groups(with_effects, sums, group)
-        with_effects = joined.withColumn(name, effect).drop("_sum", "_count")
+    values = sorted({value for named in effects.values() for value in named.values()})
+    means = training.agg(*(F.avg(value).alias(value) for value in values)).first()
+
+    def deviation(value: str) -> Column:
+        return F.when(F.col("training"), F.col(value) - (means[value] or 0.0))
+
+    def effect(value: str) -> Column:
+        others_sum = F.col(f"_sums.{value}.total") - F.coalesce(deviation(value), F.lit(0.0))
+        others_count = F.col(f"_sums.{value}.rows") - deviation(value).isNotNull().cast("int")
+        return F.coalesce(others_sum / (others_count + _PRIOR_ROWS), F.lit(0.0))
+
+    def summed(value: str) -> Column:
+        total, count = F.sum(deviation(value)), F.count(deviation(value))
+        return F.struct(total.alias("total"), count.alias("rows")).alias(value)
+
+    # Stored, the sums have a known size, so Spark need not shuffle the orders by state or month.
+    def group_sums(group: tuple[str, ...]) -> DataFrame:
+        sums = F.struct(*map(summed, effects[group].values())).alias("_sums")
+        return materialize(training.groupBy(*group).agg(sums))
+
+    all_sums = run_concurrently(rows.sparkSession, group_sums, effects)
+    for (group, named), sums in zip(effects.items(), all_sums, strict=True):
+        columns = {name: effect(value) for name, value in named.items()}
+        with_effects = join_groups(with_effects, sums, group).withColumns(columns).drop("_sums")
     return with_effects
 
 

@@ -45,7 +45,7 @@ def predict_low_reviews(fact: DataFrame, items: DataFrame, cutoff: str) -> DataF
             *basket,
         )
     )
-    with_history = with_group_effects(rows, {"seller_lows": (["seller_id"], "low_share")})
+    with_history = with_group_effects(rows, {("seller_id",): {"seller_lows": "low_share"}})
     features = [*experience, *basket, "seller_lows"]
     vectors = with_feature_vector(with_history, features, "order_id", "is_low")
     scored = predict_probability(vectors, "is_low", "low_probability")

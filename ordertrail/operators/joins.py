@@ -4,7 +4,7 @@ Adaptive execution splits a hot join key over many tasks, but only if both input
 of a shuffle and the next step does not rely on the join's partitioning. A plain join between two
 tables meets that. A join with an aggregate on the same key, or one followed by such an aggregate,
 does not, and would send the hot key through one task. `join_groups` and `join_hot_key` partition on
-null-safe forms of the keys, which no neighbouring aggregate shares, so they can always be split.
+null-safe forms of the keys, which no neighbouring aggregate shares, so they can be split there too.
 """
 
 from collections.abc import Iterable, Sequence
@@ -30,13 +30,17 @@ def join_hot_key(rows: DataFrame, other: DataFrame, key: str, how: str = "left")
     return join_groups(rows, other.where(F.col(key).isNotNull()), [key], how)
 
 
-def named_in(rows: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+def named_in(rows: DataFrame, load: DataFrame, keys: Sequence[str], hot: bool = False) -> DataFrame:
     """The rows whose keys occur in a load.
 
     Put before an outer join with a small load, this lets Spark scan a large table without shuffling
-    it. Spark checks the load's size, and falls back to the shuffle that the join needs anyway.
+    it. Spark checks the load's size, and falls back to the shuffle that the join needs anyway. If
+    one key may be `hot` in the load, the result is left so that the outer join can be split.
     """
-    return rows.join(load.select(*keys).distinct(), list(keys), "left_semi")
+    named = load.select(*keys).distinct()
+    if hot:
+        return join_groups(rows, named, keys, "left_semi")
+    return rows.join(named, list(keys), "left_semi")
 
 
 def with_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -53,7 +53,7 @@ def start_delivery_outcomes(
     )
 
     def write(batch: DataFrame, _: int) -> None:
-        buyers = named_in(customers, batch, ["customer_id"])
+        buyers = named_in(customers, batch, ["customer_id"], hot=True)
         totals.apply(
             batch, lambda news: with_customer(delivery_stages(news), buyers).withColumns(amounts)
         )
