@@ -57,12 +57,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: str | bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         draft, final = self._locate(f"{name}.{uuid4().hex}.draft"), self._locate(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):

@@ -41,7 +41,7 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether Spark runs on this machine alone, as opposed to a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_folder(spark: SparkSession) -> str:
