@@ -33,7 +33,7 @@ class BytePairCodec(PieceEncoder):
         settings = json.loads(definition)
         _require_supported(settings)
         model = settings["model"]
-        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._merges = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))

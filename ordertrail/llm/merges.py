@@ -6,7 +6,7 @@ concatenated. Independent fragments can be merged side by side, one array operat
 """
 
 import heapq
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -35,7 +35,7 @@ class MergeTable:
     """The merges of a byte-level vocabulary, in which `word_end` may mark a word's last token."""
 
     def __init__(
-        self, vocabulary: Mapping[str, int], merges: Iterable[Sequence[str]], word_end: str = ""
+        self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str = ""
     ):
         first_tokens = [letter + end for end in ("", word_end) for letter in LETTERS]
         if not vocabulary.keys() >= set(first_tokens):
@@ -53,6 +53,9 @@ class MergeTable:
         self._joinable = np.zeros((2 * _WORD_END, 2 * _WORD_END), bool)
         tokens = list(filter(set(LETTERS).issuperset, vocabulary))
         endings = [token.removesuffix(word_end) for token in tokens if token.endswith(word_end)]
+        # Unless merges can spell the mark out of bytes, a token that has it ends a word.
+        if word_end and all(b.endswith(word_end) for a, b in merges if (a + b).endswith(word_end)):
+            tokens = [token for token in tokens if not token.endswith(word_end)]
         for spellings, mark in ((tokens, 0), (list(filter(None, endings)), _WORD_END)):
             symbols, offsets = _symbols(spellings, mark)
             inner = np.delete(np.arange(len(symbols)), offsets[:-1])

@@ -80,6 +80,8 @@ class PieceEncoder(ABC):
         cut = np.zeros(len(data) + 1, bool)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         cut[blanks] = self._opens_word[data[blanks + 1]]
+        # What follows a text's last byte belongs to the next text.
+        cut[offsets - 1] = False
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         pieces = binary_array(data, cuts).dictionary_encode()
