@@ -106,7 +106,8 @@ class SuffixSorter:
             for step in (*(1 << bit for bit in reversed(range(level))), 1):
                 other = runs[left_run + rank + step - 1]
                 rank += step * ~self._precedes(moving, other, extension(moving, other))
-            target = right - width + rank
+            # Ranks rise along a run, unless hashes collided; no suffix may get lost even then.
+            target = right - width + np.maximum.accumulate(left_run + rank) - left_run
             order[slots[target]] = moving
             order[np.delete(slots, target)] = np.delete(runs, right)
         return order
