@@ -3,11 +3,19 @@
 Only names and metadata pass through here; table rows are always read and written by Spark.
 """
 
+import re
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """The glob that matches exactly this path."""
+    return re.sub(r"[][{}*?,\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system, such as local disk, HDFS or an object store."""
 
@@ -18,20 +26,24 @@ class Folder:
         location = self._new_path(str(path))
         self._system = location.getFileSystem(self._settings)
         self.path: str = self._system.makeQualified(location).toString()
+        self._own: set[str] = set()
 
     def child(self, name: str) -> str:
         """The full path of an entry below this folder."""
         return f"{self.path}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether an entry of this name lies below the folder."""
+        return self._system.exists(self._locate(name))
+
     def require(self) -> None:
         """Raise FileNotFoundError unless something lies at this path."""
-        if not self._system.exists(self._new_path(self.path)):
+        if not self.has(""):
             raise FileNotFoundError(f"{self.path} does not exist")
 
-    def file_sizes(self, pattern: str) -> dict[str, int]:
-        """The bytes in each file that matches a glob, by relative name, without hidden files."""
-        entries = self._visible(pattern)
-        return {name: entry.getLen() for name, entry in entries.items() if entry.isFile()}
+    def files(self, pattern: str = "*") -> list[str]:
+        """Relative names of the files that match a glob, sorted, without hidden ones."""
+        return [name for name, entry in self._visible(pattern).items() if entry.isFile()]
 
     def subfolders(self, pattern: str = "*") -> list[str]:
         """Relative names of the folders that match a glob, sorted, without hidden ones."""
@@ -72,6 +84,18 @@ class Folder:
         """Make sure that a folder exists below this one."""
         self._system.mkdirs(self._locate(name))
 
+    def new_name(self, parent: str) -> str:
+        """A relative name within `parent` that nothing has had before."""
+        name = f"{parent}/{uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def remove_own(self, but: Collection[str]) -> None:
+        """Remove what lies under the names that this very object gave out, `but` for some."""
+        for name in self._own.difference(but):
+            self._system.delete(self._locate(name), True)
+            self._own.remove(name)
+
     def create_temporary_folder(self, label: str) -> str:
         """Create a uniquely named folder that lasts until the application ends."""
         name = f"{label}-{uuid4().hex}"
@@ -79,6 +103,16 @@ class Folder:
         self._system.deleteOnExit(self._locate(name))
         return self.child(name)
 
+    @contextmanager
+    def temporary_folder(self, label: str) -> Iterator[str]:
+        """Create a uniquely named folder, and remove it again when the block ends."""
+        created = self.create_temporary_folder(label)
+        try:
+            yield created
+        finally:
+            self._system.delete(self._new_path(created), True)
+            self._system.cancelDeleteOnExit(self._new_path(created))
+
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)
 

@@ -1,8 +1,10 @@
 """The Spark session, and the shared scratch space in which jobs keep intermediate results."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,6 +20,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 _DEFAULT_SETTINGS = {
     "spark.app.name": "ordertrail",
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +30,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition of one side proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Of a field that a document names twice, the last value counts. Otherwise the line is bad.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A build or a micro-batch generates more classes than the default cache of 100 can keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes building wide plans much slower.
@@ -50,24 +56,43 @@ def scratch_folder(spark: SparkSession) -> str:
     Every executor must be able to reach it, so a machine-local folder stands in for a missing
     setting only when Spark runs on one machine.
     """
+    return _scratch_root(spark).create_temporary_folder("ordertrail")
+
+
+def _scratch_root(spark: SparkSession) -> Folder:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not runs_locally(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ordertrail-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return Folder(spark, shared).create_temporary_folder("ordertrail")
+    return Folder(spark, shared)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what this thread materializes within the block, or decorated function, at its end."""
+    with ExitStack() as folders:
+        token = _SCOPE.set(folders)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared scratch space, and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer
-    the true size of the result.
+    the true size of the result. It lasts as long as the application or the `scratch_scope`.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, scope = rows.sparkSession, _SCOPE.get()
+    if scope is None:
+        folder = scratch_folder(spark)
+    else:
+        folder = scope.enter_context(_scratch_root(spark).temporary_folder("ordertrail"))
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def small_frame(

@@ -2,16 +2,20 @@
 
 A job writes its rows to a folder of their own and then adds a record that names the folder. Readers
 follow the newest record, so they never see a half-written result, and a stopped job leaves the
-previous one in place. Nothing is overwritten or deleted.
+previous one in place. Nothing is overwritten.
 """
 
 import json
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ordertrail.filesystem import Folder
+from ordertrail.functions.names import sql_text
 
 QUARANTINED = "quarantined"
 
@@ -20,7 +24,7 @@ def write_data(
     folder: Folder, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> str:
     """Write rows to a new, uncommitted subfolder and give its relative name."""
-    name = f"data/{uuid4().hex}"
+    name = folder.new_name("data")
     rows.write.save(folder.child(name), file_format, partitionBy=list(partition_by) or None)
     return name
 
@@ -36,10 +40,53 @@ def write_with_quarantine(
     return sides
 
 
+def write_bucketed(folder: Folder, rows: DataFrame, key: Sequence[str], buckets: int) -> str:
+    """As `write_data`, in one sorted file for each bucket of the key."""
+    name = folder.new_name("data")
+    writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
+    with _passing_table(rows.sparkSession) as table:
+        writer.saveAsTable(table, "parquet", path=folder.child(name))
+    return name
+
+
+def read_bucketed(
+    spark: SparkSession, path: str, schema: StructType, key: Sequence[str], buckets: int
+) -> DataFrame:
+    """What `write_bucketed` wrote. A join on the key does not shuffle these rows."""
+    with _passing_table(spark) as table:
+        spark.sql(
+            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet"
+            f" CLUSTERED BY ({', '.join(key)}) INTO {buckets} BUCKETS LOCATION {sql_text(path)}"
+        )
+        return spark.table(table)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, since Spark knows about buckets only through its catalog."""
+    table = f"ordertrail_buckets_{uuid4().hex}"
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def read_commit(folder: Folder, version: int | None = None) -> dict | None:
     """The record of a version, by default the newest; None if nothing was committed yet."""
-    name = folder.last_match("_commits/*.json") if version is None else _file_name(version)
-    return json.loads(folder.first_line(name)) if name else None
+    version = _newest_version(folder) if version is None else version
+    return json.loads(folder.first_line(_file_name(version))) if version else None
+
+
+def _newest_version(folder: Folder) -> int:
+    """Versions have no gaps, so a few probes find the last without listing them all."""
+    beyond = 1
+    while folder.has(_file_name(beyond)):
+        beyond *= 2
+
+    def missing(version: int) -> bool:
+        return not folder.has(_file_name(version))
+
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
 
 def write_commit(folder: Folder, record: dict) -> None:

@@ -1,11 +1,13 @@
 """Catalog databases through which stored tables and views are addressed by name."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordertrail.filesystem import Folder
+from ordertrail.functions.names import sql_name, sql_text
 from ordertrail.sinks.table import Snapshot, Table
 
 
@@ -18,7 +20,7 @@ class Namespace:
         self.spark = spark
         self.name = name
         self.folder = Folder(spark, f"{root}/{name}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(self.folder.path)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(self.folder.path)}")
 
     def qualified(self, name: str) -> str:
         """The name by which SQL addresses a table or view of this namespace."""
@@ -41,53 +43,106 @@ class Namespace:
         name: str,
         rows: DataFrame,
         *,
+        partition_by: Sequence[str] = (),
         quarantine_by: str | None = None,
         load_id: str | None = None,
     ) -> None:
         """Store `rows` as a new version of the table, then point the catalog at it."""
-        self.stored(name).replace(rows, quarantine_by=quarantine_by, load_id=load_id)
+        self.stored(name).replace(
+            rows, partition_by=partition_by, quarantine_by=quarantine_by, load_id=load_id
+        )
         self.publish(name)
 
     def publish(self, name: str) -> None:
-        """Show a stored table's current rows in the catalog, compacting them first if need be."""
+        """Show a stored table's current rows in the catalog. No row is rewritten for that."""
         table = self.stored(name)
-        table.compact()
-        self._register(name, table.snapshot())
+        snapshot = table.snapshot()
+        if snapshot.is_compact:
+            path, schema = table.folder.child(snapshot.data[0]), StructType.fromJson(snapshot.schema)
+            self.link(name, path, schema, snapshot.partition_by)
+        else:
+            self._publish_folders(name, table.folder, snapshot)
 
     def replace_view(self, name: str, select: str) -> None:
         """Publish a SELECT statement as a view."""
+        if self._kind(name) == "EXTERNAL":
+            self._drop(name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select}")
 
-    def link(self, name: str, path: str, schema: StructType) -> None:
+    def link(
+        self, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
         """Point a catalog table at Parquet data where it lies. No data is copied or removed."""
         data = Folder(self.spark, path)
         # Spark would take a mistyped location for an empty table.
         data.require()
-        table, location = self.qualified(name), _quoted(data.path)
-        if self.has(name):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table")
-            if self.read(name).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-                self.spark.catalog.refreshTable(table)
-                return
-            self.spark.sql(f"DROP TABLE {table}")
-        columns = schema.toNullable().toDDL()
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
+        table, kind = self.qualified(name), self._kind(name)
+        if kind not in (None, "EXTERNAL", "VIEW"):
+            raise ValueError(f"{table} exists and is not an external table")
+        if partition_by:
+            # Readers must not see the table before its partitions are known.
+            draft = f"{name}__draft"
+            self._create(draft, data.path, schema, partition_by)
+            self.spark.catalog.recoverPartitions(self.qualified(draft))
+            self._drop(name)
+            self.spark.sql(f"ALTER TABLE {self.qualified(draft)} RENAME TO {table}")
+        elif kind == "EXTERNAL" and self.read(name).schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(data.path)}")
+            self.spark.catalog.refreshTable(table)
+        else:
+            self._create(name, data.path, schema)
 
     def register_stored(self) -> None:
-        """Make the folder's tables known to a new catalog, each as it was last compact."""
+        """Make the folder's tables known to a new catalog."""
         for name in self.folder.subfolders():
-            table = self.stored(name)
-            history = map(table.snapshot, range(table.snapshot().version, 0, -1))
-            if newest := next((snapshot for snapshot in history if snapshot.is_compact), None):
-                self._register(name, newest)
-
-    def _register(self, name: str, snapshot: Snapshot) -> None:
-        path = self.folder.child(f"{name}/{snapshot.data[0]}")
-        self.link(name, path, StructType.fromJson(snapshot.schema))
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+            if self.stored(name).exists():
+                self.publish(name)
+
+    def _publish_folders(self, name: str, folder: Folder, snapshot: Snapshot) -> None:
+        """Publish a view that reconciles a table's folders, which a helper table has as partitions."""
+        schema, helper = StructType.fromJson(snapshot.schema), f"{name}__folders"
+        columns = ", ".join(map(sql_name, schema.names))
+        marked = schema.add("_version", "long").add("_deleted", "boolean").add("_folder", "string")
+        if not self.has(helper) or self.read(helper).schema.simpleString() != marked.simpleString():
+            self._create(helper, folder.path, marked, ["_folder"])
+        partitions = " ".join(
+            f"PARTITION (_folder = {sql_text(part)}) LOCATION {sql_text(folder.child(part))}"
+            for part in (*snapshot.data, *snapshot.changes)
+        )
+        self.spark.sql(f"ALTER TABLE {self.qualified(helper)} ADD IF NOT EXISTS {partitions}")
+
+        def rows_of(parts: Sequence[str]) -> str:
+            listed = ", ".join(map(sql_text, parts)) or "NULL"
+            return f"(SELECT * FROM {self.qualified(helper)} WHERE _folder IN ({listed}))"
+
+        select = f"SELECT {columns} FROM {rows_of(snapshot.data)} older"
+        if snapshot.changes:
+            same_key = " AND ".join(f"older.{key} <=> newer.{key}" for key in snapshot.key)
+            select += f"""
+                ANTI JOIN {rows_of(snapshot.changes)} newer ON {same_key}
+                UNION ALL
+                SELECT newest.* FROM (
+                    SELECT max_by(struct({columns}), _version) AS newest
+                    FROM {rows_of(snapshot.changes)}
+                    GROUP BY {", ".join(snapshot.key)}
+                    HAVING NOT max_by(_deleted, _version)
+                )"""
+        self.replace_view(name, select)
+
+    def _kind(self, name: str) -> str | None:
+        return self.spark.catalog.getTable(self.qualified(name)).tableType if self.has(name) else None
+
+    def _create(
+        self, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
+        self._drop(name)
+        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(name)} ({schema.toNullable().toDDL()}) USING parquet"
+            f" {layout} LOCATION {sql_text(path)}"
+        )
+
+    def _drop(self, name: str) -> None:
+        """Take a view or an external table out of the catalog, which leaves its data alone."""
+        if what := {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(self._kind(name)):
+            self.spark.sql(f"DROP {what} {self.qualified(name)}")

@@ -2,18 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertrail.filesystem import Folder
+from ordertrail.functions.names import sql_name
 from ordertrail.operators.joins import join_groups
 from ordertrail.operators.versions import newest_versions
 from ordertrail.session import small_frame
 from ordertrail.sinks.commits import (
     QUARANTINED,
+    read_bucketed,
     read_commit,
+    write_bucketed,
     write_commit,
     write_data,
     write_with_quarantine,
@@ -36,8 +40,11 @@ class Snapshot:
     key: Sequence[str] = ()
     # The folder that this version's upsert wrote, also when it was compacted at once.
     upserted: str | None = None
-    # The folder of rows that the last replace turned away, and the column that says why.
-    quarantine: str | None = None
+    # How the first folder of rows is laid out: by partition columns, or in buckets of `key`.
+    partition_by: Sequence[str] = ()
+    buckets: int = 0
+    # The folders of rows turned away since the last replace, and the column that says why.
+    quarantine: Sequence[str] = ()
     quarantine_by: str | None = None
     # The loads that are in the table, and what the writing job wants to remember with them.
     loads: Sequence[str] = ()
@@ -51,23 +58,42 @@ class Snapshot:
     @property
     def folders(self) -> set[str]:
         """Every folder that this version needs."""
-        return {*self.data, *self.changes, self.upserted, self.quarantine} - {None}
+        return {*self.data, *self.changes, self.upserted, *self.quarantine} - {None}
 
 
 class Table:
     """A stored table that can be replaced, appended to and upserted into, by one writer at a time.
 
     A write that names a `load_id` is skipped if that load is already in the table, which makes
-    retries safe. `notes`, such as a cursor, are committed together with the rows.
+    retries safe. `notes`, such as a cursor, are committed together with the rows. Rows with a
+    value in the text column `quarantine_by` go to the quarantine instead, in the same pass and
+    the same commit; that column is not part of the table.
 
     An upsert writes only its own rows, and readers reconcile them with the rest. To keep that
     cheap, the upserted rows are compacted whenever they fill `compact_after` folders.
+
+    With `keep_versions`, this object removes the data that it wrote itself once that many newer
+    versions do without it. Readers must be done with a version by then. What earlier runs wrote
+    is never removed; see `unused_folders`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 20):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        compact_after: int = 20,
+        keep_versions: int | None = None,
+    ):
+        if keep_versions is not None and keep_versions < 2:
+            raise ValueError("At least two versions must be kept, as a write reads the one before")
         self.spark = spark
         self.folder = Folder(spark, path)
         self.compact_after = compact_after
+        self.keep_versions = keep_versions
+
+    def companion(self, name: str) -> Self:
+        """A helper table within this one's folder, kept in the same way."""
+        return Table(self.spark, self.folder.child(name), self.compact_after, self.keep_versions)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The description of a version, by default the current one."""
@@ -90,11 +116,11 @@ class Table:
         return small_frame(self.spark, [], schema_if_missing)
 
     def read_quarantine(self) -> DataFrame:
-        """The rows that the last replace turned away, with the column that says why."""
+        """The rows turned away by the last replace and since, with the column that says why."""
         current = self.snapshot()
-        if current.quarantine is None:
+        if not current.quarantine:
             raise FileNotFoundError(f"The table at {self.folder.path} has no quarantine")
-        return self._scan(current, [current.quarantine], **{current.quarantine_by: "string"})
+        return self._scan(current, current.quarantine, **{current.quarantine_by: "string"})
 
     def read_upserted(self, after: int, through: int) -> DataFrame | None:
         """Every row upserted after one version and up to a later one.
@@ -114,42 +140,41 @@ class Table:
         load_id: str | None = None,
         notes: Mapping | None = None,
     ) -> None:
-        """Make `rows` the whole table.
-
-        Rows with a value in the text column `quarantine_by` go to the quarantine instead, in the
-        same pass and the same commit. That column is not part of the table.
-        """
+        """Make `rows` the whole table."""
         current = self.snapshot()
         if load_id in current.loads:
             return
-        if quarantine_by is None:
-            schema = rows.schema
-            kept, quarantine = write_data(self.folder, rows, partition_by), None
-        else:
-            schema = rows.drop(quarantine_by).schema
-            flagged = rows.withColumn(QUARANTINED, F.col(quarantine_by).isNotNull())
-            kept, quarantine = write_with_quarantine(self.folder, flagged, partition_by)
-        following = Snapshot(
-            version=current.version + 1,
-            schema=schema.jsonValue(),
-            data=[kept],
-            quarantine=quarantine,
-            quarantine_by=quarantine_by,
-        )
-        self._commit(following, load_id, notes)
+        emptied = Snapshot(current.version, partition_by=partition_by)
+        following, folder = self._write(emptied, rows, quarantine_by)
+        self._commit(replace(following, data=[folder]), load_id, notes)
+
+    def replace_bucketed(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Make `rows` the whole table, in one bucket of the key for each shuffle partition.
+
+        Neither joins on the key nor upserts of any size then shuffle the stored rows. The key must
+        never be null.
+        """
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        following = self._following(Snapshot(self.snapshot().version, key=key, buckets=buckets), rows)
+        self._commit(replace(following, data=[write_bucketed(self.folder, rows, key, buckets)]))
 
     def append(
-        self, rows: DataFrame, *, load_id: str | None = None, notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        *,
+        quarantine_by: str | None = None,
+        load_id: str | None = None,
+        notes: Mapping | None = None,
     ) -> None:
-        """Add `rows` to the table."""
+        """Add `rows` to the table. Earlier upserts are folded in first, lest they override them."""
         current = self.snapshot()
         if load_id in current.loads:
             return
-        if current.key:
-            raise ValueError(f"The table at {self.folder.path} is keyed; upsert into it instead")
-        following = self._following(current, rows)
-        data = [*current.data, write_data(self.folder, rows)]
-        self._commit(replace(following, data=data), load_id, notes)
+        if current.buckets or current.partition_by:
+            raise ValueError(f"The table at {self.folder.path} has a layout that appends would break")
+        settled = self._rewritten(current) if current.changes else current
+        following, folder = self._write(settled, rows, quarantine_by)
+        self._commit(replace(following, data=[*settled.data, folder]), load_id, notes)
 
     def upsert(
         self,
@@ -157,26 +182,31 @@ class Table:
         key: Sequence[str],
         *,
         delete_where: Column | None = None,
+        quarantine_by: str | None = None,
+        load_id: str | None = None,
         notes: Mapping | None = None,
     ) -> None:
-        """Insert or replace `rows`, which are unique in `key`.
+        """Let `rows`, which are unique in `key`, take the place of all stored rows with their key.
 
         Those that meet `delete_where` take their key out of the table instead.
         """
         current = self.snapshot()
+        if load_id in current.loads:
+            return
         if current.key and list(current.key) != list(key):
             raise ValueError(f"The table at {self.folder.path} is keyed by {current.key}")
-        following = self._following(current, rows)
+        if current.partition_by:
+            raise ValueError(f"The table at {self.folder.path} is partitioned; replace it instead")
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        marks = {"_version": F.lit(following.version).cast("long"), "_deleted": deleted}
-        folder = write_data(self.folder, rows.withColumns(marks))
+        marks = {"_version": F.lit(current.version + 1).cast("long"), "_deleted": deleted}
+        following, folder = self._write(current, rows, quarantine_by, **marks)
         following = replace(following, changes=[*current.changes, folder], key=key, upserted=folder)
         if len(following.changes) >= self.compact_after:
             following = self._with_changes_compacted(following)
-        self._commit(following, notes=notes)
+        self._commit(following, load_id, notes)
 
     def compact(self) -> None:
-        """Rewrite the rows into one plain Parquet folder, unless they already are in one."""
+        """Rewrite the rows into one Parquet folder, unless they already are in one."""
         current = self.snapshot()
         if not current.is_compact:
             self._commit(self._rewritten(self._following(current, self.read())))
@@ -186,14 +216,27 @@ class Table:
 
         The folder of a write in progress is among them, so ask while no writer is running.
         """
+        unused = set(self.folder.subfolders("data/*")) - self._used_folders(keep_versions)
+        return [self.folder.child(folder) for folder in sorted(unused)]
+
+    def _used_folders(self, keep_versions: int) -> set[str]:
         newest = self.snapshot().version
         versions = range(newest, max(newest - keep_versions, 0), -1)
         used = {name for version in versions for name in self.snapshot(version).folders}
-        return [
-            self.folder.child(folder)
-            for folder in self.folder.subfolders("data/*")
-            if not any(name.startswith(folder) for name in used)
-        ]
+        return {name.partition(f"/{QUARANTINED}=")[0] for name in used}
+
+    def _write(
+        self, current: Snapshot, rows: DataFrame, quarantine_by: str | None, **marks: Column
+    ) -> tuple[Snapshot, str]:
+        """The next version with any new quarantine, and the folder of the rows that were kept."""
+        if quarantine_by is None:
+            following = self._following(current, rows)
+            return following, write_data(self.folder, rows.withColumns(marks), current.partition_by)
+        following = self._following(current, rows.drop(quarantine_by))
+        flagged = rows.withColumns({**marks, QUARANTINED: F.col(quarantine_by).isNotNull()})
+        kept, turned_away = write_with_quarantine(self.folder, flagged, current.partition_by)
+        quarantine = [*current.quarantine, turned_away]
+        return replace(following, quarantine=quarantine, quarantine_by=quarantine_by), kept
 
     def _following(self, current: Snapshot, rows: DataFrame) -> Snapshot:
         schema = current.schema or rows.schema.jsonValue()
@@ -208,9 +251,16 @@ class Table:
         loads = snapshot.loads if load_id is None else [*snapshot.loads, load_id]
         notes = {**snapshot.notes, **(notes or {})}
         write_commit(self.folder, asdict(replace(snapshot, loads=loads, notes=notes)))
+        if self.keep_versions:
+            self.folder.remove_own(but=self._used_folders(self.keep_versions))
 
     def _rewritten(self, snapshot: Snapshot) -> Snapshot:
-        return replace(snapshot, data=[write_data(self.folder, self._rows(snapshot))], changes=())
+        rows = self._rows(snapshot)
+        if snapshot.buckets:
+            folder = write_bucketed(self.folder, rows, snapshot.key, snapshot.buckets)
+        else:
+            folder = write_data(self.folder, rows)
+        return replace(snapshot, data=[folder], changes=())
 
     def _with_changes_compacted(self, snapshot: Snapshot) -> Snapshot:
         changed = self._scan(snapshot, snapshot.changes).count()
@@ -223,7 +273,7 @@ class Table:
         for name, data_type in extra.items():
             schema.add(name, data_type)
         paths = [self.folder.child(name) for name in folders]
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*paths).select(*map(sql_name, schema.names))
 
     def _net_changes(self, snapshot: Snapshot) -> DataFrame:
         changes = self._scan(snapshot, snapshot.changes, _version="long", _deleted="boolean")
@@ -231,12 +281,22 @@ class Table:
             return changes
         return newest_versions(changes, snapshot.key, ["_version"])
 
+    def _base(self, snapshot: Snapshot) -> DataFrame:
+        if not snapshot.buckets:
+            return self._scan(snapshot, snapshot.data)
+        path, schema = self.folder.child(snapshot.data[0]), StructType.fromJson(snapshot.schema)
+        return read_bucketed(self.spark, path, schema, snapshot.key, snapshot.buckets)
+
     def _rows(self, snapshot: Snapshot) -> DataFrame:
         if not snapshot.changes:
-            return self._scan(snapshot, snapshot.data)
+            return self._base(snapshot)
         changed = self._net_changes(snapshot).where("NOT _deleted").drop("_version", "_deleted")
         if not snapshot.data:
             return changed
-        older = self._scan(snapshot, snapshot.data)
-        changed_keys = self._scan(snapshot, snapshot.changes).select(*snapshot.key)
-        return join_groups(older, changed_keys, snapshot.key, "left_anti").unionByName(changed)
+        older, key = self._base(snapshot), list(snapshot.key)
+        changed_keys = self._scan(snapshot, snapshot.changes).select(*key)
+        if snapshot.buckets:
+            unchanged = older.join(changed_keys, key, "left_anti")
+        else:
+            unchanged = join_groups(older, changed_keys, key, "left_anti")
+        return changed.unionByName(unchanged)

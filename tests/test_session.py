@@ -4,7 +4,14 @@ from unittest import mock
 
 import pytest
 
-from ordertrail.session import CHECKPOINT_SETTING, materialize, run_concurrently, scratch_folder
+from ordertrail.filesystem import Folder
+from ordertrail.session import (
+    CHECKPOINT_SETTING,
+    materialize,
+    run_concurrently,
+    scratch_folder,
+    scratch_scope,
+)
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
@@ -13,6 +20,14 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_what_was_materialized_within_it_and_nothing_else(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside, lasting = materialize(outside).inputFiles()[0], scratch_folder(spark)
+    assert not Folder(spark, inside).has("")
+    assert Folder(spark, lasting).has("") and outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"

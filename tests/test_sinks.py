@@ -88,10 +88,44 @@ def test_writes_that_do_not_fit_the_table_are_refused(table, pairs):
         table.upsert(pairs().drop("value"), ["key"])
     with pytest.raises(ValueError, match="keyed"):
         table.upsert(pairs(), ["value"])
-    with pytest.raises(ValueError, match="keyed"):
+    table.replace_bucketed(pairs(("a", 1)), ["key"])
+    with pytest.raises(ValueError, match="layout"):
         table.append(pairs())
 
 
+def test_appended_rows_outlive_earlier_upserts_but_not_later_ones(table, pairs):
+    table.upsert(pairs(("a", 1), ("b", 1)), ["key"])
+    table.append(pairs(("a", 2), ("b", 2)))
+    table.upsert(pairs(("b", 3)), ["key"])
+    assert_same_rows(table.read(), [("a", 1), ("a", 2), ("b", 3)])
+
+
+@pytest.mark.parametrize("compact_after", [1, 20])
+def test_a_bucketed_table_stays_bucketed(spark, tmp_path, pairs, compact_after):
+    table = Table(spark, tmp_path, compact_after)
+    table.replace_bucketed(pairs(("a", 1), ("b", 1), ("c", 1)), ["key"])
+    table.upsert(pairs(("b", 2), ("c", 0), ("d", 2)), ["key"], delete_where=F.col("value") == 0)
+    assert_same_rows(table.read(), [("a", 1), ("b", 2), ("d", 2)])
+    assert table.snapshot().buckets == 8 and not spark.catalog.listTables("default")
+
+
+def test_a_run_retires_the_old_versions_that_it_wrote_and_no_others(spark, tmp_path, pairs):
+    Table(spark, tmp_path).replace(pairs(("earlier run", 0)))
+    table = Table(spark, tmp_path, keep_versions=2)
+    for value in range(1, 6):
+        before = table.read()
+        table.replace(pairs(("a", value)))
+
+    assert_same_rows(before.union(table.read()), [("a", 4), ("a", 5)])
+    assert table.unused_folders() == [table.folder.child(table.snapshot(1).data[0])]
+
+
+def test_the_newest_commit_is_found_among_any_number(table):
+    for version in range(1, 20):
+        write_commit(table.folder, {"version": version})
+        assert table.snapshot().version == version
+
+
 def test_two_writers_cannot_commit_the_same_version(table, pairs):
     table.replace(pairs(("a", 1)))
     with pytest.raises(FileExistsError):
@@ -106,6 +140,23 @@ def test_namespace_follows_new_rows_and_new_columns(spark, tmp_path, pairs):
         assert_same_rows(spark.sql("SELECT * FROM follows_changes.pairs"), rows)
 
 
+def test_namespace_shows_appends_and_upserts_without_rewriting_anything(spark, tmp_path, pairs):
+    namespace = Namespace(spark, tmp_path, "follows_writes")
+    table = namespace.stored("pairs")
+    writes = [
+        lambda: table.replace(pairs(("a", 1), ("b", 1), (None, 1))),
+        lambda: table.append(pairs(("a", 2), ("c", 2))),
+        lambda: table.upsert(pairs(("a", 3), ("b", 3), (None, 3)), ["key"]),
+        lambda: table.upsert(pairs(("b", 0), ("a", 4)), ["key"], delete_where=F.col("value") == 0),
+        table.compact,
+    ]
+    for number, write in enumerate(writes, start=1):
+        write()
+        namespace.publish("pairs")
+        assert_same_rows(namespace.read("pairs"), table.read())
+        assert len(table.folder.subfolders("data/*")) == number
+
+
 def test_namespace_leaves_a_managed_table_of_the_same_name_alone(spark, tmp_path, pairs):
     namespace = Namespace(spark, tmp_path, "has_managed")
     pairs(("a", 1)).write.saveAsTable("has_managed.pairs")
