@@ -1,14 +1,13 @@
 """Landing a CSV delivery as untyped document collections, which can be audited and replayed."""
 
 from collections.abc import Mapping
-from itertools import repeat
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.filesystem import Folder
-from ordertrail.operators.joins import union_all
 from ordertrail.schemas import SOURCE_TABLES
 from ordertrail.session import run_concurrently, small_frame
 from ordertrail.sinks.commits import QUARANTINED, read_commit, write_commit, write_with_quarantine
@@ -20,6 +19,14 @@ from ordertrail.sources.csv_files import REJECTED, CsvDataset, Fields
 DEFAULT_MANIFEST = {name: f"{name}{{.,-*.}}csv*" for name in SOURCE_TABLES}
 
 
+class _Landed(NamedTuple):
+    """The folders of one table's documents and rejected records, and how many each holds."""
+
+    documents: str
+    rejected: str
+    counts: tuple[int, int]
+
+
 def land_csv_files(
     spark: SparkSession,
     csv_folder: str,
@@ -43,17 +50,19 @@ def land_csv_files(
     load_token = uuid4().hex[:6]
     id_prefixes = {name: f"{load_token}{number:02x}" for number, name in enumerate(manifest)}
 
-    def land(name: str) -> tuple[str, str] | None:
+    def land(name: str) -> _Landed | None:
         dataset = CsvDataset.find(spark, csv_folder, manifest[name])
         return _write_collection(dataset, landing, id_prefixes[name]) if dataset.files else None
 
     written = zip(manifest, run_concurrently(spark, land, manifest), strict=True)
-    delivered = [(name, *folders) for name, folders in written if folders]
+    delivered = {name: landed for name, landed in written if landed}
+    collections = {name: landed.documents for name, landed in delivered.items()}
     record = {
         "version": previous["version"] + 1,
         "load_id": load_id,
-        "collections": previous["collections"] | {name: kept for name, kept, _ in delivered},
-        "quarantines": {name: rejected for name, _, rejected in delivered},
+        "collections": previous["collections"] | collections,
+        "quarantines": {name: landed.rejected for name, landed in delivered.items()},
+        "counts": {name: landed.counts for name, landed in delivered.items()},
     }
     write_commit(landing, record)
     return landing_counts(spark, landing_folder)
@@ -67,26 +76,10 @@ def read_rejected_records(spark: SparkSession, landing_folder: str, table: str)
 
 
 def landing_counts(spark: SparkSession, landing_folder: str) -> DataFrame:
-    """Per table of the last landing, the documents and rejected records found on disk."""
-    landing = Folder(spark, landing_folder)
-    commit = read_commit(landing)
-    tables = list(commit["quarantines"])
-    announced = small_frame(spark, zip(tables, repeat(None)), "table_name string, kind string")
-    lines = [
-        spark.read.text(landing.child(commit[kind][name])).select(
-            F.lit(name).alias("table_name"), F.lit(kind).alias("kind")
-        )
-        for name in tables
-        for kind in ("collections", "quarantines")
-    ]
-    return (
-        union_all([announced, *lines])
-        .groupBy("table_name")
-        .agg(
-            F.count_if(F.col("kind") == "collections").alias("document_count"),
-            F.count_if(F.col("kind") == "quarantines").alias("rejected_count"),
-        )
-    )
+    """Per table of the last landing, the documents and rejected records that it wrote."""
+    counts = read_commit(Folder(spark, landing_folder))["counts"]
+    rows = [(name, *figures) for name, figures in counts.items()]
+    return small_frame(spark, rows, "table_name string, document_count long, rejected_count long")
 
 
 def _as_json(fields: Fields) -> list[Column]:
@@ -101,8 +94,11 @@ def _document_line(id_prefix: str) -> Column:
     return F.concat(key, F.substr("json", F.lit(2)))
 
 
-def _write_collection(dataset: CsvDataset, landing: Folder, id_prefix: str) -> tuple[str, str]:
+def _write_collection(dataset: CsvDataset, landing: Folder, id_prefix: str) -> _Landed:
     rejected = F.col(REJECTED).isNotNull()
     line = F.when(rejected, F.to_json(F.struct(REJECTED))).otherwise(_document_line(id_prefix))
     lines = dataset.select(_as_json).select(line.alias("line"), rejected.alias(QUARANTINED))
-    return write_with_quarantine(landing, lines, file_format="text")
+    written = Observation()
+    counts = F.count_if(~F.col(QUARANTINED)).alias("kept"), F.count_if(QUARANTINED).alias("rejected")
+    folders = write_with_quarantine(landing, lines.observe(written, *counts), file_format="text")
+    return _Landed(*folders, (written.get["kept"], written.get["rejected"]))

@@ -61,7 +61,7 @@ def document_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of the CSV delivery, and how many values fit each type."""
     records = TableFolder(spark, data_dir).read("csv_records")
-    return csv_types.infer_types(csv_types.cells_of_records(records))
+    return csv_types.infer_types(csv_types.cells_of_records(records)).drop("stored_type")
 
 
 def incremental_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 The files of one dataset may differ in the order and number of their columns. Spark applies a schema
 by position, so the files are grouped by header and each group is scanned under its own.
 
-Quoted fields may hold line breaks, and Spark reads such a file in a single task. That suits files
-of moderate size. Large ones are split at line ends instead, and their records put together again.
+Quoted fields may hold line breaks, so Spark's parser reads each file from its start, in one task.
+A large delivery should therefore come in many files.
 """
 
 import csv
@@ -13,16 +13,16 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertrail.filesystem import Folder
+from ordertrail.filesystem import Folder, literal_glob
 from ordertrail.functions.csv_fields import convert_field, null_if_marker, split_fields
 from ordertrail.operators.joins import union_all
-from ordertrail.operators.ordered import OrderedGroups
 
 REJECTED = "rejected_record"
 
@@ -30,7 +30,8 @@ REJECTED = "rejected_record"
 Fields = Mapping[str, Column]
 
 _HEADER_THREADS = 16
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+# A file's dataset: `sellers.csv` and `sellers-2.csv.gz` both belong to `sellers`.
+_FILE_NAME = re.compile(r"(.+?)(?:-\d[^.]*)?\.csv(?:\.\w+)?")
 
 _DIALECT = {
     "escape": '"',
@@ -42,40 +43,50 @@ _DIALECT = {
 }
 
 
-class FileGroup(NamedTuple):
-    """Files that can share a scan."""
-
-    header: tuple[str, ...]
-    large: bool
-
-
 @dataclass(frozen=True)
 class CsvDataset:
-    """The files of one dataset."""
+    """The files of one dataset, by their header."""
 
     spark: SparkSession
-    files: Mapping[FileGroup, Sequence[str]]
+    files: Mapping[tuple[str, ...], Sequence[str]]
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str, pattern: str = "*") -> Self:
+        """The files below `path` that match a glob. Only their first lines are read."""
+        folder = Folder(spark, path)
+        folder.require()
+        return cls._of(spark, folder, folder.files(pattern))
 
     @classmethod
-    def find(
-        cls, spark: SparkSession, path: str, pattern: str = "*", large_bytes: int = 2**31
-    ) -> Self:
-        """The files below `path` that match a glob. Only their first lines are read.
+    def discover(cls, spark: SparkSession, path: str) -> dict[str, Self]:
+        """Every dataset of a delivery, by name.
 
-        Splitting a file takes extra passes over it, so only those above `large_bytes` are split.
+        A file belongs to the dataset that its name gives, without a trailing number. Files up to
+        two levels within a folder `<dataset>` or `dataset_name=<dataset>` belong to that.
         """
-        folder = Folder(spark, path)
+        folder, names = Folder(spark, path), defaultdict(list)
         folder.require()
-        sizes = folder.file_sizes(pattern)
+        for match in filter(None, map(_FILE_NAME.fullmatch, folder.files())):
+            names[match[1]].append(match[0])
+        for name in folder.files("[!_.]*/{*,[!_.]*/*}"):
+            names[unquote(name.partition("/")[0].removeprefix("dataset_name="))].append(name)
+        return {dataset: cls._of(spark, folder, own) for dataset, own in names.items()}
+
+    @classmethod
+    def _of(cls, spark: SparkSession, folder: Folder, names: Sequence[str]) -> Self:
         with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-            header_lines = list(pool.map(folder.first_line, sizes))
+            header_lines = list(pool.map(folder.first_line, names))
         files = defaultdict(list)
-        for (name, size), line in zip(sizes.items(), header_lines, strict=True):
+        for name, line in zip(names, header_lines, strict=True):
             header = next(csv.reader([(line or "").removeprefix("\ufeff")]))
-            literal_path = _GLOB_CHARACTER.sub(r"\\\g<0>", folder.child(name))
-            files[FileGroup(tuple(header), size > large_bytes)].append(literal_path)
+            files[tuple(header)].append(literal_glob(folder.child(name)))
         return cls(spark, dict(files))
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in any of the headers, in the order of their first appearance."""
+        return list(dict.fromkeys(name for header in self.files for name in header))
+
     def select(self, columns: Callable[[Fields], Sequence[Column]]) -> DataFrame:
         """One row per record, with the `columns` made from its fields, and `rejected_record`.
 
@@ -83,7 +94,7 @@ class CsvDataset:
         more fields than its header cannot be trusted; only such a record has `rejected_record`,
         which holds its text.
         """
-        scans = [self._scan(group, columns) for group in self.files if group.header]
+        scans = [self._scan(header, columns) for header in self.files if header]
         if not scans:
             return self.spark.range(0).select(*columns({}), _missing().alias(REJECTED))
         return union_all(scans)
@@ -102,17 +113,13 @@ class CsvDataset:
 
         return self.select(convert)
 
-    def _scan(self, group: FileGroup, columns: Callable[[Fields], Sequence[Column]]) -> DataFrame:
-        header, paths = group.header, list(self.files[group])
+    def _scan(
+        self, header: tuple[str, ...], columns: Callable[[Fields], Sequence[Column]]
+    ) -> DataFrame:
         names = _column_names(header)
         schema = ", ".join(f"`{name}` string" for name in (*names, "misfit"))
-
-        if group.large and _need_assembly(lines := self.spark.read.text(paths, lineSep="\n")):
-            parsed = F.from_csv("text", schema, _DIALECT).alias("parsed")
-            rows = _whole_records(lines).select(parsed).select("parsed.*")
-        else:
-            reader = self.spark.read.options(**_DIALECT)
-            rows = reader.csv(paths, schema, header=True, multiLine=not group.large)
+        reader = self.spark.read.options(**_DIALECT)
+        rows = reader.csv(list(self.files[header]), schema, header=True, multiLine=True)
 
         fields = {name: null_if_marker(F.col(names[header.index(name)])) for name in header}
         overlong = F.size(split_fields(F.col("misfit"))) > len(header)
@@ -130,43 +137,3 @@ def _column_names(header: Sequence[str]) -> Sequence[str]:
 
 def _missing() -> Column:
     return F.lit(None).cast("string")
-
-
-def _quote_count() -> Column:
-    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-
-
-def _need_assembly(lines: DataFrame) -> bool:
-    """Whether reading line by line would break a record apart, or skip one that is all blanks."""
-    open_quote = _quote_count() % 2 == 1
-    inner_return = F.col("value").rlike(r"\r(?!\z)")
-    only_blanks = F.col("value").rlike(r"\A(?!\r\z)[\x00- ]+\z")
-    return not lines.where(open_quote | inner_return | only_blanks).isEmpty()
-
-
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """The `text` of every record after the header.
-
-    A line starts a record if the file has an even number of quotes before it, so this relies on
-    quotes occurring only around and, doubled, within fields.
-    """
-    located = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        _quote_count().alias("quotes"),
-        "value",
-    )
-    continues = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 1
-    starts = ~continues & ~F.col("value").isin("", "\r")
-    numbered = (
-        OrderedGroups.of(located, ["file"], ["block", "line"])
-        .with_running_totals(quotes_so_far=F.col("quotes"))
-        .with_running_totals(record=starts.cast("int"))
-    )
-    pieces = F.sort_array(F.array_agg(F.struct("block", "line", "value")))["value"]
-    return (
-        numbered.rows.where((starts | continues) & (F.col("record") > 1))
-        .groupBy("file", "record")
-        .agg(F.rtrim(F.array_join(pieces, "\n"), F.lit("\r")).alias("text"))
-    )

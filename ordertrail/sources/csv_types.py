@@ -23,8 +23,7 @@ def cells_of_files(spark: SparkSession, datasets: Mapping[str, CsvDataset]) -> D
     announced = {
         (name, column, None, False)
         for name, dataset in datasets.items()
-        for group in dataset.files
-        for column in group.header
+        for column in dataset.columns
     }
     ddl = "dataset_name string, column_name string, value string, counted boolean"
 
@@ -64,6 +63,7 @@ def infer_types(cells: DataFrame, text_suffix: str = "zip_code_prefix") -> DataF
     """Per column, how many values are of each kind, and the narrowest type that fits them all.
 
     Columns whose name ends in `text_suffix` stay text, so that their leading zeros survive.
+    `stored_type` is the `inferred_type`, or text if some number is too large for that.
     """
     value = F.col("value")
     kind = (
@@ -73,14 +73,24 @@ def infer_types(cells: DataFrame, text_suffix: str = "zip_code_prefix") -> DataF
         .when(parse_timestamp(value).isNotNull(), "timestamp")
         .otherwise("text")
     )
+    number = F.when(F.col("kind").isin("integer", "decimal"), value)
+    overflows = {
+        "bigint": F.when(F.col("kind") == "integer", value.try_cast("long").isNull()),
+        "double": F.abs(number.try_cast("double")) == float("inf"),
+    }
     counts = (
         cells.withColumn("kind", F.when(F.col("counted"), kind))
         .groupBy("dataset_name", "column_name")
-        .agg(*(F.count_if(F.col("kind") == name).alias(f"{name}_count") for name in _KINDS))
+        .agg(
+            *(F.count_if(F.col("kind") == name).alias(f"{name}_count") for name in _KINDS),
+            F.array(*(F.when(F.bool_or(met), name) for name, met in overflows.items())).alias(
+                "too_small"
+            ),
+        )
     )
     numbers = F.col("integer_count") + F.col("decimal_count")
     filled = numbers + F.col("timestamp_count") + F.col("text_count")
-    return counts.withColumn(
+    inferred = counts.withColumn(
         "inferred_type",
         F.when((filled == 0) | F.col("column_name").endswith(text_suffix), "string")
         .when(F.col("integer_count") == filled, "bigint")
@@ -88,3 +98,6 @@ def infer_types(cells: DataFrame, text_suffix: str = "zip_code_prefix") -> DataF
         .when(F.col("timestamp_count") == filled, "timestamp")
         .otherwise("string"),
     )
+    overflowing = F.array_contains("too_small", F.col("inferred_type"))
+    stored = F.when(overflowing, "string").otherwise(F.col("inferred_type"))
+    return inferred.withColumn("stored_type", stored).drop("too_small")

@@ -17,8 +17,7 @@ from ordertrail.sources.cursor import Cursor, extract_rows
 from tests.support import assert_same_rows, by_key, lines_of
 
 
-@pytest.mark.parametrize("large_bytes", [2**30, 0], ids=["whole files", "split files"])
-def test_csv_text_makes_an_exact_round_trip(spark, tmp_path, configure, many_slices, large_bytes):
+def test_csv_text_makes_an_exact_round_trip(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "32k"})
     draw = random.Random(0)
     pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "\t", "#", "\0", "\u2028", *"aç📦"]
@@ -30,13 +29,12 @@ def test_csv_text_makes_an_exact_round_trip(spark, tmp_path, configure, many_sli
     with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator="\n").writerows([("a", "b", "c"), *rows])
 
-    dataset = CsvDataset.find(spark, tmp_path, large_bytes=large_bytes)
+    dataset = CsvDataset.find(spark, tmp_path)
     read = dataset.typed(columns(a=TEXT, b=TEXT, c=TEXT))
     assert_same_rows(read, [(*row, None) for row in rows])
 
 
-@pytest.mark.parametrize("large_bytes", [2**30, 0], ids=["whole files", "split files"])
-def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path, large_bytes):
+def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path):
     (tmp_path / "a[1].csv").write_text('zip,n\n01037,3.0\n\n \n""\n"NA",?\nx,1,\n"y,z",2,3,4\n')
     (tmp_path / "b.csv").write_bytes('\ufeffn,"odd.name, `x`","zip"\r\n7,x,00001\r\n'.encode())
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"zip,n\n20000\nw,1,2\n"))
@@ -44,7 +42,7 @@ def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path, large_bytes
     (tmp_path / "header_only.csv").write_text("zip,n\n")
     (tmp_path / "nothing.csv").touch()
 
-    dataset = CsvDataset.find(spark, tmp_path, large_bytes=large_bytes)
+    dataset = CsvDataset.find(spark, tmp_path)
     read = dataset.typed(columns(zip=TEXT, n=WHOLE)).collect()
 
     kept = [("01037", 3), (" ", None), ("00001", 7), ("20000", None), ("a\n\nb", 8)]
@@ -52,6 +50,17 @@ def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path, large_bytes
     assert {row[REJECTED] for row in read} == {None, "w,1,2", "x,1,", '"y,z",2,3,4', '9,"c\nd",'}
 
 
+@pytest.mark.parametrize("split_size", ["128m", "1k"])
+def test_a_stray_quote_costs_no_record_whatever_the_size_of_the_file(
+    spark, tmp_path, configure, split_size
+):
+    configure({"spark.sql.files.maxPartitionBytes": split_size})
+    rows = [(number, 'the 15" screen' if number == 10 else "fine") for number in range(1000)]
+    (tmp_path / "notes.csv").write_text("".join(f"{n},{note}\n" for n, note in [("n", "note"), *rows]))
+    read = CsvDataset.find(spark, tmp_path).typed(columns(n=WHOLE, note=TEXT))
+    assert_same_rows(read, [(*row, None) for row in rows])
+
+
 def test_types_are_inferred_from_all_values_of_all_files(spark, tmp_path):
     (tmp_path / "a-1.csv").write_text("n,x,t,shop_zip_code_prefix\n1,1,2018-01-01 00:00:00,01037\n")
     (tmp_path / "a-2.csv").write_text("x,n,note\n1.5,NA,7\n2,-3,seven\n1,?,too,long\n")
