@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.analytics import buyers, network, payments, satisfaction, sellers, sketches
-from ordertrail.plans.inputs import STAGES, published, reader, scratch_table
+from ordertrail.plans.inputs import published, reader, scratch_table
 from ordertrail.session import materialize
+from ordertrail.warehouse.models import STAGES
 from ordertrail.warehouse.star import zip_positions
 
 
@@ -17,7 +18,7 @@ def calendar_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, distinct buyers, late rate and revenue by month and state, with all totals."""
     read = reader(spark, data_dir)
-    return network.delivery_kpi_cube(read("fact_orders"), read("customers"))
+    return network.delivery_kpi_cube(read("fact_revenue"), read("customers"))
 
 
 def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def seller_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_review_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly review score follows delivery delay, per state and overall."""
     read = reader(spark, data_dir)
-    return satisfaction.delay_review_correlation(read("fact_orders"), read("customers"))
+    return satisfaction.delay_review_correlation(read("fact_reviews"), read("customers"))
 
 
 def repeat_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

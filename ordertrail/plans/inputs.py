@@ -9,15 +9,13 @@ from ordertrail.warehouse.build import build_warehouse
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.models import derive_models, raw_tables_for
 
-STAGES = "int_order_delivery_stages"
-
 
 def reader(spark: SparkSession, data_dir: str, *wanted: str) -> ReadTable:
     """Reads the folder's tables, and any warehouse model as a lazy plan over them.
 
     Naming the models that are `wanted` together lets them share their common steps.
     """
-    return derive_models(spark, TableFolder(spark, data_dir).read, wanted=wanted)
+    return derive_models(spark, TableFolder(spark, data_dir).read, wanted=wanted, unique_keys=True)
 
 
 def scratch_table(spark: SparkSession) -> Table:
@@ -25,9 +23,11 @@ def scratch_table(spark: SparkSession) -> Table:
     return Table(spark, scratch_folder(spark))
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str, *models: str) -> Warehouse:
+def scratch_warehouse(
+    spark: SparkSession, data_dir: str, *models: str, role: str = "dev"
+) -> Warehouse:
     """A new warehouse in scratch space, with the folder's tables that the models need linked in."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, role)
     warehouse.link_raw_tables(TableFolder(spark, data_dir), raw_tables_for(models))
     return warehouse
 
@@ -35,5 +35,5 @@ def scratch_warehouse(spark: SparkSession, data_dir: str, *models: str) -> Wareh
 def published(spark: SparkSession, data_dir: str, *models: str) -> DataFrame:
     """Publish and test the models in a scratch warehouse, and read the last one back."""
     warehouse = scratch_warehouse(spark, data_dir, *models)
-    build_warehouse(warehouse, models)
+    build_warehouse(warehouse, models, unique_keys=True)
     return warehouse.read(models[-1])

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from ordertrail.functions import delivery
 from ordertrail.functions.measures import money_total
 from ordertrail.plans.inputs import published, reader, scratch_table, scratch_warehouse
+from ordertrail.schemas import SOURCE_TABLES
+from ordertrail.session import small_frame
 from ordertrail.warehouse import layout, star
 from ordertrail.warehouse.build import build_warehouse
 from ordertrail.warehouse.models import STANDARD_BUILD
@@ -24,21 +26,26 @@ GROUP BY ALL
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all staging views, the star schema and the marts, and count the rows of each."""
-    report = build_warehouse(scratch_warehouse(spark, data_dir, *STANDARD_BUILD), tests="skip")
+    warehouse = scratch_warehouse(spark, data_dir, *STANDARD_BUILD)
+    report = build_warehouse(warehouse, tests="skip", unique_keys=True)
     return report.models().select("model_name", "namespace_name", "materialization", "row_count")
 
 
 def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the models, holding back everything downstream of a failed test."""
-    report = build_warehouse(scratch_warehouse(spark, data_dir, *STANDARD_BUILD), tests="gate")
+    warehouse = scratch_warehouse(spark, data_dir, *STANDARD_BUILD)
+    report = build_warehouse(warehouse, tests="gate", unique_keys=True)
     return report.models().select("model_name", "build_status", "failed_tests", "row_count")
 
 
 def reporting_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema and ask it in SQL how weekend and weekday purchases fare."""
     models = ("fact_orders", "dim_date", "dim_customer")
-    warehouse = scratch_warehouse(spark, data_dir, *models)
-    build_warehouse(warehouse, models, tests="skip")
+    warehouse = scratch_warehouse(spark, data_dir, "fact_revenue", "dim_customer")
+    # The question is not about reviews, so this star schema is built without any.
+    no_reviews = small_frame(spark, [], SOURCE_TABLES["order_reviews"])
+    warehouse.raw.replace_table("order_reviews", no_reviews)
+    build_warehouse(warehouse, models, tests="skip", unique_keys=True)
     return warehouse.sql(WEEKEND_OUTCOMES_SQL)
 
 

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.ml import delivery, effects, forecast, reviews, segments, themes
-from ordertrail.plans.inputs import STAGES, reader
+from ordertrail.plans.inputs import reader
+from ordertrail.warehouse.models import STAGES
 
 TRAINING_CUTOFF = "2018-06-01"
 FIRST_FORECAST_WEEK = date(2018, 10, 1)
@@ -34,7 +35,7 @@ def low_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review points that a day in each stage, and a missed estimate, cost."""
-    return reviews.review_score_effects(reader(spark, data_dir)("fact_orders"))
+    return reviews.review_score_effects(reader(spark, data_dir)("fact_reviews"))
 
 
 def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ Values compare exactly, and a null breaks only the not-null test.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +39,9 @@ def count_failures(read: ReadTable, rules: Rules) -> DataFrame:
     """One row per test, with its number of `failures` and whether it `passed`.
 
     Failures are distinct values for the unique and accepted-values tests, and rows for the other
-    two. All tests of one column share a single pass over it.
+    two. All tests of one table share a single pass over it.
     """
-    results = union_all(
-        _column_failures(read, table, rule) for table in rules for rule in rules[table]
-    )
+    results = union_all(_table_failures(read, table, own) for table, own in rules.items())
     return results.withColumn("passed", F.col("failures") == 0)
 
 
@@ -112,25 +111,49 @@ def _listed(values: DataFrame, table: str, rule: ColumnRules, value_name: str) -
     )
 
 
-def _column_failures(read: ReadTable, table: str, rule: ColumnRules) -> DataFrame:
-    if rule.unique or rule.accepted or rule.parent:
-        values = _value_counts(read(table), rule)
-    else:
-        values = read(table).select(F.col(rule.column).alias("value"), F.lit(1).alias("row_count"))
-
-    filled = F.col("value").isNotNull()
-    failures = {}
+def _table_failures(read: ReadTable, table: str, rules: Sequence[ColumnRules]) -> DataFrame:
+    def cell(number: int, rule: ColumnRules) -> Column:
+        value = F.col(rule.column)
+        if not (rule.unique or rule.accepted or rule.parent):
+            value = F.when(value.isNotNull(), "")
+        return F.struct(F.lit(number).alias("rule"), value.cast("string").alias("value"))
+
+    cells = read(table).select(F.inline(F.array(*starmap(cell, enumerate(rules)))))
+    values = cells.groupBy("rule", "value").agg(F.count("*").alias("row_count"))
+    parents = [
+        _parent_values(read, rule).select(
+            F.lit(number).alias("rule"), F.col("value").cast("string"), F.lit(True).alias("in_parent")
+        )
+        for number, rule in enumerate(rules)
+        if rule.parent
+    ]
+    if parents:
+        values = values.join(union_all(parents), ["rule", "value"], "left")
+
+    results = [
+        F.struct(
+            F.lit(table).alias("model_name"),
+            F.lit(rule.column).alias("column_name"),
+            F.lit(check).alias("check_name"),
+            failures.alias("failures"),
+        )
+        for number, rule in enumerate(rules)
+        for check, failures in _failure_counts(rule, F.col("rule") == number).items()
+    ]
+    return values.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def _failure_counts(rule: ColumnRules, own: Column) -> dict[str, Column]:
+    """The aggregate behind each of a rule's tests, over the counted values that are its `own`."""
+    value, failures = F.col("value"), {}
+    filled = own & value.isNotNull()
     if rule.unique:
         failures["unique"] = F.count_if(filled & (F.col("row_count") > 1))
     if rule.not_null:
-        failures["not_null"] = sum_if(~filled, "row_count")
+        failures["not_null"] = sum_if(own & value.isNull(), "row_count")
     if rule.accepted:
-        failures["accepted_values"] = F.count_if(_unaccepted(rule))
+        accepted = [F.lit(allowed).cast("string") for allowed in rule.accepted]
+        failures["accepted_values"] = F.count_if(own & ~value.isin(accepted))
     if rule.parent:
-        parents = _parent_values(read, rule).withColumn("in_parent", F.lit(True))
-        values = values.join(parents, "value", "left")
         failures["relationships"] = sum_if(filled & F.col("in_parent").isNull(), "row_count")
-
-    labels = [F.lit(table).alias("model_name"), F.lit(rule.column).alias("column_name")]
-    counted = values.agg(*(count.alias(name) for name, count in failures.items()))
-    return counted.unpivot(labels, list(failures), "check_name", "failures")
+    return failures

@@ -1,15 +1,15 @@
 """Building, publishing and testing the warehouse's models."""
 
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.operators.joins import union_all
-from ordertrail.quality.checks import count_failures
+from ordertrail.quality.checks import ColumnRules, count_failures
 from ordertrail.session import run_concurrently, small_frame
 from ordertrail.sources.tables import ReadTable
 from ordertrail.warehouse.catalog import Warehouse
@@ -89,7 +89,8 @@ def build_warehouse(
     names: Sequence[str] = STANDARD_BUILD,
     *,
     tests: Literal["report", "gate", "skip"] = "report",
-    load_id: str | None = None,
+    load_id: str | Callable[[str], str] | None = None,
+    unique_keys: bool = False,
 ) -> BuildReport:
     """Publish the named models from the warehouse's raw tables, and test them layer by layer.
 
@@ -97,21 +98,24 @@ def build_warehouse(
     derived on the fly and not stored.
 
     Failed tests are logged and reported. With `tests="gate"` they also hold back every model
-    downstream, which keeps the table that it had.
+    downstream, which keeps the table that it had. A relationship is tested only if its parent is
+    among the models that the build publishes or reads.
 
     Each table is replaced in one step, so a stopped build can simply be rerun; under the same
-    `load_id` the tables that it had finished are not written again.
+    `load_id`, which may be a function of the model's name, finished tables are not written again.
+
+    Say that the orders have `unique_keys` to skip the shuffle that guards against a hot order id.
     """
     if unknown := sorted(set(names) - set(MODELS)):
         raise ValueError(f"There is no model {', '.join(unknown)}")
     views = [view.name for view in VIEWS if view.name in names]
     names = {*names, *(upstream_of(views) & MODELS.keys())}
     spark, report, gated = warehouse.spark, BuildReport(warehouse), tests == "gate"
-    read = derive_models(spark, warehouse.read, stored=names, wanted=names)
+    read = derive_models(spark, warehouse.read, stored=names, wanted=names, unique_keys=unique_keys)
 
-    def publish(planned: tuple[str, DataFrame]) -> None:
-        name, rows = planned
-        warehouse.namespace_of(name).replace_table(name, rows, load_id=load_id)
+    def publish(planned: tuple[Model, DataFrame]) -> None:
+        model, rows = planned
+        warehouse.publish_table(model, rows, load_id(model.name) if callable(load_id) else load_id)
 
     for view in VIEWS:
         if view.name in names:
@@ -120,23 +124,29 @@ def build_warehouse(
 
     for layer in TABLE_LAYERS:
         wanted = [model for model in layer if model.name in names]
-        held_back = [model for model in wanted if gated and _follows_failure(model, report)]
+        held_back = [model for model in wanted if gated and _follows_failure(model, names, report)]
         ready = [model for model in wanted if model not in held_back]
-        run_concurrently(spark, publish, ((model.name, model.rows(spark, read)) for model in ready))
+        plans = ((model, model.rows(spark, read, unique_keys)) for model in ready)
+        run_concurrently(spark, publish, plans)
         report.published += [model.name for model in ready]
         report.skipped += [model.name for model in held_back]
         if tests != "skip":
-            report.checks += _run_checks(read, ready)
+            report.checks += _run_checks(read, ready, names | upstream_of(names))
     return report
 
 
 def check_warehouse(warehouse: Warehouse) -> BuildReport:
     """Run every data test on the published models, without building anything."""
-    return BuildReport(warehouse, checks=_run_checks(warehouse.read, MODELS.values()))
+    return BuildReport(warehouse, checks=_run_checks(warehouse.read, MODELS.values(), MODELS))
+
 
+def _run_checks(
+    read: ReadTable, models: Iterable[Model], parents: Collection[str]
+) -> list[CheckResult]:
+    def applicable(rule: ColumnRules) -> ColumnRules:
+        return rule if rule.parent in parents else replace(rule, parent=None)
 
-def _run_checks(read: ReadTable, models: Iterable[Model]) -> list[CheckResult]:
-    rules = {model.name: model.rules for model in models if model.rules}
+    rules = {model.name: list(map(applicable, model.rules)) for model in models if model.rules}
     if not rules:
         return []
     results = [CheckResult(*row) for row in count_failures(read, rules).collect()]
@@ -146,5 +156,5 @@ def _run_checks(read: ReadTable, models: Iterable[Model]) -> list[CheckResult]:
     return results
 
 
-def _follows_failure(model: Model, report: BuildReport) -> bool:
-    return any(map(report.failed_tests, upstream_of([model.name])))
+def _follows_failure(model: Model, built: Collection[str], report: BuildReport) -> bool:
+    return any(map(report.failed_tests, upstream_of([model.name], built)))

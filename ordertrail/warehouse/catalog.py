@@ -9,12 +9,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.filesystem import Folder
+from ordertrail.functions.delivery import order_month
 from ordertrail.schemas import SOURCE_TABLES
 from ordertrail.session import scratch_folder
 from ordertrail.sinks.namespace import Namespace
 from ordertrail.sources.tables import TableFolder
 from ordertrail.warehouse.models import MODELS, VIEWS, Model
 
+_MONTH = "order_month"
+
 
 class Warehouse:
     """The databases `<prefix>_raw`, `<prefix>_warehouse` and `<prefix>_reporting` under a folder.
@@ -41,9 +44,9 @@ class Warehouse:
         return warehouse
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Self:
+    def temporary(cls, spark: SparkSession, role: str = "dev") -> Self:
         """A warehouse of its own in scratch space, which lasts as long as the application."""
-        return cls(spark, scratch_folder(spark), f"dev_{uuid4().hex[:12]}")
+        return cls(spark, scratch_folder(spark), f"{role}_{uuid4().hex[:12]}")
 
     @cached_property
     def raw(self) -> Namespace:
@@ -76,7 +79,8 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The published rows of a model or raw table."""
-        return self.namespace_of(name).read(name)
+        rows = self.namespace_of(name).read(name)
+        return rows.drop(_MONTH) if name in MODELS and MODELS[name].by_month else rows
 
     def link_raw_tables(self, tables: TableFolder, names: Iterable[str]) -> None:
         """Use Parquet tables where they lie as the raw tables."""
@@ -88,8 +92,20 @@ class Warehouse:
         select = model.view_sql.format(*map(self.qualified, model.reads))
         self.namespace_of(model.name).replace_view(model.name, select)
 
+    def publish_table(self, model: Model, rows: DataFrame, load_id: str | None = None) -> None:
+        """Replace a model's table with the given rows."""
+        partition_by = [_MONTH] if model.by_month else []
+        if model.by_month:
+            # Few files for each month, and a large month still goes to several tasks.
+            rows = rows.select("*", order_month()).hint("rebalance", _MONTH)
+        namespace = self.namespace_of(model.name)
+        namespace.replace_table(model.name, rows, partition_by=partition_by, load_id=load_id)
+
     def sql(self, query: str) -> DataFrame:
-        """Run a SELECT in which published models may be named without their namespace."""
+        """Run a SELECT in which published models may be named without their namespace.
+
+        A condition on the fact's column `order_month` keeps the other months from being read.
+        """
         words = set(re.findall(r"\w+", query.lower()))
         named = [name for name in MODELS if name in words and self.has(name)]
         aliases = ", ".join(f"{name} AS (TABLE {self.qualified(name)})" for name in named)

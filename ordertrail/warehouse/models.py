@@ -15,12 +15,18 @@ from ordertrail.sources.tables import ReadTable
 from ordertrail.warehouse import marts, staging, star
 
 
+STAGES = "int_order_delivery_stages"
+FACT = "fact_orders"
+
+
 @dataclass(frozen=True)
 class Model:
     """A view or table of the warehouse.
 
     `build` takes the rows of the raw tables or models in `reads`, or the session if there are none.
-    A model with `view_sql` is published as a view; `{0}`, `{1}` stand for what it reads.
+    If it `joins_orders`, it also takes `unique_keys`. A model with `view_sql` is published as a
+    view; `{0}`, `{1}` stand for what it reads. `key` tells a table's rows apart. A table that is
+    stored `by_month` has the further column `order_month` in SQL.
     """
 
     name: str
@@ -29,15 +35,21 @@ class Model:
     build: Callable[..., DataFrame]
     rules: Sequence[ColumnRules] = ()
     view_sql: str | None = None
+    key: Sequence[str] = ()
+    joins_orders: bool = False
+    by_month: bool = False
 
     @property
     def materialization(self) -> str:
         """'view' or 'table'."""
         return "view" if self.view_sql else "table"
 
-    def rows(self, spark: SparkSession, read: ReadTable) -> DataFrame:
+    def rows(self, spark: SparkSession, read: ReadTable, unique_keys: bool) -> DataFrame:
         """The model's rows, given a way to read its inputs."""
-        return self.build(*map(read, self.reads)) if self.reads else self.build(spark)
+        if not self.reads:
+            return self.build(spark)
+        options = {"unique_keys": unique_keys} if self.joins_orders else {}
+        return self.build(*map(read, self.reads), **options)
 
 
 def _selection(name: str, source: str, columns: Sequence[str]) -> Model:
@@ -46,11 +58,30 @@ def _selection(name: str, source: str, columns: Sequence[str]) -> Model:
 
 
 def _stored_copy(name: str, source: str, key: str) -> Model:
-    return Model(name, "warehouse", [source], lambda rows: rows, [primary_key(key)])
+    return Model(name, "warehouse", [source], lambda rows: rows, [primary_key(key)], key=[key])
+
+
+def _mart(
+    name: str,
+    reads: Sequence[str],
+    build: Callable[..., DataFrame],
+    key: Sequence[str],
+    rules: Sequence[ColumnRules] = (),
+) -> Model:
+    return Model(name, "reporting", reads, build, rules, key=key)
+
+
+def _fact(stages: DataFrame, items: DataFrame, reviews: DataFrame, unique_keys: bool) -> DataFrame:
+    totals = star.items_by_order(items), star.reviews_by_order(reviews)
+    return star.fact_orders(stages, *totals, unique_keys)
 
 
-def _fact_orders(stages: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    return star.fact_orders(stages, star.items_by_order(items), star.reviews_by_order(reviews))
+def _fact_revenue(stages: DataFrame, items: DataFrame, unique_keys: bool) -> DataFrame:
+    return star.with_item_totals(stages, star.items_by_order(items), unique_keys)
+
+
+def _fact_reviews(stages: DataFrame, reviews: DataFrame, unique_keys: bool) -> DataFrame:
+    return star.with_order_totals(stages, star.reviews_by_order(reviews), unique_keys)
 
 
 VIEWS = (
@@ -67,86 +98,92 @@ VIEWS = (
         view_sql=f"SELECT {', '.join(staging.PRODUCT_COLUMNS)} "
         "FROM {0} LEFT JOIN {1} USING (product_category_name)",
     ),
-    _selection("int_order_delivery_stages", "stg_orders", staging.DELIVERY_STAGE_COLUMNS),
+    _selection(STAGES, "stg_orders", staging.DELIVERY_STAGE_COLUMNS),
 )
 
 TABLES_FROM_VIEWS = (
     Model(
-        "fact_orders",
+        FACT,
         "warehouse",
-        ["int_order_delivery_stages", "stg_order_items", "stg_order_reviews"],
-        _fact_orders,
+        [STAGES, "stg_order_items", "stg_order_reviews"],
+        _fact,
         [
             primary_key("order_id"),
             ColumnRules("customer_id", not_null=True, parent="dim_customer"),
             ColumnRules("delivery_status", accepted=tuple(STATUS_LABELS)),
         ],
+        key=["order_id"],
+        joins_orders=True,
+        by_month=True,
     ),
     _stored_copy("dim_customer", "stg_customers", "customer_id"),
     _stored_copy("dim_seller", "stg_sellers", "seller_id"),
     _stored_copy("dim_products", "stg_products", "product_id"),
-    Model("dim_date", "warehouse", [], star.dim_date, [primary_key("date_key")]),
-    Model(
+    Model("dim_date", "warehouse", [], star.dim_date, [primary_key("date_key")], key=["date_key"]),
+    _mart(
         "mart_seller_performance",
-        "reporting",
-        ["stg_order_items", "int_order_delivery_stages"],
+        ["stg_order_items", STAGES],
         marts.seller_performance,
+        ["seller_id"],
         [primary_key("seller_id"), ColumnRules("late_delivery_pct", not_null=True)],
     ),
 )
 
+_STATE_AND_STATUS = ("customer_state", "delivery_status")
+
 MARTS_FROM_FACT = (
-    Model("mart_monthly_sales", "reporting", ["fact_orders"], marts.monthly_sales),
-    Model(
+    _mart("mart_monthly_sales", ["fact_revenue"], marts.monthly_sales, ["order_month"]),
+    _mart(
         "mart_satisfaction_by_delivery",
-        "reporting",
-        ["fact_orders"],
+        ["fact_reviews"],
         marts.satisfaction_by_delivery,
+        ["delivery_status"],
     ),
-    Model(
+    _mart(
         "mart_seller_perf",
-        "reporting",
-        ["stg_order_items", "fact_orders", "dim_seller"],
+        ["stg_order_items", "fact_revenue", "dim_seller"],
         marts.seller_item_outcomes,
+        ["seller_id"],
         [primary_key("seller_id", parent="dim_seller")],
     ),
-    Model(
+    _mart(
         "mart_pdt_delivery",
-        "reporting",
-        ["stg_order_items", "fact_orders", "dim_products"],
+        ["stg_order_items", "fact_stages", "dim_products"],
         marts.product_delivery,
+        ["product_category_name_english", "billable_weight_band"],
     ),
-    Model(
+    _mart(
         "mart_delivery_delay_stages",
-        "reporting",
-        ["fact_orders"],
+        ["fact_stages"],
         marts.delay_stage_shares,
+        ["stage"],
         [
             primary_key("stage", accepted=tuple(STAGE_DAYS)),
             ColumnRules("pct_of_delay", not_null=True),
         ],
     ),
-    Model("mart_delivery_kpis", "reporting", ["state_totals"], marts.delivery_kpis),
-    Model("mart_delivery_revenue_risk", "reporting", ["state_totals"], marts.top_state_outcomes),
-    Model("mart_delivery_sunburst", "reporting", ["state_totals"], marts.revenue_sunburst),
+    _mart("mart_delivery_kpis", ["state_totals"], marts.delivery_kpis, marts.KPI_KEY),
+    _mart("mart_delivery_revenue_risk", ["state_totals"], marts.top_state_outcomes, _STATE_AND_STATUS),
+    _mart("mart_delivery_sunburst", ["state_totals"], marts.revenue_sunburst, _STATE_AND_STATUS),
 )
 
 # Not part of the standard build.
 OPTIONAL_MODELS = (
-    Model("mart_state_revenue_risk", "reporting", ["state_totals"], marts.state_revenue_risk),
+    _mart("mart_state_revenue_risk", ["state_totals"], marts.state_revenue_risk, ["customer_state"]),
     Model(
         "fact_order_items",
         "warehouse",
-        [
-            "stg_order_items",
-            "int_order_delivery_stages",
-            "dim_customer",
-            "dim_seller",
-            "dim_products",
-        ],
+        ["stg_order_items", STAGES, "dim_customer", "dim_seller", "dim_products"],
         star.fact_order_items,
+        key=["order_id", "order_item_id"],
+    ),
+    Model(
+        "dim_geolocation",
+        "warehouse",
+        ["geolocation"],
+        star.dim_geolocation,
+        key=["zip_code_prefix"],
     ),
-    Model("dim_geolocation", "warehouse", ["geolocation"], star.dim_geolocation),
 )
 
 # Tables of one layer read only views and earlier layers, so they can be built side by side.
@@ -156,24 +193,36 @@ MODELS = {model.name: model for layer in (VIEWS, *TABLE_LAYERS) for model in lay
 STANDARD_BUILD = tuple(model.name for model in VIEWS + TABLES_FROM_VIEWS + MARTS_FROM_FACT)
 MODEL_RULES = {model.name: model.rules for model in MODELS.values() if model.rules}
 
+# The order fact with only some of its columns. Where the fact is stored, each stands for that;
+# elsewhere it spares a mart the tables that it has no use for.
+FACT_PARTS = (
+    Model("fact_stages", "warehouse", [STAGES], lambda stages: stages),
+    Model("fact_revenue", "warehouse", [STAGES, "stg_order_items"], _fact_revenue, joins_orders=True),
+    Model("fact_reviews", "warehouse", [STAGES, "stg_order_reviews"], _fact_reviews, joins_orders=True),
+)
+_FACT_PART_NAMES = {part.name for part in FACT_PARTS}
+
 # Steps that several models have in common. They are never published.
 SHARED_STEPS = (
-    Model("state_totals", "warehouse", ["fact_orders", "dim_customer"], marts.state_totals),
+    Model("state_totals", "warehouse", ["fact_revenue", "dim_customer"], marts.state_totals),
 )
-_DEFINITIONS = MODELS | {step.name: step for step in SHARED_STEPS}
+_DEFINITIONS = MODELS | {step.name: step for step in FACT_PARTS + SHARED_STEPS}
+
+
+def _resolved(name: str, stored: Collection[str]) -> str:
+    return FACT if name in _FACT_PART_NAMES and FACT in stored else name
 
 
-def upstream_of(names: Iterable[str]) -> set[str]:
-    """Every model, shared step and raw table that the named models read, directly or not."""
+def upstream_of(names: Iterable[str], stored: Collection[str] = ()) -> set[str]:
+    """Every model, step and raw table behind the named models, in a build of the `stored` ones."""
     defined = [_DEFINITIONS[name] for name in names if name in _DEFINITIONS]
-    direct = {source for model in defined for source in model.reads}
-    return direct | upstream_of(direct) if direct else set()
+    direct = {_resolved(source, stored) for model in defined for source in model.reads}
+    return direct | upstream_of(direct, stored) if direct else set()
 
 
-def raw_tables_for(names: Collection[str]) -> set[str]:
-    """The raw tables that building and testing the named models reads."""
-    parents = [rule.parent for name in names for rule in MODELS[name].rules if rule.parent]
-    return upstream_of([*names, *parents]) - _DEFINITIONS.keys()
+def raw_tables_for(names: Iterable[str]) -> set[str]:
+    """The raw tables on which the rows of the named models depend."""
+    return upstream_of(names) - _DEFINITIONS.keys()
 
 
 def derive_models(
@@ -181,19 +230,22 @@ def derive_models(
     read_stored: ReadTable,
     stored: Collection[str] = (),
     wanted: Collection[str] = (),
+    unique_keys: bool = False,
 ) -> ReadTable:
     """A reader that gives any model as a lazy plan over the raw tables and the `stored` models.
 
-    A shared step that more than one of the `wanted` models read is computed only once.
+    A shared step that more than one of the `wanted` models read is computed only once. Knowing that
+    the orders have `unique_keys` saves a shuffle, and changes no result.
     """
     readers = Counter(source for name in wanted for source in MODELS[name].reads)
     computed_once = {step.name for step in SHARED_STEPS if readers[step.name] > 1}
 
     @cache
     def read(name: str) -> DataFrame:
+        name = _resolved(name, stored)
         if name in stored or name not in _DEFINITIONS:
             return read_stored(name)
-        rows = _DEFINITIONS[name].rows(spark, read)
+        rows = _DEFINITIONS[name].rows(spark, read, unique_keys)
         return materialize(rows) if name in computed_once else rows
 
     return read

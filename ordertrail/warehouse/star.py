@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.delivery import shipped_late
 from ordertrail.functions.measures import money_sum
+from ordertrail.operators.joins import join_hot_key
 from ordertrail.operators.quantiles import medians
 
 CALENDAR_START = date(2016, 1, 1)
@@ -42,9 +43,20 @@ def reviews_by_order(reviews: DataFrame) -> DataFrame:
     )
 
 
-def with_item_totals(stages: DataFrame, item_totals: DataFrame) -> DataFrame:
+def with_order_totals(stages: DataFrame, totals: DataFrame, unique_keys: bool = True) -> DataFrame:
+    """Add the columns of an aggregate by order.
+
+    Without `unique_keys`, one order id, or null, may fill much of `stages`. The join can then be
+    split over tasks, at the cost of shuffling the totals once more.
+    """
+    if unique_keys:
+        return stages.join(totals, "order_id", "left")
+    return join_hot_key(stages, totals, "order_id")
+
+
+def with_item_totals(stages: DataFrame, item_totals: DataFrame, unique_keys: bool = True) -> DataFrame:
     """Add the columns of `items_by_order`, which are zero for an order without lines."""
-    joined = stages.join(item_totals, "order_id", "left")
+    joined = with_order_totals(stages, item_totals, unique_keys)
     return joined.fillna(0, ["item_count", "order_revenue", "order_freight"])
 
 
@@ -56,12 +68,17 @@ def with_customer(
     return orders.join(wanted, "customer_id", how)
 
 
-def fact_orders(stages: DataFrame, item_totals: DataFrame, review_totals: DataFrame) -> DataFrame:
+def fact_orders(
+    stages: DataFrame, item_totals: DataFrame, review_totals: DataFrame, unique_keys: bool = True
+) -> DataFrame:
     """One row per order, from `items_by_order` and `reviews_by_order`, so nothing fans out.
 
     The review columns are null for an order without reviews.
     """
-    return with_item_totals(stages, item_totals).join(review_totals, "order_id", "left")
+    if unique_keys:
+        return with_order_totals(with_item_totals(stages, item_totals), review_totals)
+    # The orders take part in a single join, as Spark cannot split one that another builds on.
+    return with_item_totals(stages, item_totals.join(review_totals, "order_id", "full"), False)
 
 
 def fact_order_items(
@@ -139,8 +156,8 @@ def zip_positions(geolocation: DataFrame) -> DataFrame:
     )
 
 
-def dim_geolocation(geolocation: DataFrame) -> DataFrame:
-    """One row per zip prefix, with its position and its most frequent city and state."""
+def zip_places(geolocation: DataFrame) -> DataFrame:
+    """Each zip prefix's most frequent city and state."""
     parts = ["city", "state"]
     spellings = (
         geolocation.select(
@@ -152,8 +169,12 @@ def dim_geolocation(geolocation: DataFrame) -> DataFrame:
         .count()
     )
     standing = F.when(F.col("name").isNotNull(), F.struct(-F.col("count"), "name"))
-    places = spellings.groupBy("zip_code_prefix").agg(
+    return spellings.groupBy("zip_code_prefix").agg(
         *(F.min(F.when(F.col("part") == part, standing))["name"].alias(part) for part in parts)
     )
-    located = zip_positions(geolocation).join(places, "zip_code_prefix", "right")
+
+
+def dim_geolocation(geolocation: DataFrame) -> DataFrame:
+    """One row per zip prefix, with its position and its most frequent city and state."""
+    located = zip_positions(geolocation).join(zip_places(geolocation), "zip_code_prefix", "right")
     return located.fillna(0, ["point_count"])

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from ordertrail.plans.inputs import STAGES, reader
+from ordertrail.plans.inputs import reader
 from ordertrail.quality import checks
 from ordertrail.schemas import SOURCE_TABLES
 from ordertrail.session import small_frame
@@ -14,7 +14,7 @@ from ordertrail.warehouse import layout, marts, star
 from ordertrail.warehouse.build import build_warehouse, check_warehouse
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.dashboard import REPORTS
-from ordertrail.warehouse.models import MODELS, STANDARD_BUILD
+from ordertrail.warehouse.models import MODELS, STAGES, STANDARD_BUILD
 from tests.support import (
     assert_same_rows,
     by_key,
@@ -157,6 +157,10 @@ def test_sql_addresses_models_by_name_after_reopening(spark, built):
     assert [row.order_id for row in reopened.sql(query).collect()] == ["o4", "o3", "o2"]
     assert len(check_warehouse(reopened).checks) == 23
 
+    february = reopened.sql("SELECT order_id FROM fact_orders WHERE order_month = '2018-02-01'")
+    assert_same_rows(february, [("o2",)])
+    assert re.search(r"PartitionFilters: .*= 2018-02-01", final_plan(february))
+
 
 def test_a_failed_test_holds_back_only_what_lies_downstream(spark, tmp_path):
     warehouse = Warehouse.temporary(spark)
