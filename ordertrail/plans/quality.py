@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.plans.inputs import reader, scratch_table
-from ordertrail.quality import checks, cleansing, repair
+from ordertrail.quality import checks, cleansing, profiles, repair
 from ordertrail.quality.audits import AUDITS, REVENUE_MARTS
-from ordertrail.session import materialize
 from ordertrail.warehouse.models import MODEL_RULES
 
 
@@ -41,12 +40,12 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in the order fact's timestamps, review score and status."""
-    return AUDITS["null_profile"](reader(spark, data_dir))
+    return profiles.null_profile(reader(spark, data_dir)("fact_reviews"))
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last purchase and delivery."""
-    return AUDITS["date_coverage"](reader(spark, data_dir))
+    return profiles.date_coverage(reader(spark, data_dir)("fact_stages"))
 
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def review_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_address_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with lost zeros, misspellings and gaps in their address mended."""
     read = reader(spark, data_dir)
-    return repair.repair_addresses(read("customers"), materialize(read("dim_geolocation")))
+    return repair.repair_addresses(read("customers"), read("geolocation"))
 
 
 def product_category_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertrail.session import materialize
+from ordertrail.warehouse.star import zip_places
+
 # Accented letters, and the plain letters that they fold to.
 _ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
 _PLAIN = "aaaaaeeeeiiiiooooouuuucn"
@@ -19,26 +22,46 @@ def _state_code(state: str) -> Column:
     return F.nullif(F.upper(F.trim(state)), F.lit(""))
 
 
-def repair_addresses(customers: DataFrame, locations: DataFrame) -> DataFrame:
+def usual_spellings(names: DataFrame) -> DataFrame:
+    """For each `folded` form in the column `name`, the `spelling` that all rows use most.
+
+    Stray blanks and decomposed accents are always mistakes, so such spellings rank last.
+    """
+    name = F.col("name")
+    untidy = (name != F.trim(name)) | name.rlike(r"\p{M}")
+    standing = F.struct(untidy, -F.col("count"), name)
+    counted = names.where(name.isNotNull()).groupBy(name).count()
+    return counted.groupBy(folded("name").alias("folded")).agg(F.min(standing)["name"].alias("spelling"))
+
+
+def repair_addresses(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Customers with mended addresses, and in `repairs` the parts that changed, or null.
 
-    Zip prefixes get their leading zeros back and states their standard form. From `locations`, the
-    stored location dimension, come a missing state or city and the usual spelling of the city. A
-    city or state that differs by more than spelling is left as the customer gave it.
+    Zip prefixes get their leading zeros back and states their standard form. A missing state or
+    city is the commonest one at the prefix's address points. Every city then takes the spelling
+    that is usual among all customers and points. Nothing changes by more than its spelling.
     """
-    zip_prefix, city = F.col("customer_zip_code_prefix"), F.col("customer_city")
+    zip_prefix = F.col("customer_zip_code_prefix")
     too_short = zip_prefix.rlike(rf"\A\d{{1,{_ZIP_DIGITS - 1}}}\z")
     whole_zip = F.when(too_short, F.lpad(zip_prefix, _ZIP_DIGITS, "0")).otherwise(zip_prefix)
-    respell = city.isNull() | (folded("customer_city") == folded("city"))
+    cities = customers.select("customer_city").union(geolocation.select("geolocation_city"))
+    # Stored, these two can be broadcast if they prove small, and a hot key split if they do not.
+    locations = materialize(zip_places(geolocation))
+    spellings = materialize(usual_spellings(cities.toDF("name")))
+    located = (
+        customers.join(locations, whole_zip == F.col("zip_code_prefix"), "left")
+        .withColumn("city", F.coalesce("customer_city", "city"))
+        .join(spellings, folded("city") == F.col("folded"), "left")
+    )
     mended = {
         "zip_code_prefix": whole_zip,
-        "city": F.when(respell, F.col("city")).otherwise(city),
+        "city": F.col("spelling"),
         "state": F.coalesce(_state_code("customer_state"), _state_code("state")),
     }
     changed = [
         F.when(~value.eqNullSafe(F.col(f"customer_{part}")), part) for part, value in mended.items()
     ]
-    return customers.join(locations, whole_zip == F.col("zip_code_prefix"), "left").select(
+    return located.select(
         "customer_id",
         "customer_unique_id",
         *(value.alias(f"customer_{part}") for part, value in mended.items()),

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from ordertrail.quality import cleansing, reconciliation, repair
-from ordertrail.session import small_frame
 from tests.support import assert_same_rows, customer, frame, item, order, review
 
 
@@ -73,9 +72,13 @@ def test_addresses_are_mended_but_not_overruled(spark):
         {"customer_id": key, **{f"customer_{part}": text for part, text in zip(parts, address)}}
         for key, address in given.items()
     ]
-    locations = small_frame(spark, [given["sound"]], ", ".join(f"{part} string" for part in parts))
+    # At the customers' own prefix the commonest spelling is a wrong one; over all points it is not.
+    places = [("01037", "SÃO JOÃO", "XA")] * 2 + [given["sound"], ("01038", "são joão", "XA")]
+    points = [{f"geolocation_{part}": text for part, text in zip(parts, own)} for own in places]
 
-    mended = repair.repair_addresses(frame(spark, "customers", *customers), locations)
+    mended = repair.repair_addresses(
+        frame(spark, "customers", *customers), frame(spark, "geolocation", *points)
+    )
 
     assert_same_rows(
         mended.drop("customer_unique_id"),
