@@ -6,18 +6,15 @@ a seller's effect is simply their shrunken mean residual; substituting that leav
 with one unknown per state, however many sellers there are.
 """
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.measures import whole_hours
 from ordertrail.operators.joins import join_hot_key
-from ordertrail.session import materialize, small_frame
+from ordertrail.session import materialize
 from ordertrail.warehouse.star import shipments, with_customer
 
-# The iterative solver stops when the residual has shrunk by this factor.
+# The solver stops when the residual has shrunk by this factor.
 _TOLERANCE = 1e-12
 
 
@@ -26,12 +23,12 @@ def seller_state_effects(
     stages: DataFrame,
     customers: DataFrame,
     penalty: float = 10.0,
-    direct_limit: int = 1000,
+    max_passes: int = 200,
 ) -> DataFrame:
     """Per seller and state, the delivery days to expect once the other factor is averaged out.
 
-    Up to `direct_limit` states, the system is small enough to solve directly. Beyond that it is
-    solved iteratively, with every vector held in a DataFrame.
+    The system is solved iteratively, with every vector held in a DataFrame. That takes at most
+    about as many passes over the cells as there are states; needing over `max_passes` is an error.
     """
     observed = with_customer(stages, customers).dropna(
         subset=["total_delivery_days", "customer_state"]
@@ -42,12 +39,10 @@ def seller_state_effects(
         .groupBy(F.col("seller_id").alias("seller"), F.col("customer_state").alias("state"))
         .agg(F.count("*").alias("n"), F.sum(whole_hours("total_delivery_days")).alias("hours"))
     )
-    mean, states = cells.agg(F.sum("hours") / F.sum("n") / 24, F.count_distinct("state")).first()
-    mean = mean or 0.0
+    mean = cells.agg(F.sum("hours") / F.sum("n") / 24).first()[0] or 0.0
     cells = cells.withColumn("excess", F.col("hours") / 24 - F.col("n") * mean)
 
-    solve = _solve_directly if 0 < states <= direct_limit else _solve_iteratively
-    fitted = join_hot_key(cells, solve(cells, penalty), "state")
+    fitted = join_hot_key(cells, _state_effects(cells, penalty, max_passes), "state")
     effects = {
         "seller": _shrunken(F.col("excess") - F.col("n") * F.col("effect"), penalty),
         "state": F.max("effect"),
@@ -65,34 +60,6 @@ def _shrunken(total: Column, penalty: float) -> Column:
     return F.sum(total) / (F.sum("n") + penalty)
 
 
-def _solve_directly(cells: DataFrame, penalty: float) -> DataFrame:
-    """Aggregate the system's matrix, one row per state, and solve it with NumPy."""
-    states = sorted(row.state for row in cells.select("state").distinct().collect())
-    per_seller = cells.groupBy("seller").agg(
-        F.array_agg(F.struct("state", "n", "excess")).alias("cells"),
-        (F.sum("n") + penalty).alias("weight"),
-        _shrunken(F.col("excess"), penalty).alias("seller_mean"),
-    )
-    counts = F.map_from_arrays("cells.state", "cells.n")
-    profile = F.transform(F.lit(states), lambda state: F.coalesce(counts[state], F.lit(0)))
-    share = F.col("n") / F.col("weight")
-    equations = (
-        per_seller.withColumn("profile", array_to_vector(profile))
-        .select("*", F.inline("cells"))
-        .groupBy("state")
-        .agg(
-            (F.sum("n") + penalty).alias("diagonal"),
-            Summarizer.sum(F.col("profile"), share).alias("coupling"),
-            F.sum(F.col("excess") - F.col("n") * F.col("seller_mean")).alias("target"),
-        )
-    )
-    rows = sorted(equations.collect(), key=lambda row: row.state)
-    matrix = np.diag([row.diagonal for row in rows]) - [row.coupling.toArray() for row in rows]
-    effects = np.linalg.solve(matrix, [row.target for row in rows]).tolist()
-    solved = zip(states, effects, strict=True)
-    return small_frame(cells.sparkSession, solved, "state string, effect double")
-
-
 def _unexplained_by_sellers(cells: DataFrame, total: Column, penalty: float) -> DataFrame:
     """Per state, the sum `left` of the cells' totals after each seller's shrunken mean is taken."""
     seller_means = cells.groupBy("seller").agg(_shrunken(total, penalty).alias("seller_mean"))
@@ -101,7 +68,7 @@ def _unexplained_by_sellers(cells: DataFrame, total: Column, penalty: float) ->
     return joined.groupBy("state").agg(left, (F.sum("n") + penalty).alias("diagonal"))
 
 
-def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
+def _state_effects(cells: DataFrame, penalty: float, max_passes: int) -> DataFrame:
     """Conjugate gradients, preconditioned by the states' sizes."""
     residual, direction = F.col("residual"), F.col("direction")
     scaled_residual = residual / F.col("diagonal")
@@ -115,7 +82,10 @@ def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
         .withColumns({"effect": F.lit(0.0), "direction": scaled_residual})
     )
     size = initial_size = dot(vectors, residual, scaled_residual)
+    passes = 0
     while size > initial_size * _TOLERANCE**2:
+        if (passes := passes + 1) > max_passes:
+            raise RuntimeError(f"The state effects did not converge in {max_passes} passes")
         along = cells.join(vectors.select("state", direction), "state")
         images = _unexplained_by_sellers(along, F.col("n") * direction, penalty).drop("diagonal")
         vectors = materialize(vectors.join(images, "state"))

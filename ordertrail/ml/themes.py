@@ -3,22 +3,26 @@
 No dictionary or stop list is needed, so any language that separates its words will do. The words
 that matter are found by contrast with the other reviews, and complaints are clustered by them.
 Clusters that share their words are then merged, so the number of themes follows from the data.
+The vocabulary stays in a DataFrame and is hashed into vectors, so it may have any size.
 """
 
 from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions.delivery import is_late, outcomes
+from ordertrail.operators.joins import join_hot_key
+from ordertrail.operators.ranking import number_rows
 from ordertrail.session import materialize
 
 _WORD = r"\p{L}[\p{L}\p{M}]*+"
 _TERMS_SHOWN = 8
 _SAME_THEME_COSINE = 0.2
+_DIMENSIONS = 1 << 15
 
 
 def complaint_themes(reviews: DataFrame, stages: DataFrame, max_themes: int = 12) -> DataFrame:
@@ -36,15 +40,17 @@ def complaint_themes(reviews: DataFrame, stages: DataFrame, max_themes: int = 12
         .select("review_id", "order_id", "review_score", "words")
         .distinct()
         .withColumn("complaint", F.col("review_score") <= 2)
+        .withColumn("comment", F.monotonically_increasing_id())
     )
-    vocabulary = telling_words(comments)
-    themed = _with_themes(comments.where("complaint"), vocabulary, max_themes)
+    complaints = comments.where("complaint")
+    themes = _themes(complaints, telling_words(comments), max_themes)
+    themed = complaints.join(themes.select("comment", "theme"), "comment", "left")
 
     everything = Window.partitionBy()
     overall = F.try_divide(F.sum("late_count").over(everything), F.sum("known").over(everything))
-    return (
+    figures = (
         themed.join(stages, "order_id", "left")
-        .groupBy("theme", "top_terms")
+        .groupBy("theme")
         .agg(
             F.count("*").alias("complaint_count"),
             F.avg("review_score").alias("avg_review_score"),
@@ -56,50 +62,49 @@ def complaint_themes(reviews: DataFrame, stages: DataFrame, max_themes: int = 12
         .withColumn("late_lift", F.try_divide("late_pct", overall))
         .drop("known")
     )
+    labelled = figures.join(_top_terms(themes), "theme", "left")
+    return labelled.select("theme", "top_terms", *figures.drop("theme").columns)
 
 
-def telling_words(
-    comments: DataFrame, min_lift: float = 2.0, min_complaints: int = 3, size: int = 10_000
-) -> list[str]:
-    """The `size` commonest words that are `min_lift` times likelier in complaints."""
+def telling_words(comments: DataFrame, min_lift: float = 2.0, min_complaints: int = 3) -> DataFrame:
+    """Every `word` that is `min_lift` times likelier in complaints than in other comments."""
     complaint = F.col("complaint")
     counts = F.count_if(complaint).alias("complaints"), F.count_if(~complaint).alias("others")
     totals = comments.agg(*counts).first()
     in_complaints = F.col("complaints") / max(totals.complaints, 1)
     in_others = F.col("others") / max(totals.others, 1)
-    words = (
+    return (
         comments.select(complaint, F.explode("words").alias("word"))
         .groupBy("word")
         .agg(*counts)
         .where((F.col("complaints") >= min_complaints) & (in_complaints >= min_lift * in_others))
-        .orderBy(F.desc("complaints"), "word")
-        .limit(size)
+        .select("word")
     )
-    return [row.word for row in words.collect()]
 
 
-def _with_themes(complaints: DataFrame, vocabulary: list[str], max_themes: int) -> DataFrame:
-    no_theme = {"theme": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")}
-    if not vocabulary:
-        return complaints.withColumns(no_theme)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    telling = F.exists("words", lambda word: word.isin(vocabulary))
-    points = materialize(counter.transform(complaints.where(telling)))
+def _themes(complaints: DataFrame, vocabulary: DataFrame, max_themes: int) -> DataFrame:
+    """The telling `words` and the `theme` of each `comment` that has any such word."""
+    used = complaints.select("comment", F.explode("words").alias("word"))
+    telling = join_hot_key(used, vocabulary, "word", "left_semi")
+    worded = telling.groupBy("comment").agg(F.collect_list("word").alias("words"))
+    hasher = HashingTF(numFeatures=_DIMENSIONS, binary=True, inputCol="words", outputCol="features")
+    points = materialize(hasher.transform(worded))
+    if points.isEmpty():
+        return points.select("comment", "words", F.lit(None).cast("int").alias("theme"))
     model = KMeans(k=max_themes, distanceMeasure="cosine", seed=0).fit(points)
 
     centres = np.array(model.clusterCenters())
-    weights = centres * np.array(model.summary.clusterSizes)[: len(centres), None]
-    labels = {}
-    for theme, clusters in enumerate(_merge_alike(weights)):
-        weight = weights[clusters].sum(axis=0)
-        terms = [vocabulary[index] for index in np.argsort(-weight)[:_TERMS_SHOWN] if weight[index]]
-        label = F.struct(F.lit(theme).alias("theme"), F.lit(" ".join(terms)).alias("top_terms"))
-        labels |= dict.fromkeys(clusters, label)
-
-    label = F.array(*(labels[cluster] for cluster in sorted(labels)))[F.col("prediction")]
-    labelled = model.transform(points).withColumn("label", label)
-    themed = labelled.select(*complaints.columns, "label.*")
-    return themed.unionByName(complaints.where(~telling).withColumns(no_theme))
+    merged = _merge_alike(centres * np.array(model.summary.clusterSizes)[: len(centres), None])
+    theme_of = {cluster: theme for theme, clusters in enumerate(merged) for cluster in clusters}
+    theme = F.lit([theme_of[cluster] for cluster in range(len(centres))])[F.col("prediction")]
+    return model.transform(points).select("comment", "words", theme.alias("theme"))
+
+
+def _top_terms(themes: DataFrame) -> DataFrame:
+    counts = themes.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
+    leading = number_rows(counts, ["theme"], [F.desc("count"), "word"], _TERMS_SHOWN)
+    in_order = F.sort_array(F.collect_list(F.struct("row_rank", "word")))["word"]
+    return leading.groupBy("theme").agg(F.array_join(in_order, " ").alias("top_terms"))
 
 
 def _merge_alike(weights: np.ndarray) -> list[list[int]]:

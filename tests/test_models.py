@@ -9,8 +9,9 @@ import pytest
 
 from ordertrail.ml import effects, forecast, segments, themes
 from ordertrail.plans import predictions
-from ordertrail.plans.inputs import STAGES, reader
+from ordertrail.plans.inputs import reader
 from ordertrail.session import small_frame
+from ordertrail.warehouse.models import STAGES
 from ordertrail.warehouse.staging import delivery_stages
 from tests.support import assert_same_rows, connect, customer, fetch, frame, order, review
 
@@ -106,10 +107,8 @@ def test_review_score_effects_are_the_least_squares_fit(spark, request, folder):
     assert set(fitted.order_count) == {len(orders)}
 
 
-@pytest.mark.parametrize(
-    ("folder", "direct_limit"), [("sample_dir", 1000), ("awkward_dir", 1000), ("awkward_dir", 1)]
-)
-def test_seller_and_state_effects_are_the_ridge_fit(spark, request, folder, direct_limit):
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_seller_and_state_effects_are_the_ridge_fit(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     statement = """-- uses: shipments
         SELECT seller_id, customer_state, total_delivery_days FROM shipments"""
@@ -120,13 +119,19 @@ def test_seller_and_state_effects_are_the_ridge_fit(spark, request, folder, dire
     expected = mean + np.linalg.solve(design.T @ design + ridge, design.T @ (observed.days - mean))
 
     inputs = map(reader(spark, data_dir), ["order_items", STAGES, "customers"])
-    fitted = as_pandas(effects.seller_state_effects(*inputs, direct_limit=direct_limit))
+    fitted = as_pandas(effects.seller_state_effects(*inputs))
     assert len(fitted) == len(expected)
     fitted = fitted.set_index(fitted.factor + "_" + fitted.member).loc[design.columns]
     np.testing.assert_allclose(fitted.adjusted_days, expected, atol=1e-9)
     assert (fitted.observation_count == design.sum()).all()
 
 
+def test_effects_that_have_not_converged_are_an_error(spark, awkward_dir):
+    inputs = map(reader(spark, awkward_dir), ["order_items", STAGES, "customers"])
+    with pytest.raises(RuntimeError, match="did not converge"):
+        effects.seller_state_effects(*inputs, max_passes=1)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
 def test_segments_are_tight_and_sellers_lie_nearest_their_own(spark, request, folder):
     sellers = as_pandas(predictions.seller_segments(spark, request.getfixturevalue(folder)))
@@ -219,3 +224,18 @@ def test_planted_complaint_themes_are_found_and_tied_to_lateness(spark):
     for theme, lift in {"delay": 3.0, "damage": 0.0, "mistake": 0.0}.items():
         row = found[frozenset(planted[theme].split())]
         assert (row.complaint_count, row.late_lift) == (60, lift)
+
+
+def test_every_complaint_with_a_telling_word_has_a_theme_however_many_words_there_are(spark):
+    # 12,000 made-up words, each in three complaints.
+    word = "translate(string(id % 12000), '0123456789', 'abcdefghij')"
+    reviews = spark.range(36_000).selectExpr(
+        "string(id) AS review_id",
+        "string(id) AS order_id",
+        "1 AS review_score",
+        "string(NULL) AS review_comment_title",
+        f"{word} AS review_comment_message",
+    )
+    rows = themes.complaint_themes(reviews, delivery_stages(frame(spark, "shop_orders"))).collect()
+    assert all(row.theme is not None and row.top_terms for row in rows)
+    assert sum(row.complaint_count for row in rows) == 36_000
