@@ -11,6 +11,7 @@ from ordertrail.incremental.totals import StoredTotals, VersionedTotals
 from ordertrail.operators.joins import named_in
 from ordertrail.operators.versions import superseding_versions
 from ordertrail.schemas import ORDER_UPDATES, ORDER_VERSION, SOURCE_TABLES
+from ordertrail.session import materialize, scratch_scope
 from ordertrail.sinks.table import Table
 from ordertrail.warehouse import marts, staging, star
 
@@ -42,18 +43,22 @@ class IncrementalOrderFact:
         """Build the fact from a snapshot of raw orders."""
         totals = star.items_by_order(self.items), star.reviews_by_order(self.reviews)
         stages = staging.delivery_stages(_versions(as_oldest_versions(orders)))
-        self.table.replace(star.fact_orders(stages, *totals))
+        self.table.replace_bucketed(star.fact_orders(stages, *totals), _KEY)
 
+    @scratch_scope()
     def apply(self, updates: DataFrame) -> None:
         """Upsert the orders for which a load of the feed brings a newer version."""
-        stored = self.table.read().select(*_KEY, *ORDER_VERSION)
-        changed = superseding_versions(_versions(updates), stored, _KEY, ORDER_VERSION)
-        rows = star.fact_orders(
+        self.table.upsert(self.changes(updates), _KEY)
+
+    def changes(self, updates: DataFrame) -> DataFrame:
+        """The rows that a load would write. Only its own orders' lines and reviews are totalled."""
+        load, stored = materialize(_versions(updates)), self.table.read()
+        changed = superseding_versions(load, stored.select(*_KEY, *ORDER_VERSION), _KEY, ORDER_VERSION)
+        return star.fact_orders(
             staging.delivery_stages(changed.drop("previous")),
-            named_in(star.items_by_order(self.items), updates, _KEY),
-            named_in(star.reviews_by_order(self.reviews), updates, _KEY),
+            star.items_by_order(named_in(self.items, load, _KEY, hot=True)),
+            star.reviews_by_order(named_in(self.reviews, load, _KEY, hot=True)),
         )
-        self.table.upsert(rows, _KEY)
 
     def read(self) -> DataFrame:
         """The current fact."""
@@ -68,8 +73,7 @@ class IncrementalDeliveryKpis:
 
     def __init__(self, folder: str, items: DataFrame, customers: DataFrame):
         spark = items.sparkSession
-        self._item_totals = star.items_by_order(items)
-        self._customers = customers
+        self._items, self._customers = items, customers
         self.mart = Table(spark, f"{folder}/mart_delivery_kpis")
         sums = StoredTotals(self.mart, marts.KPI_KEY, list(marts.kpi_amounts()), marts.with_kpis)
         ledger = Table(spark, f"{folder}/order_contributions")
@@ -78,14 +82,17 @@ class IncrementalDeliveryKpis:
     def start(self, orders: DataFrame) -> None:
         """Build the mart from a snapshot of raw orders."""
         versions = _versions(as_oldest_versions(orders))
-        self._totals.start(_kpi_contributions(versions, self._item_totals, self._customers))
+        item_totals = star.items_by_order(self._items)
+        self._totals.start(_kpi_contributions(versions, item_totals, self._customers))
 
+    @scratch_scope()
     def apply(self, updates: DataFrame) -> None:
         """Bring the mart up to date with a load of the feed."""
-        item_totals = named_in(self._item_totals, updates, _KEY)
-        customers = named_in(self._customers, updates, ["customer_id"], hot=True)
+        load = materialize(_versions(updates))
+        item_totals = star.items_by_order(named_in(self._items, load, _KEY, hot=True))
+        customers = named_in(self._customers, load, ["customer_id"], hot=True)
         contribute = partial(_kpi_contributions, item_totals=item_totals, customers=customers)
-        self._totals.apply(_versions(updates), contribute)
+        self._totals.apply(load, contribute)
 
     def read(self) -> DataFrame:
         """The current mart."""

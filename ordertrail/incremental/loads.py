@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.dates import moment
 from ordertrail.operators.versions import newest_versions, superseding_versions
+from ordertrail.session import materialize, scratch_scope
 from ordertrail.sinks.table import Table
 from ordertrail.sources.cursor import Cursor
 
@@ -31,6 +32,7 @@ def append_load(target: Table, rows: DataFrame, load_number: int) -> None:
     target.append(marked, load_id=f"load-{load_number}")
 
 
+@scratch_scope()
 def merge_load(target: Table, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
     """Insert new keys and replace known ones whole, unless the stored version is at least as new.
 
@@ -38,7 +40,8 @@ def merge_load(target: Table, rows: DataFrame, key: Sequence[str], version: Sequ
     rows that change are written.
     """
     stored = target.read(schema_if_missing=rows.schema).select(*key, *version)
-    target.upsert(superseding_versions(rows, stored, key, version).drop("previous"), key)
+    news = superseding_versions(materialize(rows), stored, key, version)
+    target.upsert(news.drop("previous"), key)
 
 
 def stored_cursor(target: Table, initial: Cursor) -> Cursor:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.operators.joins import with_stored
 from ordertrail.operators.versions import superseding_versions
+from ordertrail.session import scratch_scope
 from ordertrail.sinks.table import Table
 
 
@@ -33,6 +34,7 @@ class StoredTotals:
         sums = self._summed(rows).where(F.col(self.amounts[0]) != 0)
         self.table.replace(self.finish(sums), notes={"position": position})
 
+    @scratch_scope()
     def add(self, rows: DataFrame, position: int) -> None:
         """Add the amounts of `rows`, which may be negative. Only their groups are written."""
         sums = self._summed(rows)
@@ -69,7 +71,8 @@ class VersionedTotals:
     def start(self, contributions: DataFrame) -> None:
         """Begin anew from rows that are unique in the key."""
         no_previous = F.when(F.lit(False), F.struct(*self._columns))
-        self.ledger.replace(contributions.select(*self._columns, no_previous.alias("previous")))
+        first = contributions.select(*self._columns, no_previous.alias("previous"))
+        self.ledger.replace_bucketed(first, self.key)
         self._catch_up()
 
     def apply(self, versions: DataFrame, contribute: Callable[[DataFrame], DataFrame]) -> None:

@@ -34,8 +34,9 @@ def named_in(rows: DataFrame, load: DataFrame, keys: Sequence[str], hot: bool =
     """The rows whose keys occur in a load.
 
     Put before an outer join with a small load, this lets Spark scan a large table without shuffling
-    it. Spark checks the load's size, and falls back to the shuffle that the join needs anyway. If
-    one key may be `hot` in the load, the result is left so that the outer join can be split.
+    it. Spark checks the load's size, which it knows best if the load is materialized, and falls
+    back to the shuffle that the join needs anyway. If one key may be `hot` in the load or in the
+    rows, the join and the next one are left so that they can be split.
     """
     named = load.select(*keys).distinct()
     if hot:

@@ -18,9 +18,12 @@ LIVE_TABLES = {
 
 
 def start_live_table(
-    name: str, tables: TableFolder, target: Table, interval: str | None = None
+    name: str, tables: TableFolder, target: Table, interval: str | None = None, **options: int
 ) -> StreamingQuery:
-    """Start or resume the stream that keeps the named table in `target`."""
+    """Start or resume the stream that keeps the named table in `target`.
+
+    `options` go to the table's own job, such as `salts` to the review alerts.
+    """
     start, streamed, static = LIVE_TABLES[name]
     inputs = *map(tables.stream, streamed), *map(tables.read, static)
-    return start(*inputs, target, interval=interval)
+    return start(*inputs, target, interval=interval, **options)

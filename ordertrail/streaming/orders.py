@@ -14,6 +14,7 @@ from ordertrail.incremental.totals import StoredTotals, VersionedTotals
 from ordertrail.operators.joins import named_in
 from ordertrail.operators.versions import newest_versions
 from ordertrail.schemas import ORDER_VERSION
+from ordertrail.session import materialize, scratch_scope
 from ordertrail.sinks.table import Table
 from ordertrail.streaming.runner import start_batches, start_upserts
 from ordertrail.warehouse.marts import outcome_amounts
@@ -46,13 +47,15 @@ def start_delivery_outcomes(
         return sums.withColumn("late_pct", F.try_divide("late_count", "order_count"))
 
     totals = VersionedTotals(
-        Table(target.spark, target.folder.child("order_outcomes")),
+        target.companion("order_outcomes"),
         StoredTotals(target, ["customer_state"], list(amounts), with_late_rate),
         _KEY,
         ORDER_VERSION,
     )
 
+    @scratch_scope()
     def write(batch: DataFrame, _: int) -> None:
+        batch = materialize(batch)
         buyers = named_in(customers, batch, ["customer_id"], hot=True)
         totals.apply(
             batch, lambda news: with_customer(delivery_stages(news), buyers).withColumns(amounts)
@@ -109,7 +112,7 @@ def start_overdue_orders(
     is_open = F.col("order_delivered_customer_date").isNull() & ~is_abandoned()
     shown = [*_KEY, "order_status", estimate]
     versions = updates.select(*shown, *ORDER_VERSION, is_open.alias("open"))
-    open_orders = Table(target.spark, target.folder.child("open_orders"))
+    open_orders = target.companion("open_orders")
 
     def write(batch: DataFrame, _: int) -> None:
         open_orders.upsert(batch, _KEY, delete_where=~F.col("open"))

@@ -8,7 +8,7 @@ from ordertrail.functions.delivery import shipped_late
 from ordertrail.incremental.totals import StoredTotals
 from ordertrail.sinks.table import Table
 from ordertrail.streaming.runner import start_batches
-from ordertrail.warehouse.staging import stage_orders
+from ordertrail.warehouse.staging import HANDED_OFF, stage_orders
 
 # Windows are aligned to 1970-01-01, a Thursday; this offset makes them start on Mondays.
 _TO_MONDAY = "4 days"
@@ -21,6 +21,8 @@ def start_seller_shipping(
 
     `items` is a stream of order lines, placed in time by their shipping limit; `orders` is the
     static raw table. Lines that cannot be judged yet, for lack of a hand-off, are passed over.
+
+    The hand-offs are copied into buckets at each start, so that no batch has to shuffle them.
     """
     counts = ["shipping_item_count", "late_shipping_item_count"]
     window = F.window("shipping_limit_date", f"{weeks} weeks", "1 week", _TO_MONDAY)
@@ -29,17 +31,21 @@ def start_seller_shipping(
         return sums.withColumn("late_shipping_pct", F.try_divide(counts[1], counts[0]))
 
     totals = StoredTotals(target, ["seller_id", "window_start"], counts, with_late_rate)
+    lookup = target.companion("hand_offs")
+    lookup.replace_bucketed(stage_orders(orders).select("order_id", HANDED_OFF).dropna(), ["order_id"])
+    hand_offs = lookup.read()
 
-    # Joining within the batch, not in the stream, lets adaptive execution split a hot order.
     def write(batch: DataFrame, batch_id: int) -> None:
         if totals.position() == batch_id:
             return
-        judged = batch.join(stage_orders(orders), "order_id").where(shipped_late().isNotNull())
+        # An order's lines share few sellers and limits, so this folds a hot order before the join.
+        alike = batch.groupBy("order_id", "seller_id", "shipping_limit_date").count()
+        judged = alike.join(hand_offs, "order_id").where(shipped_late().isNotNull())
         lines = judged.select("*", window.alias("window")).select(
             "seller_id",
             F.to_date("window.start").alias("window_start"),
-            F.lit(1).alias(counts[0]),
-            shipped_late().cast("int").alias(counts[1]),
+            F.col("count").alias(counts[0]),
+            F.when(shipped_late(), F.col("count")).otherwise(0).alias(counts[1]),
         )
         totals.add(lines, batch_id)
 

@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertrail.incremental.facts import IncrementalOrderFact
 from ordertrail.plans.inputs import reader
 from ordertrail.plans.registry import named_queries
+from ordertrail.quality.checks import count_failures
 from ordertrail.warehouse import marts
-from ordertrail.warehouse.models import STANDARD_BUILD
+from ordertrail.warehouse.models import MODEL_RULES, STANDARD_BUILD, derive_models
 from ordertrail.warehouse.staging import delivery_stages
-from tests.support import final_plan, plan_of
+from tests.support import assert_same_rows, final_plan, plan_of
 
 QUERIES = named_queries()
 
@@ -21,6 +24,31 @@ def large_tables(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def small_skew(configure, large_tables):
+    """Lets a hot key of a small table count as one."""
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+
+
+def shuffled_whole(rows: DataFrame) -> list[str]:
+    """The scans of a plan whose rows reach a shuffle without first passing a join."""
+    ancestors, scans = [], []
+    for line in rows._jdf.queryExecution().executedPlan().toString().splitlines():
+        node = line.lstrip(" :+-")
+        ancestors[(len(line) - len(node)) // 3 :] = [node]
+        above = [step.split()[0] for step in ancestors if re.match(r"\w*(Exchange|Join)", step)]
+        if node.startswith("FileScan") and above[-1:] == ["Exchange"]:
+            scans.append(node)
+    return scans
+
+
 def test_models_need_no_python_cross_join_or_forced_broadcast(spark, sample_dir, large_tables):
     read = reader(spark, sample_dir)
     for name in STANDARD_BUILD:
@@ -60,19 +88,72 @@ def test_a_limit_per_collection_is_applied_before_the_shuffle(spark, sample_dir)
     assert "row_number(), 100, Partial" in plan_of(QUERIES["collections_scan"](spark, sample_dir))
 
 
-def test_an_order_with_half_of_all_lines_is_split_over_tasks(
-    spark, sample_dir, configure, large_tables
-):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+def test_an_order_with_half_of_all_lines_is_split_over_tasks(spark, sample_dir, small_skew):
     read = reader(spark, sample_dir)
     flooded = F.when(F.hash("order_id") > 0, "hot").otherwise(F.col("order_id"))
     items = read("order_items").repartition(8).withColumn("order_id", flooded)
     mart = marts.seller_performance(items, delivery_stages(read("shop_orders")))
     assert "skew=true" in final_plan(mart)
+
+
+@pytest.mark.parametrize("hot_id", ["hot", None])
+def test_an_id_on_half_of_all_orders_is_split_over_tasks(spark, sample_dir, small_skew, hot_id):
+    read = reader(spark, sample_dir)
+    flooded = F.when(F.hash("order_id") > 0, hot_id).otherwise(F.col("order_id"))
+    orders = read("shop_orders").repartition(8).withColumn("order_id", flooded)
+
+    def fact(**options) -> DataFrame:
+        tables = derive_models(spark, lambda name: orders if name == "shop_orders" else read(name), **options)
+        return tables("fact_orders")
+
+    assert "skew=true" in final_plan(fact())
+    assert_same_rows(fact(), fact(unique_keys=True))
+
+
+def test_a_small_load_cut_from_a_large_feed_shuffles_no_large_table(
+    spark, large_sample_dir, table, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    read = reader(spark, large_sample_dir)
+    fact = IncrementalOrderFact(table, read("order_items"), read("order_reviews"))
+    fact.start(read("shop_orders"))
+    load = read("order_updates").where(F.hash("update_id") % 1000 == 0)
+    shuffled = shuffled_whole(fact.changes(load))
+    assert [scan for scan in shuffled if re.search("price|review_score|buckets", scan)] == []
+    assert shuffled
+
+
+def test_changes_too_large_to_broadcast_do_not_shuffle_the_stored_fact(
+    spark, sample_dir, table, large_tables
+):
+    read = reader(spark, sample_dir)
+    fact = IncrementalOrderFact(table, read("order_items"), read("order_reviews"))
+    fact.start(read("shop_orders"))
+    fact.apply(read("order_updates"))
+    for rows in (fact.read(), fact.changes(read("order_updates"))):
+        assert "Bucketed: true" in plan_of(rows) and shuffled_whole(rows)
+        assert not any("ordertrail_buckets" in scan for scan in shuffled_whole(rows))
+
+
+def test_all_tests_of_a_model_share_one_pass(spark, sample_dir):
+    rules = {"fact_orders": MODEL_RULES["fact_orders"]}
+    assert plan_of(count_failures(reader(spark, sample_dir), rules)).count("shop_orders.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "others"),
+    [
+        ("delay_stage_shares", []),
+        ("date_coverage", []),
+        ("null_profile", ["order_reviews"]),
+        ("satisfaction_report", ["order_reviews"]),
+        ("sales_trend", ["order_items"]),
+        ("fact_orders", ["order_items", "order_reviews"]),
+        ("top_risk_states", ["order_items", "customers"]),
+        ("reporting_sql", ["order_items", "customers"]),
+    ],
+)
+def test_a_query_needs_only_the_tables_that_it_uses(spark, sample_dir, tmp_path, name, others):
+    for table in ("shop_orders", *others):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sample_dir}/{table}.parquet")
+    assert QUERIES[name](spark, str(tmp_path)).collect()

@@ -6,7 +6,10 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from ordertrail.filesystem import Folder
 from ordertrail.plans.expected import expected_sql
+from ordertrail.session import scratch_folder
+from ordertrail.sinks.table import Table
 from ordertrail.sources.tables import TableFolder
 from ordertrail.streaming import documents
 from ordertrail.streaming.jobs import LIVE_TABLES, start_live_table
@@ -62,6 +65,31 @@ def test_stream_survives_batching_and_restarts(spark, awkward_dir, tmp_path, tab
     assert_matches_sql(table.read(), expected_sql(EXPECTED[name]), awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["delivery_outcomes", "overdue_orders"])
+def test_ten_batches_leave_no_scratch_data_and_few_versions(spark, awkward_dir, tmp_path, name):
+    updates = pq.read_table(f"{awkward_dir}/order_updates.parquet")
+    (tmp_path / "order_updates.parquet").mkdir()
+    for batch in range(10):
+        pq.write_table(updates[batch::10], tmp_path / f"order_updates.parquet/{batch}.parquet")
+    start, _, static = LIVE_TABLES[name]
+    feed = TableFolder(spark, str(tmp_path)).stream("order_updates", files_per_batch=1)
+    table = Table(spark, tmp_path / "table", compact_after=3, keep_versions=2)
+    scratch = Folder(spark, scratch_folder(spark).rpartition("/")[0])
+    before = scratch.subfolders()
+
+    start(feed, *map(TableFolder(spark, awkward_dir).read, static), table).awaitTermination()
+
+    assert scratch.subfolders() == before
+    assert table.snapshot().version == 10 and len(table.folder.subfolders("data/*")) <= 5
+    assert_matches_sql(table.read(), expected_sql(EXPECTED[name]), awkward_dir)
+
+
+def test_the_number_of_salts_can_be_chosen(spark, awkward_dir, table):
+    tables = TableFolder(spark, awkward_dir)
+    start_live_table("review_alerts", tables, table, salts=3).awaitTermination()
+    assert_matches_sql(table.read(), expected_sql("stream_review_alerts"), awkward_dir)
+
+
 def test_each_run_loads_only_new_document_files(spark, awkward_dir, tmp_path):
     name, store = "landing_documents", str(tmp_path / "store")
 
