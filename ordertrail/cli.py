@@ -9,17 +9,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.incremental.documents import sync_collection
 from ordertrail.incremental.facts import IncrementalDeliveryKpis, IncrementalOrderFact
+from ordertrail.ingest.csv_tables import load_inferred_csv, summarize_datasets
+from ordertrail.ingest.document_tables import load_inferred_documents, summarize_tables
 from ordertrail.ingest.landing import DEFAULT_MANIFEST, land_csv_files
-from ordertrail.ingest.raw import load_raw_tables, load_report
-from ordertrail.ingest.refresh import full_refresh
+from ordertrail.ingest.raw import LoadOptions, load_raw_tables, load_report, sync_report
+from ordertrail.ingest.refresh import full_refresh, incremental_refresh
 from ordertrail.plans.registry import named_queries
 from ordertrail.quality.audits import AUDITS
-from ordertrail.schemas import ORDER_UPDATES, SOURCE_TABLES
-from ordertrail.session import create_session, small_frame
+from ordertrail.schemas import ORDER_UPDATES
+from ordertrail.session import create_session
+from ordertrail.sinks.namespace import Namespace
 from ordertrail.sinks.table import Table
-from ordertrail.sources.collections import find_collections, read_collections, stream_collections
+from ordertrail.sources.collections import UPDATED_AT, stream_collections
 from ordertrail.sources.csv_files import CsvDataset
 from ordertrail.sources.csv_types import cells_of_files, infer_types
 from ordertrail.sources.cursor import Cursor
@@ -29,6 +31,7 @@ from ordertrail.streaming.jobs import LIVE_TABLES, start_live_table
 from ordertrail.warehouse.build import build_warehouse, check_warehouse
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.dashboard import REPORTS
+from ordertrail.warehouse.diff import diff_warehouses
 from ordertrail.warehouse.models import MODELS, raw_tables_for
 
 
@@ -58,22 +61,30 @@ def _infer(spark: SparkSession, options: Options) -> Outcome:
 
 
 def _load(spark: SparkSession, options: Options) -> Outcome:
-    """Replace the raw tables from landed or exported collections."""
-    raw = Warehouse(spark, options.warehouse, options.prefix).raw
-    return Outcome(load_report(raw, load_raw_tables(options.landing, raw)))
+    """Replace, append to or merge into the raw tables from landed or exported collections."""
+    raw, how = _raw(spark, options), _load_options(options, options.mode)
+    names = load_raw_tables(options.landing, raw, how, collections=options.collections)
+    return Outcome(load_report(raw, names))
 
 
 def _sync(spark: SparkSession, options: Options) -> Outcome:
-    """Load only the documents beyond each raw table's stored cursor."""
-    raw = Warehouse(spark, options.warehouse, options.prefix).raw
-    names = [name for name in find_collections(spark, options.landing) if name in SOURCE_TABLES]
-    for name in names:
-        lines = read_collections(spark, options.landing, [name])
-        cursor = Cursor(options.cursor)
-        sync_collection(lines, raw.stored(name), SOURCE_TABLES[name], cursor, merge=options.merge)
-        raw.publish(name)
-    cursors = [(name, raw.stored(name).snapshot().notes.get("cursor")) for name in names]
-    return Outcome(small_frame(spark, cursors, "table_name string, cursor string"))
+    """Load only the documents that each raw table lacks, from its stored cursor on."""
+    raw, mode = _raw(spark, options), "merge" if options.merge else "append"
+    how = _load_options(options, mode, Cursor(options.cursor))
+    names = load_raw_tables(options.landing, raw, how, collections=options.collections)
+    return Outcome(sync_report(raw, names))
+
+
+def _import_csv(spark: SparkSession, options: Options) -> Outcome:
+    """Load every dataset of a CSV delivery into a raw table with inferred types."""
+    raw = _raw(spark, options)
+    return Outcome(summarize_datasets(raw, load_inferred_csv(options.csv_folder, raw)))
+
+
+def _import_documents(spark: SparkSession, options: Options) -> Outcome:
+    """Load every collection into flat raw tables with inferred fields and types."""
+    raw = _raw(spark, options)
+    return Outcome(summarize_tables(raw, load_inferred_documents(options.landing, raw)))
 
 
 def _stream_documents(spark: SparkSession, options: Options) -> Outcome:
@@ -109,6 +120,19 @@ def _refresh(spark: SparkSession, options: Options) -> Outcome:
     return Outcome(report.models())
 
 
+def _catch_up(spark: SparkSession, options: Options) -> Outcome:
+    """Merge new documents into the raw tables, and rebuild and test the models that they affect."""
+    warehouse = Warehouse(spark, options.warehouse, options.prefix)
+    names = options.models or list(MODELS)
+    return Outcome(incremental_refresh(options.landing, warehouse, options.run_id, names).models())
+
+
+def _diff(spark: SparkSession, options: Options) -> Outcome:
+    """Count and store the rows in which one published build differs from another."""
+    old, target = Warehouse.open(spark, options.warehouse, options.against), Table(spark, options.target)
+    return Outcome(diff_warehouses(old, _open(spark, options), target))
+
+
 def _sql(spark: SparkSession, options: Options) -> Outcome:
     """Run a SELECT over the published models."""
     return Outcome(_open(spark, options).sql(options.query))
@@ -140,8 +164,11 @@ def _update(spark: SparkSession, options: Options) -> Outcome:
 
 def _stream(spark: SparkSession, options: Options) -> Outcome:
     """Bring a live table up to date with the files that have arrived."""
-    tables, target = TableFolder(spark, options.data_dir), Table(spark, options.target)
-    start_live_table(options.live_table, tables, target, options.interval).awaitTermination()
+    tables = TableFolder(spark, options.data_dir)
+    target = Table(spark, options.target, keep_versions=options.keep_versions)
+    tuning = {"salts": options.salts} if options.salts else {}
+    stream = start_live_table(options.live_table, tables, target, options.interval, **tuning)
+    stream.awaitTermination()
     return Outcome(target.read())
 
 
@@ -154,6 +181,15 @@ def _open(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse.open(spark, options.warehouse, options.prefix)
 
 
+def _raw(spark: SparkSession, options: Options) -> Namespace:
+    return Warehouse(spark, options.warehouse, options.prefix).raw
+
+
+def _load_options(options: Options, mode: str, cursor: Cursor | None = None) -> LoadOptions:
+    projection = dict.fromkeys(options.fields, True) | dict.fromkeys(options.without, False)
+    return LoadOptions(mode, cursor, projection=projection or None, limit=options.limit)
+
+
 def _manifest(options: Options) -> dict[str, str]:
     return json.loads(options.manifest.read_text()) if options.manifest else DEFAULT_MANIFEST
 
@@ -170,7 +206,15 @@ _ARGUMENTS = {
     "load": {"help": "Parquet file or folder with new rows of the order feed"},
     "live_table": {"choices": list(LIVE_TABLES)},
     "target": {"help": "folder in which the result and the job's progress are kept"},
-    "--cursor": {"default": "updated_at", "help": "date field to follow (default updated_at)"},
+    "--mode": {"choices": ["replace", "append", "merge"], "default": "replace"},
+    "--cursor": {"default": UPDATED_AT, "help": "date field to follow (default updated_at)"},
+    "--collections": {"nargs": "+", "metavar": "NAME", "help": "default: all that have a schema"},
+    "--limit": {"type": int, "help": "load at most this many documents of each collection"},
+    "--fields": {"nargs": "+", "default": [], "metavar": "FIELD", "help": "store only these"},
+    "--without": {"nargs": "+", "default": [], "metavar": "FIELD", "help": "store all but these"},
+    "--against": {"default": "prod", "help": "prefix of the build to compare with (default prod)"},
+    "--keep-versions": {"type": int, "help": "remove older versions that this run has written"},
+    "--salts": {"type": int, "help": "state partitions for a hot order of review_alerts"},
     "--merge": {"action": "store_true", "help": "replace documents by id instead of appending"},
     "--interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--manifest": {"type": Path, "help": "JSON file that maps each table to a glob for its files"},
@@ -202,12 +246,17 @@ def _parser() -> argparse.ArgumentParser:
 
     queries = "\n".join(f"  {name:30}{query.__doc__}" for name, query in named_queries().items())
     delivery, warehouse = ("csv_folder", "--manifest"), ("warehouse", "--prefix")
+    selection = "--collections", "--limit", "--fields", "--without"
     add("refresh", _refresh, *delivery, *warehouse, "--models", "--run-id")
     add("land", _land, *delivery, "landing")
-    add("load", _load, "landing", *warehouse)
-    add("sync", _sync, "landing", *warehouse, "--cursor", "--merge")
+    add("load", _load, "landing", *warehouse, *selection, "--mode")
+    add("sync", _sync, "landing", *warehouse, *selection, "--cursor", "--merge")
+    add("catch-up", _catch_up, "landing", *warehouse, "--models", "--run-id")
+    add("import-csv", _import_csv, "csv_folder", *warehouse)
+    add("import-documents", _import_documents, "landing", *warehouse)
     add("build", _build, *warehouse, "--tables", "--models", "--gate")
     add("check", _check, *warehouse)
+    add("diff", _diff, *warehouse, "target", "--against")
     add("sql", _sql, *warehouse, "query")
     add("report", _report, *warehouse, "report")
     add("audit", _audit, *warehouse, "audit")

@@ -1,32 +1,23 @@
-"""Keeping a raw table current from its document collection, without reloading it."""
+"""Telling which versions of documents a raw table does not have yet."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ordertrail.incremental.loads import resume_load, stored_cursor
-from ordertrail.operators.versions import newest_versions
-from ordertrail.session import materialize
-from ordertrail.sinks.table import Table
-from ordertrail.sources.collections import KEY, extract_documents
-from ordertrail.sources.cursor import Cursor
+from ordertrail.operators.joins import join_groups, named_in
+from ordertrail.sources.collections import KEY
 
 
-def sync_collection(
-    lines: DataFrame,
-    target: Table,
-    schema: StructType,
-    cursor: Cursor,
-    *,
-    merge: bool = False,
-    where: Column | None = None,
-) -> None:
-    """Load the documents of one collection that lie beyond the table's stored cursor, typed.
+def new_versions(load: DataFrame, stored: DataFrame, version: str, supersede: bool) -> DataFrame:
+    """The rows of a load that no stored row equals in id, version and `_row_hash`.
 
-    `cursor` says where the first run starts. New versions of a document are appended, or with
-    `merge` replace the stored one. Of lines that agree in id and cursor value, the last counts.
+    If they are to `supersede` the stored rows, those with an older version than the stored one are
+    left out too, null being the oldest. A small load does not shuffle the stored table.
     """
-    window = stored_cursor(target, cursor)
-    typed = extract_documents(lines, cursor=window, where=where, schema=schema)
-    versions = newest_versions(typed, [KEY, cursor.field], ["line_id"])
-    rows = materialize(versions.drop("line_id", "collection_name"))
-    resume_load(target, rows, cursor, [KEY], merge)
+    identity = [KEY, version, "_row_hash"]
+    known = named_in(stored.select(*identity), load, [KEY])
+    unseen = join_groups(load, known.distinct(), identity, "left_anti")
+    if not supersede:
+        return unseen
+    newest = known.groupBy(KEY).agg(F.max(version).alias("_stored"))
+    current = F.col("_stored").isNull() | (F.col(version) >= F.col("_stored"))
+    return unseen.join(newest, KEY, "left").where(current).select(*load.columns)

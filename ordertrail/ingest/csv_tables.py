@@ -1,10 +1,24 @@
-"""Loading CSV files straight into a typed table, for datasets that need no landing."""
+"""Loading CSV files straight into typed tables, for datasets that need no landing."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from collections.abc import Iterable
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from ordertrail.functions.names import sql_name, table_name
+from ordertrail.operators.joins import union_all
+from ordertrail.schemas import INFERRED_TYPES, REAL, TEXT, TIME, WHOLE, type_name
+from ordertrail.session import run_concurrently, small_frame
+from ordertrail.sinks.namespace import Namespace
 from ordertrail.sinks.table import Table
 from ordertrail.sources.csv_files import REJECTED, CsvDataset
+from ordertrail.sources.csv_types import cells_of_files, infer_types
+
+_SUMMARY = (
+    "dataset_name string, column_name string, stored_type string, row_count bigint,"
+    " null_count bigint, number_sum double, text_length bigint, latest_time timestamp_ntz"
+)
 
 
 def load_csv_table(
@@ -17,3 +31,49 @@ def load_csv_table(
     dataset = CsvDataset.find(target.spark, csv_folder, pattern)
     target.replace(dataset.typed(schema), quarantine_by=REJECTED)
     return target.read()
+
+
+def load_inferred_csv(csv_folder: str, target: Namespace, load_id: str | None = None) -> list[str]:
+    """Replace one table for each dataset of a delivery, with no declared schema; name the datasets.
+
+    A table has every column of any of its headers, in the narrowest type that fits all its values,
+    so typing loses none. Overlong records are quarantined. Each table changes in one step, and
+    under the same `load_id` a restarted load skips those that it had finished.
+    """
+    spark = target.spark
+    datasets = CsvDataset.discover(spark, csv_folder)
+    inferred = infer_types(cells_of_files(spark, datasets)).collect()
+    types = {(row.dataset_name, row.column_name): INFERRED_TYPES[row.stored_type] for row in inferred}
+
+    def load(name: str) -> None:
+        schema = StructType([StructField(own, types[name, own]) for own in datasets[name].columns])
+        rows = datasets[name].typed(schema)
+        target.replace_table(table_name(name), rows, quarantine_by=REJECTED, load_id=load_id)
+
+    names = [name for name, dataset in datasets.items() if dataset.columns]
+    run_concurrently(spark, load, names)
+    return names
+
+
+def summarize_datasets(target: Namespace, names: Iterable[str]) -> DataFrame:
+    """Per stored dataset and column: its type, rows and nulls, and a control total to fit the type."""
+    summaries = [small_frame(target.spark, [], _SUMMARY)]
+    for name in names:
+        rows = target.read(table_name(name))
+        totals = rows.agg(F.array(*map(_column_summary, rows.schema)).alias("columns"))
+        summaries.append(totals.select(F.lit(name).alias("dataset_name"), F.inline("columns")))
+    return union_all(summaries)
+
+
+def _column_summary(column: StructField) -> Column:
+    value, kind, absent = F.col(sql_name(column.name)), column.dataType, F.lit(None)
+    sums = {WHOLE: F.sum(value.cast("decimal(38, 0)")), REAL: F.sum(value)}
+    return F.struct(
+        F.lit(column.name).alias("column_name"),
+        F.lit(type_name(kind)).alias("stored_type"),
+        F.count("*").alias("row_count"),
+        F.count_if(value.isNull()).alias("null_count"),
+        sums.get(kind, absent).cast(REAL).alias("number_sum"),
+        (F.sum(F.length(value)) if kind == TEXT else absent).cast(WHOLE).alias("text_length"),
+        (F.max(value) if kind == TIME else absent).cast(TIME).alias("latest_time"),
+    )

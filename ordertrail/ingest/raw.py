@@ -1,59 +1,121 @@
-"""Loading landed collections into typed raw tables."""
+"""Loading document collections into typed raw tables.
 
-from collections.abc import Iterable, Mapping
+Every raw table has the same shape, however it was written: the columns of its schema, the
+document's `_id` and `updated_at`, and the lineage columns `_row_hash`, `_row_id`, `_load_id` and
+`_load_number`. So any kind of load can follow any other.
+"""
+
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Literal
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from ordertrail.functions import documents
+from ordertrail.functions.csv_fields import convert_field
+from ordertrail.incremental.documents import new_versions
+from ordertrail.incremental.loads import stored_cursor
 from ordertrail.operators.joins import union_all
+from ordertrail.operators.ranking import number_rows
+from ordertrail.operators.versions import newest_versions
 from ordertrail.schemas import SOURCE_TABLES
-from ordertrail.session import run_concurrently, small_frame
+from ordertrail.session import materialize, run_concurrently, scratch_scope, small_frame
 from ordertrail.sinks.namespace import Namespace
+from ordertrail.sinks.table import Table
 from ordertrail.sources.collections import (
     KEY,
-    declared_fields,
+    POSITION,
+    UPDATED_AT,
+    Projection,
+    field,
     find_collections,
+    is_csv_landing,
     parse_lines,
+    projected_fields,
     read_collections,
 )
+from ordertrail.sources.cursor import Cursor
 
 REJECTED = "rejected_line"
 
 
-def typed_rows(lines: DataFrame, schema: StructType, load_id: str) -> DataFrame:
-    """Document lines as typed rows with `_id`, `_load_id` and `_row_id`.
+@dataclass(frozen=True)
+class LoadOptions:
+    """Which documents a load takes, and how they meet the stored rows.
+
+    'replace' and 'append' keep every repeat and version. With 'merge', the load's newest line of
+    each `_id` takes the place of all its stored rows. Newest means the greatest `updated_at`, or
+    cursor value, with null as the oldest, and then the last line.
 
-    A line that is not a good document has its text in `rejected_line`.
+    With a `cursor`, the table remembers how far it has come. The first load takes everything, and
+    later ones the lines at or beyond the stored value and those without any value. Of these, only
+    versions that are not stored yet are written, and a merge never puts an older one over a newer.
+    A line that arrives behind the cursor is not read.
+
+    `where` filters on the typed columns. Fields that the `projection` leaves out are stored as
+    null. A `limit` takes the oldest rows, by version and then `_id`; with a cursor, the next load
+    goes on from there.
     """
-    return parse_lines(lines).select(
-        *declared_fields(schema),
-        KEY,
-        F.lit(load_id).alias("_load_id"),
-        F.col("line_id").alias("_row_id"),
-        F.when(F.col(KEY).isNull(), F.col("doc_json")).alias(REJECTED),
-    )
+
+    mode: Literal["replace", "append", "merge"] = "replace"
+    cursor: Cursor | None = None
+    where: Column | None = None
+    projection: Projection | None = None
+    limit: int | None = None
+
+    def __post_init__(self):
+        if self.mode not in ("replace", "append", "merge"):
+            raise ValueError(f"The mode is 'replace', 'append' or 'merge', not {self.mode!r}")
+        if self.cursor and (self.mode == "replace" or self.cursor.direction != "forward"):
+            raise ValueError("A stored cursor moves forward, and goes with 'append' or 'merge'")
+
+    @property
+    def version(self) -> str:
+        """The column that orders the versions of a document."""
+        return self.cursor.field if self.cursor else UPDATED_AT
+
+
+# Keeps a table current: one row for each document, in its newest version.
+SYNC = LoadOptions("merge", Cursor(UPDATED_AT))
 
 
 def load_raw_tables(
-    landing_folder: str,
+    landing: str | DataFrame,
     raw: Namespace,
+    options: LoadOptions = LoadOptions(),
+    *,
+    collections: Iterable[str] | None = None,
     schemas: Mapping[str, StructType] = SOURCE_TABLES,
     load_id: str | None = None,
 ) -> list[str]:
-    """Replace the raw table of every landed collection that has a schema, and name those tables.
+    """Load collections into the raw tables of their names, publish those, and name them.
 
-    Each table and its quarantine change in one step. Under the same `load_id`, a restarted load
-    skips the tables that it had finished.
+    `landing` is a folder of collections, or their lines. By default, every collection that is there
+    and has a schema is loaded. One that is listed in `collections` but absent counts as empty.
+    Under the same `load_id`, a restarted load skips the tables that it had finished.
     """
     spark, load_id = raw.spark, load_id or uuid4().hex
+    in_folder = not isinstance(landing, DataFrame)
+    found = find_collections(spark, landing) if in_folder else schemas
+    names = [name for name in found if name in schemas] if collections is None else list(collections)
+    if unknown := sorted(set(names) - set(schemas)):
+        raise ValueError(f"There is no schema for {', '.join(unknown)}")
+    convert = _csv_field if in_folder and is_csv_landing(spark, landing) else field
 
     def load(name: str) -> None:
-        rows = typed_rows(read_collections(spark, landing_folder, [name]), schemas[name], load_id)
-        raw.replace_table(name, rows, quarantine_by=REJECTED, load_id=load_id)
+        if in_folder:
+            lines = read_collections(spark, landing, [name], missing_ok=True, positions=True)
+        else:
+            own = landing.where(F.col("collection_name") == name)
+            lines = own.withColumn(POSITION, F.col("line_id"))
+        rows = _typed_rows(lines, schemas[name], options.projection, convert)
+        _load_rows(rows, raw.stored(name), options, load_id)
+        raw.publish(name)
 
-    names = [name for name in find_collections(spark, landing_folder) if name in schemas]
     run_concurrently(spark, load, names)
     return names
 
@@ -77,3 +139,94 @@ def load_report(
         per_table = ["table_name", "row_count", "rejected_count"]
         reports.append(totals.unpivot(per_table, columns, "column_name", "null_count"))
     return union_all(reports)
+
+
+def sync_report(raw: Namespace, names: Iterable[str]) -> DataFrame:
+    """Per table, its stored cursor and what the last load that followed it wrote and turned away."""
+    notes = {name: raw.stored(name).snapshot().notes for name in names}
+    rows = [(name, *map(own.get, ("cursor", "loaded", "rejected"))) for name, own in notes.items()]
+    ddl = "table_name string, cursor string, loaded_count bigint, rejected_count bigint"
+    return small_frame(raw.spark, rows, ddl)
+
+
+def _csv_field(name: str, data_type: DataType) -> Column:
+    return convert_field(documents.plain_text(F.col("document")[name]), data_type).alias(name)
+
+
+def _typed_rows(
+    lines: DataFrame,
+    schema: StructType,
+    projection: Projection | None,
+    convert: Callable[[str, DataType], Column],
+) -> DataFrame:
+    """One typed row per line. A line that is not a good document has its text in `rejected_line`."""
+    names = [name for name in schema.names if name not in (KEY, UPDATED_AT)]
+    wanted = projected_fields(names, projection)
+
+    def typed(name: str) -> Column:
+        data_type = schema[name].dataType
+        return convert(name, data_type) if name in wanted else F.lit(None).cast(data_type).alias(name)
+
+    rows = parse_lines(lines).select(
+        *map(typed, names),
+        KEY,
+        documents.iso_date(F.col("document")[UPDATED_AT]).alias(UPDATED_AT),
+        F.col("line_id").alias("_row_id"),
+        POSITION,
+        F.when(F.col(KEY).isNull(), F.col("doc_json")).alias(REJECTED),
+    )
+    # The hash skips nulls, so it is also told where they are.
+    content = [part for name in names for part in (F.col(name), F.col(name).isNull())]
+    return rows.withColumn("_row_hash", F.xxhash64(KEY, *content))
+
+
+@scratch_scope()
+def _load_rows(rows: DataFrame, target: Table, options: LoadOptions, load_id: str) -> None:
+    """Write one load. Its rows, its quarantine and its cursor take effect in a single commit."""
+    before = target.snapshot()
+    if load_id in before.loads:
+        return
+    earlier_loads = 0 if options.mode == "replace" else before.notes.get("load_number", 0)
+    notes = {"load_number": earlier_loads + 1}
+    bad, version = F.col(REJECTED).isNotNull(), F.col(options.version)
+    if options.where is not None:
+        rows = rows.where(bad | options.where)
+    if options.cursor:
+        options = replace(options, cursor=stored_cursor(target, options.cursor))
+        rows = rows.where(bad | version.isNull() | options.cursor.window())
+    if options.cursor or options.limit or options.mode == "merge":
+        # This parses the lines once, and tells Spark how small the load is beside the table.
+        rows = materialize(rows)
+        rejected = rows.where(bad)
+        if options.cursor and before.quarantine:
+            rejected = rejected.join(target.read_quarantine(), REJECTED, "left_anti")
+        chosen = _chosen(rows.where(~bad), target, options).select(*rows.columns)
+        rows = chosen.unionByName(rejected)
+    if options.cursor:
+        rows = materialize(rows)
+        reached = F.max(F.when(~bad, version)).cast("string")
+        figures = {"cursor": reached, "loaded": F.count_if(~bad), "rejected": F.count_if(bad)}
+        progress = zip(figures, rows.agg(*figures.values()).first(), strict=True)
+        notes |= {name: value for name, value in progress if value is not None}
+    if notes.get("loaded") != 0:
+        notes["changed_in"] = before.version + 1
+
+    lineage = {"_load_id": F.lit(load_id), "_load_number": F.lit(notes["load_number"])}
+    merge = partial(target.upsert, key=[KEY])
+    write = {"replace": target.replace, "append": target.append, "merge": merge}[options.mode]
+    stored = rows.drop(POSITION).withColumns(lineage)
+    write(stored, quarantine_by=REJECTED, load_id=load_id, notes=notes)
+
+
+def _chosen(rows: DataFrame, target: Table, options: LoadOptions) -> DataFrame:
+    """The good rows that a load writes."""
+    merge, version = options.mode == "merge", options.version
+    if merge:
+        rows = newest_versions(rows, [KEY], [version, POSITION])
+    elif options.cursor:
+        rows = newest_versions(rows, [KEY, version], [POSITION])
+    if options.cursor and target.exists():
+        rows = new_versions(rows, target.read(), version, supersede=merge)
+    if options.limit:
+        rows = number_rows(rows, [], [version, KEY, POSITION], abs(options.limit))
+    return rows

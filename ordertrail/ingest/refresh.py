@@ -1,4 +1,4 @@
-"""Rebuilding everything from a CSV delivery in one restartable run."""
+"""Restartable runs from the sources to tested marts: in full from CSV files, or from exports."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.ingest.landing import DEFAULT_MANIFEST, land_csv_files
-from ordertrail.ingest.raw import load_raw_tables
+from ordertrail.ingest.raw import SYNC, load_raw_tables, sync_report
 from ordertrail.operators.joins import union_all
 from ordertrail.schemas import SOURCE_TABLES
-from ordertrail.session import small_frame
 from ordertrail.sinks.table import Table
+from ordertrail.sources.collections import find_collections
 from ordertrail.warehouse.build import BuildReport, build_warehouse
 from ordertrail.warehouse.catalog import Warehouse
-from ordertrail.warehouse.models import STANDARD_BUILD
+from ordertrail.warehouse.models import STANDARD_BUILD, raw_tables_for
 
 logger = logging.getLogger(__name__)
 
@@ -38,10 +38,11 @@ def full_refresh(
 
     landing_folder = f"{warehouse.root}/{warehouse.prefix}_landing"
     landed = land_csv_files(spark, csv_folder, landing_folder, manifest, load_id=run_id)
-    loaded = load_raw_tables(landing_folder, warehouse.raw, load_id=run_id)
-    for name in SOURCE_TABLES.keys() - loaded:
-        if not warehouse.raw.stored(name).exists():
-            warehouse.raw.stored(name).replace(small_frame(spark, [], SOURCE_TABLES[name]))
+    absent = SOURCE_TABLES.keys() - find_collections(spark, landing_folder)
+    kept = {name for name in absent if warehouse.raw.stored(name).exists()}
+    replaced = [name for name in SOURCE_TABLES if name not in kept]
+    load_raw_tables(landing_folder, warehouse.raw, collections=replaced, load_id=run_id)
+    for name in kept:
         warehouse.raw.publish(name)
 
     report = build_warehouse(warehouse, models, load_id=run_id)
@@ -49,6 +50,33 @@ def full_refresh(
     return report
 
 
+def incremental_refresh(
+    landing: str | DataFrame,
+    warehouse: Warehouse,
+    run_id: str | None = None,
+    models: Sequence[str] = STANDARD_BUILD,
+) -> BuildReport:
+    """Merge what is new in a document export into the raw tables, and bring the models up to date.
+
+    `landing` is the export's folder, or its lines. Each collection has a cursor of its own, and an
+    absent one brings nothing new. A model is built again only if a raw table behind it has changed,
+    and then equals a full build. All tests run and the run is recorded; failures stop nothing.
+    Every table stays readable throughout, and a stopped run can be restarted under any `run_id`.
+    """
+    raw, run_id = warehouse.raw, run_id or uuid4().hex
+    logger.info("Updating %s as run %s", warehouse.prefix, run_id)
+    names = load_raw_tables(landing, raw, SYNC, collections=SOURCE_TABLES, load_id=run_id)
+    changed_in = {name: raw.stored(name).snapshot().notes.get("changed_in") for name in names}
+
+    def state_of_inputs(model: str) -> str:
+        return " ".join(f"{name}@{changed_in[name]}" for name in sorted(raw_tables_for([model])))
+
+    report = build_warehouse(warehouse, models, load_id=state_of_inputs)
+    synced = sync_report(raw, names).drop("cursor")
+    run_reports(warehouse).append(_report_rows(run_id, synced, report), load_id=run_id)
+    return report
+
+
 def run_reports(warehouse: Warehouse) -> Table:
     """The table of all refreshes' row counts and test results, one row per figure."""
     return Table(warehouse.spark, f"{warehouse.root}/{warehouse.prefix}_run_reports")

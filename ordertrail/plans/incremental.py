@@ -1,21 +1,20 @@
 """Stored tables that follow the order feed, which is taken in three loads by arrival time."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordertrail.incremental import history, loads
-from ordertrail.incremental.documents import sync_collection
 from ordertrail.incremental.facts import (
     IncrementalDeliveryKpis,
     IncrementalOrderFact,
     as_oldest_versions,
 )
-from ordertrail.plans.inputs import reader, scratch_table
+from ordertrail.plans.inputs import reader, scratch_table, scratch_warehouse
 from ordertrail.schemas import ORDER_VERSION, SOURCE_TABLES
 from ordertrail.session import scratch_folder
 from ordertrail.sources.cursor import Cursor
+from ordertrail.warehouse.build import build_warehouse
+from ordertrail.warehouse.diff import diff_warehouses
+from ordertrail.warehouse.models import STANDARD_BUILD
 
 LOAD_BOUNDARIES = ("2018-11-15", "2018-12-15")
 
@@ -36,7 +35,7 @@ def load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order snapshot with every load of the feed merged in: each order's newest version."""
     read, target = reader(spark, data_dir), scratch_table(spark)
     columns = [*_ORDER_COLUMNS, "update_id", "updated_at"]
-    target.replace(as_oldest_versions(read("shop_orders")).select(*columns))
+    target.replace_bucketed(as_oldest_versions(read("shop_orders")).select(*columns), ["order_id"])
     for rows in loads.split_by_arrival(read("order_updates"), LOAD_BOUNDARIES):
         loads.merge_load(target, rows.select(*columns), ["order_id"], ORDER_VERSION)
     return target.read()
@@ -52,16 +51,6 @@ def incremental_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-def collection_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw orders after their collection has been merged in by id, in two cursor windows."""
-    name, target = "shop_orders", scratch_table(spark)
-    lines = reader(spark, data_dir)("landing_documents").where(F.col("collection_name") == name)
-    for end in (LOAD_BOUNDARIES[-1], None):
-        cursor = Cursor("updated_at", datetime.min, end)
-        sync_collection(lines, target, SOURCE_TABLES[name], cursor, merge=True)
-    return target.read()
-
-
 def incremental_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order fact after every load of the feed has been upserted into it."""
     read = reader(spark, data_dir)
@@ -82,6 +71,15 @@ def incremental_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read()
 
 
+def warehouse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each table a build with the feed merged in would add, remove or restate."""
+    prod, dev = (scratch_warehouse(spark, data_dir, *STANDARD_BUILD, role=role) for role in ("prod", "dev"))
+    dev.raw.replace_table("shop_orders", load_merge(spark, data_dir).select(*_ORDER_COLUMNS))
+    for warehouse in (prod, dev):
+        build_warehouse(warehouse, tests="skip", unique_keys=True)
+    return diff_warehouses(prod, dev, scratch_table(spark))
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of the periods that each order spent in each status."""
     target = scratch_table(spark)

@@ -13,11 +13,23 @@ from ordertrail.plans import (
     models,
     predictions,
     quality,
+    raw_tables,
     reports,
     streams,
 )
 
-_MODULES = models, marts, reports, quality, extraction, incremental, streams, analytics, predictions
+_MODULES = (
+    models,
+    marts,
+    reports,
+    quality,
+    extraction,
+    raw_tables,
+    incremental,
+    streams,
+    analytics,
+    predictions,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

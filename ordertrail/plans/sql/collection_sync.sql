@@ -1,19 +1,23 @@
--- uses: parsed_lines, document_fields
-WITH newest AS (
-    SELECT DISTINCT ON (doc_id) line_id, doc_id, updated_at
-    FROM parsed_lines
-    WHERE collection_name = 'shop_orders' AND updated_at IS NOT NULL
-    ORDER BY updated_at DESC, line_id DESC
+-- uses: synced_lines, exported_fields
+WITH states AS (
+    SELECT doc_id, run, struct_pack(
+        order_id := max(as_text) FILTER (name = 'order_id'),
+        customer_id := max(as_text) FILTER (name = 'customer_id'),
+        order_status := max(as_text) FILTER (name = 'order_status'),
+        order_purchase_timestamp := max(as_time) FILTER (name = 'order_purchase_timestamp'),
+        order_approved_at := max(as_time) FILTER (name = 'order_approved_at'),
+        order_delivered_carrier_date := max(as_time) FILTER (name LIKE '%carrier_date'),
+        order_delivered_customer_date := max(as_time) FILTER (name LIKE '%customer_date'),
+        order_estimated_delivery_date := max(as_time) FILTER (name LIKE '%delivery_date'),
+        updated_at := updated_at
+    ) AS content
+    FROM synced_lines s JOIN exported_fields USING (line_id)
+    WHERE s.collection_name = 'shop_orders'
+    GROUP BY doc_id, run, updated_at
+),
+written AS (
+    SELECT * FROM states
+    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY doc_id ORDER BY run)
 )
-SELECT doc_id AS _id, updated_at,
-       max(as_text) FILTER (name = 'order_id') AS order_id,
-       max(as_text) FILTER (name = 'customer_id') AS customer_id,
-       max(as_text) FILTER (name = 'order_status') AS order_status,
-       max(as_time) FILTER (name = 'order_purchase_timestamp') AS order_purchase_timestamp,
-       max(as_time) FILTER (name = 'order_approved_at') AS order_approved_at,
-       max(as_time) FILTER (name LIKE '%carrier_date') AS order_delivered_carrier_date,
-       max(as_time) FILTER (name LIKE '%customer_date') AS order_delivered_customer_date,
-       max(as_time) FILTER (name LIKE '%delivery_date') AS order_estimated_delivery_date,
-       if(updated_at < '2018-12-15', 1, 2) AS run_number
-FROM newest JOIN document_fields USING (line_id)
-GROUP BY doc_id, updated_at
+SELECT doc_id, content.*, run AS run_number
+FROM (SELECT DISTINCT ON (doc_id) * FROM written ORDER BY run DESC)

@@ -1,6 +1,8 @@
 """Columns and types of the marketplace's tables. Timestamps hold UTC without a zone."""
 
 from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
     DataType,
     DecimalType,
     DoubleType,
@@ -17,6 +19,21 @@ REAL = DoubleType()
 MONEY = DecimalType(12, 2)
 TIME = TimestampNTZType()
 
+# The types that a load without a declared schema chooses among.
+INFERRED_TYPES = {
+    "string": TEXT,
+    "bigint": WHOLE,
+    "double": REAL,
+    "timestamp": TIME,
+    "boolean": BooleanType(),
+    "binary": BinaryType(),
+}
+
+
+def type_name(data_type: DataType) -> str:
+    """The name of one of the `INFERRED_TYPES`."""
+    return next(name for name, inferred in INFERRED_TYPES.items() if inferred == data_type)
+
 
 def columns(**types: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
@@ -108,6 +125,9 @@ ORDER_VERSION = ("updated_at", "update_id")
 # Lines of JSON Lines exports, one document each.
 DOCUMENT_LINES = columns(line_id=WHOLE, collection_name=TEXT, doc_json=TEXT)
 
+# Lines of later exports, each a whole version of a document, and when they became readable.
+DOCUMENT_CHANGES = columns(line_id=WHOLE, collection_name=TEXT, doc_json=TEXT, exported_at=TIME)
+
 # Unparsed CSV records, each with the header of its file.
 CSV_RECORDS = columns(record_id=WHOLE, dataset_name=TEXT, header_line=TEXT, record_text=TEXT)
 
@@ -115,5 +135,6 @@ TABLES = {
     **SOURCE_TABLES,
     "order_updates": ORDER_UPDATES,
     "landing_documents": DOCUMENT_LINES,
+    "document_changes": DOCUMENT_CHANGES,
     "csv_records": CSV_RECORDS,
 }

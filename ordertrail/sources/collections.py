@@ -5,13 +5,14 @@ functions take such lines from any source, batch or streaming.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from ordertrail.filesystem import Folder
+from ordertrail.filesystem import Folder, literal_glob
 from ordertrail.functions import documents
 from ordertrail.operators.joins import union_all
 from ordertrail.schemas import DOCUMENT_LINES
@@ -20,6 +21,8 @@ from ordertrail.sinks.commits import read_commit
 from ordertrail.sources.cursor import Cursor, extract_rows
 
 KEY = "_id"
+UPDATED_AT = "updated_at"
+POSITION = "_position"
 
 # Names of the fields to keep, or a mapping from names to all True (keep) or all False (leave out).
 # A name with dots reaches into nested documents.
@@ -53,27 +56,47 @@ def find_collections(spark: SparkSession, path: str) -> dict[str, str]:
     if landing := read_commit(folder):
         places = landing["collections"]
     else:
-        places = {name.removeprefix("collection_name="): name for name in folder.subfolders()}
+        names = folder.subfolders()
+        places = {unquote(name.removeprefix("collection_name=")): name for name in names}
     return {name: folder.child(place) for name, place in places.items()}
 
 
+def is_csv_landing(spark: SparkSession, path: str) -> bool:
+    """Whether the collections at `path` were landed from CSV files, so that all values are text."""
+    return read_commit(Folder(spark, path)) is not None
+
+
 def read_collections(
-    spark: SparkSession, path: str, names: Iterable[str] | None = None
+    spark: SparkSession,
+    path: str,
+    names: Iterable[str] | None = None,
+    *,
+    missing_ok: bool = False,
+    positions: bool = False,
 ) -> DataFrame:
-    """The lines of the named collections at `path`, or of all if none are named."""
+    """The lines of the named collections at `path`, or of all if none are named.
+
+    With `positions`, the column `_position` orders the lines by file name and then within the file.
+    """
     found = find_collections(spark, path)
     wanted = list(names or found)
-    if missing := sorted(set(wanted) - set(found)):
+    if not missing_ok and (missing := sorted(set(wanted) - set(found))):
         raise FileNotFoundError(f"{path} has no collection {', '.join(missing)}")
-    if not wanted:
-        return small_frame(spark, [], DOCUMENT_LINES)
-    lines = union_all(
-        spark.read.text(found[name], lineSep="\n").select(
-            F.lit(name).alias("collection_name"), F.col("value").alias("doc_json")
+    scans = [
+        spark.read.text(literal_glob(found[name]), lineSep="\n").select(
+            F.lit(name).alias("collection_name"),
+            F.col("value").alias("doc_json"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
         )
         for name in wanted
-    )
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+        if name in found
+    ]
+    ddl = "collection_name string, doc_json string, file string, block long"
+    lines = union_all(scans or [small_frame(spark, [], ddl)])
+    position = [F.struct("file", "block", "line_id").alias(POSITION)] if positions else []
+    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
+    return numbered.select(*DOCUMENT_LINES.names, *position)
 
 
 def stream_collections(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
@@ -169,17 +192,28 @@ def _cursor_value(cursor: Cursor) -> Column:
     return field(cursor.field, cursor.data_type)
 
 
-def _projected(document: Column, projection: Projection | None) -> Column:
+def projected_fields(names: Sequence[str], projection: Projection | None) -> list[str]:
+    """Those of some top-level field names that a projection keeps."""
+    paths, keep = _listed_paths(projection)
+    return [name for name in names if (name in paths) == keep]
+
+
+def _listed_paths(projection: Projection | None) -> tuple[set[str], bool]:
+    """A projection's paths, and whether they are the ones to keep. The key is always kept."""
     if projection is None:
-        return document
+        return set(), False
     wanted = projection if isinstance(projection, Mapping) else dict.fromkeys(projection, True)
     included = [name for name, keep in wanted.items() if keep]
     excluded = [name for name, keep in wanted.items() if not keep]
     if set(included) - {KEY} and set(excluded) - {KEY}:
         raise ValueError(f"A projection cannot both include {included} and exclude {excluded}")
     if excluded and not set(included) - {KEY}:
-        return _select_paths(document, set(excluded) - {KEY}, keep=False)
-    return _select_paths(document, {KEY, *included}, keep=True)
+        return set(excluded) - {KEY}, False
+    return {KEY, *included}, True
+
+
+def _projected(document: Column, projection: Projection | None) -> Column:
+    return document if projection is None else _select_paths(document, *_listed_paths(projection))
 
 
 def _select_paths(fields: Column, paths: set[str], keep: bool) -> Column:

@@ -29,6 +29,7 @@ DAYS = [
     *("2018-09-30", "2018-10-01", "2018-11-20", "2018-12-31", "2019-02-08"),
 ]
 FEED_DAYS = ["2018-11-01", "2018-11-14", "2018-11-15", "2018-12-01", "2018-12-14", "2018-12-15"]
+EXPORT_DAYS = ["2019-01-15 23:59:59.999999", "2019-01-16", "2019-02-01"]
 BEFORE_EPOCH = datetime(1969, 1, 1)
 TICK = timedelta(microseconds=1)
 
@@ -136,10 +137,10 @@ class _Marketplace(random.Random):
         text = self.choice([line.getvalue().removesuffix("\r\n")] * 30 + ["", None])
         return {"dataset_name": name, "header_line": ",".join(header), "record_text": text}
 
-    def document(self, name: str, row: dict) -> dict:
+    def document(self, name: str, row: dict, ids: int = 50) -> dict:
         at = self.near(datetime.fromisoformat(self.choice(FEED_DAYS)), 0, 3).isoformat()
         fields = {
-            "_id": self.choice([{"$oid": f"{self.randrange(50):024x}"}] * 20 + [{"$oid": 7}, "x"]),
+            "_id": self.choice([{"$oid": f"{self.randrange(ids):024x}"}] * 20 + [{"$oid": 7}, "x"]),
             "updated_at": self.pick([{"$date": text} for text in (f"{at}Z", f"{at}+03:00", "?")]),
             "audit": {"tries": [1]},
             **{column: self.wrapped(value) for column, value in row.items()},
@@ -192,9 +193,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     exported = shop.repeated([(name, row) for name, rows in sources.items() for row in rows])
     records = [shop.csv_record(name, row) for name, row in exported]
     lines = [shop.document(name, row) for name, row in exported]
+    updates = shop.repeated([shop.update(number) for number in range(600)])
+    changes = [
+        {**shop.document(name, row, ids=70), "exported_at": shop.choice(EXPORT_DAYS)}
+        for name, row in shop.sample(exported, 1200)
+    ]
     return {
         **sources,
-        "order_updates": shop.repeated([shop.update(number) for number in range(600)]),
+        "order_updates": updates,
+        "document_changes": [{"line_id": n, **row} for n, row in enumerate(changes, len(lines))],
         "csv_records": [{"record_id": number, **row} for number, row in enumerate(records)],
         "landing_documents": [{"line_id": number, **row} for number, row in enumerate(lines)],
     }

@@ -31,6 +31,9 @@ def test_from_csv_files_to_reports(run, tmp_path):
     assert "timestamp" in run("infer", *delivery)[1]
     assert run("land", *delivery, tmp_path / "landing")[0] == 0
     assert run("load", tmp_path / "landing", *warehouse)[0] == 0
+    unchanged = run("sync", tmp_path / "landing", *warehouse, "--merge", "--collections", "customers")
+    assert "|customers|NULL|0|0|" in unchanged[1].replace(" ", "")
+    assert "double" in run("import-csv", tmp_path, tmp_path / "_inferred", "--prefix", "guessed")[1]
     assert run("build", *warehouse, "--gate", "--models", "dim_customer")[0] == 0
     assert "01037" in run("sql", *warehouse, "SELECT * FROM dim_customer;")[1]
 
@@ -40,6 +43,8 @@ def test_from_csv_files_to_reports(run, tmp_path):
     assert run("build", *warehouse, "--gate", "--models", "mart_delivery_delay_stages")[0] == 1
     assert "29.0" in run("report", *warehouse, "top_risk_states")[1]
     assert "no_payment" in run("audit", *warehouse, "payment_reconciliation")[1]
+    same = run("diff", *warehouse, tmp_path / "differences", "--against", "shell")[1]
+    assert "|fact_orders|0|0|0|1|" in same.replace(" ", "")
 
 
 def test_feed_commands_and_named_queries(spark, run, tmp_path):
@@ -73,3 +78,9 @@ def test_exported_documents_are_synced_and_streamed(run, tmp_path):
 
     cities = run("sql", *warehouse, "SELECT seller_city FROM stg_sellers")[1]
     assert "after" in cities and "before" not in cities
+
+    assert run("catch-up", export, *warehouse, "--models", "dim_seller")[0] == 0
+    assert "after" in run("sql", *warehouse, "SELECT seller_city FROM dim_seller")[1]
+    report = run("load", export, *warehouse, "--limit", 1, "--without", "seller_city")[1]
+    assert "|sellers|seller_city|1|0|1|" in report.replace(" ", "")
+    assert "notes" in run("import-documents", export, tmp_path / "inferred", "--prefix", "found")[1]
