@@ -7,7 +7,7 @@ dropped as soon as its similarity is most unlikely to reach the threshold.
 """
 
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import accumulate, pairwise
 from math import comb
 
@@ -51,12 +51,8 @@ class MinHash:
 
     def sign(self, texts: pa.Array) -> Columns:
         """Each binary text's number of distinct shingles and its signature."""
-        hashes, counts = Words.of(texts, NON_BLANK).shingles(self.shingle_words)
-        offsets = offsets_of(counts)
-        for start, end in pairwise(offsets.tolist()):
-            hashes[start:end].sort()
-        distinct = np.diff(offsets_of(run_starts(hashes, owners(counts)))[offsets])
-
+        hashes, offsets = self.hashed_sets(texts)
+        counts = np.diff(offsets)
         values, starts = (hashes >> 32).astype(np.uint32), offsets[:-1][counts > 0]
         minima, permuted = np.empty((self.size, len(starts)), np.uint32), np.empty_like(values)
         for place, multiplier in enumerate(self._multipliers):
@@ -64,7 +60,7 @@ class MinHash:
         signatures = np.zeros((len(texts), self.size), _VALUE)
         signatures[counts > 0] = minima.T
         cuts = np.arange(len(texts) + 1) * self.size * _VALUE.itemsize
-        return [distinct, binary_array(signatures.ravel(), cuts)]
+        return [counts, binary_array(signatures.ravel(), cuts)]
 
     def buckets(self, signature: str) -> Column:
         """An array with one hash for each band of a signature column."""
@@ -93,15 +89,24 @@ class MinHash:
         """For pairs of signatures that share a band, the first such band."""
         return (left == right).reshape(-1, self.bands, self.rows).all(axis=2).argmax(axis=1)
 
-    def linked(self, left: pa.Array, right: pa.Array) -> Columns:
-        """Whether each pair of binary texts is linked, judged on their full sets of shingles."""
-        shingles = lru_cache(maxsize=16)(self._shingles)
-        verdicts = []
-        for one, other in zip(map(shingles, left.to_pylist()), map(shingles, right.to_pylist())):
-            shared = len(one & other)
-            union = len(one) + len(other) - shared
-            verdicts.append(union > 0 and 100 * shared >= self.min_percent * union)
-        return [verdicts]
+    def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The 64-bit hashes of the binary texts' distinct shingles, and each text's offsets."""
+        hashes, counts = Words.of(texts, NON_BLANK).shingles(self.shingle_words)
+        offsets = offsets_of(counts)
+        for start, end in pairwise(offsets.tolist()):
+            hashes[start:end].sort()
+        distinct = run_starts(hashes, owners(counts))
+        return hashes[distinct], offsets_of(distinct)[offsets]
+
+    def hashes_linked(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """As `linked`, on two of the `hashed_sets`, which is much faster."""
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        return self._enough(shared, len(one) + len(other))
+
+    def linked(self, text: bytes, other_text: bytes) -> bool:
+        """Whether two texts are linked, judged on the words of their full sets of shingles."""
+        one, other = self._shingles(text), self._shingles(other_text)
+        return self._enough(len(one & other), len(one) + len(other))
 
     @cached_property
     def agreements_needed(self) -> dict[int, int]:
@@ -124,6 +129,9 @@ class MinHash:
     def _multipliers(self) -> np.ndarray:
         return scramble(np.arange(1, self.size + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
+    def _enough(self, shared: int, sizes: int) -> bool:
+        return shared > 0 and 100 * shared >= self.min_percent * (sizes - shared)
+
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))

@@ -6,9 +6,9 @@ full sets of shingles. A bucket is never expanded into all its pairs:
 
 1. Each member is compared with its bucket's leader, the member that shares most bands with other
    nodes. That joins the bulk of any group of copies with about one comparison for each.
-2. In buckets that still hold several groups, the signatures of members of different groups are
-   compared in tiles, and just enough pairs to connect the groups are confirmed.
-3. Where that left pairs out and groups are still apart, all remaining pairs are confirmed.
+2. In buckets that still hold several groups, the members of different groups are compared within
+   tiles of bounded size (see `tiles`), which report only the links that connect groups.
+3. The groups that any links connect are merged.
 """
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.llm.minhash import MinHash
-from ordertrail.llm.tiles import plausible_pairs
+from ordertrail.llm.tiles import links_across_groups
 from ordertrail.llm.workers import Columns, store, unused_name, utf8, with_computed
 from ordertrail.operators.components import connected_components
 from ordertrail.operators.joins import join_groups
@@ -97,8 +97,9 @@ def _judge_texts(
     members = _bucket_members(signatures, minhash)
 
     key = _row_key(F.col("digest"), "doc").alias("key")
-    needed = nodes.join(members.select("node").distinct(), "node").select(key, "node", "signature")
-    candidates = store(rows.select(key, "text").dropDuplicates(["key"]).join(needed, "key"))
+    needed = nodes.join(members.select("node").distinct(), "node")
+    texts = rows.select(key, "text").dropDuplicates(["key"])
+    candidates = store(texts.join(needed.select(key, "node", "n_shingles", "signature"), "key"))
     groups = _groups(members, candidates, minhash, block_size)
 
     grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -135,24 +136,11 @@ def _groups(
     heaviest = links.groupBy("node").agg(F.max(F.struct("weight", "other")).alias("heaviest"))
     groups = store(
         candidates.join(heaviest, "node", "left").select(
-            "node", F.coalesce("heaviest.other", "node").alias("group")
+            "node", "n_shingles", F.coalesce("heaviest.other", "node").alias("group")
         )
     )
-    signatures, undecided = candidates.select("node", "signature"), followers.drop("leader")
-
-    def across_groups(exhaustive: bool) -> DataFrame:
-        grouped = undecided.join(groups, "node")
-        return store(plausible_pairs(grouped, signatures, minhash, block_size, exhaustive))
-
-    pairs = across_groups(exhaustive=False)
-    further = _confirmed(pairs.select("node", "other"), candidates, minhash)
-    groups = _merged(groups, links.drop("weight").unionByName(further))
-    unfinished = pairs.where("withheld").select("bucket")
-    if unfinished.isEmpty():
-        return groups
-    undecided = join_groups(undecided, unfinished.distinct(), ["bucket"], "left_semi")
-    pairs = across_groups(exhaustive=True)
-    return _merged(groups, _confirmed(pairs.select("node", "other"), candidates, minhash))
+    further = links_across_groups(followers.join(groups, "node"), candidates, minhash, block_size)
+    return _merged(groups, links.drop("weight").unionByName(store(further)))
 
 
 def _with_both(pairs: DataFrame, candidates: DataFrame, column: str) -> DataFrame:
@@ -174,8 +162,11 @@ def _passing(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataF
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    def verify(left: pa.Array, right: pa.Array) -> Columns:
+        return [list(map(minhash.linked, left.to_pylist(), right.to_pylist()))]
+
     both = _with_both(pairs, candidates, "text")
-    judged = with_computed(both, minhash.linked, ["of_node", "of_other"], "linked boolean")
+    judged = with_computed(both, verify, ["of_node", "of_other"], "linked boolean")
     return judged.where("linked").select(*pairs.columns)
 
 

@@ -3,9 +3,13 @@
 A bucket's members are dealt into blocks of bounded size, and each pair of blocks is a tile that
 any task can work on. The members of the bucket's largest group need no comparing with each other,
 so a huge group of copies with a few strangers among them costs work in proportion to its size.
+Candidate pairs never leave their task: a tile gives at most one row for each of its members.
+
+A passage that very many texts share fills a bucket with strangers, and so with tiles. From such a
+bucket, the texts that have too many shingles of their own to be linked with any are taken first.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -13,98 +17,149 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.llm.arrays import chunks, offsets_of, owners, ranges
+from ordertrail.llm.arrays import chunks, list_array, offsets_of, owners, ranges
 from ordertrail.llm.minhash import MinHash
-from ordertrail.llm.workers import Columns, map_batches, whole_groups
+from ordertrail.llm.workers import Columns, map_batches, store, whole_groups, with_computed
 from ordertrail.operators.joins import join_groups
 
+_MEMBER = ["bucket", "band", "node", "group"]
 _TILE = ["bucket", "low", "high"]
 _PAIRS_AT_ONCE = 1 << 15
+# A text counts as one more member of its block for every so many shingles.
+_SHINGLES_PER_MEMBER = 2048
+# With more blocks of strangers, counting their shingles moves less data than tiling them would.
+_CROWDED_BLOCKS = 8
 
 
-def plausible_pairs(
-    members: DataFrame, signatures: DataFrame, minhash: MinHash, block_size: int, exhaustive: bool
+def links_across_groups(
+    members: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int
 ) -> DataFrame:
-    """Pairs of `node` and `other` from one bucket and different groups that pass the test.
+    """Confirmed links of `node` and `other`, enough to connect all that a bucket can connect.
 
-    `members` has `bucket`, `band`, `node` and `group`. If `exhaustive`, every such pair is given,
-    by the first band that it shares. Otherwise each tile gives just enough of its most alike pairs
-    to connect the groups that may belong together, and says whether it `withheld` others.
+    `members` has `bucket`, `band`, `node`, `group` and `n_shingles`, and `texts` has each node's
+    `signature` and `text`. The tiles are first gone through with signatures alone, and only the
+    members that pass the test with some other are sent their texts for a second round.
     """
-    tiled = _tiled(members, block_size).join(signatures, "node")
-    ordered = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
-    compare = partial(_compare, minhash, exhaustive)
-    return map_batches(ordered, compare, "bucket long, node long, other long, withheld boolean")
+    placed = store(_in_mixed_buckets(members, block_size))
+    crowded = F.col("mixed_blocks") > _CROWDED_BLOCKS
+    if not placed.where(crowded).isEmpty():
+        thinned = store(_linkable(placed.where(crowded), texts, minhash))
+        placed = placed.where(~crowded).unionByName(_in_mixed_buckets(thinned, block_size))
+    tiled = _tiled(placed)
+
+    def by_tile(rows: DataFrame, work: Callable, schema: str, *needed: str) -> DataFrame:
+        joined = rows.join(texts.select("node", *needed), "node").select(*rows.columns, *needed)
+        ordered = joined.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
+        return map_batches(ordered, partial(work, minhash), schema)
+
+    hopeful = by_tile(tiled, _members_that_pass, tiled.schema.toNullable().toDDL(), "signature")
+    return by_tile(hopeful, _connecting_links, "node long, other long", "signature", "text")
+
+
+def _in_mixed_buckets(members: DataFrame, block_size: int) -> DataFrame:
+    """The members of buckets with several groups, each with what is known of its bucket."""
+    members = members.select(*_MEMBER, "n_shingles")
+    weight = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_MEMBER)
+    groups = members.groupBy("bucket", "group").agg(
+        F.sum(weight).alias("size"), F.min("n_shingles").alias("fewest_shingles")
+    )
+    buckets = groups.groupBy("bucket").agg(
+        F.max(F.struct("size", "group"))["group"].alias("largest"),
+        F.ceil((F.sum("size") - F.max("size")) / block_size).alias("mixed_blocks"),
+        F.ceil(F.max("size") / block_size).alias("pure_blocks"),
+        F.min("fewest_shingles").alias("fewest_shingles"),
+    )
+    return join_groups(members, buckets.where(F.col("mixed_blocks") > 0), ["bucket"], "inner")
+
 
+def _linkable(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that would be linked if one other had all the shingles that they share with any."""
 
-def _tiled(members: DataFrame, block_size: int) -> DataFrame:
+    def hash_shingles(texts: pa.Array) -> Columns:
+        hashes, offsets = minhash.hashed_sets(texts)
+        return [list_array(hashes.view(np.int64), offsets)]
+
+    own = texts.select("node", "text").join(members.select("node").distinct(), "node")
+    hashed = with_computed(own, hash_shingles, ["text"], "hashes array<long>")
+    shingles = store(hashed.select("node", F.explode("hashes").alias("shingle")))
+    repeated = shingles.groupBy("shingle").count().where(F.col("count") > 1)
+    counted = join_groups(shingles, repeated, ["shingle"], "left_semi").groupBy("node").count()
+    shared = F.col("count")
+    least_union = F.col("n_shingles") + F.greatest(F.col("fewest_shingles") - shared, F.lit(0))
+    return members.join(counted, "node").where(100 * shared >= minhash.min_percent * least_union)
+
+
+def _tiled(placed: DataFrame) -> DataFrame:
     """Each member once for each of its tiles. The blocks of the largest group come last."""
-    groups = members.groupBy("bucket", "group").count()
-    largest = F.max("count")
-    buckets = groups.groupBy("bucket").agg(
-        F.max(F.struct("count", "group"))["group"].alias("largest"),
-        F.ceil((F.sum("count") - largest) / block_size).alias("mixed_blocks"),
-        F.ceil(largest / block_size).alias("pure_blocks"),
-    )
     mixed, pure = F.col("mixed_blocks"), F.col("pure_blocks")
     in_largest, spread = F.col("group") == F.col("largest"), F.xxhash64("node")
     block = F.when(in_largest, mixed + F.pmod(spread, pure)).otherwise(F.pmod(spread, mixed))
     partners = F.sequence(F.lit(0), F.when(in_largest, mixed).otherwise(mixed + pure) - 1)
-    paired = join_groups(members, buckets.where(mixed > 0), ["bucket"], "inner").select(
-        *members.columns, block.alias("block"), F.explode(partners).alias("partner")
-    )
+    paired = placed.select(*_MEMBER, block.alias("block"), F.explode(partners).alias("partner"))
     ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     return paired.withColumns(ends).drop("partner")
 
 
-def _compare(
-    minhash: MinHash, exhaustive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
+def _members_that_pass(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows, tiles in whole_groups(batches, _TILE):
+        passes = np.zeros(len(rows), bool)
+        for left, right in _survivors(minhash, rows, tiles):
+            passes[left] = passes[right] = True
+        yield rows.drop_columns("signature").filter(passes).columns
+
+
+def _connecting_links(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Verify the survivors, most alike first, but for those whose groups are connected by then."""
     for rows, tiles in whole_groups(batches, _TILE):
-        signatures = minhash.matrix(rows["signature"])
-        bucket, band, node, group = (
-            rows[name].to_numpy() for name in ("bucket", "band", "node", "group")
-        )
-        tile = owners(np.diff(tiles))
-        for left, right in _pairs(rows, tiles):
-            apart = group[left] != group[right]
-            alive, agreed = minhash.survivors(signatures, left[apart], right[apart])
-            left, right = left[apart][alive], right[apart][alive]
-            own = minhash.first_shared_band(signatures[left], signatures[right]) == band[left]
-            best_first = np.flatnonzero(own)[np.argsort(-agreed[own], kind="stable")]
-            left, right = left[best_first], right[best_first]
-            given = np.ones(len(left), bool)
-            if not exhaustive:
-                given = _spanning(tile[left], group[left], group[right])
-            withheld = np.isin(tile[left], tile[left[~given]])
-            yield [column[given] for column in (bucket[left], node[left], node[right], withheld)]
+        hashes, offsets = minhash.hashed_sets(texts := rows["text"])
+        sets = np.split(hashes, offsets[1:-1])
+        groups = list(zip(owners(np.diff(tiles)).tolist(), rows["group"].to_pylist()))
+        parents, links = {}, []
+        for left, right in _survivors(minhash, rows, tiles):
+            for one, other in zip(left.tolist(), right.tolist()):
+                roots = _root(parents, groups[one]), _root(parents, groups[other])
+                if (
+                    roots[0] != roots[1]
+                    and minhash.hashes_linked(sets[one], sets[other])
+                    and minhash.linked(texts[one].as_py(), texts[other].as_py())
+                ):
+                    parents[roots[0]] = roots[1]
+                    links.append((one, other))
+        if links:
+            yield [rows["node"].take(ends) for ends in zip(*links)]
+
+
+def _survivors(
+    minhash: MinHash, rows: pa.RecordBatch, tiles: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows from different groups that pass the test, the most alike first.
+
+    A pair that shares several bands is left to the bucket of the first.
+    """
+    signatures = minhash.matrix(rows["signature"])
+    band, group = rows["band"].to_numpy(), rows["group"].to_numpy()
+    for left, right in _pairs(rows, tiles):
+        apart = group[left] != group[right]
+        alive, agreed = minhash.survivors(signatures, left[apart], right[apart])
+        left, right = left[apart][alive], right[apart][alive]
+        own = minhash.first_shared_band(signatures[left], signatures[right]) == band[left]
+        best_first = np.flatnonzero(own)[np.argsort(-agreed[own], kind="stable")]
+        yield left[best_first], right[best_first]
 
 
 def _pairs(rows: pa.RecordBatch, tiles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows in some whole tiles at a time: across two blocks, or within a single one."""
+    """The pairs of rows in each tile, some at a time: across two blocks, or within a single one."""
     block, low, high = (rows[name].to_numpy() for name in ("block", "low", "high"))
     sizes, row = np.diff(tiles), np.arange(len(rows))
     high_block_at = np.repeat(tiles[:-1] + np.diff(offsets_of(block == low)[tiles]), sizes)
     first_partner = np.where(low == high, row + 1, high_block_at)
     partners = (np.repeat(tiles[1:], sizes) - first_partner) * (block == low)
-    for chunk in chunks(np.diff(offsets_of(partners)[tiles]), _PAIRS_AT_ONCE):
-        part = slice(tiles[chunk.start], tiles[chunk.stop])
+    for part in chunks(partners, _PAIRS_AT_ONCE):
         yield np.repeat(row[part], partners[part]), ranges(first_partner[part], partners[part])
 
 
-def _spanning(tiles: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Whether each pair of groups connects what the pairs before it in its tile did not."""
-    parents = {}
-
-    def root(group: tuple[int, int]) -> tuple[int, int]:
-        while (parent := parents.get(group, group)) != group:
-            parents[group] = parents.get(parent, parent)
-            group = parents[group]
-        return group
-
-    connects = np.zeros(len(tiles), bool)
-    for pair, (tile, one, other) in enumerate(zip(tiles.tolist(), left.tolist(), right.tolist())):
-        one, other = root((tile, one)), root((tile, other))
-        connects[pair] = one != other
-        parents[one] = other
-    return connects
+def _root(parents: dict, group: tuple[int, int]) -> tuple[int, int]:
+    while (parent := parents.get(group, group)) != group:
+        parents[group] = parents.get(parent, parent)
+        group = parents[group]
+    return group
