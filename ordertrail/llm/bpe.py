@@ -60,7 +60,7 @@ class BytePairCodec(PieceEncoder):
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped; special tokens stay.
 
-        If the file names no decoder, the text is the tokens as they are spelt there, between blanks.
+        If the file names no decoder, the text is the tokens as spelt there, between blanks.
         """
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         unknown = len(self._tokens) - 1
@@ -71,7 +71,8 @@ class BytePairCodec(PieceEncoder):
         separator = b"" if self._decodes_bytes else b" "
         joined = pc.binary_join(list_array(tokens.drop_null(), offsets), separator)
         if self._decodes_bytes:
-            return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], "string")
+            texts = [text.decode(errors="replace") for text in joined.to_pylist()]
+            return pa.array(texts, pa.string())
         return joined.view(pa.string())
 
     @cached_property

@@ -85,8 +85,8 @@ def find_benchmark_text(
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     carried = {"hit_spans": SPANS_TYPE, "item_ids": f"array<{id_type}>"}
     schema = f"n_words long, n_hit long, hit_spans {SPANS_TYPE}, item_ids {carried['item_ids']}"
-    scanned = documents.withColumns({name: F.lit(None).cast(kind) for name, kind in carried.items()})
-    shared = None
+    nothing_yet = {name: F.lit(None).cast(kind) for name, kind in carried.items()}
+    scanned, shared = documents.withColumns(nothing_yet), None
     for items in _in_parts(benchmark, max_broadcast_bytes):
         if shared is not None:
             scanned = store(scanned)
@@ -105,7 +105,7 @@ def drop_contaminated(scanned: DataFrame) -> DataFrame:
 
 
 def remove_hit_spans(scanned: DataFrame, text: str = "text") -> DataFrame:
-    """All rows from `find_benchmark_text`, with the hits cut out of the text. Null becomes empty."""
+    """All rows from `find_benchmark_text`, with the hits cut out. A null text becomes empty."""
 
     def cut(texts: pa.Array, spans: pa.Array) -> Columns:
         return [Spans.from_lists(spans).cut_from(texts)]

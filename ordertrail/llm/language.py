@@ -147,7 +147,7 @@ class LanguageModel:
     weights: np.ndarray
 
     def outputs(self, sets: pa.Array) -> np.ndarray:
-        """Each regression's output for each set of n-grams: near 1 for its language, else near 0."""
+        """Each regression's output for each set of n-grams: about 1 for its language, else 0."""
         blocks = self.vocabulary.presence(sets)
         return np.vstack([matrix @ self.weights[used] for matrix, used in blocks]).astype(float)
 

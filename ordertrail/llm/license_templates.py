@@ -94,7 +94,11 @@ def standard_templates() -> list[Template]:
             for spdx, name, keywords in names
             if "GPL" in spdx
         ),
-        *(Template(spdx, f"{lead} {name}", words) for spdx, name, words in names for lead in _LEADS),
+        *(
+            Template(spdx, f"{lead} {name}", words)
+            for spdx, name, words in names
+            for lead in _LEADS
+        ),
         *(
             Template(spdx, f"SPDX-License-Identifier: {spdx}", spdx)
             for spdx in dict.fromkeys(spdx for spdx, _, _ in names)

@@ -157,7 +157,8 @@ def scan_licenses(
     Of overlapping matches the best aligned one stays; ties go to the greater coverage and then
     the first license by name. Texts that are null or have no statement get an empty list.
     """
-    index = LicenseIndex(standard_templates() if templates is None else templates, min_coverage, band)
+    templates = standard_templates() if templates is None else templates
+    index = LicenseIndex(templates, min_coverage, band)
     shared = documents.sparkSession.sparkContext.broadcast(index)
     return with_computed(documents, lambda texts: shared.value.scan(texts), [utf8(text)], _MATCHES)
 

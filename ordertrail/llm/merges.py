@@ -42,8 +42,8 @@ class MergeTable:
             raise ValueError("The vocabulary must have a token for every byte")
         self._first_ids = np.array([vocabulary[token] for token in first_tokens], np.int64)
 
-        ids = np.array([[vocabulary[token] for token in (a, b, a + b)] for a, b in merges], np.int64)
-        left, right, merged = ids.reshape(-1, 3).T
+        ids = [vocabulary[token] for a, b in merges for token in (a, b, a + b)]
+        left, right, merged = np.array(ids, np.int64).reshape(-1, 3).T
         pairs = pd.Index(left << 32 | right)
         # Of a merge that is listed twice, the later rank counts.
         current = ~pairs.duplicated(keep="last")

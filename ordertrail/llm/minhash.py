@@ -56,7 +56,8 @@ class MinHash:
         values, starts = (hashes >> 32).astype(np.uint32), offsets[:-1][counts > 0]
         minima, permuted = np.empty((self.size, len(starts)), np.uint32), np.empty_like(values)
         for place, multiplier in enumerate(self._multipliers):
-            np.minimum.reduceat(np.multiply(values, multiplier, permuted), starts, out=minima[place])
+            np.multiply(values, multiplier, out=permuted)
+            np.minimum.reduceat(permuted, starts, out=minima[place])
         signatures = np.zeros((len(texts), self.size), _VALUE)
         signatures[counts > 0] = minima.T
         cuts = np.arange(len(texts) + 1) * self.size * _VALUE.itemsize

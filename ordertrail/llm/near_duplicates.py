@@ -90,7 +90,8 @@ def _judge_texts(
     )
     signed = with_computed(rows, minhash.sign, ["text"], "n_shingles long, signature binary")
     distinct = signed.groupBy("digest").agg(
-        F.min("doc").alias("doc"), *(F.first(name).alias(name) for name in ("n_shingles", "signature"))
+        F.min("doc").alias("doc"),
+        *(F.first(name).alias(name) for name in ("n_shingles", "signature")),
     )
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
     signatures = nodes.where(F.col("n_shingles") > 0).select("node", "signature")
@@ -115,7 +116,7 @@ def _judge_texts(
 
 
 def _bucket_members(signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    """`bucket`, `band`, `node` and `leader`, a struct of weight and node, for the shared buckets."""
+    """`bucket`, `band`, `node` and `leader`, a struct of weight and node, of shared buckets."""
     banded = signatures.select(
         "node", F.posexplode_outer(minhash.buckets("signature")).alias("band", "bucket")
     )
@@ -123,7 +124,7 @@ def _bucket_members(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     weight = F.sum("count").over(Window.partitionBy("node"))
     members = store(join_groups(banded, shared, ["bucket"], "inner").withColumn("weight", weight))
     leaders = members.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("leader"))
-    return store(join_groups(members, leaders, ["bucket"]).select("bucket", "band", "node", "leader"))
+    return store(join_groups(members.select("bucket", "band", "node"), leaders, ["bucket"]))
 
 
 def _groups(
@@ -131,8 +132,10 @@ def _groups(
 ) -> DataFrame:
     """The `group` of each candidate `node`, named after one of the nodes that it is linked to."""
     followers = members.where(F.col("node") != F.col("leader.node"))
-    stars = followers.select("node", F.col("leader.node").alias("other"), "leader.weight").distinct()
-    links = store(_confirmed(_passing(stars, candidates, minhash), candidates, minhash))
+    stars = followers.select("node", F.col("leader.node").alias("other"), "leader.weight")
+    # Stored in between, the two steps never need two Python workers in one task.
+    passing = store(_passing(stars.distinct(), candidates, minhash))
+    links = store(_confirmed(passing, candidates, minhash))
     heaviest = links.groupBy("node").agg(F.max(F.struct("weight", "other")).alias("heaviest"))
     groups = store(
         candidates.join(heaviest, "node", "left").select(

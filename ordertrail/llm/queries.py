@@ -120,7 +120,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 13-word windows of the benchmark, and whose."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     spelt_items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_benchmark_text(documents, benchmark, window=13, min_percent=5).select(
         "doc_id",

@@ -65,10 +65,11 @@ def top_k(
     shard_lanes, block_lanes = max(1, index.count()), max(1, blocks.count())
 
     def spread(packs: DataFrame, side: str, lanes: int, other: str, other_lanes: int) -> DataFrame:
+        every_lane = F.sequence(F.lit(0).cast("long"), F.lit(other_lanes - 1))
         return packs.select(
             F.col("pack").alias(side),
             F.pmod("number", F.lit(lanes)).alias(f"{side}_lane"),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_lanes - 1))).alias(f"{other}_lane"),
+            F.explode(every_lane).alias(f"{other}_lane"),
         )
 
     tiles = spread(index, "shard", shard_lanes, "block", block_lanes).join(
@@ -84,7 +85,7 @@ def top_k(
 def _packed(
     vectors: DataFrame, components: int, arrange: Callable[..., Sequence[np.ndarray]]
 ) -> DataFrame:
-    """Rows of a `pack` and its arbitrary `number`. `arrange` gets ids, their hashes and a matrix."""
+    """Rows of a `pack` and its arbitrary `number`. `arrange` gets ids, hashes and a matrix."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

@@ -83,7 +83,8 @@ class SuffixSorter:
         for start in range(0, len(left), step):
             part = slice(start, start + step)
             agreed[part] = (prefixes[left[part]] != prefixes[right[part]]).argmax(axis=1)
-        return np.where(self._data[left + agreed] == self._data[right + agreed], self._depth, agreed)
+        no_difference = self._data[left + agreed] == self._data[right + agreed]
+        return np.where(no_difference, self._depth, agreed)
 
     def _precedes(self, left: np.ndarray, right: np.ndarray, agreed: np.ndarray) -> np.ndarray:
         deciding = np.minimum(agreed, self._depth - 1)
@@ -92,7 +93,7 @@ class SuffixSorter:
     def _merge_sort(
         self, suffixes: np.ndarray, sizes: np.ndarray, extension: Extension
     ) -> np.ndarray:
-        """Merge runs of doubling width. Each suffix of a right run finds its rank in the left one."""
+        """Merge runs of doubling width, by ranking each suffix of a right run in the left one."""
         order, slots = suffixes.copy(), np.arange(len(suffixes))
         place, size = ranges(0, sizes), np.repeat(sizes, sizes)
         for level in range(int(sizes.max(initial=1) - 1).bit_length()):

@@ -90,7 +90,7 @@ def _lines(words: Words, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _repetition(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, the share of its items that repeat any earlier one, and that repeat the commonest."""
+    """Per text, the shares of its items that repeat any other and that repeat the commonest."""
     offsets = offsets_of(counts)
     for start, end in pairwise(offsets.tolist()):
         hashes[start:end].sort()

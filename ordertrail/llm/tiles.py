@@ -73,7 +73,7 @@ def _in_mixed_buckets(members: DataFrame, block_size: int) -> DataFrame:
 
 
 def _linkable(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that would be linked if one other had all the shingles that they share with any."""
+    """The members that would be linked if one text had all the shingles that they share."""
 
     def hash_shingles(texts: pa.Array) -> Columns:
         hashes, offsets = minhash.hashed_sets(texts)

@@ -48,7 +48,7 @@ def write_token_files(
     bits = bits_for(max(encoder.vocabulary_size, end_id + 1))
     texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), utf8(text).alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
-    ranged = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    ranged = texts.repartitionByRange(*([shards] if shards else []), *order)
     shared = spark.sparkContext.broadcast(encoder)
     write = partial(_write_shard, folder, shared, end_id, bits, block_ids)
     written = store(map_batches(ranged.sortWithinPartitions(*order), write, _SHARDS))
@@ -73,7 +73,7 @@ def read_token_files(spark: SparkSession, path: str, *, as_bytes: bool = False)
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> np.ndarray:
-    """The ids from place `start` up to `stop` of the stream, from just the blocks that hold them."""
+    """The ids from place `start` up to `stop` of the stream. Only their blocks are read."""
     folder = Folder(spark, path).path
     overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
     parts = [np.zeros(0, np.int32)]
@@ -119,5 +119,8 @@ def _read_shards(
             for chunk in chunks(np.diff(shard.offsets), _IDS_AT_ONCE):
                 offsets = shard.offsets[chunk.start : chunk.stop + 1]
                 ids, cuts = shard.read(offsets[0], offsets[-1]), offsets - offsets[0]
-                lists = binary_array(ids.astype("<u4"), 4 * cuts) if as_bytes else list_array(ids, cuts)
+                if as_bytes:
+                    lists = binary_array(ids.astype("<u4"), 4 * cuts)
+                else:
+                    lists = list_array(ids, cuts)
                 yield [shard.doc_ids[chunk], entry["start"] + offsets[:-1], np.diff(offsets), lists]

@@ -64,7 +64,8 @@ def write_warc(
         F.unhex(F.sha2(payload, 256)).alias("content"),
     )
     copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    counted = copies.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    counted = copies.agg(original, F.count("*").alias("n"))
     # Once they are stored, Spark knows their size: if they are few, the pages are not shuffled.
     originals = store(counted.where(F.col("n") > 1).drop("n"))
     revisits = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))

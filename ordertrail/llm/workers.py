@@ -128,7 +128,7 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession) -> None:
-    """Send the library to the executors, and keep batches small unless the session says otherwise."""
+    """Send the library to the executors, and keep batches small unless a size is set."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "8m")
     with _SHIPPING:

@@ -57,7 +57,9 @@ def near_duplicate_groups(texts: dict[int, str | None], percent: int = 75) -> li
         and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared)
     ]
     smallest = {doc: min(group) for group in linked_sets(links) for doc in group}
-    return [(doc, len(sets[doc]), smallest.get(doc, doc), smallest.get(doc, doc) == doc) for doc in sets]
+    return [
+        (doc, len(sets[doc]), smallest.get(doc, doc), smallest.get(doc, doc) == doc) for doc in sets
+    ]
 
 
 def benchmark_hits(
@@ -102,7 +104,9 @@ def best_products(vectors: Sequence[tuple], queries: Sequence[tuple], k: int) ->
             for vec_id, vector in vectors
             if vec_id != query_id
         )
-        result += [(query_id, rank, other, -loss) for rank, (loss, other) in enumerate(scored[:k], 1)]
+        result += [
+            (query_id, rank, other, -loss) for rank, (loss, other) in enumerate(scored[:k], 1)
+        ]
     return result
 
 

@@ -71,7 +71,9 @@ def test_long_unbroken_words_merge_as_short_ones_do(codec, library):
 def test_any_ids_decode_as_in_the_library(codec, library):
     draw = random.Random(0)
     lists = [draw.choices(range(52_000), k=draw.randrange(8)) for _ in range(500)]
-    assert codec.decode(pa.array(lists)).to_pylist() == [library.decode(ids, False) for ids in lists]
+    assert codec.decode(pa.array(lists)).to_pylist() == [
+        library.decode(ids, False) for ids in lists
+    ]
 
 
 def test_words_are_cut_exactly_where_no_token_joins_two_bytes():

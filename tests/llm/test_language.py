@@ -14,7 +14,9 @@ from tests.support import assert_same_rows, plan_of
 
 
 def labelled(spark, rows):
-    return samples.with_clashing_columns(small_frame(spark, rows, "lang string, text string"), "draw")
+    return samples.with_clashing_columns(
+        small_frame(spark, rows, "lang string, text string"), "draw"
+    )
 
 
 def sets_of(texts: list[str]) -> pa.Array:
@@ -27,7 +29,9 @@ def exact_kernel(texts: list[str], landmarks: list[str]) -> np.ndarray:
         return {spaced[at : at + n] for n in range(1, 5) for at in range(len(spaced) - n + 1)}
 
     others = list(map(grams, landmarks))
-    return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in others] for a in map(grams, texts)])
+    return np.array(
+        [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in others] for a in map(grams, texts)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -51,14 +55,18 @@ def test_with_every_text_a_landmark_the_model_is_kernel_ridge_regression(spark):
     model = fit_language_model(labelled(spark, rows), ridge=0.5)
     targets = np.repeat(np.eye(3), 5, axis=0)
     dual = np.linalg.solve(exact_kernel(known, known) + 0.5 * np.eye(15), targets)
-    np.testing.assert_allclose(model.outputs(sets_of(new)), exact_kernel(new, known) @ dual, atol=1e-3)
+    np.testing.assert_allclose(
+        model.outputs(sets_of(new)), exact_kernel(new, known) @ dual, atol=1e-3
+    )
 
 
 def test_held_out_texts_are_identified_without_a_shuffle(spark, model):
     rows = [(lang, prose(-n, 3 + n, lang).upper()) for lang in SYLLABLES for n in range(1, 60)]
     identified = identify_language(labelled(spark, rows), model)
     assert model.languages == tuple(SYLLABLES) and "Exchange" not in plan_of(identified)
-    assert all(row.lang_pred == row.lang and 0.5 < row.lang_score <= 1 for row in identified.collect())
+    assert all(
+        row.lang_pred == row.lang and 0.5 < row.lang_score <= 1 for row in identified.collect()
+    )
 
 
 def test_odd_rows(spark, model):
@@ -66,7 +74,9 @@ def test_odd_rows(spark, model):
     docs = samples.with_clashing_columns(samples.documents(spark, rows), "lang_pred")
     found = identify_language(docs, model).collect()
     expected = ["und", "und", "und", "aa", "aa", "aa", "cc", "bb", "und", "und", "cc"]
-    assert_same_rows([(row.doc_id, row.lang_pred) for row in found], zip((doc for doc, _ in rows), expected))
+    assert_same_rows(
+        [(row.doc_id, row.lang_pred) for row in found], zip((doc for doc, _ in rows), expected)
+    )
     assert all((row.lang_score == 0) == (row.lang_pred == "und") for row in found)
     samples.assert_extra_columns_survive(found)
     assert identify_language(docs.limit(0), model).collect() == []

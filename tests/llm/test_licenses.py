@@ -23,7 +23,9 @@ def best_local_score(template: np.ndarray, words: np.ndarray, low: int, high: in
     for i, wanted in enumerate(template):
         for j in range(max(0, i + low), min(len(words), i + high + 1)):
             paired = scores.get((i - 1, j - 1), 0) + (2 if words[j] == wanted else -1)
-            scores[i, j] = max(0, paired, scores.get((i - 1, j), 0) - 1, scores.get((i, j - 1), 0) - 1)
+            scores[i, j] = max(
+                0, paired, scores.get((i - 1, j), 0) - 1, scores.get((i, j - 1), 0) - 1
+            )
     return max(scores.values(), default=0)
 
 
@@ -78,6 +80,8 @@ def test_odd_rows_and_own_templates(spark):
     found = scan_licenses(docs, [Template("Own", "do as you please")]).collect()
 
     matches = [(row.doc_id, *match) for row in found for match in row.licenses]
-    assert matches == [(7, "Own", 1.0, 4, len(long) + 1, len(long) + 17)] and len(found) == len(rows)
+    assert matches == [
+        (7, "Own", 1.0, 4, len(long) + 1, len(long) + 17)
+    ] and len(found) == len(rows)
     samples.assert_extra_columns_survive(found)
     assert scan_licenses(docs.limit(0)).collect() == []

@@ -75,7 +75,9 @@ def test_families_around_the_threshold_in_small_blocks(spark):
     ]
     draw.shuffle(texts)
     found = find_near_duplicates(samples.documents(spark, enumerate(texts)), block_size=8)
-    assert_same_rows(found.select(*RESULT), brute_force.near_duplicate_groups(dict(enumerate(texts))))
+    assert_same_rows(
+        found.select(*RESULT), brute_force.near_duplicate_groups(dict(enumerate(texts)))
+    )
 
 
 @pytest.mark.parametrize(
@@ -85,7 +87,9 @@ def test_families_around_the_threshold_in_small_blocks(spark):
 )
 def test_a_bucket_is_not_expanded_into_all_its_pairs(spark, groups, own_words, links):
     minhash = MinHash()
-    texts = [f"{numbered('all', 0, 64)} {numbered(node, 0, own_words)}" for node in range(len(groups))]
+    texts = [
+        f"{numbered('all', 0, 64)} {numbered(node, 0, own_words)}" for node in range(len(groups))
+    ]
     signature = signatures(minhash, texts[:1]).tobytes()
     rows = [(1, 0, n, group, 60, signature, texts[n].encode()) for n, group in enumerate(groups)]
     members = small_frame(spark, rows, MEMBERS)
@@ -99,7 +103,9 @@ def test_a_common_passage_does_not_make_its_texts_meet_each_other(spark, monkeyp
     signature = signatures(minhash, [passage]).tobytes()
     rows = [(1, 0, node, node, 61, signature, text.encode()) for node, text in enumerate(texts)]
     members, tile, tiled = small_frame(spark, rows, MEMBERS), tiles._tiled, []
-    monkeypatch.setattr(tiles, "_tiled", lambda placed: tiled.append(placed.count()) or tile(placed))
+    monkeypatch.setattr(
+        tiles, "_tiled", lambda placed: tiled.append(placed.count()) or tile(placed)
+    )
 
     (link,) = links_across_groups(members, members, minhash, 256).collect()
 

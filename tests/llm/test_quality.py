@@ -25,7 +25,9 @@ def examples(spark, seeds):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return quality.fit_labels(examples(spark, range(400)), "good", max_rows_per_label=80, pairs=2000)
+    return quality.fit_labels(
+        examples(spark, range(400)), "good", max_rows_per_label=80, pairs=2000
+    )
 
 
 def test_features_of_a_hand_worked_text():
@@ -48,9 +50,13 @@ def test_features_of_a_hand_worked_text():
 
 def test_the_weights_behind_noisy_preferences_are_recovered(spark):
     draw = np.random.default_rng(0)
-    weights, (one, other) = draw.normal(0, 0.5, len(FEATURES)), draw.normal(size=(2, 8000, len(FEATURES)))
+    weights, (one, other) = draw.normal(0, 0.5, len(FEATURES)), draw.normal(
+        size=(2, 8000, len(FEATURES))
+    )
     wins = (draw.random(8000) < 1 / (1 + np.exp((other - one) @ weights)))[:, None]
-    rows = [*zip(np.where(wins, one, other).tolist(), np.where(wins, other, one).tolist()), (None, [])]
+    rows = [
+        *zip(np.where(wins, one, other).tolist(), np.where(wins, other, one).tolist()), (None, [])
+    ]
     pairs = small_frame(spark, rows, "preferred array<float>, other array<float>")
     np.testing.assert_allclose(quality.fit_preferences(pairs).weights, weights, atol=0.1)
 
@@ -68,10 +74,14 @@ def test_the_threshold_is_a_quantile_of_all_rows_and_splits_no_tie(spark, share,
 
 
 def test_odd_rows(spark, model):
-    docs = samples.with_clashing_columns(samples.documents(spark, samples.odd_rows()), "features", "score")
+    docs = samples.with_clashing_columns(
+        samples.documents(spark, samples.odd_rows()), "features", "score"
+    )
     scored = quality.score_quality(quality.with_features(docs), model).collect()
     assert len(scored) == 10 and all(0 <= row.score <= 1 for row in scored)
-    assert len({(row.text or "", row.score) for row in scored}) == len({row.text or "" for row in scored})
+    assert len(
+        {(row.text or "", row.score) for row in scored}
+    ) == len({row.text or "" for row in scored})
     samples.assert_extra_columns_survive(scored)
     assert quality.score_quality(quality.with_features(docs.limit(0)), model).collect() == []
 
@@ -80,4 +90,6 @@ def test_odd_rows(spark, model):
 def test_one_sided_labels_treat_all_texts_alike(spark, labels, passes):
     rows = small_frame(spark, [(label, "words") for label in labels], "good int, text string")
     model = quality.fit_labels(quality.with_features(rows), "good")
-    assert {row.passes for row in quality.score_quality(examples(spark, range(9)), model).collect()} == {passes}
+    assert {
+        row.passes for row in quality.score_quality(examples(spark, range(9)), model).collect()
+    } == {passes}

@@ -18,12 +18,15 @@ from tests.support import assert_same_rows
 def assert_exact(spark, rows: list[tuple], length: int) -> list:
     docs = samples.with_clashing_columns(samples.documents(spark, rows), "kept", "spans")
     result = remove_repeats(docs, length=length).collect()
-    expected = []
-    for (doc, text), spans in zip(rows, brute_force.repeated_spans([row[1] for row in rows], length)):
+    expected, texts = [], [text for _, text in rows]
+    for (doc, text), spans in zip(rows, brute_force.repeated_spans(texts, length)):
         size, kept = len(brute_force.utf8(text)), brute_force.without(text, spans)
         expected.append((doc, size, size - len(kept), spans, kept))
     assert_same_rows(
-        [(r.doc_id, r.n_bytes, r.n_removed, list(map(tuple, r.removed_spans)), r.kept) for r in result],
+        [
+            (r.doc_id, r.n_bytes, r.n_removed, list(map(tuple, r.removed_spans)), r.kept)
+            for r in result
+        ],
         expected,
     )
     samples.assert_extra_columns_survive(result)
@@ -43,7 +46,8 @@ def test_buckets_are_sorted_even_if_hashes_collide(base, depth):
     def prefixes(positions):
         return [data[at : at + depth].tobytes() for at in positions]
 
-    for given, got, agreed in zip(*(np.split(part, np.cumsum(sizes)[:-1]) for part in (suffixes, order, common))):
+    by_bucket = (np.split(part, np.cumsum(sizes)[:-1]) for part in (suffixes, order, common))
+    for given, got, agreed in zip(*by_bucket):
         texts = prefixes(got)
         assert sorted(got) == sorted(given) and texts == sorted(prefixes(given))
         assert agreed.tolist() == [0, *(len(commonprefix(pair)) for pair in pairwise(texts))]

@@ -21,7 +21,9 @@ def embeddings(spark, rows):
 @pytest.mark.parametrize("k", [1, 20, 500])
 def test_a_shard_gives_exactly_the_best(spread, k):
     draw = np.random.default_rng(k)
-    vectors, ids = np.rint(draw.normal(0, spread, (400, 16))).astype(np.int64), draw.permutation(400)
+    vectors, ids = np.rint(
+        draw.normal(0, spread, (400, 16))
+    ).astype(np.int64), draw.permutation(400)
     vectors[::3] = vectors[0] + draw.integers(0, 2, (134, 16))
     rows = list(zip(ids.tolist(), vectors.tolist()))
 
@@ -54,7 +56,9 @@ def test_odd_rows_over_many_shards_and_blocks(spark, configure):
     rows += [(300 + 10 * n, vector) for n, vector in enumerate(odd)]
     vectors = embeddings(spark, rows)
 
-    found = top_k(build_index(vectors, 400), vectors.where("vec_id % 10 = 0"), 7, block_components=80)
+    found = top_k(
+        build_index(vectors, 400), vectors.where("vec_id % 10 = 0"), 7, block_components=80
+    )
 
     usable = brute_force.quantised(rows, 64)
     queries = {vec_id: vector for vec_id, vector in usable if vec_id % 10 == 0}

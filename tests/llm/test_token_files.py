@@ -52,7 +52,9 @@ def test_odd_rows_come_back_in_order_from_several_shards(spark, tmp_path, encode
     assert [row.start for row in stored] == starts
 
     stream = list(chain.from_iterable(row.token_ids for row in stored))
-    for start, stop in ((0, 1), (1000, 1002), (7, 7), (total - 4000, total + 9), (total, total + 1)):
+    for start, stop in (
+        (0, 1), (1000, 1002), (7, 7), (total - 4000, total + 9), (total, total + 1)
+    ):
         assert read_token_range(spark, folder, start, stop).tolist() == stream[start:stop]
     assert len(list(tmp_path.glob("*/*.tokens"))) == 4
 

@@ -108,7 +108,9 @@ def test_records_of_other_writers_are_understood():
         f"Content-Type: application/http\r\nCONTENT-LENGTH: {len(block)}\r\n\r\n"
     )
     (record,) = read_records(io.BytesIO(gzip.compress(head.encode() + block + b"\r\n\r\n")))
-    assert (record.payload, record.headers["x-note"], record.problem) == (b"body", "folded line", None)
+    assert (
+        record.payload, record.headers["x-note"], record.problem
+    ) == (b"body", "folded line", None)
 
 
 def test_a_cut_off_archive_fails_the_read_unless_that_is_allowed(spark, tmp_path):
