@@ -129,8 +129,8 @@ def _catch_up(spark: SparkSession, options: Options) -> Outcome:
 
 def _diff(spark: SparkSession, options: Options) -> Outcome:
     """Count and store the rows in which one published build differs from another."""
-    old, target = Warehouse.open(spark, options.warehouse, options.against), Table(spark, options.target)
-    return Outcome(diff_warehouses(old, _open(spark, options), target))
+    old = Warehouse.open(spark, options.warehouse, options.against)
+    return Outcome(diff_warehouses(old, _open(spark, options), Table(spark, options.target)))
 
 
 def _sql(spark: SparkSession, options: Options) -> Outcome:
@@ -247,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     queries = "\n".join(f"  {name:30}{query.__doc__}" for name, query in named_queries().items())
     delivery, warehouse = ("csv_folder", "--manifest"), ("warehouse", "--prefix")
     selection = "--collections", "--limit", "--fields", "--without"
+    tuning = "--keep-versions", "--salts"
     add("refresh", _refresh, *delivery, *warehouse, "--models", "--run-id")
     add("land", _land, *delivery, "landing")
     add("load", _load, "landing", *warehouse, *selection, "--mode")
@@ -262,7 +263,7 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit, *warehouse, "audit")
     add("infer", _infer, *delivery)
     add("update", _update, "data_dir", "load", "target")
-    add("stream", _stream, "live_table", "data_dir", "target", "--interval")
+    add("stream", _stream, "live_table", "data_dir", "target", "--interval", *tuning)
     add("stream-documents", _stream_documents, "landing", "target", "--interval")
     add("run", _run, "name", "data_dir", epilog=f"queries:\n{queries}")
     return parser

@@ -52,8 +52,9 @@ class IncrementalOrderFact:
 
     def changes(self, updates: DataFrame) -> DataFrame:
         """The rows that a load would write. Only its own orders' lines and reviews are totalled."""
-        load, stored = materialize(_versions(updates)), self.table.read()
-        changed = superseding_versions(load, stored.select(*_KEY, *ORDER_VERSION), _KEY, ORDER_VERSION)
+        load = materialize(_versions(updates))
+        stored = self.table.read().select(*_KEY, *ORDER_VERSION)
+        changed = superseding_versions(load, stored, _KEY, ORDER_VERSION)
         return star.fact_orders(
             staging.delivery_stages(changed.drop("previous")),
             star.items_by_order(named_in(self.items, load, _KEY, hot=True)),

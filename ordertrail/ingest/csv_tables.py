@@ -43,11 +43,12 @@ def load_inferred_csv(csv_folder: str, target: Namespace, load_id: str | None =
     spark = target.spark
     datasets = CsvDataset.discover(spark, csv_folder)
     inferred = infer_types(cells_of_files(spark, datasets)).collect()
-    types = {(row.dataset_name, row.column_name): INFERRED_TYPES[row.stored_type] for row in inferred}
+    types = {(row.dataset_name, row.column_name): row.stored_type for row in inferred}
 
     def load(name: str) -> None:
-        schema = StructType([StructField(own, types[name, own]) for own in datasets[name].columns])
-        rows = datasets[name].typed(schema)
+        dataset = datasets[name]
+        fields = [StructField(own, INFERRED_TYPES[types[name, own]]) for own in dataset.columns]
+        rows = dataset.typed(StructType(fields))
         target.replace_table(table_name(name), rows, quarantine_by=REJECTED, load_id=load_id)
 
     names = [name for name, dataset in datasets.items() if dataset.columns]
@@ -56,7 +57,7 @@ def load_inferred_csv(csv_folder: str, target: Namespace, load_id: str | None =
 
 
 def summarize_datasets(target: Namespace, names: Iterable[str]) -> DataFrame:
-    """Per stored dataset and column: its type, rows and nulls, and a control total to fit the type."""
+    """Per stored dataset and column: its type, rows and nulls, and a control total."""
     summaries = [small_frame(target.spark, [], _SUMMARY)]
     for name in names:
         rows = target.read(table_name(name))

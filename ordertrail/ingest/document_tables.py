@@ -2,7 +2,7 @@
 
 Nested fields become columns named `parent__child`. A list becomes a table named `table__column`
 with one row for each element, in which an element that is no document fills the column `value`.
-Every row has `_load_id` and `_row_id`, and an element's row also `_parent_row_id` and `_list_index`.
+Every row has `_load_id` and `_row_id`; an element's also has `_parent_row_id` and `_list_index`.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -50,11 +50,13 @@ def load_inferred_documents(
             F.when(~good, F.col("doc_json")).alias(REJECTED),
         )
     )
-    kinds, collections = document_types.discover_kinds(parsed), find_collections(spark, landing_folder)
+    kinds = document_types.discover_kinds(parsed)
+    collections = find_collections(spark, landing_folder)
     taken, tables = set(map(str.lower, collections)), []
     for collection in collections:
         own = parsed.where(F.col("collection_name") == collection).drop("collection_name")
-        tables += [(collection, *table) for table in _tables(collection, (collection,), own, kinds, taken)]
+        family = _tables(collection, (collection,), own, kinds, taken)
+        tables += [(collection, name, rows) for name, rows in family]
 
     def store(table: tuple[str, str, DataFrame]) -> None:
         collection, name, rows = table
@@ -90,7 +92,8 @@ def summarize_tables(raw: Namespace, names: Iterable[str]) -> DataFrame:
             if column.name not in LINEAGE
         ]
         if columns:
-            summaries.append(rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns")))
+            totals = rows.agg(F.array(*columns).alias("columns"))
+            summaries.append(totals.select(F.inline("columns")))
     return union_all(summaries)
 
 

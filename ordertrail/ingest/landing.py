@@ -99,6 +99,10 @@ def _write_collection(dataset: CsvDataset, landing: Folder, id_prefix: str) -> _
     line = F.when(rejected, F.to_json(F.struct(REJECTED))).otherwise(_document_line(id_prefix))
     lines = dataset.select(_as_json).select(line.alias("line"), rejected.alias(QUARANTINED))
     written = Observation()
-    counts = F.count_if(~F.col(QUARANTINED)).alias("kept"), F.count_if(QUARANTINED).alias("rejected")
-    folders = write_with_quarantine(landing, lines.observe(written, *counts), file_format="text")
+    counted = lines.observe(
+        written,
+        F.count_if(~F.col(QUARANTINED)).alias("kept"),
+        F.count_if(QUARANTINED).alias("rejected"),
+    )
+    folders = write_with_quarantine(landing, counted, file_format="text")
     return _Landed(*folders, (written.get["kept"], written.get["rejected"]))

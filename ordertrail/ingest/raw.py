@@ -101,7 +101,7 @@ def load_raw_tables(
     spark, load_id = raw.spark, load_id or uuid4().hex
     in_folder = not isinstance(landing, DataFrame)
     found = find_collections(spark, landing) if in_folder else schemas
-    names = [name for name in found if name in schemas] if collections is None else list(collections)
+    names = list(collections or (name for name in found if name in schemas))
     if unknown := sorted(set(names) - set(schemas)):
         raise ValueError(f"There is no schema for {', '.join(unknown)}")
     convert = _csv_field if in_folder and is_csv_landing(spark, landing) else field
@@ -142,7 +142,7 @@ def load_report(
 
 
 def sync_report(raw: Namespace, names: Iterable[str]) -> DataFrame:
-    """Per table, its stored cursor and what the last load that followed it wrote and turned away."""
+    """Per table, its stored cursor and what the last load along it wrote and turned away."""
     notes = {name: raw.stored(name).snapshot().notes for name in names}
     rows = [(name, *map(own.get, ("cursor", "loaded", "rejected"))) for name, own in notes.items()]
     ddl = "table_name string, cursor string, loaded_count bigint, rejected_count bigint"
@@ -159,13 +159,13 @@ def _typed_rows(
     projection: Projection | None,
     convert: Callable[[str, DataType], Column],
 ) -> DataFrame:
-    """One typed row per line. A line that is not a good document has its text in `rejected_line`."""
+    """One typed row per line. A line that is no good document has its text in `rejected_line`."""
     names = [name for name in schema.names if name not in (KEY, UPDATED_AT)]
     wanted = projected_fields(names, projection)
 
     def typed(name: str) -> Column:
-        data_type = schema[name].dataType
-        return convert(name, data_type) if name in wanted else F.lit(None).cast(data_type).alias(name)
+        kind = schema[name].dataType
+        return convert(name, kind) if name in wanted else F.lit(None).cast(kind).alias(name)
 
     rows = parse_lines(lines).select(
         *map(typed, names),

@@ -101,7 +101,8 @@ def _themes(complaints: DataFrame, vocabulary: DataFrame, max_themes: int) -> Da
 
 
 def _top_terms(themes: DataFrame) -> DataFrame:
-    counts = themes.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
+    used = themes.select("theme", F.explode("words").alias("word"))
+    counts = used.groupBy("theme", "word").count()
     leading = number_rows(counts, ["theme"], [F.desc("count"), "word"], _TERMS_SHOWN)
     in_order = F.sort_array(F.collect_list(F.struct("row_rank", "word")))["word"]
     return leading.groupBy("theme").agg(F.array_join(in_order, " ").alias("top_terms"))

@@ -73,7 +73,9 @@ def incremental_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each table a build with the feed merged in would add, remove or restate."""
-    prod, dev = (scratch_warehouse(spark, data_dir, *STANDARD_BUILD, role=role) for role in ("prod", "dev"))
+    prod, dev = (
+        scratch_warehouse(spark, data_dir, *STANDARD_BUILD, role=role) for role in ("prod", "dev")
+    )
     dev.raw.replace_table("shop_orders", load_merge(spark, data_dir).select(*_ORDER_COLUMNS))
     for warehouse in (prod, dev):
         build_warehouse(warehouse, tests="skip", unique_keys=True)

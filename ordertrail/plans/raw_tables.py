@@ -56,7 +56,8 @@ def collection_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw reviews after the three deliveries were replaced, appended and merged in turn."""
     name, raw = "order_reviews", Warehouse.temporary(spark).raw
-    for mode, lines in zip(("replace", "append", "merge"), _deliveries(spark, data_dir), strict=True):
+    modes = "replace", "append", "merge"
+    for mode, lines in zip(modes, _deliveries(spark, data_dir), strict=True):
         load_raw_tables(lines, raw, LoadOptions(mode), collections=[name], load_id=mode)
     return raw.read(name).select(
         F.col("_load_number").alias("load_number"),

@@ -122,7 +122,9 @@ def _table_failures(read: ReadTable, table: str, rules: Sequence[ColumnRules]) -
     values = cells.groupBy("rule", "value").agg(F.count("*").alias("row_count"))
     parents = [
         _parent_values(read, rule).select(
-            F.lit(number).alias("rule"), F.col("value").cast("string"), F.lit(True).alias("in_parent")
+            F.lit(number).alias("rule"),
+            F.col("value").cast("string"),
+            F.lit(True).alias("in_parent"),
         )
         for number, rule in enumerate(rules)
         if rule.parent

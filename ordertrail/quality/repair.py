@@ -31,7 +31,8 @@ def usual_spellings(names: DataFrame) -> DataFrame:
     untidy = (name != F.trim(name)) | name.rlike(r"\p{M}")
     standing = F.struct(untidy, -F.col("count"), name)
     counted = names.where(name.isNotNull()).groupBy(name).count()
-    return counted.groupBy(folded("name").alias("folded")).agg(F.min(standing)["name"].alias("spelling"))
+    usual = F.min(standing)["name"].alias("spelling")
+    return counted.groupBy(folded("name").alias("folded")).agg(usual)
 
 
 def repair_addresses(customers: DataFrame, geolocation: DataFrame) -> DataFrame:

@@ -58,8 +58,8 @@ class Namespace:
         table = self.stored(name)
         snapshot = table.snapshot()
         if snapshot.is_compact:
-            path, schema = table.folder.child(snapshot.data[0]), StructType.fromJson(snapshot.schema)
-            self.link(name, path, schema, snapshot.partition_by)
+            path = table.folder.child(snapshot.data[0])
+            self.link(name, path, StructType.fromJson(snapshot.schema), snapshot.partition_by)
         else:
             self._publish_folders(name, table.folder, snapshot)
 
@@ -99,7 +99,7 @@ class Namespace:
                 self.publish(name)
 
     def _publish_folders(self, name: str, folder: Folder, snapshot: Snapshot) -> None:
-        """Publish a view that reconciles a table's folders, which a helper table has as partitions."""
+        """Publish a view that reconciles a table's folders, the partitions of a helper table."""
         schema, helper = StructType.fromJson(snapshot.schema), f"{name}__folders"
         columns = ", ".join(map(sql_name, schema.names))
         marked = schema.add("_version", "long").add("_deleted", "boolean").add("_folder", "string")
@@ -130,7 +130,8 @@ class Namespace:
         self.replace_view(name, select)
 
     def _kind(self, name: str) -> str | None:
-        return self.spark.catalog.getTable(self.qualified(name)).tableType if self.has(name) else None
+        catalog = self.spark.catalog
+        return catalog.getTable(self.qualified(name)).tableType if self.has(name) else None
 
     def _create(
         self, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()

@@ -155,8 +155,9 @@ class Table:
         never be null.
         """
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        following = self._following(Snapshot(self.snapshot().version, key=key, buckets=buckets), rows)
-        self._commit(replace(following, data=[write_bucketed(self.folder, rows, key, buckets)]))
+        emptied = Snapshot(self.snapshot().version, key=key, buckets=buckets)
+        folder = write_bucketed(self.folder, rows, key, buckets)
+        self._commit(replace(self._following(emptied, rows), data=[folder]))
 
     def append(
         self,
@@ -171,7 +172,7 @@ class Table:
         if load_id in current.loads:
             return
         if current.buckets or current.partition_by:
-            raise ValueError(f"The table at {self.folder.path} has a layout that appends would break")
+            raise ValueError(f"Appending would break the layout of {self.folder.path}")
         settled = self._rewritten(current) if current.changes else current
         following, folder = self._write(settled, rows, quarantine_by)
         self._commit(replace(following, data=[*settled.data, folder]), load_id, notes)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions import documents
+from ordertrail.functions.names import sql_text
 from ordertrail.functions.text import parse_timestamp
 from ordertrail.session import materialize
 
@@ -80,10 +81,7 @@ def common_type(kinds: set[str]) -> str:
 
 def scalar(value: Column, stored_type: str) -> Column:
     """A variant in a type that fits it, unwrapped; null for a document, list or missing value."""
-    single = F.when(members(value).isNull(), elements(value).isNull()).otherwise(
-        _wrapper_type(value).isNotNull() & ~_is_nan(value)
-    )
-    return F.when(single, _converted(value, stored_type))
+    return F.when(~_is_container(value) & ~_is_nan(value), _converted(value, stored_type))
 
 
 def discover_kinds(parsed: DataFrame) -> dict[Path, set[str]]:
@@ -98,24 +96,27 @@ def discover_kinds(parsed: DataFrame) -> dict[Path, set[str]]:
         elements(value),
         lambda element: F.struct(F.lit(None).cast("string").alias("key"), element.alias("value")),
     )
+    entries = F.inline(F.coalesce(F.map_entries(members(value)), unnamed))
+    longer_path, kind = F.array_append("path", F.col("key")).alias("path"), kind_of(value)
     while True:
-        opened = containers.select("path", F.inline(F.coalesce(F.map_entries(members(value)), unnamed)))
-        level = opened.select(
-            F.array_append("path", F.col("key")).alias("path"), "value", kind_of(value).alias("kind")
-        )
-        found = level.select("path", "kind").distinct().collect()
-        for path, kind in found:
-            kinds[tuple(path)] |= {kind} - {None}
-        if not any(kind in (DOCUMENT, LIST) for _, kind in found):
+        level = containers.select("path", entries).select(longer_path, "value")
+        found = level.select("path", kind.alias("kind")).distinct().collect()
+        for row in found:
+            kinds[tuple(row.path)] |= {row.kind} - {None}
+        if not any(row.kind in (DOCUMENT, LIST) for row in found):
             return dict(kinds)
-        nested = F.when(members(value).isNull(), elements(value).isNotNull())
-        containers = materialize(level.where(nested.otherwise(_wrapper_type(value).isNull())).drop("kind"))
+        containers = materialize(level.where(_is_container(value)))
+
+
+def _is_container(value: Column) -> Column:
+    is_list = F.when(members(value).isNull(), elements(value).isNotNull())
+    return is_list.otherwise(_wrapper_type(value).isNull())
 
 
 def _wrapper_type(value: Column) -> Column:
-    types = F.create_map(*(F.lit(text) for entry in _WRAPPER_TYPES.items() for text in entry))
-    names = F.map_keys(members(value))
-    return F.when(F.size(names) == 1, types[F.get(names, 0)])
+    listed = ", ".join(sql_text(text) for entry in _WRAPPER_TYPES.items() for text in entry)
+    # Joined, the names of several fields are no wrapper's.
+    return F.expr(f"map({listed})")[F.array_join(F.map_keys(members(value)), ",")]
 
 
 def _wrapped_text(value: Column, place: str) -> Column:

@@ -32,7 +32,8 @@ def start_seller_shipping(
 
     totals = StoredTotals(target, ["seller_id", "window_start"], counts, with_late_rate)
     lookup = target.companion("hand_offs")
-    lookup.replace_bucketed(stage_orders(orders).select("order_id", HANDED_OFF).dropna(), ["order_id"])
+    handed_off = stage_orders(orders).select("order_id", HANDED_OFF).dropna()
+    lookup.replace_bucketed(handed_off, ["order_id"])
     hand_offs = lookup.read()
 
     def write(batch: DataFrame, batch_id: int) -> None:

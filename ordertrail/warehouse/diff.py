@@ -56,7 +56,9 @@ def differing_rows(
     """
     compared = [column for column in old.schema if column.name not in key]
     is_new, row = F.col("_is_new"), F.struct(*old.columns)
-    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+    both = union_all(
+        rows.withColumn("_is_new", F.lit(side)) for side, rows in ((False, old), (True, new))
+    )
     sign = F.when(is_new, 1).otherwise(-1).cast("long")
     # Grouping both sides together takes one shuffle, and folds a repeated key before it.
     paired = both.groupBy(*key).agg(
@@ -74,12 +76,13 @@ def differing_rows(
     ]
     names = (F.when((matched > 0) & met, column.name) for met, column in zip(differs, compared))
     changed = F.size("changed_columns") > 0
+    difference = F.when(olds == 0, "added").when(news == 0, "removed").otherwise("changed")
     return (
         paired.withColumn("changed_columns", F.array_compact(F.array(*names).cast("array<string>")))
         .where(changed | (olds != news))
         .select(
             F.to_json(F.struct(*key), {"ignoreNullFields": "false"}).alias("key"),
-            F.when(olds == 0, "added").when(news == 0, "removed").otherwise("changed").alias("difference"),
+            difference.alias("difference"),
             "changed_columns",
             (news - matched).alias("added_count"),
             (olds - matched).alias("removed_count"),
@@ -92,6 +95,6 @@ def _same(column: StructField, tolerance: float) -> Column:
     old, new = F.col("_old")[column.name], F.col("_new")[column.name]
     if not isinstance(column.dataType, DoubleType):
         return old.eqNullSafe(new)
-    gap = F.abs(old - new)
-    close = (gap < float("inf")) & (gap <= tolerance * F.greatest(F.lit(1.0), F.abs(old), F.abs(new)))
+    gap, size = F.abs(old - new), F.greatest(F.lit(1.0), F.abs(old), F.abs(new))
+    close = (gap < float("inf")) & (gap <= tolerance * size)
     return old.eqNullSafe(new) | close.eqNullSafe(True)

@@ -163,13 +163,17 @@ MARTS_FROM_FACT = (
         ],
     ),
     _mart("mart_delivery_kpis", ["state_totals"], marts.delivery_kpis, marts.KPI_KEY),
-    _mart("mart_delivery_revenue_risk", ["state_totals"], marts.top_state_outcomes, _STATE_AND_STATUS),
+    _mart(
+        "mart_delivery_revenue_risk", ["state_totals"], marts.top_state_outcomes, _STATE_AND_STATUS
+    ),
     _mart("mart_delivery_sunburst", ["state_totals"], marts.revenue_sunburst, _STATE_AND_STATUS),
 )
 
 # Not part of the standard build.
 OPTIONAL_MODELS = (
-    _mart("mart_state_revenue_risk", ["state_totals"], marts.state_revenue_risk, ["customer_state"]),
+    _mart(
+        "mart_state_revenue_risk", ["state_totals"], marts.state_revenue_risk, ["customer_state"]
+    ),
     Model(
         "fact_order_items",
         "warehouse",
@@ -197,8 +201,12 @@ MODEL_RULES = {model.name: model.rules for model in MODELS.values() if model.rul
 # elsewhere it spares a mart the tables that it has no use for.
 FACT_PARTS = (
     Model("fact_stages", "warehouse", [STAGES], lambda stages: stages),
-    Model("fact_revenue", "warehouse", [STAGES, "stg_order_items"], _fact_revenue, joins_orders=True),
-    Model("fact_reviews", "warehouse", [STAGES, "stg_order_reviews"], _fact_reviews, joins_orders=True),
+    Model(
+        "fact_revenue", "warehouse", [STAGES, "stg_order_items"], _fact_revenue, joins_orders=True
+    ),
+    Model(
+        "fact_reviews", "warehouse", [STAGES, "stg_order_reviews"], _fact_reviews, joins_orders=True
+    ),
 )
 _FACT_PART_NAMES = {part.name for part in FACT_PARTS}
 

@@ -54,7 +54,9 @@ def with_order_totals(stages: DataFrame, totals: DataFrame, unique_keys: bool =
     return join_hot_key(stages, totals, "order_id")
 
 
-def with_item_totals(stages: DataFrame, item_totals: DataFrame, unique_keys: bool = True) -> DataFrame:
+def with_item_totals(
+    stages: DataFrame, item_totals: DataFrame, unique_keys: bool = True
+) -> DataFrame:
     """Add the columns of `items_by_order`, which are zero for an order without lines."""
     joined = with_order_totals(stages, item_totals, unique_keys)
     return joined.fillna(0, ["item_count", "order_revenue", "order_freight"])

@@ -31,7 +31,9 @@ def test_from_csv_files_to_reports(run, tmp_path):
     assert "timestamp" in run("infer", *delivery)[1]
     assert run("land", *delivery, tmp_path / "landing")[0] == 0
     assert run("load", tmp_path / "landing", *warehouse)[0] == 0
-    unchanged = run("sync", tmp_path / "landing", *warehouse, "--merge", "--collections", "customers")
+    unchanged = run(
+        "sync", tmp_path / "landing", *warehouse, "--merge", "--collections", "customers"
+    )
     assert "|customers|NULL|0|0|" in unchanged[1].replace(" ", "")
     assert "double" in run("import-csv", tmp_path, tmp_path / "_inferred", "--prefix", "guessed")[1]
     assert run("build", *warehouse, "--gate", "--models", "dim_customer")[0] == 0

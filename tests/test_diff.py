@@ -25,7 +25,9 @@ def test_rows_are_matched_by_key_and_doubles_compared_with_tolerance(spark):
     old, new = ([(key, *pair[side]) for key, pair in versions.items()] for side in (0, 1))
     old += [("gone", 1.0, ""), *[("twice", 1.0, ""), ("twice", 2.0, "")], ("grows", 1.0, "")]
     new += [("come", 1.0, ""), *[("twice", 2.0, ""), ("twice", 1.0, "")], *[("grows", 1.0, "")] * 2]
-    frames = (small_frame(spark, rows, "k string, amount double, note string") for rows in (old, new))
+    frames = (
+        small_frame(spark, rows, "k string, amount double, note string") for rows in (old, new)
+    )
 
     assert_same_rows(
         differing_rows(*frames, ["k"]),
@@ -52,7 +54,10 @@ def test_the_feed_changes_what_a_row_by_row_comparison_finds(spark, sample_dir):
         )
         matched = old.keys() & new.keys()
         same = sum(
-            all(a == b or isinstance(a, float) and b == pytest.approx(a, 1e-9, 1e-9) for a, b in pairs)
+            all(
+                a == b or isinstance(a, float) and b == pytest.approx(a, 1e-9, 1e-9)
+                for a, b in pairs
+            )
             for pairs in (zip(old[key], new[key]) for key in matched)
         )
         size = len(matched)

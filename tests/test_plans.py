@@ -103,7 +103,9 @@ def test_an_id_on_half_of_all_orders_is_split_over_tasks(spark, sample_dir, smal
     orders = read("shop_orders").repartition(8).withColumn("order_id", flooded)
 
     def fact(**options) -> DataFrame:
-        tables = derive_models(spark, lambda name: orders if name == "shop_orders" else read(name), **options)
+        tables = derive_models(
+            spark, lambda name: orders if name == "shop_orders" else read(name), **options
+        )
         return tables("fact_orders")
 
     assert "skew=true" in final_plan(fact())
@@ -137,7 +139,8 @@ def test_changes_too_large_to_broadcast_do_not_shuffle_the_stored_fact(
 
 def test_all_tests_of_a_model_share_one_pass(spark, sample_dir):
     rules = {"fact_orders": MODEL_RULES["fact_orders"]}
-    assert plan_of(count_failures(reader(spark, sample_dir), rules)).count("shop_orders.parquet") == 1
+    plan = plan_of(count_failures(reader(spark, sample_dir), rules))
+    assert plan.count("shop_orders.parquet") == 1
 
 
 @pytest.mark.parametrize(

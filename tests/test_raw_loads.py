@@ -48,7 +48,10 @@ def cities(raw):
 
 def test_any_mode_can_follow_any_other_and_a_retry_changes_nothing(raw, export):
     loads = [
-        ("replace", [seller("a", 9, "first"), seller("a", 9, "first"), seller("b", 1, "first"), "{"]),
+        (
+            "replace",
+            [seller("a", 9, "first"), seller("a", 9, "first"), seller("b", 1, "first"), "{"],
+        ),
         ("merge", [seller("a", 2, "earlier"), seller("a", 2, None), seller("a", None, "undated")]),
         ("append", [seller("a", 1, "again"), seller("b", 1, "first"), "[]"]),
     ]
@@ -125,7 +128,9 @@ def test_limited_runs_work_through_ties_and_nulls_and_store_no_excluded_field(ra
 
 
 def test_a_refresh_rebuilds_only_what_a_change_affects_and_survives_a_stop(spark, export):
-    warehouse, models = Warehouse.temporary(spark), ["dim_seller", "fact_orders", "mart_monthly_sales"]
+    warehouse, models = Warehouse.temporary(spark), [
+        "dim_seller", "fact_orders", "mart_monthly_sales"
+    ]
 
     def revenue():
         return warehouse.read("mart_monthly_sales").select("total_revenue")

@@ -21,7 +21,9 @@ def leaderboard(spark):
     ]
     ddl = "seller_id string, order_count long, total_revenue double, late_shipping_pct double"
     rest = "40L AS item_count", "0.1D AS late_delivery_pct", "9D AS avg_delivery_days"
-    return dashboard.seller_leaderboard(small_frame(spark, sellers, ddl).selectExpr("*", *rest), 20, 4)
+    return dashboard.seller_leaderboard(
+        small_frame(spark, sellers, ddl).selectExpr("*", *rest), 20, 4
+    )
 
 
 def test_the_trend_shows_the_earliest_months_with_the_unknown_one_first(spark):
@@ -48,7 +50,9 @@ def test_risk_states_break_ties_by_name_and_round_halves_to_even(spark):
 
 def test_each_slice_has_its_share_of_its_parent(spark):
     slices = [("XA", "early", 30.0), ("XA", "late_1_3_days", 10.0), ("XB", "lost", 0.0)]
-    mart = small_frame(spark, slices, "customer_state string, delivery_status string, revenue double")
+    mart = small_frame(
+        spark, slices, "customer_state string, delivery_status string, revenue double"
+    )
     assert_same_rows(
         dashboard.revenue_hierarchy(mart),
         [
@@ -77,9 +81,18 @@ def test_the_worst_shippers_come_from_the_leaderboard_and_have_a_rate(leaderboar
 
 
 def test_satisfaction_is_labelled_rounded_and_in_business_order(spark):
-    outcomes = [("not_delivered", 1, 1.125, None), ("on_time", 2, 4.375, 2.25), ("early", 3, 4.0, 0.75)]
-    ddl = "delivery_status string, order_count long, avg_review_score double, avg_delivery_days double"
+    outcomes = [
+        ("not_delivered", 1, 1.125, None), ("on_time", 2, 4.375, 2.25), ("early", 3, 4.0, 0.75)
+    ]
+    ddl = (
+        "delivery_status string, order_count long,"
+        " avg_review_score double, avg_delivery_days double"
+    )
     assert_same_rows(
         dashboard.satisfaction_report(small_frame(spark, outcomes, ddl)),
-        [(1, "Early", 3, 4.0, 0.8), (2, "On time", 2, 4.38, 2.2), (3, "Not delivered", 1, 1.12, None)],
+        [
+            (1, "Early", 3, 4.0, 0.8),
+            (2, "On time", 2, 4.38, 2.2),
+            (3, "Not delivered", 1, 1.12, None),
+        ],
     )

@@ -56,7 +56,9 @@ def test_a_stray_quote_costs_no_record_whatever_the_size_of_the_file(
 ):
     configure({"spark.sql.files.maxPartitionBytes": split_size})
     rows = [(number, 'the 15" screen' if number == 10 else "fine") for number in range(1000)]
-    (tmp_path / "notes.csv").write_text("".join(f"{n},{note}\n" for n, note in [("n", "note"), *rows]))
+    (tmp_path / "notes.csv").write_text(
+        "".join(f"{n},{note}\n" for n, note in [("n", "note"), *rows])
+    )
     read = CsvDataset.find(spark, tmp_path).typed(columns(n=WHOLE, note=TEXT))
     assert_same_rows(read, [(*row, None) for row in rows])
 

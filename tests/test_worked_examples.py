@@ -21,7 +21,9 @@ def days(**events: int) -> dict[str, str]:
     return {event: january(day) for event, day in events.items()}
 
 
-def line(order_id: str, number: int, seller: str, product: str, price: int, limit: int = 31) -> dict:
+def line(
+    order_id: str, number: int, seller: str, product: str, price: int, limit: int = 31
+) -> dict:
     more = {"product_id": product, "freight_value": 1, "shipping_limit_date": january(limit)}
     return item(order_id, number, seller, price, **more)
 
@@ -103,7 +105,9 @@ EXPECTED = {
         ("home", "1. Ultra-Light (<=250g)", 4, 7.0, 1, 1, 2, 0.5),
         (None, "5. Ultra-Heavy (>15kg)", 2, 6.0, 0, 1, 1, 0.5),
     ],
-    "satisfaction_by_delivery": [("late_1_3_days", 1, 2.0, 10.0, 2.0), ("early", 1, 5.0, 4.0, -4.0)],
+    "satisfaction_by_delivery": [
+        ("late_1_3_days", 1, 2.0, 10.0, 2.0), ("early", 1, 5.0, 4.0, -4.0)
+    ],
     "state_revenue_risk": [("XA", 100.0, 2, 1, 50.0, 0.5, 0.5), ("XB", 20.0, 2, 0, 0.0, 0.0, 0.0)],
     "dim_geolocation": [
         ("00001", 3, 1.0, 0.0, "vila", "XA"),
