@@ -38,7 +38,7 @@ def links_across_groups(
 
     `members` has `bucket`, `band`, `node`, `group` and `n_shingles`, and `texts` has each node's
     `signature` and `text`. The tiles are first gone through with signatures alone, and only the
-    members that pass the test with some other are sent their texts for a second round.
+    members that pass the test with some other are sent their texts for a second pass.
     """
     placed = store(_in_mixed_buckets(members, block_size))
     crowded = F.col("mixed_blocks") > _CROWDED_BLOCKS

@@ -86,16 +86,16 @@ def test_a_passage_and_a_line_in_thousands_of_surroundings_are_split_by_longer_a
 ):
     passage, line = prose("passage", 50), prose("line", 99)[:190]
     texts = [f"{prose(n, 25)}{(passage, line)[n % 2]}{prose(-n - 1, 25)}" for n in range(3000)]
-    rounds = []
+    passes = []
     shared_anchor = repeats._with_shared_anchor
 
     def counted(segments, may_split):
-        rounds.append(may_split)
+        passes.append(may_split)
         return shared_anchor(segments, may_split)
 
     monkeypatch.setattr(repeats, "_with_shared_anchor", counted)
     assert_exact(spark, list(enumerate([*texts, *[prose("copy", 90)] * 1500])), 200)
-    assert rounds == [True, True, False]
+    assert passes == [True, True, False]
 
 
 def test_whole_characters_leave_valid_text(spark):
