@@ -104,6 +104,8 @@ def load_raw_tables(
     names = list(collections or (name for name in found if name in schemas))
     if unknown := sorted(set(names) - set(schemas)):
         raise ValueError(f"There is no schema for {', '.join(unknown)}")
+    if any(options.version not in (UPDATED_AT, *schemas[name].names) for name in names):
+        raise ValueError(f"The cursor's field {options.version} is not stored in every table")
     convert = _csv_field if in_folder and is_csv_landing(spark, landing) else field
 
     def load(name: str) -> None:

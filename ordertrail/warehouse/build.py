@@ -112,10 +112,20 @@ def build_warehouse(
     names = {*names, *(upstream_of(views) & MODELS.keys())}
     spark, report, gated = warehouse.spark, BuildReport(warehouse), tests == "gate"
     read = derive_models(spark, warehouse.read, stored=names, wanted=names, unique_keys=unique_keys)
+    load_id_of = load_id if callable(load_id) else lambda _: load_id
 
-    def publish(planned: tuple[Model, DataFrame]) -> None:
+    def plan(model: Model) -> tuple[Model, DataFrame | None]:
+        """The model with its rows, or with None if its table already has them."""
+        loads = warehouse.namespace_of(model.name).stored(model.name).snapshot().loads
+        finished = load_id_of(model.name) in loads
+        return model, None if finished else model.rows(spark, read, unique_keys)
+
+    def publish(planned: tuple[Model, DataFrame | None]) -> None:
         model, rows = planned
-        warehouse.publish_table(model, rows, load_id(model.name) if callable(load_id) else load_id)
+        if rows is None:
+            warehouse.namespace_of(model.name).publish(model.name)
+        else:
+            warehouse.publish_table(model, rows, load_id_of(model.name))
 
     for view in VIEWS:
         if view.name in names:
@@ -126,8 +136,7 @@ def build_warehouse(
         wanted = [model for model in layer if model.name in names]
         held_back = [model for model in wanted if gated and _follows_failure(model, names, report)]
         ready = [model for model in wanted if model not in held_back]
-        plans = ((model, model.rows(spark, read, unique_keys)) for model in ready)
-        run_concurrently(spark, publish, plans)
+        run_concurrently(spark, publish, map(plan, ready))
         report.published += [model.name for model in ready]
         report.skipped += [model.name for model in held_back]
         if tests != "skip":

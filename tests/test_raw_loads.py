@@ -9,6 +9,7 @@ import pytest
 from ordertrail.ingest.landing import land_csv_files
 from ordertrail.ingest.raw import SYNC, LoadOptions, load_raw_tables, sync_report
 from ordertrail.ingest.refresh import incremental_refresh, run_reports
+from ordertrail.sources.cursor import Cursor
 from ordertrail.sources.tables import TableFolder
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.models import derive_models
@@ -96,6 +97,12 @@ def test_a_first_sync_loads_every_good_document_of_the_sample(spark, raw, large_
     assert [stored] == fetch(large_sample_dir, statement)
 
 
+def test_a_field_named_twice_does_not_cost_the_document(raw, export):
+    line = '{"_id":{"$oid":"a"},"audit":{"x":1,"x":2},"seller_city":"first","seller_city":"last"}'
+    load_raw_tables(export(line), raw)
+    assert_same_rows(cities(raw), [("a", "last", 1)])
+
+
 def test_a_sync_after_a_full_load_writes_only_what_changed(raw, export):
     load_raw_tables(export(seller("a", 5, "old"), seller("b", 5, "kept")), raw)
     load_raw_tables(export(seller("a", 6, "new"), seller("b", 4, "stale")), raw, SYNC)
@@ -162,5 +169,7 @@ def test_options_that_cannot_work_are_refused(raw, export):
         LoadOptions("overwrite")
     with pytest.raises(ValueError, match="cursor"):
         replace(SYNC, mode="replace")
+    with pytest.raises(ValueError, match="not stored"):
+        load_raw_tables(export(), raw, replace(SYNC, cursor=Cursor("seen_at")))
     with pytest.raises(ValueError, match="no schema"):
         load_raw_tables(export(), raw, collections=["notes"])
