@@ -40,18 +40,18 @@ def find_near_duplicates(
 
     A task compares about `block_size` signatures with as many others at a time.
     """
-    verdicts = _judge_texts(documents, minhash, block_size, doc_id, text)
-    digest, verdict = unused_name("digest"), unused_name("verdict")
-    packed = verdicts.select(F.col("digest").alias(digest), F.struct("*").alias(verdict))
+    outcomes = _text_outcomes(documents, minhash, block_size, doc_id, text)
+    digest, outcome = unused_name("digest"), unused_name("outcome")
+    packed = outcomes.select(F.col("digest").alias(digest), F.struct("*").alias(outcome))
     joined = documents.withColumn(digest, _digest(text)).join(packed, digest, "left")
-    own, found = F.col(doc_id), F.col(verdict)
+    own, found = F.col(doc_id), F.col(outcome)
     alone = found["n_shingles"] == 0
     added = {
         "n_shingles": found["n_shingles"],
         "component_id": F.when(alone, own).otherwise(found["component_id"]),
         "kept": alone | (found["chosen"] & own.eqNullSafe(found["component_id"])),
     }
-    return joined.withColumns(added).drop(digest, verdict)
+    return joined.withColumns(added).drop(digest, outcome)
 
 
 def drop_near_duplicates(
@@ -63,9 +63,9 @@ def drop_near_duplicates(
     text: str = "text",
 ) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, unchanged; of those equal in id and text, one."""
-    verdicts = _judge_texts(documents, minhash, block_size, doc_id, text)
+    outcomes = _text_outcomes(documents, minhash, block_size, doc_id, text)
     key, chosen = unused_name("key"), unused_name("chosen")
-    winners = verdicts.where("chosen").select(
+    winners = outcomes.where("chosen").select(
         _row_key(F.col("digest"), "component_id").alias(key), F.col("chosen").alias(chosen)
     )
     rows = documents.withColumn(key, _row_key(_digest(text), doc_id)).dropDuplicates([key])
@@ -81,7 +81,7 @@ def _row_key(digest: Column, doc_id: str) -> Column:
     return F.struct(F.col(doc_id).alias("doc"), digest.alias("digest"))
 
 
-def _judge_texts(
+def _text_outcomes(
     documents: DataFrame, minhash: MinHash, block_size: int, doc_id: str, text: str
 ) -> DataFrame:
     """For each distinct text: `digest`, `n_shingles`, `component_id` and whether it is `chosen`."""
@@ -169,8 +169,8 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> Dat
         return [list(map(minhash.linked, left.to_pylist(), right.to_pylist()))]
 
     both = _with_both(pairs, candidates, "text")
-    judged = with_computed(both, verify, ["of_node", "of_other"], "linked boolean")
-    return judged.where("linked").select(*pairs.columns)
+    verified = with_computed(both, verify, ["of_node", "of_other"], "linked boolean")
+    return verified.where("linked").select(*pairs.columns)
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def score_quality(featured: DataFrame, model: QualityModel, pass_mark: float = 0
 def _sample(rows: DataFrame, size: int, width: int) -> np.ndarray:
     distinct = rows.select("features").distinct()
     picked = distinct.orderBy(F.xxhash64("features")).limit(size)
-    # Without a step after the limit, every task would send its own `size` rows to the driver.
+    # Without a step after the limit, the first `size` rows of every task would be collected.
     packed = picked.agg(F.flatten(F.sort_array(F.collect_list("features"))).alias("values"))
     values = packed.toArrow()["values"].combine_chunks().flatten()
     return values.to_numpy().astype(float).reshape(-1, width)
