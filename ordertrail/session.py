@@ -30,6 +30,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition of one side proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A table with a folder for each month is listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Of a field that a document names twice, the last value counts. Otherwise the line is bad.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A build or a micro-batch generates more classes than the default cache of 100 can keep.
@@ -45,6 +47,18 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def observing_session(spark: SparkSession) -> SparkSession:
+    """A separate session with the same settings, for a job that uses an `Observation`.
+
+    In Spark 4.1, a session that has used one can no longer be serialized, and with it no MLlib
+    model that was fitted in that session.
+    """
+    separate = spark.newSession()
+    for name, value in spark.conf.getAll.items() - separate.conf.getAll.items():
+        separate.conf.set(name, value)
+    return separate
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether Spark runs on this machine alone, as opposed to a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -5,6 +5,9 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from ordertrail.ingest.csv_tables import load_csv_table
 from ordertrail.ingest.landing import land_csv_files, read_rejected_records
@@ -75,6 +78,13 @@ def test_landing_empties_a_header_only_table_and_keeps_a_missing_one(spark, deli
     assert len(documents(spark, landing, "customers")) == 1
 
 
+def test_a_landing_leaves_the_session_fit_for_models(spark, delivery, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    land_csv_files(spark, delivery, tmp_path / "landing")
+    points = spark.range(4).select(array_to_vector(F.array("id")).alias("features"), "id")
+    assert len(LinearRegression(labelCol="id").fit(points).transform(points).collect()) == 4
+
+
 def test_csv_table_keeps_rejects_in_its_quarantine(delivery, table):
     rows = load_csv_table(delivery, SOURCE_TABLES["order_items"], table, "order_items-*")
     assert_same_rows(rows.select("price"), [(Decimal("10.50"),), (None,), (Decimal("4.00"),)])
