@@ -19,12 +19,19 @@ from pyspark.sql import functions as F
 
 from ordertrail.llm.arrays import chunks, list_array, offsets_of, owners, ranges
 from ordertrail.llm.minhash import MinHash
-from ordertrail.llm.workers import Columns, map_batches, store, whole_groups, with_computed
+from ordertrail.llm.workers import (
+    Columns,
+    map_batches,
+    row_chunks,
+    store,
+    whole_groups,
+    with_computed,
+)
 from ordertrail.operators.joins import join_groups
 
 _MEMBER = ["bucket", "band", "node", "group"]
 _TILE = ["bucket", "low", "high"]
-_PAIRS_AT_ONCE = 1 << 15
+_PAIRS_AT_ONCE = 1 << 14
 # A text counts as one more member of its block for every so many shingles.
 _SHINGLES_PER_MEMBER = 2048
 # With more blocks of strangers, counting their shingles moves less data than tiling them would.
@@ -111,8 +118,10 @@ def _members_that_pass(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> I
 def _connecting_links(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Verify the survivors, most alike first, but for those whose groups are connected by then."""
     for rows, tiles in whole_groups(batches, _TILE):
-        hashes, offsets = minhash.hashed_sets(texts := rows["text"])
-        sets = np.split(hashes, offsets[1:-1])
+        texts, sets = rows["text"], []
+        for chunk in row_chunks(texts):
+            hashes, offsets = minhash.hashed_sets(texts[chunk])
+            sets += np.split(hashes, offsets[1:-1])
         groups = list(zip(owners(np.diff(tiles)).tolist(), rows["group"].to_pylist()))
         parents, links = {}, []
         for left, right in _survivors(minhash, rows, tiles):

@@ -28,6 +28,7 @@ _ARCHIVE = f"{_PACKAGE}.zip"
 _SHIPPING = Lock()
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHUNK_SIZE = 1 << 19
 # Added to each row's size, so that a chunk of tiny rows is bounded as well.
 _ROW_OVERHEAD = 256
 
@@ -47,21 +48,21 @@ def with_computed(
     compute: Callable[..., Columns],
     inputs: Sequence[Column | str],
     schema: str,
-    chunk_size: int = 1 << 19,
+    chunk_size: int = _CHUNK_SIZE,
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives row for row from Arrow arrays.
 
-    Only the inputs leave the JVM. `compute` gets chunks of rows in which the first input, a binary
-    or a list column, has about `chunk_size` elements in all.
+    Only the inputs leave the JVM. `compute` gets the `row_chunks` of the first.
     """
     _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def compute_in_chunks(*columns: pa.Array) -> pa.Array:
+        _release_memory()
         results = [
             _batch(compute(*(column[chunk] for column in columns)), arrow_schema)
-            for chunk in chunks(_sizes(columns[0]) + _ROW_OVERHEAD, chunk_size)
+            for chunk in row_chunks(columns[0], chunk_size)
         ]
         return pa.concat_batches(results).to_struct_array()
 
@@ -81,11 +82,19 @@ def map_batches(
     arrow_schema = to_arrow_schema(fields)
 
     def work_on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
         return (_batch(columns, arrow_schema) for columns in work(batches))
 
     return rows.mapInArrow(work_on_batches, fields)
 
 
+def row_chunks(column: pa.Array, size: int = _CHUNK_SIZE) -> Iterator[slice]:
+    """Slices of a binary or list column that have about `size` elements in all, or a single row."""
+    if pa.types.is_list(column.type):
+        return chunks(list_lengths(column) + _ROW_OVERHEAD, size)
+    return chunks(pc.binary_length(column).fill_null(0).to_numpy() + _ROW_OVERHEAD, size)
+
+
 def whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -116,10 +125,9 @@ def store(rows: DataFrame) -> DataFrame:
         settings.unset(_RELEASE_SHUFFLES)
 
 
-def _sizes(column: pa.Array) -> np.ndarray:
-    if pa.types.is_list(column.type):
-        return list_lengths(column)
-    return pc.binary_length(column).fill_null(0).to_numpy()
+def _release_memory() -> None:
+    """Workers outlive their jobs, and would otherwise keep the memory of the hungriest."""
+    pa.default_memory_pool().release_unused()
 
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
