@@ -6,9 +6,7 @@ from dataclasses import dataclass, field, replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ordertrail.operators.joins import union_all
 from ordertrail.quality.checks import ColumnRules, count_failures
 from ordertrail.session import run_concurrently, small_frame
 from ordertrail.sources.tables import ReadTable
@@ -68,13 +66,7 @@ class BuildReport:
             "model_name string, namespace_name string, materialization string, "
             "build_status string, failed_tests bigint",
         )
-        counts = union_all(
-            self.warehouse.read(name).agg(
-                F.lit(name).alias("model_name"), F.count("*").alias("row_count")
-            )
-            for name in self.published
-        )
-        return described.join(counts, "model_name", "left")
+        return described.join(self.warehouse.row_counts(self.published), "model_name", "left")
 
     def _describe(self, name: str) -> tuple:
         place = name, MODELS[name].namespace, MODELS[name].materialization
@@ -114,18 +106,12 @@ def build_warehouse(
     read = derive_models(spark, warehouse.read, stored=names, wanted=names, unique_keys=unique_keys)
     load_id_of = load_id if callable(load_id) else lambda _: load_id
 
-    def plan(model: Model) -> tuple[Model, DataFrame | None]:
-        """The model with its rows, or with None if its table already has them."""
-        loads = warehouse.namespace_of(model.name).stored(model.name).snapshot().loads
-        finished = load_id_of(model.name) in loads
-        return model, None if finished else model.rows(spark, read, unique_keys)
-
-    def publish(planned: tuple[Model, DataFrame | None]) -> None:
-        model, rows = planned
-        if rows is None:
-            warehouse.namespace_of(model.name).publish(model.name)
+    def publish(model: Model) -> None:
+        namespace, own_load = warehouse.namespace_of(model.name), load_id_of(model.name)
+        if own_load is not None and own_load in namespace.stored(model.name).snapshot().loads:
+            namespace.publish(model.name)
         else:
-            warehouse.publish_table(model, rows, load_id_of(model.name))
+            warehouse.publish_table(model, model.rows(spark, read, unique_keys), own_load)
 
     for view in VIEWS:
         if view.name in names:
@@ -136,7 +122,7 @@ def build_warehouse(
         wanted = [model for model in layer if model.name in names]
         held_back = [model for model in wanted if gated and _follows_failure(model, names, report)]
         ready = [model for model in wanted if model not in held_back]
-        run_concurrently(spark, publish, map(plan, ready))
+        run_concurrently(spark, publish, ready)
         report.published += [model.name for model in ready]
         report.skipped += [model.name for model in held_back]
         if tests != "skip":

@@ -82,6 +82,14 @@ class Warehouse:
         rows = self.namespace_of(name).read(name)
         return rows.drop(_MONTH) if name in MODELS and MODELS[name].by_month else rows
 
+    def row_counts(self, names: Iterable[str]) -> DataFrame:
+        """The `model_name` and `row_count` of one or more published models."""
+        counts = (
+            f"SELECT '{name}' AS model_name, count(*) AS row_count FROM {self.qualified(name)}"
+            for name in names
+        )
+        return self.spark.sql(" UNION ALL ".join(counts))
+
     def link_raw_tables(self, tables: TableFolder, names: Iterable[str]) -> None:
         """Use Parquet tables where they lie as the raw tables."""
         for name in names:

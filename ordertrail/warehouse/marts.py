@@ -1,8 +1,9 @@
 """Reporting marts: small tables that answer the dashboard's questions without the order fact.
 
-`fact` stands for `star.fact_orders`, or any frame with the columns that a mart uses, and `totals`
-for `state_totals`. All orders count, whatever their status, and every `pct` column is a fraction.
-The marts stay correct when keys repeat, as they may after a CSV load: joins then pair every match.
+`fact` stands for `star.fact_orders`, or any frame with the columns that a mart uses, `totals` for
+`state_totals` and `lines` for `line_totals`. All orders count, whatever their status, and every
+`pct` column is a fraction. The marts stay correct when keys repeat, as they may after a CSV load:
+joins then pair every match.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from ordertrail.functions.delivery import (
     shipped_late,
 )
 from ordertrail.functions.measures import cents, mean_days, money_total, sum_if, whole_hours
-from ordertrail.operators.joins import join_hot_key
+from ordertrail.operators.joins import join_hot_key, union_all
 from ordertrail.warehouse.star import items_by_order_and, with_customer
 
 KPI_KEY = ("order_month", "customer_state")
@@ -170,33 +171,48 @@ def seller_performance(
     )
 
 
-def _lines_by_outcome(items: DataFrame, fact: DataFrame, key: str, *more: Column) -> DataFrame:
-    """Per seller or product, its lines in known orders, in all and by outcome.
+def line_totals(items: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per seller and per product, its lines in known orders, in all and by outcome.
 
-    Reducing to one row per key before the dimension is joined keeps best-sellers out of the join.
+    `grain` names the column that `key` comes from. The revenue and hours are those of whole orders,
+    each taken once. The marts by seller and by product can share this one join of lines to orders,
+    and with one row per key, best-sellers stay out of the joins with their dimensions.
     """
-    by_outcome = [sum_if(met, "items_in_order").alias(name) for name, met in outcomes().items()]
+    keyed = union_all(
+        items.select("order_id", F.lit(grain).alias("grain"), F.col(grain).alias("key"))
+        for grain in ("seller_id", "product_id")
+    )
+    hours = whole_hours("total_delivery_days")
     return (
-        items_by_order_and(items, key)
+        items_by_order_and(keyed, "grain", "key")
         .join(fact, "order_id")
-        .groupBy(key)
-        .agg(F.sum("items_in_order").alias("lines"), *by_outcome, *more)
+        .groupBy("grain", "key")
+        .agg(
+            F.sum("items_in_order").alias("lines"),
+            *(sum_if(met, "items_in_order").alias(name) for name, met in outcomes().items()),
+            money_total("order_revenue").alias("revenue"),
+            F.sum(hours).alias("hours"),
+            F.count(hours).alias("timed_orders"),
+        )
     )
 
 
+def _lines_by(grain: str, lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("grain") == grain).withColumnRenamed("key", grain)
+
+
 def _item_outcome_columns() -> list[Column]:
     counts = [F.sum(name).alias(f"{name}_item_count") for name in outcomes()]
     return [*counts, F.try_divide(F.sum("late"), F.sum("lines")).alias("late_item_pct")]
 
 
-def seller_item_outcomes(items: DataFrame, fact: DataFrame, sellers: DataFrame) -> DataFrame:
+def seller_item_outcomes(lines: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each known seller's lines by delivery outcome, with the seller's location.
 
     Every seller of a shared order is credited with that order's whole revenue.
     """
-    revenue = money_total("order_revenue").alias("revenue")
     return (
-        _lines_by_outcome(items, fact, "seller_id", revenue)
+        _lines_by("seller_id", lines)
         .join(sellers, "seller_id")
         .groupBy("seller_id", "seller_city", "seller_state")
         .agg(
@@ -208,17 +224,15 @@ def seller_item_outcomes(items: DataFrame, fact: DataFrame, sellers: DataFrame)
 
 
 def product_delivery(
-    items: DataFrame, fact: DataFrame, products: DataFrame, unknown_label: str = HEAVIEST_BAND
+    lines: DataFrame, products: DataFrame, unknown_label: str = HEAVIEST_BAND
 ) -> DataFrame:
     """Lines by delivery outcome per English category and billable weight band.
 
     The mean delivery time takes each product once per order, however many units were bought.
     """
-    hours = whole_hours("total_delivery_days")
-    timing = F.sum(hours).alias("hours"), F.count(hours).alias("timed_orders")
     band = billable_weight_band(unknown_label=unknown_label).alias("billable_weight_band")
     return (
-        _lines_by_outcome(items, fact, "product_id", *timing)
+        _lines_by("product_id", lines)
         .join(products, "product_id")
         .groupBy("product_category_name_english", band)
         .agg(

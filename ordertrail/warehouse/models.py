@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
+from threading import Lock
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,14 +142,14 @@ MARTS_FROM_FACT = (
     ),
     _mart(
         "mart_seller_perf",
-        ["stg_order_items", "fact_revenue", "dim_seller"],
+        ["line_totals", "dim_seller"],
         marts.seller_item_outcomes,
         ["seller_id"],
         [primary_key("seller_id", parent="dim_seller")],
     ),
     _mart(
         "mart_pdt_delivery",
-        ["stg_order_items", "fact_stages", "dim_products"],
+        ["line_totals", "dim_products"],
         marts.product_delivery,
         ["product_category_name_english", "billable_weight_band"],
     ),
@@ -213,6 +214,7 @@ _FACT_PART_NAMES = {part.name for part in FACT_PARTS}
 # Steps that several models have in common. They are never published.
 SHARED_STEPS = (
     Model("state_totals", "warehouse", ["fact_revenue", "dim_customer"], marts.state_totals),
+    Model("line_totals", "warehouse", ["stg_order_items", "fact_revenue"], marts.line_totals),
 )
 _DEFINITIONS = MODELS | {step.name: step for step in FACT_PARTS + SHARED_STEPS}
 
@@ -242,18 +244,24 @@ def derive_models(
 ) -> ReadTable:
     """A reader that gives any model as a lazy plan over the raw tables and the `stored` models.
 
-    A shared step that more than one of the `wanted` models read is computed only once. Knowing that
-    the orders have `unique_keys` saves a shuffle, and changes no result.
+    A shared step that more than one of the `wanted` models read is computed only once, even if
+    several threads ask for it. Knowing that the orders have `unique_keys` saves a shuffle, and
+    changes no result.
     """
     readers = Counter(source for name in wanted for source in MODELS[name].reads)
     computed_once = {step.name for step in SHARED_STEPS if readers[step.name] > 1}
+    locks: dict[str, Lock] = {}
 
     @cache
-    def read(name: str) -> DataFrame:
-        name = _resolved(name, stored)
+    def derive(name: str) -> DataFrame:
         if name in stored or name not in _DEFINITIONS:
             return read_stored(name)
         rows = _DEFINITIONS[name].rows(spark, read, unique_keys)
         return materialize(rows) if name in computed_once else rows
 
+    def read(name: str) -> DataFrame:
+        name = _resolved(name, stored)
+        with locks.setdefault(name, Lock()):
+            return derive(name)
+
     return read

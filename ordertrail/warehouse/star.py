@@ -26,9 +26,9 @@ def items_by_order(items: DataFrame) -> DataFrame:
     )
 
 
-def items_by_order_and(items: DataFrame, key: str) -> DataFrame:
+def items_by_order_and(items: DataFrame, *key: str) -> DataFrame:
     """The number of lines, `items_in_order`, that each seller or product has in each order."""
-    return items.groupBy("order_id", key).agg(F.count("*").alias("items_in_order"))
+    return items.groupBy("order_id", *key).agg(F.count("*").alias("items_in_order"))
 
 
 def shipments(items: DataFrame) -> DataFrame:

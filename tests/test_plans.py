@@ -10,6 +10,7 @@ from ordertrail.incremental.facts import IncrementalOrderFact
 from ordertrail.plans.inputs import reader
 from ordertrail.plans.registry import named_queries
 from ordertrail.quality.checks import count_failures
+from ordertrail.session import run_concurrently
 from ordertrail.warehouse import marts
 from ordertrail.warehouse.models import MODEL_RULES, STANDARD_BUILD, derive_models
 from ordertrail.warehouse.staging import delivery_stages
@@ -72,6 +73,21 @@ def test_marts_by_state_share_one_join_of_orders_and_customers(spark, sample_dir
     assert kpis.inputFiles() == sunburst.inputFiles() and "Join" not in plan_of(kpis)
 
 
+def test_marts_by_seller_and_product_share_one_join_of_lines_and_orders(spark, sample_dir):
+    names = "mart_seller_perf", "mart_pdt_delivery"
+    together = run_concurrently(spark, reader(spark, sample_dir, *names), names)
+    assert set(together[0].inputFiles()) & set(together[1].inputFiles())
+    for name, mart in zip(names, together):
+        assert not re.search("order_items|shop_orders", " ".join(mart.inputFiles()))
+        assert_same_rows(mart, reader(spark, sample_dir)(name))
+
+
+def test_a_mart_built_alone_pays_only_for_its_part_of_a_shared_step(spark, sample_dir):
+    plan = plan_of(reader(spark, sample_dir)("mart_pdt_delivery"))
+    assert plan.count("order_items.parquet") == 1
+    assert not re.search("seller_id|price", plan)
+
+
 def test_cursor_window_and_filter_reach_the_scan(spark, sample_dir):
     plan = plan_of(QUERIES["incremental_range"](spark, sample_dir))
     for pushed in ("GreaterThanOrEqual(updated_at", "LessThan(updated_at", "EqualTo(order_status"):
