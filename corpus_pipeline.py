@@ -5,6 +5,11 @@ kept and `sf_dir` is the folder of tables. All but the last return the columns t
 Null and repeated ids, repeated rows, extra columns and empty tables pass through every stage.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,12 @@ from ordertrail.llm.language import fit_language_model, identify_language
 from ordertrail.llm.near_duplicates import drop_near_duplicates
 from ordertrail.llm.queries import read_table, tokenizer_path
 from ordertrail.llm.repeats import remove_repeats
-from ordertrail.llm.workers import store
+from ordertrail.llm.workers import releasing_shuffles
+from ordertrail.operators.joins import union_all
+from ordertrail.session import create_session, scratch_folder, scratch_scope
+from ordertrail.sinks.table import Table
+
+logger = logging.getLogger(__name__)
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -91,14 +101,61 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each is written as Parquet and read again."""
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Apply the stages to the table `documents`. Each is written as Parquet and read again.
+
+    The stages' tables lie below `output`, by default in scratch space, and each is replaced in one
+    step. What a stage stored along the way is released as soon as its table is written. After a
+    stop, run again with the same `output` and `run_id` to pick up at the first unfinished stage.
+    """
+    output, run_id = output or scratch_folder(spark), run_id or uuid4().hex
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = stage_table(spark, output, name)
+        if run_id not in table.snapshot().loads:
+            logger.info("Run %s starts the stage %s", run_id, name)
+            with scratch_scope(), releasing_shuffles(spark):
+                table.replace(stage(spark, docs, sf_dir), load_id=run_id)
+        docs = table.read()
     return docs
 
 
+def stage_table(spark: SparkSession, output: str, name: str) -> Table:
+    """The table in which a run into `output` keeps the result of a stage."""
+    return Table(spark, f"{output}/{name}")
+
+
+def yields(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """How many documents and bytes of text went into a finished run, and came out of each stage."""
+    results = {"input": read_table(spark, sf_dir, "documents")}
+    results |= {name: stage_table(spark, output, name).read() for name, _ in STAGES}
+    return union_all(
+        docs.agg(
+            F.lit(step).alias("step"),
+            F.lit(name).alias("stage"),
+            F.count("*").alias("n_documents"),
+            F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n_bytes"),
+        )
+        for step, (name, docs) in enumerate(results.items())
+    ).orderBy("step")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and show what each stage kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder that gets one table for each stage")
+    parser.add_argument("--run-id", help="give a stopped run's id to resume it")
+    options = parser.parse_args(arguments)
+    logging.basicConfig()
+    logger.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or create_session()
+    run(spark, options.tables, options.output, options.run_id)
+    yields(spark, options.tables, options.output).show()
+
+
 def _aside_names(docs: DataFrame) -> list[str]:
     return [
         name if name in ("doc_id", "text") else f"aside_{place}"
@@ -114,3 +171,7 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 def _restored(docs: DataFrame) -> list[Column]:
     """The columns that undo `_set_aside`."""
     return [F.col(aside).alias(name) for aside, name in zip(_aside_names(docs), docs.columns)]
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from threading import Lock
@@ -115,14 +116,21 @@ def whole_groups(
 
 def store(rows: DataFrame) -> DataFrame:
     """As `materialize`, but frees the disk space of the shuffles that led to the rows at once."""
-    settings = rows.sparkSession.conf
-    if settings.get(_RELEASE_SHUFFLES, None) is not None:
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows)
-    settings.set(_RELEASE_SHUFFLES, "true")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, free each query's shuffle files at its end, unless the session says not."""
+    if spark.conf.get(_RELEASE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.unset(_RELEASE_SHUFFLES)
+        spark.conf.unset(_RELEASE_SHUFFLES)
 
 
 def _release_memory() -> None:

@@ -1,6 +1,10 @@
 """The five stages, one by one and together, on a made-up corpus with planted cases."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -54,6 +58,66 @@ def test_planted_cases_go_and_clean_documents_stay(spark, folder):
         assert row.n_tokens == len(row.token_ids)
 
 
+@pytest.fixture
+def toy_stages(spark, folder, monkeypatch):
+    """Three stages that each drop one id. Gives the ids whose stages ran, and those set to fail."""
+    ran, failing = [], set()
+
+    def dropping(doc):
+        def stage(spark, docs, sf_dir):
+            ran.append(doc)
+            kept = materialize(docs).where(F.col("doc_id") != doc)
+            return kept.where(F.raise_error("stopped").isNull()) if doc in failing else kept
+
+        return f"without_{doc}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc) for doc in (1, 2, 3)])
+    rows = [(1, "ação", None), (2, None, None), (3, "three", None), (4, "four", None)]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    return ran, failing
+
+
+def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, folder, toy_stages):
+    (ran, failing), output = toy_stages, f"{folder}/output"
+    failing.add(2)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, output, "first")
+    assert not corpus_pipeline.stage_table(spark, output, "without_2").exists()
+
+    failing.clear()
+    assert_same_rows(corpus_pipeline.run(spark, folder, output, "first").select("doc_id"), [(4,)])
+    assert ran == [1, 2, 2, 3]
+
+    corpus_pipeline.run(spark, folder, output)
+    assert ran[4:] == [1, 2, 3]
+
+
+def test_what_a_stage_stored_along_the_way_is_released(spark, folder, monkeypatch):
+    files = []
+
+    def stage(spark, docs, sf_dir):
+        stored = materialize(docs)
+        files.extend(Path(urlparse(file).path) for file in stored.inputFiles())
+        assert all(file.exists() for file in files)
+        return stored
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)])
+    documents(spark, [(1, "one", None)]).write.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 1
+    assert files and not any(file.exists() for file in files)
+
+
+def test_the_command_reports_what_each_stage_kept(spark, folder, toy_stages, capsys):
+    corpus_pipeline.main([folder, f"{folder}/output"])
+    assert "without_3" in capsys.readouterr().out
+    assert corpus_pipeline.yields(spark, folder, f"{folder}/output").collect() == [
+        (0, "input", 4, 15),
+        (1, "without_1", 3, 9),
+        (2, "without_2", 2, 9),
+        (3, "without_3", 1, 4),
+    ]
+
+
 @pytest.mark.parametrize(
     ("name", "kept_ids"),
     [
