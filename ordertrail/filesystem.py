@@ -20,11 +20,9 @@ class Folder:
     """A folder on a Hadoop-compatible file system, such as local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._new_path = self._java("org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         location = self._new_path(str(path))
-        self._system = location.getFileSystem(self._settings)
+        self._system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._system.makeQualified(location).toString()
         self._own: set[str] = set()
 
@@ -54,18 +52,11 @@ class Folder:
         entries = self._glob(pattern)
         return self._relative(entries[-1]) if entries else None
 
-    def first_line(self, name: str) -> str | None:
-        """The first non-empty line of a possibly compressed UTF-8 file, if it has one."""
-        path = self._locate(name)
-        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._settings).getCodec(path)
-        stream = self._system.open(path)
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._system.open(self._locate(name))
         try:
-            if codec is not None:
-                stream = codec.createInputStream(stream)
-            characters = self._java("java.io.InputStreamReader")(stream, "UTF-8")
-            lines = iter(self._java("java.io.BufferedReader")(characters).readLine, None)
-            return next(filter(None, lines), None)
+            return stream.readAllBytes()
         finally:
             stream.close()
 
@@ -113,9 +104,6 @@ class Folder:
             self._system.delete(self._new_path(created), True)
             self._system.cancelDeleteOnExit(self._new_path(created))
 
-    def _java(self, class_name: str):
-        return getattr(self._jvm, class_name)
-
     def _locate(self, name: str):
         return self._new_path(self.child(name))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.filesystem import Folder
 from ordertrail.schemas import SOURCE_TABLES
-from ordertrail.session import observing_session, run_concurrently, small_frame
+from ordertrail.session import run_concurrently, separate_session, small_frame
 from ordertrail.sinks.commits import QUARANTINED, read_commit, write_commit, write_with_quarantine
 from ordertrail.sources.collections import KEY
 from ordertrail.sources.csv_files import REJECTED, CsvDataset, Fields
@@ -47,7 +47,7 @@ def land_csv_files(
     if load_id is not None and previous["load_id"] == load_id:
         return landing_counts(spark, landing_folder)
 
-    observing, load_token = observing_session(spark), uuid4().hex[:6]
+    observing, load_token = separate_session(spark), uuid4().hex[:6]
     id_prefixes = {name: f"{load_token}{number:02x}" for number, name in enumerate(manifest)}
 
     def land(name: str) -> _Landed | None:

@@ -47,11 +47,11 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def observing_session(spark: SparkSession) -> SparkSession:
-    """A separate session with the same settings, for a job that uses an `Observation`.
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, for a job that changes some or uses an `Observation`.
 
-    In Spark 4.1, a session that has used one can no longer be serialized, and with it no MLlib
-    model that was fitted in that session.
+    In Spark 4.1, a session that has used an `Observation` can no longer be serialized, and with it
+    no MLlib model that was fitted in that session.
     """
     separate = spark.newSession()
     for name, value in spark.conf.getAll.items() - separate.conf.getAll.items():

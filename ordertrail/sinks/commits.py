@@ -74,7 +74,7 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
 def read_commit(folder: Folder, version: int | None = None) -> dict | None:
     """The record of a version, by default the newest; None if nothing was committed yet."""
     version = _newest_version(folder) if version is None else version
-    return json.loads(folder.first_line(_file_name(version))) if version else None
+    return json.loads(folder.read_file(_file_name(version))) if version else None
 
 
 def _newest_version(folder: Folder) -> int:

@@ -11,25 +11,30 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertrail.filesystem import Folder, literal_glob
 from ordertrail.functions.csv_fields import convert_field, null_if_marker, split_fields
 from ordertrail.operators.joins import union_all
+from ordertrail.session import separate_session
 
 REJECTED = "rejected_record"
 
 # The text of a record's fields, by their name in the header.
 Fields = Mapping[str, Column]
 
-_HEADER_THREADS = 16
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1p",
+    "spark.sql.files.openCostInBytes": "1p",
+    # Adaptive execution drops a stage that gave no rows, and with it what was observed there.
+    "spark.sql.adaptive.enabled": "false",
+}
 # A file's dataset: `sellers.csv` and `sellers-2.csv.gz` both belong to `sellers`.
 _FILE_NAME = re.compile(r"(.+?)(?:-\d[^.]*)?\.csv(?:\.\w+)?")
 
@@ -74,13 +79,14 @@ class CsvDataset:
 
     @classmethod
     def _of(cls, spark: SparkSession, folder: Folder, names: Sequence[str]) -> Self:
-        with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-            header_lines = list(pool.map(folder.first_line, names))
-        files = defaultdict(list)
-        for name, line in zip(names, header_lines, strict=True):
-            header = next(csv.reader([(line or "").removeprefix("\ufeff")]))
-            files[tuple(header)].append(literal_glob(folder.child(name)))
-        return cls(spark, dict(files))
+        if not names:
+            return cls(spark, {})
+        # Files without any line still make the dataset a delivered one.
+        files = {(): []}
+        for path, line in _first_lines(spark, list(map(folder.child, names))).items():
+            header = next(csv.reader([line.removeprefix("\ufeff")]))
+            files.setdefault(tuple(header), []).append(literal_glob(path))
+        return cls(spark, files)
 
     @property
     def columns(self) -> list[str]:
@@ -127,6 +133,27 @@ class CsvDataset:
         return rows.select(*columns(fields), rejected.alias(REJECTED))
 
 
+def _first_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """The first non-empty line of each file that has one, by path.
+
+    Each file is a task of its own. A limit of one stops every task at its first line, and those
+    lines are observed on their way to it.
+    """
+    session = separate_session(spark)
+    for name, value in _TASK_PER_FILE.items():
+        session.conf.set(name, value)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = session.read.text(list(map(literal_glob, paths))).where("value != ''")
+    placed = lines.select("_metadata.file_path", F.monotonically_increasing_id(), "value")
+    passing = Observation()
+    observed = placed.observe(passing, F.collect_list(F.struct("*")).alias("lines"))
+    observed.limit(1).write.save(format="noop", mode="overwrite")
+    first = {}
+    for path, _, line in sorted(passing.get["lines"]):
+        first.setdefault(unquote(path), line)
+    return first
+
+
 def _column_names(header: Sequence[str]) -> Sequence[str]:
     """The header's own names if Spark can take them, which spares a warning for every file."""
     usable = {name.lower() for name in header if re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII)}

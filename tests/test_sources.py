@@ -50,6 +50,29 @@ def test_csv_columns_are_found_by_name_in_each_file(spark, tmp_path):
     assert {row[REJECTED] for row in read} == {None, "w,1,2", "x,1,", '"y,z",2,3,4', '9,"c\nd",'}
 
 
+def test_each_file_keeps_its_own_header_however_the_session_packs_files(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "16"})
+    for number, name in enumerate(["plain", "a b", "a%20b", "a+b", "ação", "{a,b}", "a#b", "a?b"]):
+        text = f"n,note\n{number},row\n" if number % 2 else f"\n\nnote,n\nrow,{number}\n"
+        (tmp_path / f"{name}.csv").write_text(text)
+    read = CsvDataset.find(spark, tmp_path).typed(columns(n=WHOLE, note=TEXT))
+    assert_same_rows(read, [(number, "row", None) for number in range(8)])
+
+
+def test_finding_a_header_does_not_read_the_file_to_its_end(spark, tmp_path):
+    # The archive is cut off on purpose, so that reaching its end is an error.
+    content = gzip.compress(b"n,note\n" + b"1,a line of the test\n" * 5_000_000)
+    (tmp_path / "notes.csv.gz").write_bytes(content[:-100])
+    assert CsvDataset.find(spark, tmp_path).columns == ["n", "note"]
+
+
+def test_a_dataset_of_empty_files_is_delivered_but_has_no_records(spark, tmp_path):
+    assert not CsvDataset.find(spark, tmp_path).files
+    (tmp_path / "nothing.csv").touch()
+    dataset = CsvDataset.find(spark, tmp_path)
+    assert dataset.files and dataset.typed(columns(n=WHOLE)).isEmpty()
+
+
 @pytest.mark.parametrize("split_size", ["128m", "1k"])
 def test_a_stray_quote_costs_no_record_whatever_the_size_of_the_file(
     spark, tmp_path, configure, split_size
