@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -85,7 +85,10 @@ def _scratch_root(spark: SparkSession) -> Folder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove what this thread materializes within the block, or decorated function, at its end."""
+    """Remove what is materialized within the block, or decorated function, at its end.
+
+    That includes the work of `run_concurrently`, but not that of other threads.
+    """
     with ExitStack() as folders:
         token = _SCOPE.set(folders)
         try:
@@ -124,5 +127,8 @@ def run_concurrently(
 ) -> list[Result]:
     """Apply `work` to independent items side by side, so that their Spark jobs overlap."""
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

@@ -8,7 +8,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 
 from ordertrail.quality.checks import ColumnRules, count_failures
-from ordertrail.session import run_concurrently, small_frame
+from ordertrail.session import run_concurrently, scratch_scope, small_frame
 from ordertrail.sources.tables import ReadTable
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.models import (
@@ -76,6 +76,7 @@ class BuildReport:
         return *place, "failed" if failed else "passed", failed
 
 
+@scratch_scope()
 def build_warehouse(
     warehouse: Warehouse,
     names: Sequence[str] = STANDARD_BUILD,

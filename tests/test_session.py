@@ -28,6 +28,14 @@ def test_a_scope_removes_what_was_materialized_within_it_and_nothing_else(spark)
     assert Folder(spark, lasting).has("") and outside.count() == 3
 
 
+def test_a_scope_covers_concurrent_work(spark):
+    with scratch_scope():
+        stored = run_concurrently(spark, materialize, [spark.range(2), spark.range(3)])
+        files = [rows.inputFiles()[0] for rows in stored]
+        assert [rows.count() for rows in stored] == [2, 3]
+    assert not any(Folder(spark, file).has("") for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"
