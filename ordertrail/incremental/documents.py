@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.operators.joins import join_groups, named_in
+from ordertrail.operators.joins import join_groups
+from ordertrail.sinks.table import Table
 from ordertrail.sources.collections import KEY
 
 
-def new_versions(load: DataFrame, stored: DataFrame, version: str, supersede: bool) -> DataFrame:
+def new_versions(load: DataFrame, stored: Table, version: str, supersede: bool) -> DataFrame:
     """The rows of a load that no stored row equals in id, version and `_row_hash`.
 
     If they are to `supersede` the stored rows, those with an older version than the stored one are
     left out too, null being the oldest. A small load does not shuffle the stored table.
     """
     identity = [KEY, version, "_row_hash"]
-    known = named_in(stored.select(*identity), load, [KEY])
+    known = stored.lookup(load, [KEY]).select(*identity)
     unseen = join_groups(load, known.distinct(), identity, "left_anti")
     if not supersede:
         return unseen

@@ -53,7 +53,7 @@ class IncrementalOrderFact:
     def changes(self, updates: DataFrame) -> DataFrame:
         """The rows that a load would write. Only its own orders' lines and reviews are totalled."""
         load = materialize(_versions(updates))
-        stored = self.table.read().select(*_KEY, *ORDER_VERSION)
+        stored = self.table.lookup(load, _KEY).select(*_KEY, *ORDER_VERSION)
         changed = superseding_versions(load, stored, _KEY, ORDER_VERSION)
         return star.fact_orders(
             staging.delivery_stages(changed.drop("previous")),

@@ -39,8 +39,9 @@ def merge_load(target: Table, rows: DataFrame, key: Sequence[str], version: Sequ
     The result does not depend on the order of loads, or on rows and loads being repeated. Only the
     rows that change are written.
     """
-    stored = target.read(schema_if_missing=rows.schema).select(*key, *version)
-    news = superseding_versions(materialize(rows), stored, key, version)
+    load = materialize(rows)
+    stored = target.lookup(load, key, schema_if_missing=rows.schema).select(*key, *version)
+    news = superseding_versions(load, stored, key, version)
     target.upsert(news.drop("previous"), key)
 
 

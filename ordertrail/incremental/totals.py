@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.operators.joins import with_stored
 from ordertrail.operators.versions import superseding_versions
 from ordertrail.session import scratch_scope
 from ordertrail.sinks.table import Table
@@ -39,12 +38,11 @@ class StoredTotals:
         """Add the amounts of `rows`, which may be negative. Only their groups are written."""
         sums = self._summed(rows)
         if self.table.exists():
-            stored = self.table.read().select(*self.group, *self.amounts)
             updated = {
                 name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0))
                 for name in self.amounts
             }
-            sums = with_stored(sums, stored, self.group).withColumns(updated).drop("stored")
+            sums = self.table.with_stored(sums, self.group).withColumns(updated).drop("stored")
         emptied = F.col(self.amounts[0]) == 0
         notes = {"position": position}
         self.table.upsert(self.finish(sums), self.group, delete_where=emptied, notes=notes)
@@ -81,7 +79,7 @@ class VersionedTotals:
         `contribute` adds the group and the amounts to the versions that turn out to be news.
         """
         if self.ledger.exists():
-            stored = self.ledger.read().select(*self._columns)
+            stored = self.ledger.lookup(versions, self.key).select(*self._columns)
         else:
             stored = contribute(versions).select(*self._columns).limit(0)
         news = contribute(superseding_versions(versions, stored, self.key, self.version))

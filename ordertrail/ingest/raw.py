@@ -228,7 +228,7 @@ def _chosen(rows: DataFrame, target: Table, options: LoadOptions) -> DataFrame:
     elif options.cursor:
         rows = newest_versions(rows, [KEY, version], [POSITION])
     if options.cursor and target.exists():
-        rows = new_versions(rows, target.read(), version, supersede=merge)
+        rows = new_versions(rows, target, version, supersede=merge)
     if options.limit:
         rows = number_rows(rows, [], [version, KEY, POSITION], abs(options.limit))
     return rows

@@ -13,8 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.session import materialize
-
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left"
@@ -44,16 +42,6 @@ def named_in(rows: DataFrame, load: DataFrame, keys: Sequence[str], hot: bool =
     return rows.join(named, list(keys), "left_semi")
 
 
-def with_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the struct `stored`: the row that a large table holds for the same keys, if any.
-
-    The batch is computed once. If it proves small, Spark scans the table without shuffling it.
-    """
-    batch = materialize(batch)
-    touched = join_groups(stored, batch.select(*keys), keys, "left_semi")
-    return join_groups(batch, touched.select(*keys, F.struct("*").alias("stored")), keys)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.operators.joins import named_in
-
 
 def newest_versions(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's whole row with the greatest `version` columns, null being the oldest.
@@ -25,8 +23,9 @@ def superseding_versions(
     """The newest versions in a load that beat the stored ones. Keys must not be null.
 
     Each comes with the stored row that it replaces in the struct `previous`, null for a new key.
+    `stored` need only hold the keys of the load.
     """
-    previous = named_in(stored, load, key).select(*key, F.struct(*stored.columns).alias("previous"))
+    previous = stored.select(*key, F.struct(*stored.columns).alias("previous"))
     stored_version = F.struct(*(F.col("previous")[name].alias(name) for name in version))
     candidates = newest_versions(load, key, version).join(previous, list(key), "left")
     newer = F.col("previous").isNull() | (F.struct(*version) > stored_version)

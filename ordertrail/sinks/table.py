@@ -1,6 +1,6 @@
 """A Parquet table whose writes take effect whole or not at all."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from ordertrail.filesystem import Folder
 from ordertrail.functions.names import sql_name
-from ordertrail.operators.joins import join_groups
+from ordertrail.operators.joins import join_groups, named_in
 from ordertrail.operators.versions import newest_versions
-from ordertrail.session import small_frame
+from ordertrail.session import materialize, small_frame
 from ordertrail.sinks.commits import (
     QUARANTINED,
     read_bucketed,
@@ -27,6 +27,13 @@ from ordertrail.sinks.commits import (
 # rewriting in proportion to the rows that changed.
 _REWRITE_SHARE = 0.25
 
+# Keeps the rows of some keys.
+_Pick = Callable[[DataFrame], DataFrame]
+
+
+def _every_row(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -115,6 +122,26 @@ class Table:
             raise FileNotFoundError(f"No table has been committed at {self.folder.path}")
         return small_frame(self.spark, [], schema_if_missing)
 
+    def lookup(
+        self, load: DataFrame, key: Sequence[str], schema_if_missing: StructType | None = None
+    ) -> DataFrame:
+        """As `read`, but only the rows whose key occurs in a load. Null is a key like any other.
+
+        The rows are picked before they are reconciled with the upserts. A small load therefore
+        shuffles nothing large, however many upserted rows wait to be compacted.
+        """
+        current = self.snapshot()
+        if not current.version:
+            return self.read(schema_if_missing)
+        self._require_key(current, key)
+        return self._rows(current, lambda rows: named_in(rows, load, key, hot=not current.buckets))
+
+    def with_stored(self, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The batch, computed once, with the struct `stored`: this table's row for the same key."""
+        batch = materialize(batch)
+        stored = self.lookup(batch, key).select(*key, F.struct("*").alias("stored"))
+        return join_groups(batch, stored, key)
+
     def read_quarantine(self) -> DataFrame:
         """The rows turned away by the last replace and since, with the column that says why."""
         current = self.snapshot()
@@ -194,8 +221,7 @@ class Table:
         current = self.snapshot()
         if load_id in current.loads:
             return
-        if current.key and list(current.key) != list(key):
-            raise ValueError(f"The table at {self.folder.path} is keyed by {current.key}")
+        self._require_key(current, key)
         if current.partition_by:
             raise ValueError(f"The table at {self.folder.path} is partitioned; replace it instead")
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
@@ -220,6 +246,10 @@ class Table:
         unused = set(self.folder.subfolders("data/*")) - self._used_folders(keep_versions)
         return [self.folder.child(folder) for folder in sorted(unused)]
 
+    def _require_key(self, snapshot: Snapshot, key: Sequence[str]) -> None:
+        if snapshot.key and list(snapshot.key) != list(key):
+            raise ValueError(f"The table at {self.folder.path} is keyed by {snapshot.key}")
+
     def _used_folders(self, keep_versions: int) -> set[str]:
         newest = self.snapshot().version
         versions = range(newest, max(newest - keep_versions, 0), -1)
@@ -276,8 +306,8 @@ class Table:
         paths = [self.folder.child(name) for name in folders]
         return self.spark.read.schema(schema).parquet(*paths).select(*map(sql_name, schema.names))
 
-    def _net_changes(self, snapshot: Snapshot) -> DataFrame:
-        changes = self._scan(snapshot, snapshot.changes, _version="long", _deleted="boolean")
+    def _net_changes(self, snapshot: Snapshot, pick: _Pick = _every_row) -> DataFrame:
+        changes = pick(self._scan(snapshot, snapshot.changes, _version="long", _deleted="boolean"))
         if len(snapshot.changes) == 1:
             return changes
         return newest_versions(changes, snapshot.key, ["_version"])
@@ -288,14 +318,15 @@ class Table:
         path, schema = self.folder.child(snapshot.data[0]), StructType.fromJson(snapshot.schema)
         return read_bucketed(self.spark, path, schema, snapshot.key, snapshot.buckets)
 
-    def _rows(self, snapshot: Snapshot) -> DataFrame:
+    def _rows(self, snapshot: Snapshot, pick: _Pick = _every_row) -> DataFrame:
         if not snapshot.changes:
-            return self._base(snapshot)
-        changed = self._net_changes(snapshot).where("NOT _deleted").drop("_version", "_deleted")
+            return pick(self._base(snapshot))
+        net_changes = self._net_changes(snapshot, pick)
+        changed = net_changes.where("NOT _deleted").drop("_version", "_deleted")
         if not snapshot.data:
             return changed
-        older, key = self._base(snapshot), list(snapshot.key)
-        changed_keys = self._scan(snapshot, snapshot.changes).select(*key)
+        older, key = pick(self._base(snapshot)), list(snapshot.key)
+        changed_keys = pick(self._scan(snapshot, snapshot.changes).select(*key))
         if snapshot.buckets:
             unchanged = older.join(changed_keys, key, "left_anti")
         else:

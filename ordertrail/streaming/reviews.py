@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordertrail.functions.dates import MICROS_PER_HOUR, elapsed_micros
 from ordertrail.functions.delivery import missed_estimate
-from ordertrail.operators.joins import with_stored
 from ordertrail.sinks.table import Table
 from ordertrail.streaming.runner import start_batches
 from ordertrail.warehouse.staging import DELIVERED, stage_orders
@@ -60,5 +59,5 @@ def _merge_alerts(matches: DataFrame, target: Table) -> None:
     alerts = matches.groupBy(*_ALERT_KEY).agg(*(F.min(name).alias(name) for name in minima))
     if target.exists():
         lowest = {name: F.least(name, F.col("stored")[name]) for name in minima}
-        alerts = with_stored(alerts, target.read(), _ALERT_KEY).withColumns(lowest).drop("stored")
+        alerts = target.with_stored(alerts, _ALERT_KEY).withColumns(lowest).drop("stored")
     target.upsert(alerts, _ALERT_KEY)

@@ -153,6 +153,31 @@ def test_changes_too_large_to_broadcast_do_not_shuffle_the_stored_fact(
         assert not any("ordertrail_buckets" in scan for scan in shuffled_whole(rows))
 
 
+def test_a_small_batch_shuffles_neither_the_table_nor_its_many_upserts(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+
+    def rows(count: int, total: int) -> DataFrame:
+        return spark.range(count).selectExpr("md5(string(id)) AS key", f"{total} AS total")
+
+    def shuffled(result: DataFrame) -> list[str]:
+        return [scan for scan in shuffled_whole(result) if table.folder.path in scan]
+
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    table.replace(rows(50_000, 1))
+    table.upsert(rows(10_000, 2), ["key"])
+    table.upsert(rows(10_000, 3), ["key"])
+    matched = table.with_stored(rows(5, 0), ["key"])
+
+    assert shuffled(table.read()) and not shuffled(matched)
+    assert [row.stored.total for row in matched.collect()] == [3] * 5
+
+
+def test_counting_the_models_reads_order_columns_only_for_the_three_marts(spark, sample_dir):
+    plan = plan_of(QUERIES["row_counts"](spark, sample_dir))
+    schemas = re.findall(r"shop_orders\.parquet.*?ReadSchema: (\S+)", plan, re.DOTALL)
+    assert len(schemas) - schemas.count("struct<>") == 3 and "price" not in plan
+
+
 def test_all_tests_of_a_model_share_one_pass(spark, sample_dir):
     rules = {"fact_orders": MODEL_RULES["fact_orders"]}
     plan = plan_of(count_failures(reader(spark, sample_dir), rules))

@@ -22,6 +22,19 @@ def test_missing_table_is_an_error_unless_a_schema_is_given(table, pairs):
     assert table.read(pairs().schema).collect() == []
 
 
+def test_a_lookup_gives_the_current_rows_of_a_loads_keys(table, pairs):
+    load = pairs(("a", 0), ("a", 0), ("b", 0), ("c", 0), ("e", 0), ("unknown", 0), (None, 0))
+    assert table.lookup(load, ["key"], load.schema).collect() == []
+    table.replace(pairs(("a", 1), ("b", 1), ("c", 1), ("d", 1), (None, 1)))
+    assert_same_rows(table.lookup(load, ["key"]), [("a", 1), ("b", 1), ("c", 1), (None, 1)])
+
+    table.upsert(pairs(("a", 2), ("b", 2), ("e", 2), ("f", 2), (None, 2)), ["key"])
+    table.upsert(pairs(("a", 3), ("b", 0)), ["key"], delete_where=F.col("value") == 0)
+    assert_same_rows(table.lookup(load, ["key"]), [("a", 3), ("c", 1), ("e", 2), (None, 2)])
+    with pytest.raises(ValueError, match="keyed by"):
+        table.lookup(load, ["value"])
+
+
 def test_failed_and_stopped_writes_leave_the_previous_rows(spark, table, pairs):
     table.replace(pairs(("a", 1)))
     failing = spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("lost")).otherwise(1))
