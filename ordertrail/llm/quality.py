@@ -115,8 +115,12 @@ def score_quality(featured: DataFrame, model: QualityModel, pass_mark: float = 0
 
 
 def _sample(rows: DataFrame, size: int, width: int) -> np.ndarray:
-    distinct = rows.select("features").distinct()
-    picked = distinct.orderBy(F.xxhash64("features")).limit(size)
+    """The `size` distinct feature vectors that hash lowest, as the rows of a matrix."""
+    hashed = F.xxhash64("features")
+    count = rows.agg(F.approx_count_distinct(hashed)).first()[0]
+    # Thinning first keeps the rows that are shuffled and ranked to a small multiple of `size`.
+    thinned = rows.select("features").where((hashed / 2.0**64 + 0.5) * count <= 1.5 * size + 20)
+    picked = thinned.distinct().orderBy(hashed).limit(size)
     # Without a step after the limit, the first `size` rows of every task would be collected.
     packed = picked.agg(F.flatten(F.sort_array(F.collect_list("features"))).alias("values"))
     values = packed.toArrow()["values"].combine_chunks().flatten()

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ordertrail.llm import quality
 from ordertrail.llm.text_features import FEATURES, text_features
@@ -61,6 +62,16 @@ def test_the_weights_behind_noisy_preferences_are_recovered(spark):
     np.testing.assert_allclose(quality.fit_preferences(pairs).weights, weights, atol=0.1)
 
 
+@pytest.mark.parametrize("size", [1, 50, 5000])
+def test_training_takes_the_distinct_pairs_that_hash_lowest_despite_a_flood_of_copies(spark, size):
+    sides = np.random.default_rng(1).normal(size=(1000, 2, len(FEATURES))).tolist()
+    schema = "preferred array<float>, other array<float>"
+    hashed = F.xxhash64(F.concat("preferred", "other"))
+    lowest = small_frame(spark, sides, schema).orderBy(hashed).limit(size)
+    flooded = small_frame(spark, sides + sides[:1] * 3000, schema)
+    assert quality.fit_preferences(flooded, max_pairs=size) == quality.fit_preferences(lowest)
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     scored = quality.score_quality(examples(spark, range(400, 600)), model, pass_mark=0.3).collect()
     assert all(row.passes == (row.score >= 0.3) == bool(row.good) for row in scored)
