@@ -17,6 +17,18 @@ from ordertrail.llm.arrays import chunks, ranges, run_offsets, run_starts
 _ATTEMPTS = 6
 # Rescoring this many times k vectors for each query is cheaper than reading on.
 _RESCORED_PER_RESULT = 4
+# Queries are scored in groups whose accumulators fit the processor's cache.
+_ACCUMULATORS_AT_ONCE = 1 << 18
+
+# Query numbers, the ids that they found, and the scores.
+Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def best_hits(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> Hits:
+    """The `k` best hits of each query in order, ties to the smaller id."""
+    order = np.lexsort((ids, -scores, query))
+    best = order[ranges(0, np.bincount(query)) < k]
+    return query[best], ids[best], scores[best]
 
 
 class ImpactIndex(NamedTuple):
@@ -41,9 +53,7 @@ class ImpactIndex(NamedTuple):
         postings = rows[order].astype(np.min_scalar_type(len(ids)))
         return cls(ids, vectors, terms[starts], impacts[starts], run_offsets(starts), postings)
 
-    def search(
-        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None) -> Hits:
         """The `k` best of each query, ties to the smaller id, as query number, id and score.
 
         A query never finds vectors with its entry of `own_ids`.
@@ -53,14 +63,16 @@ class ImpactIndex(NamedTuple):
         allowed = np.ones((len(queries), len(self.ids)), bool)
         if own_ids is not None:
             allowed = own_ids[:, None] != self.ids
-        query, row = np.nonzero(self.possible_members(queries, k, allowed)[0])
-        scores = np.empty(len(query), np.int64)
-        for part in chunks(np.full(len(query), width), 1 << 20):
-            pairs = queries[query[part]], self.vectors[row[part]]
-            scores[part] = np.einsum("ij,ij->i", *pairs, dtype=np.int64)
-        order = np.lexsort((self.ids[row], -scores, query))
-        best = order[ranges(0, np.bincount(query)) < k]
-        return query[best], self.ids[row[best]], scores[best]
+        possible, found = self.possible_members(queries, k, allowed)[0], []
+        for group in chunks(np.full(len(queries), len(self.ids)), _ACCUMULATORS_AT_ONCE):
+            query, row = np.divmod(np.flatnonzero(possible[group]), len(self.ids))
+            query += group.start
+            scores = np.empty(len(query), np.int64)
+            for part in chunks(np.full(len(query), width), 1 << 20):
+                pairs = queries[query[part]], self.vectors[row[part]]
+                scores[part] = np.einsum("ij,ij->i", *pairs, dtype=np.int64)
+            found.append(best_hits(query, self.ids[row], scores, k))
+        return tuple(map(np.concatenate, zip(*found)))
 
     def possible_members(
         self, queries: np.ndarray, k: int, allowed: np.ndarray
@@ -75,22 +87,30 @@ class ImpactIndex(NamedTuple):
             return allowed, 0
         # Covers all rounding in the single-precision accumulators.
         rounding = norms * (self.vectors.shape[1] + 4 * _ATTEMPTS) * 2.0**-22
-        weights = queries.astype(np.float32)
-        totals = np.where(allowed, np.float32(0), np.float32(-np.inf))
+        weights, query_norms = queries.astype(np.float32), query_norms.astype(np.float32)
         unread = self.vectors.T.astype(np.float32, order="C")
-        possible, read, sizes = allowed, 0, np.diff(self.offsets)
+        impacts = np.zeros_like(unread)
+        possible, read, sizes = allowed.copy(), 0, np.diff(self.offsets)
+        unproven = list(chunks(np.full(len(queries), len(self.ids)), _ACCUMULATORS_AT_ONCE))
         for segments in chunks(sizes, len(self.postings) // _ATTEMPTS + 1):
             read = self.offsets[segments.stop]
             rows = self.postings[self.offsets[segments.start] : read]
             terms = np.repeat(self.terms[segments], sizes[segments])
-            impacts = np.zeros_like(unread)
             impacts[terms, rows] = np.repeat(self.impacts[segments], sizes[segments])
-            totals += weights @ impacts
-            unread -= impacts
-            left = np.linalg.norm(unread, axis=0) + rounding
-            slack = np.outer(query_norms.astype(np.float32), left.astype(np.float32))
-            assured = np.partition(totals - slack, -k, axis=1)[:, [-k]]
-            possible = allowed & (totals + slack >= assured)
-            if np.count_nonzero(possible) <= _RESCORED_PER_RESULT * k * len(queries):
+            unread[terms, rows] = 0
+            left = (np.linalg.norm(unread, axis=0) + rounding).astype(np.float32)
+            # Where the proof fails for one group, the others wait for more postings as well.
+            while unproven:
+                group = unproven[-1]
+                totals = weights[group] @ impacts
+                totals[~allowed[group]] = -np.inf
+                slack = np.outer(query_norms[group], left)
+                assured = np.partition(totals - slack, -k, axis=1)[:, [-k]]
+                possible[group] = allowed[group] & (totals + slack >= assured)
+                many = np.count_nonzero(possible[group]) > _RESCORED_PER_RESULT * k * len(totals)
+                if many and read < len(self.postings):
+                    break
+                unproven.pop()
+            if not unproven:
                 break
         return possible, read

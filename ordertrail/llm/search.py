@@ -1,13 +1,16 @@
 """Exact search for the greatest inner products of quantised vectors.
 
 The vectors are indexed in shards of bounded size where they lie (see `impact_index`), and the
-queries are packed into blocks. Every block meets every shard in some task, which gives the shard's
-best for each query, and the best of those are the result. Neither side is forced into a broadcast.
+queries are packed into blocks. Both are dealt into lanes of bounded size. Each lane of blocks meets
+each lane of shards in a tile, which gives its best for each query, and the best of those are the
+result. The tiles are filled by a shuffle, so neither side is ever broadcast or collected.
 """
 
 import io
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.llm.arrays import chunks, list_lengths, owners, ranges
-from ordertrail.llm.impact_index import ImpactIndex
+from ordertrail.llm.impact_index import Hits, ImpactIndex, best_hits
 from ordertrail.llm.workers import Columns, map_batches, store
 
-_ACCUMULATORS_AT_ONCE = 1 << 21
+_PAIRS_AT_ONCE = 1 << 24
+# A task holds one lane of blocks with their best hits, and takes its shards one at a time.
+_SHARD_LANE_BYTES = 16 << 20
+_BLOCK_LANE_BYTES = 2 << 20
+_BLOCK_LANE_HITS = 1 << 21
+_MOST_TASKS = 1 << 14
 
 
 def quantise(
@@ -62,21 +70,28 @@ def top_k(
     if k < 1:
         raise ValueError("k must be positive")
     blocks = _packed(queries.distinct(), block_components, lambda *arrays: arrays)
-    shard_lanes, block_lanes = max(1, index.count()), max(1, blocks.count())
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    shard_lanes = _lanes(index, _SHARD_LANE_BYTES, at_least=2 * cores)
+    block_lanes = _lanes(blocks, _BLOCK_LANE_BYTES, at_least=k * queries.count() / _BLOCK_LANE_HITS)
 
-    def spread(packs: DataFrame, side: str, lanes: int, other: str, other_lanes: int) -> DataFrame:
+    def spread(packs: DataFrame, is_shard: bool, lanes: int, other_lanes: int) -> DataFrame:
+        own, other = F.pmod("number", F.lit(lanes)), F.col("other_lane")
+        tile = own * block_lanes + other if is_shard else other * block_lanes + own
         every_lane = F.sequence(F.lit(0).cast("long"), F.lit(other_lanes - 1))
-        return packs.select(
-            F.col("pack").alias(side),
-            F.pmod("number", F.lit(lanes)).alias(f"{side}_lane"),
-            F.explode(every_lane).alias(f"{other}_lane"),
+        return packs.withColumn("other_lane", F.explode(every_lane)).select(
+            tile.alias("tile"), F.lit(is_shard).alias("is_shard"), "pack"
         )
 
-    tiles = spread(index, "shard", shard_lanes, "block", block_lanes).join(
-        spread(blocks, "block", block_lanes, "shard", shard_lanes), ["shard_lane", "block_lane"]
+    # Not a join: Spark would judge a side by its size before the copying, and broadcast all copies.
+    tasks = min(shard_lanes * block_lanes, _MOST_TASKS)
+    tiles = (
+        spread(index, True, shard_lanes, block_lanes)
+        .unionByName(spread(blocks, False, block_lanes, shard_lanes))
+        .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+        .sortWithinPartitions("tile", "is_shard")
     )
     schema = "query_id long, query_hash long, vec_id long, score long"
-    found = map_batches(tiles.select("shard", "block"), partial(_search, k, exclude_own), schema)
+    found = map_batches(tiles, partial(_search, k, exclude_own), schema)
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -100,6 +115,12 @@ def _packed(
     return store(map_batches(hashed, pack, "number long, pack binary"))
 
 
+def _lanes(packs: DataFrame, lane_bytes: int, at_least: float) -> int:
+    """How many lanes the packs need, though never more than there are packs."""
+    count, size = packs.agg(F.count("*"), F.sum(F.length("pack"))).first()
+    return min(count, math.ceil(max(size / lane_bytes, at_least))) if count else 1
+
+
 def _unpacked(pack: pa.Scalar) -> list[np.ndarray]:
     return list(np.load(io.BytesIO(pack.as_py())).values())
 
@@ -114,10 +135,26 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 
 
 def _search(k: int, exclude_own: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        for shard, block in zip(batch["shard"], batch["block"]):
-            index = ImpactIndex(*_unpacked(shard))
-            ids, hashes, queries = _unpacked(block)
-            for part in chunks(np.full(len(ids), len(index.ids)), _ACCUMULATORS_AT_ONCE):
-                query, *found = index.search(queries[part], k, ids[part] if exclude_own else None)
-                yield [ids[part][query], hashes[part][query], *found]
+    """Each query's best within each tile, whose blocks must come before its shards."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for _, tile in groupby(rows, lambda row: row[0].as_py()):
+        blocks, best = [], []
+        for _, is_shard, pack in tile:
+            if not is_shard.as_py():
+                blocks.append(_unpacked(pack))
+                best.append([np.empty(0, np.int64)] * 3)
+                continue
+            shard = ImpactIndex(*_unpacked(pack))
+            for place, (ids, _, queries) in enumerate(blocks):
+                found = _hits(shard, queries, k, ids if exclude_own else None)
+                best[place] = best_hits(*map(np.concatenate, zip(best[place], *found)), k)
+        for (ids, hashes, _), (query, *found) in zip(blocks, best):
+            yield [ids[query], hashes[query], *found]
+
+
+def _hits(
+    shard: ImpactIndex, queries: np.ndarray, k: int, own_ids: np.ndarray | None
+) -> Iterator[Hits]:
+    for part in chunks(np.full(len(queries), len(shard.ids)), _PAIRS_AT_ONCE):
+        query, *found = shard.search(queries[part], k, None if own_ids is None else own_ids[part])
+        yield query + part.start, *found

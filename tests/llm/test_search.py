@@ -5,11 +5,12 @@ import math
 import numpy as np
 import pytest
 
+from ordertrail.llm import search
 from ordertrail.llm.impact_index import ImpactIndex
 from ordertrail.llm.search import build_index, quantise, top_k
 from ordertrail.session import small_frame
 from tests.llm import brute_force, samples
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, final_plan, plan_of
 
 
 def embeddings(spark, rows):
@@ -66,6 +67,25 @@ def test_odd_rows_over_many_shards_and_blocks(spark, configure):
     assert not any(step in plan_of(found) for step in ("Cartesian", "Broadcast"))
 
 
+def test_a_side_that_looks_small_is_not_broadcast_with_all_its_copies(spark):
+    vectors = embeddings(spark, [(n, [n / 64, 1.0]) for n in range(200)])
+    found = top_k(build_index(vectors, 20), vectors.where("vec_id % 20 = 0"), 3)
+    assert "Broadcast" not in final_plan(found)
+
+
+@pytest.mark.parametrize("most_tasks", [1, 3, 100])
+def test_tiles_of_several_shards_and_blocks_lose_no_hit(spark, monkeypatch, most_tasks):
+    monkeypatch.setattr(search, "_BLOCK_LANE_HITS", 100)
+    monkeypatch.setattr(search, "_MOST_TASKS", most_tasks)
+    rows = list(enumerate(np.random.default_rng(1).normal(0, 0.02, (400, 4)).tolist()))
+    vectors = embeddings(spark, rows)
+
+    found = top_k(build_index(vectors, 24), vectors.where("vec_id < 40"), 7, block_components=16)
+
+    usable = brute_force.quantised(rows, 64)
+    assert_same_rows(found, brute_force.best_products(usable, usable[:40], 7))
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"),
     [([], []), ([(1, [1.0])], []), ([(1, []), (2, [])], [(1, 1, 2, 0), (2, 1, 1, 0)])],
