@@ -10,9 +10,29 @@ null-safe forms of the keys, which no neighbouring aggregate shares, so they can
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SLICES = 1024
+# A slice is crowded beyond this many times the mean size, unless it has only a few rows.
+_CROWDING = 4
+_FEW_ROWS = 1000
+
+
+def key_slice(keys: Sequence[str]) -> Column:
+    """One of a fixed number of slices, the same for all rows with equal keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_SLICES))
+
+
+def is_crowded(sizes: Sequence[int]) -> bool:
+    """Whether one `key_slice` has far more rows than its share, given the size of each."""
+    return max(sizes, default=0) > max(_FEW_ROWS, _CROWDING * sum(sizes) / _SLICES)
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a key has too many rows for one task. Reads the keys, and shuffles only counts."""
+    return is_crowded([size for _, size in rows.groupBy(key_slice(keys)).count().collect()])
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left"

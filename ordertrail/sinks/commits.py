@@ -20,12 +20,19 @@ from ordertrail.functions.names import sql_text
 QUARANTINED = "quarantined"
 
 
+def _parquet_codec(rows: DataFrame) -> str:
+    """Zstandard unless the session names a codec, as Spark's default hardly shrinks text ids."""
+    return rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def write_data(
     folder: Folder, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> str:
     """Write rows to a new, uncommitted subfolder and give its relative name."""
     name = folder.new_name("data")
-    rows.write.save(folder.child(name), file_format, partitionBy=list(partition_by) or None)
+    options = {"compression": _parquet_codec(rows)} if file_format == "parquet" else {}
+    writer = rows.write.options(**options)
+    writer.save(folder.child(name), file_format, partitionBy=list(partition_by) or None)
     return name
 
 
@@ -44,6 +51,7 @@ def write_bucketed(folder: Folder, rows: DataFrame, key: Sequence[str], buckets:
     """As `write_data`, in one sorted file for each bucket of the key."""
     name = folder.new_name("data")
     writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
+    writer = writer.option("compression", _parquet_codec(rows))
     with _passing_table(rows.sparkSession) as table:
         writer.saveAsTable(table, "parquet", path=folder.child(name))
     return name

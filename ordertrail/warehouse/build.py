@@ -112,7 +112,8 @@ def build_warehouse(
         if own_load is not None and own_load in namespace.stored(model.name).snapshot().loads:
             namespace.publish(model.name)
         else:
-            warehouse.publish_table(model, model.rows(spark, read, unique_keys), own_load)
+            rows = model.rows(spark, read, unique_keys, probe=True)
+            warehouse.publish_table(model, rows, own_load)
 
     for view in VIEWS:
         if view.name in names:

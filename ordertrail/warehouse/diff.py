@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from ordertrail.operators.joins import union_all
+from ordertrail.operators.joins import is_crowded, key_slice, union_all
+from ordertrail.session import run_concurrently
 from ordertrail.sinks.table import Table
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.models import MODELS, STANDARD_BUILD
@@ -27,14 +28,12 @@ def diff_warehouses(
 
     Neither build is changed. Models without a difference have a row of counts too.
     """
-    target.replace(
-        union_all(
-            differing_rows(old.read(name), new.read(name), MODELS[name].key, tolerance).select(
-                F.lit(name).alias("model_name"), "*"
-            )
-            for name in names
-        )
-    )
+
+    def differences(name: str) -> DataFrame:
+        rows = differing_rows(old.read(name), new.read(name), MODELS[name].key, tolerance)
+        return rows.select(F.lit(name).alias("model_name"), "*")
+
+    target.replace(union_all(run_concurrently(target.spark, differences, names)))
     sizes = union_all(
         old.read(name).agg(F.lit(name).alias("model_name"), F.count("*").alias("old_rows"))
         for name in names
@@ -53,6 +52,8 @@ def differing_rows(
     Null matches null and NaN matches NaN. Doubles are equal within `tolerance` times the greatest
     of 1 and their sizes. Where a key repeats, its rows are compared as a whole and exactly, column
     by column, and the counts say how many of them were added, removed or matched and changed.
+
+    Both sides are read once right away, to find the slices of the keys whose checksums agree.
     """
     compared = [column for column in old.schema if column.name not in key]
     is_new, row = F.col("_is_new"), F.struct(*old.columns)
@@ -60,8 +61,9 @@ def differing_rows(
         rows.withColumn("_is_new", F.lit(side)) for side, rows in ((False, old), (True, new))
     )
     sign = F.when(is_new, 1).otherwise(-1).cast("long")
-    # Grouping both sides together takes one shuffle, and folds a repeated key before it.
-    paired = both.groupBy(*key).agg(
+    # Grouping both sides together takes one shuffle.
+    unsettled = _unsettled(both, key, old.columns, sign)
+    paired = unsettled.groupBy(*key).agg(
         F.count_if(~is_new).alias("_olds"),
         F.count_if(is_new).alias("_news"),
         F.any_value(F.when(~is_new, row), True).alias("_old"),
@@ -91,6 +93,27 @@ def differing_rows(
     )
 
 
+def _unsettled(
+    both: DataFrame, key: Sequence[str], columns: Sequence[str], sign: Column
+) -> DataFrame:
+    """The rows of each `key_slice` whose two sides differ in size or in a 128-bit checksum."""
+    # A hash skips nulls, so it must also be told where they are.
+    content = [*columns, *(F.isnull(name) for name in columns)]
+    hashes = [F.xxhash64(F.lit(seed), *content).alias(seed) for seed in ("first", "second")]
+    hashed = both.select(key_slice(key).alias("slice"), sign.alias("sign"), *hashes)
+    # Summed in halves, which cannot overflow.
+    halves = [
+        half
+        for name in ("first", "second")
+        for half in (F.shiftright(name, 32), F.shiftright(F.shiftleft(name, 32), 32))
+    ]
+    balances = (F.sum(F.col("sign") * amount) for amount in (1, *halves))
+    slices = hashed.groupBy("slice").agg(F.count("*"), F.array(*balances)).collect()
+    rows = both.where(key_slice(key).isin([number for number, _, sums in slices if any(sums)]))
+    # Folding before the shuffle doubles the width of a row, which pays only for a hot key.
+    return rows if is_crowded([size for _, size, _ in slices]) else rows.repartition(*key)
+
+
 def _same(column: StructField, tolerance: float) -> Column:
     old, new = F.col("_old")[column.name], F.col("_new")[column.name]
     if not isinstance(column.dataType, DoubleType):

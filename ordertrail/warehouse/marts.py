@@ -3,9 +3,12 @@
 `fact` stands for `star.fact_orders`, or any frame with the columns that a mart uses, `totals` for
 `state_totals` and `lines` for `line_totals`. All orders count, whatever their status, and every
 `pct` column is a fraction. The marts stay correct when keys repeat, as they may after a CSV load:
-joins then pair every match.
+joins then pair every match. Without `hot_orders`, no order id may be too frequent for one task; the
+lines are then shuffled once instead of twice, with the same result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +22,10 @@ from ordertrail.functions.delivery import (
     shipped_late,
 )
 from ordertrail.functions.measures import cents, mean_days, money_total, sum_if, whole_hours
-from ordertrail.operators.joins import join_hot_key, union_all
+from ordertrail.operators.joins import join_hot_key
 from ordertrail.warehouse.star import items_by_order_and, with_customer
 
+LINE_GRAINS = ("seller_id", "product_id")
 KPI_KEY = ("order_month", "customer_state")
 KPI_COLUMNS = (
     *KPI_KEY,
@@ -126,7 +130,7 @@ def satisfaction_by_delivery(fact: DataFrame) -> DataFrame:
 
 
 def seller_performance(
-    items: DataFrame, stages: DataFrame, delivered_only: bool = False
+    items: DataFrame, stages: DataFrame, delivered_only: bool = False, hot_orders: bool = True
 ) -> DataFrame:
     """Each seller's volume, own revenue, late-shipping rate by line and late rate by order.
 
@@ -138,21 +142,21 @@ def seller_performance(
     counts_as_delivered = F.col("delivery_status").isNotNull()
     if delivered_only:
         counts_as_delivered = ~outcomes()["not_delivered"]
+    if hot_orders:
+        lines = join_hot_key(items, stages, "order_id")
+    else:
+        lines = items.join(stages, "order_id", "left")
     # Grouping by order first turns three distinct counts into plain ones.
-    per_order = (
-        join_hot_key(items, stages, "order_id")
-        .groupBy("seller_id", "order_id")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum(cents("price")).alias("revenue_cents"),
-            F.sum(cents("freight_value")).alias("freight_cents"),
-            F.count(shipped_late()).alias("shipped_lines"),
-            F.count_if(shipped_late()).alias("late_lines"),
-            F.bool_or(is_late()).alias("late"),
-            F.bool_or(counts_as_delivered).alias("delivered"),
-            F.sum(hours).alias("hours"),
-            F.count(hours).alias("timed_lines"),
-        )
+    per_order = lines.groupBy("seller_id", "order_id").agg(
+        F.count("*").alias("lines"),
+        F.sum(cents("price")).alias("revenue_cents"),
+        F.sum(cents("freight_value")).alias("freight_cents"),
+        F.count(shipped_late()).alias("shipped_lines"),
+        F.count_if(shipped_late()).alias("late_lines"),
+        F.bool_or(is_late()).alias("late"),
+        F.bool_or(counts_as_delivered).alias("delivered"),
+        F.sum(hours).alias("hours"),
+        F.count(hours).alias("timed_lines"),
     )
     shipped_lines, late_lines = F.sum("shipped_lines"), F.sum("late_lines")
     late_orders, delivered_orders = F.count_if("late"), F.count_if("delivered")
@@ -171,17 +175,19 @@ def seller_performance(
     )
 
 
-def line_totals(items: DataFrame, fact: DataFrame) -> DataFrame:
+def line_totals(
+    items: DataFrame, fact: DataFrame, grains: Sequence[str] = LINE_GRAINS, hot_orders: bool = True
+) -> DataFrame:
     """Per seller and per product, its lines in known orders, in all and by outcome.
 
     `grain` names the column that `key` comes from. The revenue and hours are those of whole orders,
     each taken once. The marts by seller and by product can share this one join of lines to orders,
     and with one row per key, best-sellers stay out of the joins with their dimensions.
     """
-    keyed = union_all(
-        items.select("order_id", F.lit(grain).alias("grain"), F.col(grain).alias("key"))
-        for grain in ("seller_id", "product_id")
-    )
+    if not hot_orders:
+        items = items.repartition("order_id")
+    keys = (F.struct(F.lit(grain).alias("grain"), F.col(grain).alias("key")) for grain in grains)
+    keyed = items.select("order_id", F.inline(F.array(*keys)))
     hours = whole_hours("total_delivery_days")
     return (
         items_by_order_and(keyed, "grain", "key")

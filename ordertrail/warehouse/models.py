@@ -3,13 +3,14 @@
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from threading import Lock
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.functions.delivery import STAGE_DAYS, STATUS_LABELS
+from ordertrail.operators.joins import has_hot_key, union_all
 from ordertrail.quality.checks import ColumnRules, primary_key
 from ordertrail.session import materialize
 from ordertrail.sources.tables import ReadTable
@@ -25,9 +26,10 @@ class Model:
     """A view or table of the warehouse.
 
     `build` takes the rows of the raw tables or models in `reads`, or the session if there are none.
-    If it `joins_orders`, it also takes `unique_keys`. A model with `view_sql` is published as a
-    view; `{0}`, `{1}` stand for what it reads. `key` tells a table's rows apart. A table that is
-    stored `by_month` has the further column `order_month` in SQL.
+    If it `joins_orders`, it also takes `unique_keys`, and if it `groups_lines`, `hot_orders`. A
+    model with `view_sql` is published as a view; `{0}`, `{1}` stand for what it reads. `key` tells
+    a table's rows apart. A table that is stored `by_month` has the further column `order_month` in
+    SQL.
     """
 
     name: str
@@ -39,18 +41,28 @@ class Model:
     key: Sequence[str] = ()
     joins_orders: bool = False
     by_month: bool = False
+    groups_lines: bool = False
 
     @property
     def materialization(self) -> str:
         """'view' or 'table'."""
         return "view" if self.view_sql else "table"
 
-    def rows(self, spark: SparkSession, read: ReadTable, unique_keys: bool) -> DataFrame:
-        """The model's rows, given a way to read its inputs."""
+    def rows(
+        self, spark: SparkSession, read: ReadTable, unique_keys: bool, probe: bool = False
+    ) -> DataFrame:
+        """The model's rows, given a way to read its inputs.
+
+        With `probe`, the order ids are counted right away where that may save a shuffle.
+        """
         if not self.reads:
             return self.build(spark)
+        inputs = list(map(read, self.reads))
         options = {"unique_keys": unique_keys} if self.joins_orders else {}
-        return self.build(*map(read, self.reads), **options)
+        if probe and self.groups_lines:
+            order_ids = union_all(rows.select("order_id") for rows in inputs)
+            options["hot_orders"] = has_hot_key(order_ids, ["order_id"])
+        return self.build(*inputs, **options)
 
 
 def _selection(name: str, source: str, columns: Sequence[str]) -> Model:
@@ -68,8 +80,14 @@ def _mart(
     build: Callable[..., DataFrame],
     key: Sequence[str],
     rules: Sequence[ColumnRules] = (),
+    groups_lines: bool = False,
 ) -> Model:
-    return Model(name, "reporting", reads, build, rules, key=key)
+    return Model(name, "reporting", reads, build, rules, key=key, groups_lines=groups_lines)
+
+
+def _line_step(name: str, *grains: str) -> Model:
+    build = partial(marts.line_totals, grains=grains)
+    return Model(name, "warehouse", ["stg_order_items", "fact_revenue"], build, groups_lines=True)
 
 
 def _fact(stages: DataFrame, items: DataFrame, reviews: DataFrame, unique_keys: bool) -> DataFrame:
@@ -127,6 +145,7 @@ TABLES_FROM_VIEWS = (
         marts.seller_performance,
         ["seller_id"],
         [primary_key("seller_id"), ColumnRules("late_delivery_pct", not_null=True)],
+        groups_lines=True,
     ),
 )
 
@@ -142,14 +161,14 @@ MARTS_FROM_FACT = (
     ),
     _mart(
         "mart_seller_perf",
-        ["line_totals", "dim_seller"],
+        ["seller_lines", "dim_seller"],
         marts.seller_item_outcomes,
         ["seller_id"],
         [primary_key("seller_id", parent="dim_seller")],
     ),
     _mart(
         "mart_pdt_delivery",
-        ["line_totals", "dim_products"],
+        ["product_lines", "dim_products"],
         marts.product_delivery,
         ["product_category_name_english", "billable_weight_band"],
     ),
@@ -211,12 +230,15 @@ FACT_PARTS = (
 )
 _FACT_PART_NAMES = {part.name for part in FACT_PARTS}
 
+# The line totals of one grain each. Where both are wanted, each stands for the whole step.
+LINE_PARTS = (_line_step("seller_lines", "seller_id"), _line_step("product_lines", "product_id"))
+
 # Steps that several models have in common. They are never published.
 SHARED_STEPS = (
     Model("state_totals", "warehouse", ["fact_revenue", "dim_customer"], marts.state_totals),
-    Model("line_totals", "warehouse", ["stg_order_items", "fact_revenue"], marts.line_totals),
+    _line_step("line_totals", *marts.LINE_GRAINS),
 )
-_DEFINITIONS = MODELS | {step.name: step for step in FACT_PARTS + SHARED_STEPS}
+_DEFINITIONS = MODELS | {step.name: step for step in FACT_PARTS + LINE_PARTS + SHARED_STEPS}
 
 
 def _resolved(name: str, stored: Collection[str]) -> str:
@@ -248,7 +270,10 @@ def derive_models(
     several threads ask for it. Knowing that the orders have `unique_keys` saves a shuffle, and
     changes no result.
     """
-    readers = Counter(source for name in wanted for source in MODELS[name].reads)
+    sources = [source for name in wanted for source in MODELS[name].reads]
+    parts = {part.name for part in LINE_PARTS}
+    whole = dict.fromkeys(parts, "line_totals") if parts.issubset(sources) else {}
+    readers = Counter(whole.get(source, source) for source in sources)
     computed_once = {step.name for step in SHARED_STEPS if readers[step.name] > 1}
     locks: dict[str, Lock] = {}
 
@@ -256,11 +281,11 @@ def derive_models(
     def derive(name: str) -> DataFrame:
         if name in stored or name not in _DEFINITIONS:
             return read_stored(name)
-        rows = _DEFINITIONS[name].rows(spark, read, unique_keys)
+        rows = _DEFINITIONS[name].rows(spark, read, unique_keys, probe=name in computed_once)
         return materialize(rows) if name in computed_once else rows
 
     def read(name: str) -> DataFrame:
-        name = _resolved(name, stored)
+        name = _resolved(whole.get(name, name), stored)
         with locks.setdefault(name, Lock()):
             return derive(name)
 

@@ -4,12 +4,13 @@ import io
 import json
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -186,6 +187,21 @@ def final_plan(rows: DataFrame) -> str:
     return plan_of(rows)
 
 
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs of some work write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def fetch(data_dir: str, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement, which may use the results stated in the library."""
     with connect(data_dir) as connection:

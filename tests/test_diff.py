@@ -9,7 +9,7 @@ from ordertrail.plans.inputs import reader
 from ordertrail.session import small_frame
 from ordertrail.warehouse.diff import STANDARD_TABLES, differing_rows
 from ordertrail.warehouse.models import MODELS, derive_models
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_rows
 
 
 def test_rows_are_matched_by_key_and_doubles_compared_with_tolerance(spark):
@@ -43,6 +43,39 @@ def test_rows_are_matched_by_key_and_doubles_compared_with_tolerance(spark):
     )
 
 
+def test_few_changes_leave_most_rows_unshuffled(spark):
+    old = spark.range(0, 100_000, numPartitions=2).selectExpr("id", "id AS amount")
+    new = old.selectExpr("id", "if(id = 7, -1, amount) AS amount")
+    found = []
+
+    moved = shuffled_rows(spark, lambda: found.extend(differing_rows(old, new, ["id"]).collect()))
+
+    assert_same_rows(found, [('{"id":7}', "changed", ["amount"], 0, 0, 1)])
+    assert 0 < moved < 10_000
+
+
+def test_a_value_that_trades_places_with_a_null_is_a_change(spark):
+    old, new = (
+        small_frame(spark, [row], "k int, a string, b string")
+        for row in ((1, "x", None), (1, None, "x"))
+    )
+    assert_same_rows(differing_rows(old, new, ["k"]), [('{"k":1}', "changed", ["a", "b"], 0, 0, 1)])
+    assert_same_rows(differing_rows(old, old, ["k"]), [])
+
+
+def test_a_hot_key_is_folded_before_the_shuffle(spark):
+    old, new = (
+        spark.range(0, count, numPartitions=2).selectExpr("'hot' AS k", "1 AS amount")
+        for count in (50_000, 50_002)
+    )
+    found = []
+
+    moved = shuffled_rows(spark, lambda: found.extend(differing_rows(old, new, ["k"]).collect()))
+
+    assert_same_rows(found, [('{"k":"hot"}', "changed", ["amount"], 2, 0, 50_000)])
+    assert 0 < moved < 100
+
+
 def test_the_feed_changes_what_a_row_by_row_comparison_finds(spark, sample_dir):
     prod, merged = reader(spark, sample_dir), incremental.load_merge(spark, sample_dir)
     dev = derive_models(spark, lambda name: merged if name == "shop_orders" else prod(name))

@@ -7,14 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.incremental.facts import IncrementalOrderFact
-from ordertrail.plans.inputs import reader
+from ordertrail.plans.inputs import reader, scratch_warehouse
 from ordertrail.plans.registry import named_queries
 from ordertrail.quality.checks import count_failures
 from ordertrail.session import run_concurrently
 from ordertrail.warehouse import marts
-from ordertrail.warehouse.models import MODEL_RULES, STANDARD_BUILD, derive_models
+from ordertrail.warehouse.build import build_warehouse
+from ordertrail.warehouse.models import MODEL_RULES, MODELS, STANDARD_BUILD, derive_models
 from ordertrail.warehouse.staging import delivery_stages
-from tests.support import assert_same_rows, final_plan, plan_of
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    item,
+    order,
+    plan_of,
+    shuffled_rows,
+    write_tables,
+)
 
 QUERIES = named_queries()
 
@@ -88,6 +97,31 @@ def test_a_mart_built_alone_pays_only_for_its_part_of_a_shared_step(spark, sampl
     assert not re.search("seller_id|price", plan)
 
 
+@pytest.mark.parametrize(
+    "names", [["mart_seller_performance"], ["mart_seller_perf", "mart_pdt_delivery"]]
+)
+def test_a_build_shuffles_the_lines_once_for_their_marts(spark, tmp_path, large_tables, names):
+    orders = [order(f"o{n}") for n in range(30_000)]
+    items = [item(row["order_id"], 1, product_id="p1") for row in orders]
+    data_dir = write_tables(tmp_path, shop_orders=orders, order_items=items)
+
+    def moved(*models: str) -> int:
+        warehouse = scratch_warehouse(spark, data_dir, *models)
+        return shuffled_rows(spark, lambda: build_warehouse(warehouse, models, tests="skip"))
+
+    once = len(orders) + len(items)
+    assert once <= moved("fact_orders", *names) - moved("fact_orders") < 1.1 * once
+
+
+def test_probing_finds_a_hot_order_and_lets_it_be_split(spark, sample_dir, small_skew):
+    read = reader(spark, sample_dir)
+    flooded = F.when(F.hash("order_id") > 0, "hot").otherwise(F.col("order_id"))
+    items = read("order_items").repartition(8).withColumn("order_id", flooded)
+    tables = derive_models(spark, lambda name: items if name == "order_items" else read(name))
+    mart = MODELS["mart_seller_performance"].rows(spark, tables, unique_keys=True, probe=True)
+    assert "skew=true" in final_plan(mart)
+
+
 def test_cursor_window_and_filter_reach_the_scan(spark, sample_dir):
     plan = plan_of(QUERIES["incremental_range"](spark, sample_dir))
     for pushed in ("GreaterThanOrEqual(updated_at", "LessThan(updated_at", "EqualTo(order_status"):

@@ -176,3 +176,16 @@ def test_namespace_leaves_a_managed_table_of_the_same_name_alone(spark, tmp_path
     with pytest.raises(ValueError, match="not an external table"):
         namespace.link("pairs", str(tmp_path), pairs().drop("value").schema)
     assert_same_rows(namespace.read("pairs"), [("a", 1)])
+
+
+def test_tables_are_stored_with_zstandard_unless_the_session_names_a_codec(spark, table, configure):
+    def codecs() -> set[str]:
+        return {path.split(".")[-2] for path in table.read().inputFiles()}
+
+    table.replace(spark.range(5))
+    assert codecs() == {"zstd"}
+    table.replace_bucketed(spark.range(5), ["id"])
+    assert codecs() == {"zstd"}
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    table.replace(spark.range(5))
+    assert codecs() == {"snappy"}
