@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cache
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from ordertrail.warehouse.models import (
     VIEWS,
     Model,
     derive_models,
+    has_hot_orders,
     upstream_of,
 )
 
@@ -84,6 +86,7 @@ def build_warehouse(
     tests: Literal["report", "gate", "skip"] = "report",
     load_id: str | Callable[[str], str] | None = None,
     unique_keys: bool = False,
+    hot_orders: bool | None = None,
 ) -> BuildReport:
     """Publish the named models from the warehouse's raw tables, and test them layer by layer.
 
@@ -98,21 +101,29 @@ def build_warehouse(
     `load_id`, which may be a function of the model's name, finished tables are not written again.
 
     Say that the orders have `unique_keys` to skip the shuffle that guards against a hot order id.
+    The order ids are counted at most once, and not at all if `hot_orders` gives the outcome.
     """
     if unknown := sorted(set(names) - set(MODELS)):
         raise ValueError(f"There is no model {', '.join(unknown)}")
     views = [view.name for view in VIEWS if view.name in names]
     names = {*names, *(upstream_of(views) & MODELS.keys())}
     spark, report, gated = warehouse.spark, BuildReport(warehouse), tests == "gate"
-    read = derive_models(spark, warehouse.read, stored=names, wanted=names, unique_keys=unique_keys)
     load_id_of = load_id if callable(load_id) else lambda _: load_id
 
+    @cache
+    def probe() -> bool:
+        return has_hot_orders(warehouse.read, unique_keys) if hot_orders is None else hot_orders
+
+    read = derive_models(
+        spark, warehouse.read, stored=names, wanted=names, unique_keys=unique_keys, probe=probe
+    )
+
     def publish(model: Model) -> None:
         namespace, own_load = warehouse.namespace_of(model.name), load_id_of(model.name)
         if own_load is not None and own_load in namespace.stored(model.name).snapshot().loads:
             namespace.publish(model.name)
         else:
-            rows = model.rows(spark, read, unique_keys, probe=True)
+            rows = model.rows(spark, read, unique_keys, probe)
             warehouse.publish_table(model, rows, own_load)
 
     for view in VIEWS:

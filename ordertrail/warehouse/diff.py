@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from ordertrail.operators.joins import is_crowded, key_slice, union_all
-from ordertrail.session import run_concurrently
+from ordertrail.session import run_concurrently, small_frame
 from ordertrail.sinks.table import Table
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.models import MODELS, STANDARD_BUILD
@@ -28,16 +28,16 @@ def diff_warehouses(
 
     Neither build is changed. Models without a difference have a row of counts too.
     """
+    pairs = {name: (old.read(name), new.read(name), MODELS[name].key) for name in names}
+    slices = dict(zip(pairs, _checked_slices([_row_hashes(*pair) for pair in pairs.values()])))
 
     def differences(name: str) -> DataFrame:
-        rows = differing_rows(old.read(name), new.read(name), MODELS[name].key, tolerance)
+        rows = differing_rows(*pairs[name], tolerance, slices[name])
         return rows.select(F.lit(name).alias("model_name"), "*")
 
     target.replace(union_all(run_concurrently(target.spark, differences, names)))
-    sizes = union_all(
-        old.read(name).agg(F.lit(name).alias("model_name"), F.count("*").alias("old_rows"))
-        for name in names
-    )
+    old_rows = [(name, sum(part.old_rows for part in slices[name])) for name in names]
+    sizes = small_frame(target.spark, old_rows, "model_name string, old_rows bigint")
     totals = target.read().groupBy("model_name").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     unchanged = F.col("old_rows") - F.col("removed_count") - F.col("changed_count")
     counted = sizes.join(totals, "model_name", "left").fillna(0, list(_COUNTS))
@@ -45,7 +45,11 @@ def diff_warehouses(
 
 
 def differing_rows(
-    old: DataFrame, new: DataFrame, key: Sequence[str], tolerance: float = 1e-9
+    old: DataFrame,
+    new: DataFrame,
+    key: Sequence[str],
+    tolerance: float = 1e-9,
+    slices: Sequence[Row] | None = None,
 ) -> DataFrame:
     """Each differing `key` as JSON, its kind of `difference`, and its `changed_columns`.
 
@@ -53,16 +57,16 @@ def differing_rows(
     of 1 and their sizes. Where a key repeats, its rows are compared as a whole and exactly, column
     by column, and the counts say how many of them were added, removed or matched and changed.
 
-    Both sides are read once right away, to find the slices of the keys whose checksums agree.
+    Both sides are read once right away, to find the slices of the keys whose checksums agree,
+    unless those `slices` have been checked already.
     """
+    if slices is None:
+        [slices] = _checked_slices([_row_hashes(old, new, key)])
     compared = [column for column in old.schema if column.name not in key]
     is_new, row = F.col("_is_new"), F.struct(*old.columns)
-    both = union_all(
-        rows.withColumn("_is_new", F.lit(side)) for side, rows in ((False, old), (True, new))
-    )
-    sign = F.when(is_new, 1).otherwise(-1).cast("long")
+    sign = _sign()
     # Grouping both sides together takes one shuffle.
-    unsettled = _unsettled(both, key, old.columns, sign)
+    unsettled = _unsettled(_both(old, new), key, slices)
     paired = unsettled.groupBy(*key).agg(
         F.count_if(~is_new).alias("_olds"),
         F.count_if(is_new).alias("_news"),
@@ -93,25 +97,54 @@ def differing_rows(
     )
 
 
-def _unsettled(
-    both: DataFrame, key: Sequence[str], columns: Sequence[str], sign: Column
-) -> DataFrame:
-    """The rows of each `key_slice` whose two sides differ in size or in a 128-bit checksum."""
+def _both(old: DataFrame, new: DataFrame) -> DataFrame:
+    return union_all(
+        rows.withColumn("_is_new", F.lit(side)) for side, rows in ((False, old), (True, new))
+    )
+
+
+def _sign() -> Column:
+    return F.when(F.col("_is_new"), 1).otherwise(-1).cast("long")
+
+
+def _row_hashes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row's `key_slice`, the sign of its side, and two hashes of its content."""
     # A hash skips nulls, so it must also be told where they are.
-    content = [*columns, *(F.isnull(name) for name in columns)]
+    content = [*old.columns, *(F.isnull(name) for name in old.columns)]
     hashes = [F.xxhash64(F.lit(seed), *content).alias(seed) for seed in ("first", "second")]
-    hashed = both.select(key_slice(key).alias("slice"), sign.alias("sign"), *hashes)
+    return _both(old, new).select(key_slice(key).alias("slice"), _sign().alias("sign"), *hashes)
+
+
+def _checked_slices(tables: Sequence[DataFrame]) -> list[list[Row]]:
+    """The slices of each table's `_row_hashes`, all found in one pass.
+
+    A slice has its numbers of `rows` and `old_rows`, and `differs` if its two sides do in size or
+    in a 128-bit checksum.
+    """
+    hashed = union_all(rows.withColumn("table", F.lit(place)) for place, rows in enumerate(tables))
     # Summed in halves, which cannot overflow.
     halves = [
         half
         for name in ("first", "second")
         for half in (F.shiftright(name, 32), F.shiftright(F.shiftleft(name, 32), 32))
     ]
-    balances = (F.sum(F.col("sign") * amount) for amount in (1, *halves))
-    slices = hashed.groupBy("slice").agg(F.count("*"), F.array(*balances)).collect()
-    rows = both.where(key_slice(key).isin([number for number, _, sums in slices if any(sums)]))
+    unbalanced = (F.sum(F.col("sign") * amount) != 0 for amount in (1, *halves))
+    checked = hashed.groupBy("table", "slice").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("sign") < 0).alias("old_rows"),
+        F.greatest(*unbalanced).alias("differs"),
+    )
+    slices = [[] for _ in tables]
+    for part in checked.collect():
+        slices[part.table].append(part)
+    return slices
+
+
+def _unsettled(both: DataFrame, key: Sequence[str], slices: Sequence[Row]) -> DataFrame:
+    """The rows of the slices that differ."""
+    rows = both.where(key_slice(key).isin([part.slice for part in slices if part.differs]))
     # Folding before the shuffle doubles the width of a row, which pays only for a hot key.
-    return rows if is_crowded([size for _, size, _ in slices]) else rows.repartition(*key)
+    return rows if is_crowded([part.rows for part in slices]) else rows.repartition(*key)
 
 
 def _same(column: StructField, tolerance: float) -> Column:

@@ -20,6 +20,15 @@ from ordertrail.warehouse import marts, staging, star
 STAGES = "int_order_delivery_stages"
 FACT = "fact_orders"
 
+# Answers `has_hot_orders` for several models, which then need not each count the order ids.
+Probe = Callable[[], bool]
+
+
+def has_hot_orders(read: ReadTable, unique_keys: bool) -> bool:
+    """Whether an order id is too frequent for one task. Orders with `unique_keys` are not read."""
+    tables = ["order_items"] if unique_keys else ["order_items", "shop_orders"]
+    return has_hot_key(union_all(read(name).select("order_id") for name in tables), ["order_id"])
+
 
 @dataclass(frozen=True)
 class Model:
@@ -49,19 +58,20 @@ class Model:
         return "view" if self.view_sql else "table"
 
     def rows(
-        self, spark: SparkSession, read: ReadTable, unique_keys: bool, probe: bool = False
+        self, spark: SparkSession, read: ReadTable, unique_keys: bool, probe: bool | Probe = False
     ) -> DataFrame:
         """The model's rows, given a way to read its inputs.
 
-        With `probe`, the order ids are counted right away where that may save a shuffle.
+        With `probe`, the order ids are counted right away where that may save a shuffle; a `Probe`
+        is asked instead.
         """
         if not self.reads:
             return self.build(spark)
         inputs = list(map(read, self.reads))
         options = {"unique_keys": unique_keys} if self.joins_orders else {}
         if probe and self.groups_lines:
-            order_ids = union_all(rows.select("order_id") for rows in inputs)
-            options["hot_orders"] = has_hot_key(order_ids, ["order_id"])
+            hot_orders = probe() if callable(probe) else has_hot_orders(read, unique_keys)
+            options["hot_orders"] = hot_orders
         return self.build(*inputs, **options)
 
 
@@ -263,12 +273,13 @@ def derive_models(
     stored: Collection[str] = (),
     wanted: Collection[str] = (),
     unique_keys: bool = False,
+    probe: bool | Probe = True,
 ) -> ReadTable:
     """A reader that gives any model as a lazy plan over the raw tables and the `stored` models.
 
     A shared step that more than one of the `wanted` models read is computed only once, even if
-    several threads ask for it. Knowing that the orders have `unique_keys` saves a shuffle, and
-    changes no result.
+    several threads ask for it, and is planned with the `probe`. Knowing that the orders have
+    `unique_keys` saves a shuffle, and changes no result.
     """
     sources = [source for name in wanted for source in MODELS[name].reads]
     parts = {part.name for part in LINE_PARTS}
@@ -281,7 +292,7 @@ def derive_models(
     def derive(name: str) -> DataFrame:
         if name in stored or name not in _DEFINITIONS:
             return read_stored(name)
-        rows = _DEFINITIONS[name].rows(spark, read, unique_keys, probe=name in computed_once)
+        rows = _DEFINITIONS[name].rows(spark, read, unique_keys, name in computed_once and probe)
         return materialize(rows) if name in computed_once else rows
 
     def read(name: str) -> DataFrame:

@@ -189,6 +189,15 @@ def final_plan(rows: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the jobs of some work write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def scanned_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs of some work read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -199,7 +208,7 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [statuses.lastStageAttempt(stage) for stage in stages]
 
 
 def fetch(data_dir: str, statement: str) -> list[tuple]:

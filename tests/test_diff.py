@@ -7,9 +7,10 @@ import pytest
 from ordertrail.plans import incremental
 from ordertrail.plans.inputs import reader
 from ordertrail.session import small_frame
-from ordertrail.warehouse.diff import STANDARD_TABLES, differing_rows
+from ordertrail.warehouse.catalog import Warehouse
+from ordertrail.warehouse.diff import STANDARD_TABLES, diff_warehouses, differing_rows
 from ordertrail.warehouse.models import MODELS, derive_models
-from tests.support import assert_same_rows, shuffled_rows
+from tests.support import assert_same_rows, scanned_rows, shuffled_rows
 
 
 def test_rows_are_matched_by_key_and_doubles_compared_with_tolerance(spark):
@@ -76,6 +77,43 @@ def test_a_hot_key_is_folded_before_the_shuffle(spark):
     assert 0 < moved < 100
 
 
+def build_of(spark, **tables) -> Warehouse:
+    """A warehouse whose tables have just their key and a note."""
+    warehouse = Warehouse.temporary(spark)
+    for name, rows in tables.items():
+        ddl = f"{MODELS[name].key[0]} string, note string"
+        warehouse.publish_table(MODELS[name], small_frame(spark, rows, ddl))
+    return warehouse
+
+
+def test_a_table_without_changes_is_read_once_on_each_side(spark, table):
+    old, new = (build_of(spark, dim_seller=[(f"s{n}", "") for n in range(500)]) for _ in range(2))
+    found = []
+
+    def compare() -> None:
+        found.extend(diff_warehouses(old, new, table, ["dim_seller"]).collect())
+
+    assert scanned_rows(spark, compare) == 2 * 500
+    assert_same_rows(found, [("dim_seller", 0, 0, 0, 500)])
+
+
+def test_null_keys_repeats_and_empty_tables_are_counted_by_model(spark, table):
+    odd = [(None, None), ("twice", "a"), ("twice", "a"), ("", "")]
+    names = ["dim_customer", "dim_seller", "dim_products", "mart_seller_perf"]
+    old = build_of(spark, **dict(zip(names, [[*odd, ("c", "was")], odd, [], []])))
+    new = build_of(spark, **dict(zip(names, [[*odd, ("c", "is")], [], odd, []])))
+
+    assert_same_rows(
+        diff_warehouses(old, new, table, names),
+        [
+            ("dim_customer", 0, 0, 1, 4),
+            ("dim_seller", 0, 4, 0, 0),
+            ("dim_products", 4, 0, 0, 0),
+            ("mart_seller_perf", 0, 0, 0, 0),
+        ],
+    )
+
+
 def test_the_feed_changes_what_a_row_by_row_comparison_finds(spark, sample_dir):
     prod, merged = reader(spark, sample_dir), incremental.load_merge(spark, sample_dir)
     dev = derive_models(spark, lambda name: merged if name == "shop_orders" else prod(name))

@@ -13,7 +13,13 @@ from ordertrail.quality.checks import count_failures
 from ordertrail.session import run_concurrently
 from ordertrail.warehouse import marts
 from ordertrail.warehouse.build import build_warehouse
-from ordertrail.warehouse.models import MODEL_RULES, MODELS, STANDARD_BUILD, derive_models
+from ordertrail.warehouse.models import (
+    MODEL_RULES,
+    MODELS,
+    STANDARD_BUILD,
+    derive_models,
+    has_hot_orders,
+)
 from ordertrail.warehouse.staging import delivery_stages
 from tests.support import (
     assert_same_rows,
@@ -21,6 +27,7 @@ from tests.support import (
     item,
     order,
     plan_of,
+    scanned_rows,
     shuffled_rows,
     write_tables,
 )
@@ -122,6 +129,27 @@ def test_probing_finds_a_hot_order_and_lets_it_be_split(spark, sample_dir, small
     assert "skew=true" in final_plan(mart)
 
 
+def test_a_build_counts_the_order_ids_once_for_all_marts(spark, sample_dir):
+    names = "mart_seller_performance", "mart_seller_perf", "mart_pdt_delivery"
+
+    def scanned(**options) -> int:
+        warehouse = scratch_warehouse(spark, sample_dir, *names)
+        options |= {"tests": "skip", "unique_keys": True}
+        return scanned_rows(spark, lambda: build_warehouse(warehouse, names, **options))
+
+    assert scanned() - scanned(hot_orders=False) == reader(spark, sample_dir)("order_items").count()
+
+
+@pytest.mark.parametrize("hot_id", ["hot", None])
+@pytest.mark.parametrize("flooded", ["order_items", "shop_orders"])
+def test_a_hot_id_is_found_among_lines_and_among_orders(spark, flooded, hot_id):
+    ids = spark.range(5000).select(F.col("id").cast("string").alias("order_id"))
+    tables = {"order_items": ids, "shop_orders": ids}
+    assert not has_hot_orders(tables.get, unique_keys=False)
+    tables[flooded] = ids.withColumn("order_id", F.lit(hot_id).cast("string"))
+    assert has_hot_orders(tables.get, unique_keys=False)
+
+
 def test_cursor_window_and_filter_reach_the_scan(spark, sample_dir):
     plan = plan_of(QUERIES["incremental_range"](spark, sample_dir))
     for pushed in ("GreaterThanOrEqual(updated_at", "LessThan(updated_at", "EqualTo(order_status"):
