Stop incremental_refresh from repeating scans and merges

Symptom: Each run of incremental_refresh scanned the export once per collection and every stored table twice, and merged the raw loads again for each model.
Evidence: At ten times sf0.1, Spark's event log shows 7,911,491 rows read in 409 scans and 660 stages, 3,687,453 of them from the exports.
Fix: Do each of those passes once. One scan parses the export and splits it by table, one lookup finds the versions already stored, and a build merges the loads of orders and lines once for all models, or not at all after a single load.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1548 -> 1377 s, shuffle 2.94 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.19 GB, longest task 9 -> 22 s, peak JVM execution memory of a task 173 -> 173 MB; at 6 GB of input CPU 3633 -> 3438 s, shuffle 20.90 -> 11.23 GB, spill 0.00 -> 0.00 GB, read 28.63 -> 12.64 GB, longest task 27 -> 38 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 1425 -> 1367 s, shuffle 2.94 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.19 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -12,13 +12,20 @@ def new_versions(load: DataFrame, stored: Table, version: str, supersede: bool)
     """The rows of a load that no stored row equals in id, version and `_row_hash`.
 
     If they are to `supersede` the stored rows, those with an older version than the stored one are
-    left out too, null being the oldest. A small load does not shuffle the stored table.
+    left out too, null being the oldest. Such a load has one row for each id. The stored table is
+    read once, and a small load does not shuffle it.
     """
     identity = [KEY, version, "_row_hash"]
     known = stored.lookup(load, [KEY]).select(*identity)
-    unseen = join_groups(load, known.distinct(), identity, "left_anti")
     if not supersede:
-        return unseen
-    newest = known.groupBy(KEY).agg(F.max(version).alias("_stored"))
-    current = F.col("_stored").isNull() | (F.col(version) >= F.col("_stored"))
-    return unseen.join(newest, KEY, "left").where(current).select(*load.columns)
+        return join_groups(load, known.distinct(), identity, "left_anti")
+    known = known.toDF("_stored_id", "_stored", "_stored_hash")
+    offered, held = F.col(version), F.col("_stored")
+    same = offered.eqNullSafe(held) & F.col("_row_hash").eqNullSafe(F.col("_stored_hash"))
+    older = F.col(KEY).isNotNull() & held.isNotNull() & (offered.isNull() | (offered < held))
+    outdone = F.col(KEY).eqNullSafe(F.col("_stored_id")) & (same | older)
+    if not stored.snapshot().data:
+        return load.join(known, outdone, "left_anti")
+    # Rows that were not merged may repeat a hot id, and Spark splits only a join's left side.
+    settled = known.join(load, outdone, "left_semi").select(F.col("_stored_id").alias(KEY))
+    return join_groups(load, settled.distinct(), [KEY], "left_anti")

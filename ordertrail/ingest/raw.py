@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from ordertrail.functions import documents
 from ordertrail.functions.csv_fields import convert_field
@@ -23,7 +23,13 @@ from ordertrail.operators.joins import union_all
 from ordertrail.operators.ranking import number_rows
 from ordertrail.operators.versions import newest_versions
 from ordertrail.schemas import SOURCE_TABLES
-from ordertrail.session import materialize, run_concurrently, scratch_scope, small_frame
+from ordertrail.session import (
+    materialize,
+    materialize_parts,
+    run_concurrently,
+    scratch_scope,
+    small_frame,
+)
 from ordertrail.sinks.namespace import Namespace
 from ordertrail.sinks.table import Table
 from ordertrail.sources.collections import (
@@ -83,6 +89,7 @@ class LoadOptions:
 SYNC = LoadOptions("merge", Cursor(UPDATED_AT))
 
 
+@scratch_scope()
 def load_raw_tables(
     landing: str | DataFrame,
     raw: Namespace,
@@ -96,7 +103,8 @@ def load_raw_tables(
 
     `landing` is a folder of collections, or their lines. By default, every collection that is there
     and has a schema is loaded. One that is listed in `collections` but absent counts as empty.
-    Under the same `load_id`, a restarted load skips the tables that it had finished.
+    Under the same `load_id`, a restarted load skips the tables that it had finished. A load along
+    a cursor reads lines of mixed collections once for all tables.
     """
     spark, load_id = raw.spark, load_id or uuid4().hex
     in_folder = not isinstance(landing, DataFrame)
@@ -108,14 +116,24 @@ def load_raw_tables(
         raise ValueError(f"The cursor's field {options.version} is not stored in every table")
     convert = _csv_field if in_folder and is_csv_landing(spark, landing) else field
 
-    def load(name: str) -> None:
+    shared = {}
+    if options.cursor and not in_folder:
+        unfinished = [name for name in names if load_id not in raw.stored(name).snapshot().loads]
+        shared = _split_lines(landing, raw, {name: schemas[name] for name in unfinished}, options)
+
+    def typed_rows(name: str) -> DataFrame:
+        if name in shared:
+            return shared[name]
         if in_folder:
             lines = read_collections(spark, landing, [name], missing_ok=True, positions=True)
         else:
             own = landing.where(F.col("collection_name") == name)
             lines = own.withColumn(POSITION, F.col("line_id"))
-        rows = _typed_rows(lines, schemas[name], options.projection, convert)
-        _load_rows(rows, raw.stored(name), options, load_id)
+        return _typed_rows(lines, schemas[name], options.projection, convert)
+
+    def load(name: str) -> None:
+        rows = typed_rows(name).withColumn("_row_hash", _row_hash(schemas[name]))
+        _load_rows(rows, raw.stored(name), options, load_id, materialized=name in shared)
         raw.publish(name)
 
     run_concurrently(spark, load, names)
@@ -155,35 +173,73 @@ def _csv_field(name: str, data_type: DataType) -> Column:
     return convert_field(documents.plain_text(F.col("document")[name]), data_type).alias(name)
 
 
+def _field_names(schema: StructType) -> list[str]:
+    return [name for name in schema.names if name not in (KEY, UPDATED_AT)]
+
+
 def _typed_rows(
     lines: DataFrame,
     schema: StructType,
     projection: Projection | None,
     convert: Callable[[str, DataType], Column],
+    *further: Column,
 ) -> DataFrame:
     """One typed row per line. A line that is no good document has its text in `rejected_line`."""
-    names = [name for name in schema.names if name not in (KEY, UPDATED_AT)]
+    names = _field_names(schema)
     wanted = projected_fields(names, projection)
 
     def typed(name: str) -> Column:
         kind = schema[name].dataType
         return convert(name, kind) if name in wanted else F.lit(None).cast(kind).alias(name)
 
-    rows = parse_lines(lines).select(
+    return parse_lines(lines).select(
         *map(typed, names),
         KEY,
         documents.iso_date(F.col("document")[UPDATED_AT]).alias(UPDATED_AT),
         F.col("line_id").alias("_row_id"),
         POSITION,
         F.when(F.col(KEY).isNull(), F.col("doc_json")).alias(REJECTED),
+        *further,
     )
+
+
+def _row_hash(schema: StructType) -> Column:
     # The hash skips nulls, so it is also told where they are.
-    content = [part for name in names for part in (F.col(name), F.col(name).isNull())]
-    return rows.withColumn("_row_hash", F.xxhash64(KEY, *content))
+    content = [part for name in _field_names(schema) for part in (F.col(name), F.isnull(name))]
+    return F.xxhash64(KEY, *content)
+
+
+def _split_lines(
+    lines: DataFrame, raw: Namespace, schemas: Mapping[str, StructType], options: LoadOptions
+) -> dict[str, DataFrame]:
+    """Each collection's `_typed_rows` from its stored cursor on, materialized in a single pass.
+
+    Empty if there is no pass to share: for one collection, or schemas that disagree on a column.
+    """
+    columns = dict.fromkeys((own.name, own.dataType) for each in schemas.values() for own in each)
+    if len(schemas) < 2 or len({name.lower() for name, _ in columns}) < len(columns):
+        return {}
+    collection, names = F.col("collection_name"), list(schemas)
+    lines = lines.where(collection.isin(names)).withColumn(POSITION, F.col("line_id"))
+    every_field = StructType([StructField(*column) for column in columns])
+    place = (F.array_position(F.lit(names), collection) - 1).alias("_table")
+    rows = _typed_rows(lines, every_field, options.projection, field, place)
+    reached = (stored_cursor(raw.stored(name), options.cursor).last_value for name in names)
+    starts = F.array(*(F.lit(None) if at is None else options.cursor.literal(at) for at in reached))
+    # One comparison for all tables, as a filter converts the version again wherever it names it.
+    behind = (F.col(options.version) < F.get(starts, "_table")).eqNullSafe(True)
+    due = rows.where(~behind | F.col(REJECTED).isNotNull())
+    common = KEY, UPDATED_AT, "_row_id", POSITION, REJECTED
+    return {
+        name: part.select(*_field_names(schemas[name]), *common)
+        for name, part in zip(names, materialize_parts(due, F.col("_table"), len(names)))
+    }
 
 
 @scratch_scope()
-def _load_rows(rows: DataFrame, target: Table, options: LoadOptions, load_id: str) -> None:
+def _load_rows(
+    rows: DataFrame, target: Table, options: LoadOptions, load_id: str, materialized: bool
+) -> None:
     """Write one load. Its rows, its quarantine and its cursor take effect in a single commit."""
     before = target.snapshot()
     if load_id in before.loads:
@@ -198,7 +254,7 @@ def _load_rows(rows: DataFrame, target: Table, options: LoadOptions, load_id: st
         rows = rows.where(bad | version.isNull() | options.cursor.window())
     if options.cursor or options.limit or options.mode == "merge":
         # This parses the lines once, and tells Spark how small the load is beside the table.
-        rows = materialize(rows)
+        rows = rows if materialized else materialize(rows)
         rejected = rows.where(bad)
         if options.cursor and before.quarantine:
             rejected = rejected.join(target.read_quarantine(), REJECTED, "left_anti")

@@ -14,7 +14,7 @@ from ordertrail.session import scratch_folder
 from ordertrail.sources.cursor import Cursor
 from ordertrail.warehouse.build import build_warehouse
 from ordertrail.warehouse.diff import diff_warehouses
-from ordertrail.warehouse.models import STANDARD_BUILD, has_hot_orders
+from ordertrail.warehouse.models import STANDARD_BUILD, derive_models, has_hot_orders
 
 LOAD_BOUNDARIES = ("2018-11-15", "2018-12-15")
 
@@ -78,7 +78,7 @@ def warehouse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     dev.raw.replace_table("shop_orders", load_merge(spark, data_dir).select(*_ORDER_COLUMNS))
     # The builds have the same lines, so one count of their order ids serves both.
-    hot_orders = has_hot_orders(prod.read, unique_keys=True)
+    hot_orders = has_hot_orders(derive_models(spark, prod.read), unique_keys=True)
     for warehouse in (prod, dev):
         build_warehouse(warehouse, tests="skip", unique_keys=True, hot_orders=hot_orders)
     return diff_warehouses(prod, dev, scratch_table(spark))

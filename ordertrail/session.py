@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -103,15 +104,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer
     the true size of the result. It lasts as long as the application or the `scratch_scope`.
     """
-    spark, scope = rows.sparkSession, _SCOPE.get()
-    if scope is None:
-        folder = scratch_folder(spark)
-    else:
-        folder = scope.enter_context(_scratch_root(spark).temporary_folder("ordertrail"))
+    spark, folder = rows.sparkSession, _scoped_folder(rows.sparkSession)
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def materialize_parts(rows: DataFrame, part: Column, count: int) -> list[DataFrame]:
+    """As `materialize`, but split in the same pass into a few parts, numbered from 0 by `part`."""
+    spark = rows.sparkSession
+    folder = Folder(spark, f"{_scoped_folder(spark)}/rows")
+    # With an open file for each part, a task need not sort its rows first.
+    with _setting(spark, _OPEN_FILES_SETTING, count + 1):
+        rows.withColumn("_part", part).write.partitionBy("_part").parquet(folder.path)
+    names = [f"_part={number}" for number in range(count)]
+    for name in names:
+        folder.create_folder(name)
+    return [spark.read.schema(rows.schema).parquet(folder.child(name)) for name in names]
+
+
+def _scoped_folder(spark: SparkSession) -> str:
+    if (scope := _SCOPE.get()) is None:
+        return scratch_folder(spark)
+    return scope.enter_context(_scratch_root(spark).temporary_folder("ordertrail"))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -118,9 +118,12 @@ class Namespace:
         select = f"SELECT {columns} FROM {rows_of(snapshot.data)} older"
         if snapshot.changes:
             same_key = " AND ".join(f"older.{key} <=> newer.{key}" for key in snapshot.key)
+            select += f" ANTI JOIN {rows_of(snapshot.changes)} newer ON {same_key} UNION ALL "
+        if len(snapshot.changes) == 1:
+            # One upsert has each key once.
+            select += f"SELECT {columns} FROM {rows_of(snapshot.changes)} WHERE NOT _deleted"
+        elif snapshot.changes:
             select += f"""
-                ANTI JOIN {rows_of(snapshot.changes)} newer ON {same_key}
-                UNION ALL
                 SELECT newest.* FROM (
                     SELECT max_by(struct({columns}), _version) AS newest
                     FROM {rows_of(snapshot.changes)}

@@ -9,7 +9,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 
 from ordertrail.quality.checks import ColumnRules, count_failures
-from ordertrail.session import run_concurrently, scratch_scope, small_frame
+from ordertrail.session import materialize, run_concurrently, scratch_scope, small_frame
 from ordertrail.sources.tables import ReadTable
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.models import (
@@ -20,6 +20,7 @@ from ordertrail.warehouse.models import (
     Model,
     derive_models,
     has_hot_orders,
+    raw_tables_for,
     upstream_of,
 )
 
@@ -112,10 +113,14 @@ def build_warehouse(
 
     @cache
     def probe() -> bool:
-        return has_hot_orders(warehouse.read, unique_keys) if hot_orders is None else hot_orders
+        return has_hot_orders(read, unique_keys) if hot_orders is None else hot_orders
+
+    def read_published(name: str) -> DataFrame:
+        rows = warehouse.read(name)
+        return materialize(rows) if _merged_repeatedly(warehouse, name, names) else rows
 
     read = derive_models(
-        spark, warehouse.read, stored=names, wanted=names, unique_keys=unique_keys, probe=probe
+        spark, read_published, stored=names, wanted=names, unique_keys=unique_keys, probe=probe
     )
 
     def publish(model: Model) -> None:
@@ -164,5 +169,14 @@ def _run_checks(
     return results
 
 
+def _merged_repeatedly(warehouse: Warehouse, name: str, built: Collection[str]) -> bool:
+    """Whether several models read a view that shuffles a whole raw table to merge its loads."""
+    readers = [model for model in built if name in MODELS[model].reads]
+    if len(readers) < 2 or MODELS.get(name) not in VIEWS:
+        return False
+    snapshots = (warehouse.raw.stored(table).snapshot() for table in raw_tables_for([name]))
+    return any(len(snapshot.changes) > 1 and not snapshot.data for snapshot in snapshots)
+
+
 def _follows_failure(model: Model, built: Collection[str], report: BuildReport) -> bool:
     return any(map(report.failed_tests, upstream_of([model.name], built)))

@@ -26,7 +26,7 @@ Probe = Callable[[], bool]
 
 def has_hot_orders(read: ReadTable, unique_keys: bool) -> bool:
     """Whether an order id is too frequent for one task. Orders with `unique_keys` are not read."""
-    tables = ["order_items"] if unique_keys else ["order_items", "shop_orders"]
+    tables = ["stg_order_items"] if unique_keys else ["stg_order_items", STAGES]
     return has_hot_key(union_all(read(name).select("order_id") for name in tables), ["order_id"])
 
 

@@ -16,6 +16,7 @@ from ordertrail.warehouse.build import build_warehouse
 from ordertrail.warehouse.models import (
     MODEL_RULES,
     MODELS,
+    STAGES,
     STANDARD_BUILD,
     derive_models,
     has_hot_orders,
@@ -141,10 +142,10 @@ def test_a_build_counts_the_order_ids_once_for_all_marts(spark, sample_dir):
 
 
 @pytest.mark.parametrize("hot_id", ["hot", None])
-@pytest.mark.parametrize("flooded", ["order_items", "shop_orders"])
+@pytest.mark.parametrize("flooded", ["stg_order_items", STAGES])
 def test_a_hot_id_is_found_among_lines_and_among_orders(spark, flooded, hot_id):
     ids = spark.range(5000).select(F.col("id").cast("string").alias("order_id"))
-    tables = {"order_items": ids, "shop_orders": ids}
+    tables = {"stg_order_items": ids, STAGES: ids}
     assert not has_hot_orders(tables.get, unique_keys=False)
     tables[flooded] = ids.withColumn("order_id", F.lit(hot_id).cast("string"))
     assert has_hot_orders(tables.get, unique_keys=False)

@@ -9,11 +9,21 @@ import pytest
 from ordertrail.ingest.landing import land_csv_files
 from ordertrail.ingest.raw import SYNC, LoadOptions, load_raw_tables, sync_report
 from ordertrail.ingest.refresh import incremental_refresh, run_reports
+from ordertrail.schemas import TEXT, WHOLE, columns
 from ordertrail.sources.cursor import Cursor
 from ordertrail.sources.tables import TableFolder
+from ordertrail.warehouse.build import build_warehouse
 from ordertrail.warehouse.catalog import Warehouse
 from ordertrail.warehouse.models import derive_models
-from tests.support import assert_same_rows, fetch, stopping_at_commit
+from tests.support import (
+    assert_same_rows,
+    fetch,
+    frame,
+    scanned_rows,
+    shuffled_rows,
+    stopping_at_commit,
+    write_tables,
+)
 
 
 def document(key: str, day: int | None, **fields) -> str:
@@ -47,6 +57,14 @@ def cities(raw):
     return raw.read("sellers").select("_id", "seller_city", "_load_number")
 
 
+def mixed_lines(lines: list[tuple[str | None, str | None]]) -> list[dict]:
+    """Pairs of collection and document as the rows of one export."""
+    return [
+        {"line_id": number, "collection_name": collection, "doc_json": line}
+        for number, (collection, line) in enumerate(lines)
+    ]
+
+
 def test_any_mode_can_follow_any_other_and_a_retry_changes_nothing(raw, export):
     loads = [
         (
@@ -97,6 +115,80 @@ def test_a_first_sync_loads_every_good_document_of_the_sample(spark, raw, large_
     assert [stored] == fetch(large_sample_dir, statement)
 
 
+def test_a_sync_reads_mixed_lines_once_for_all_tables(spark, raw, tmp_path):
+    names = ["customers", "products", "sellers"]
+    mixed = mixed_lines([(name, document(f"d{n}", 1)) for n in range(100) for name in names])
+    folder = TableFolder(spark, write_tables(tmp_path, landing_documents=mixed))
+    lines = folder.read("landing_documents")
+    past = replace(SYNC, cursor=Cursor("updated_at", "2018-11-02"))
+    assert scanned_rows(spark, lambda: load_raw_tables(lines, raw, past, collections=names)) == 300
+
+
+def test_tables_synced_together_keep_their_own_cursors_and_odd_lines(spark, raw):
+    names = ["sellers", "customers", "products"]
+    first = [
+        *[("sellers", seller("a", 5, "first"))] * 2,
+        *(("sellers", None), ("sellers", "{"), ("customers", document("a", 1))),
+        *((None, seller("x", 9, "stray")), ("notes", seller("y", 9, "stray"))),
+    ]
+    without_id = json.dumps({"updated_at": {"$date": "2018-11-01T00:00:00Z"}})
+    later = [
+        *(("sellers", seller("b", 3, "behind")), ("sellers", seller("u", None, "undated"))),
+        *(("sellers", without_id), ("customers", document("b", 3)), ("customers", "")),
+    ]
+    for lines in (first, first + later):
+        landing = frame(spark, "landing_documents", *mixed_lines(lines))
+        load_raw_tables(landing, raw, SYNC, collections=names)
+
+    assert_same_rows(cities(raw), [("a", "first", 1), (None, None, 1), ("u", "undated", 2)])
+    assert_same_rows(raw.read("customers").select("_id", "_load_number"), [("a", 1), ("b", 2)])
+    assert_same_rows(
+        sync_report(raw, names),
+        [
+            ("sellers", "2018-11-05 00:00:00", 1, 1),
+            ("customers", "2018-11-03 00:00:00", 1, 1),
+            ("products", None, 0, 0),
+        ],
+    )
+
+
+def test_tables_synced_together_may_give_a_field_different_types(spark, raw):
+    schemas = {"texts": columns(code=TEXT), "numbers": columns(code=WHOLE)}
+    lines = mixed_lines([(name, document("a", 1, code="07")) for name in schemas])
+    load_raw_tables(frame(spark, "landing_documents", *lines), raw, SYNC, schemas=schemas)
+    assert [raw.read(name).first().code for name in schemas] == ["07", 7]
+
+
+@pytest.mark.parametrize("mode", ["replace", "merge"])
+def test_a_small_sync_reads_the_stored_table_once(spark, raw, export, mode):
+    others = (seller(f"s{n}", 1, "") for n in range(1000))
+    stored = [seller(key, day, "stored") for key in "abcd" for day in (4, 5, 5)]
+    load_raw_tables(export(*stored, *others), raw, LoadOptions(mode))
+    news = {"a": (5, "stored"), "b": (5, "corrected"), "c": (4, "stale"), "d": (None, "undated")}
+    folder = export(*(seller(key, *version) for key, version in news.items()), folder="later")
+
+    assert 1000 < scanned_rows(spark, lambda: load_raw_tables(folder, raw, SYNC)) < 1100
+    assert_same_rows(cities(raw).where("_load_number = 2"), [("b", "corrected", 2)])
+
+
+def test_a_build_merges_the_loads_of_a_raw_table_at_most_once(spark, export):
+    warehouse, names = Warehouse.temporary(spark), ["fact_orders", "mart_seller_performance"]
+
+    def sync(lines: range) -> None:
+        documents = (document(f"i{n}", 1, order_id="o1") for n in lines)
+        load_raw_tables(export(*documents, collection="order_items"), warehouse.raw, SYNC)
+
+    def build() -> None:
+        build_warehouse(warehouse, ["stg_order_items", *names], tests="skip")
+
+    sync(range(900))
+    assert shuffled_rows(spark, warehouse.read("order_items").count) < 10
+    sync(range(900, 901))
+    load_raw_tables(export(), warehouse.raw, collections=["shop_orders", "order_reviews"])
+    assert 900 < shuffled_rows(spark, build) < 1800
+    assert warehouse.read("mart_seller_performance").first().item_count == 901
+
+
 def test_a_field_named_twice_does_not_cost_the_document(raw, export):
     line = '{"_id":{"$oid":"a"},"audit":{"x":1,"x":2},"seller_city":"first","seller_city":"last"}'
     load_raw_tables(export(line), raw)
