@@ -210,6 +210,7 @@ OPTIONAL_MODELS = (
         ["stg_order_items", STAGES, "dim_customer", "dim_seller", "dim_products"],
         star.fact_order_items,
         key=["order_id", "order_item_id"],
+        groups_lines=True,
     ),
     Model(
         "dim_geolocation",

@@ -5,7 +5,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions.delivery import shipped_late
@@ -89,14 +89,20 @@ def fact_order_items(
     customers: DataFrame,
     sellers: DataFrame,
     products: DataFrame,
+    hot_orders: bool = True,
 ) -> DataFrame:
     """One row per order line, repeats counted once, with its shipping and delivery outcome.
 
     A line whose order, seller or product is unknown stays, with nulls for what they would give.
+    Without `hot_orders`, no order id may be too frequent for one task. One shuffle then serves both
+    to drop the repeats and to join the orders, with the same result.
     """
+    lines = items.distinct() if hot_orders else _distinct_by_order(items)
+    # Times become a day and a flag as early as they can, which keeps them out of later shuffles.
+    orders = stages.withColumn("order_date", F.to_date("order_purchase_at"))
     return (
-        items.distinct()
-        .join(with_customer(stages, customers), "order_id", "left")
+        lines.join(with_customer(orders, customers), "order_id", "left")
+        .withColumn("shipped_late", shipped_late())
         .join(sellers, "seller_id", "left")
         .join(products, "product_id", "left")
         .select(
@@ -106,16 +112,24 @@ def fact_order_items(
             "seller_id",
             "price",
             "freight_value",
-            F.to_date("order_purchase_at").alias("order_date"),
+            "order_date",
             "customer_state",
             "seller_state",
             "product_category_name_english",
-            shipped_late().alias("shipped_late"),
+            "shipped_late",
             "delivery_status",
         )
     )
 
 
+def _distinct_by_order(items: DataFrame) -> DataFrame:
+    """The distinct lines, partitioned and sorted as a join on `order_id` needs them."""
+    # Numbering the copies shares the join's sort, where `distinct` would add a hash table to it.
+    others = [name for name in items.columns if name != "order_id"]
+    copy = F.row_number().over(Window.partitionBy("order_id", *others).orderBy("order_id"))
+    return items.repartition("order_id").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
 def dim_date(
     spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:

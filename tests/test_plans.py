@@ -151,6 +151,25 @@ def test_a_hot_id_is_found_among_lines_and_among_orders(spark, flooded, hot_id):
     assert has_hot_orders(tables.get, unique_keys=False)
 
 
+def test_line_fact_shuffles_lines_once_per_join_and_times_no_further(
+    spark, sample_dir, large_tables
+):
+    read = reader(spark, sample_dir)
+    plan = plan_of(MODELS["fact_order_items"].rows(spark, read, unique_keys=True, probe=True))
+    shuffles = re.findall(r"\) Exchange\nInput .*order_item_id.*", plan)
+    assert len(shuffles) == 3 and "Broadcast" not in plan
+    assert not re.search("shipping_limit_date|_at#", "".join(shuffles[1:]))
+
+
+def test_line_fact_splits_a_hot_order_over_tasks(spark, sample_dir, small_skew, many_slices):
+    read = reader(spark, sample_dir)
+    flooded = F.when(F.hash("order_id") > 0, "hot").otherwise(F.col("order_id"))
+    items = read("order_items").repartition(8).withColumn("order_id", flooded)
+    tables = derive_models(spark, lambda name: items if name == "order_items" else read(name))
+    fact = MODELS["fact_order_items"].rows(spark, tables, unique_keys=True, probe=True)
+    assert re.search(r"skew=true.*\nLeft keys \[1\]: \[order_id", final_plan(fact))
+
+
 def test_cursor_window_and_filter_reach_the_scan(spark, sample_dir):
     plan = plan_of(QUERIES["incremental_range"](spark, sample_dir))
     for pushed in ("GreaterThanOrEqual(updated_at", "LessThan(updated_at", "EqualTo(order_status"):

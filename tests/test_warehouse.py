@@ -71,6 +71,27 @@ def test_fact_has_one_row_per_order(read):
     assert len(fact) == 4
 
 
+@pytest.mark.parametrize("hot_orders", [False, True])
+def test_line_fact_drops_only_exact_copies_and_keeps_null_keys(spark, tmp_path, hot_orders):
+    late = item("o1", 1, "s1", shipping_limit_date="2018-01-03")
+    items = [late, late, {**late, "price": 11}, item("o1", 2, "s2"), *[item(None, 1, None)] * 2]
+    tables = {
+        **SOUND_SHOP,
+        "order_items": items,
+        "shop_orders": [*SOUND_SHOP["shop_orders"], order(None, **START)],
+        "sellers": [*SOUND_SHOP["sellers"], {"seller_id": "s2"}],
+    }
+    read = reader(spark, write_tables(tmp_path, **tables))
+    lines, *parents = map(read, MODELS["fact_order_items"].reads)
+    fact, day = star.fact_order_items(lines, *parents, hot_orders), date(2018, 1, 1)
+
+    assert_same_rows(
+        fact.select("order_id", "order_item_id", "order_date", "shipped_late"),
+        [*[("o1", 1, day, True), ("o1", 2, day, None)] * 2, (None, 1, None, None)],
+    )
+    assert star.fact_order_items(lines.limit(0), *parents, hot_orders).isEmpty()
+
+
 def test_seller_performance_counts_orders_once_and_weights_days_by_line(read):
     sellers = by_key(read("mart_seller_performance"), "seller_id")
     first, orphan = sellers["s1"], sellers["s3"]
